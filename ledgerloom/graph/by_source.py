@@ -1,0 +1,139 @@
+"""Breadth-first search from many sources, for a graph whose edges are few enough to broadcast.
+
+Searching from thousands of sources costs sources x edges, so the work is large even when the graph
+is not. Spark partitions the sources, each task walks the broadcast edge list for its share, and a
+shuffle sums the tasks' results per node. ``paths`` checks the size before it chooses this way; the
+results equal those of ``frontier``.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.graph.digraph import Digraph
+from ledgerloom.sources.scratch import materialize
+
+SOURCES_PER_WORD = 64
+SOURCES_PER_TASK = 4_096
+
+# Path counting walks as many sources at once as keep its arrays at about this many cells.
+_CELLS_PER_WALK = 1 << 17
+
+
+@dataclass(frozen=True)
+class _Adjacency:
+    """Edges sorted by tail: node ``v`` leads to ``heads[offsets[v]:offsets[v + 1]]``."""
+
+    offsets: np.ndarray
+    heads: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.offsets) - 1
+
+    def leaving(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every edge out of ``nodes``: its tail's position in ``nodes``, and its head."""
+        starts = self.offsets[nodes]
+        counts = self.offsets[nodes + 1] - starts
+        tails = np.repeat(np.arange(len(nodes)), counts)
+        shifts = starts - (np.cumsum(counts) - counts)
+        return tails, self.heads[np.arange(len(tails)) + shifts[tails]]
+
+
+def distance_totals(graph: Digraph, sources: DataFrame, source_count: int) -> DataFrame:
+    """Per node: how many other sources it is ``reached_by``, and their ``total_hops`` to it."""
+    columns = {"reached_by": "BIGINT", "total_hops": "BIGINT"}
+    return _sum_over_tasks(graph, sources, source_count, _walk_distances, columns)
+
+
+def dependencies(graph: Digraph, sources: DataFrame, source_count: int) -> DataFrame:
+    """Per node, the summed shares of the sources' shortest paths that pass through it."""
+    return _sum_over_tasks(graph, sources, source_count, _walk_paths, {"dependency": "DOUBLE"})
+
+
+def _sum_over_tasks(
+    graph: Digraph, sources: DataFrame, source_count: int, walk: Callable, columns: dict[str, str]
+) -> DataFrame:
+    context = sources.sparkSession.sparkContext
+    edges = graph.edges.selectExpr("INT(src)", "INT(dst)").toArrow()
+    tails, heads = (column.to_numpy() for column in edges.columns)
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(tails, minlength=graph.node_count))])
+    shared = context.broadcast((offsets.astype(np.int32), heads[np.argsort(tails)]))
+
+    def search(batches):
+        nodes = [batch["node"].to_numpy() for batch in batches]
+        if nodes:
+            sums = walk(_Adjacency(*shared.value), np.concatenate(nodes))
+            touched = np.flatnonzero(sums[0])
+            yield pa.record_batch([touched, *(each[touched] for each in sums)], ["node", *columns])
+
+    busy = min(context.defaultParallelism, math.ceil(source_count / SOURCES_PER_WORD))
+    tasks = max(1, busy, math.ceil(source_count / SOURCES_PER_TASK))
+    schema = ", ".join(["node BIGINT", *(f"{name} {kind}" for name, kind in columns.items())])
+    partial = sources.repartition(tasks, "node").mapInArrow(search, schema)
+    totals = materialize(partial.groupBy("node").agg(*[F.sum(c).alias(c) for c in columns]))
+    shared.destroy()
+    return totals
+
+
+def _distinct(cells: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Each of ``cells`` once, without sorting; ``marks`` is a work array indexed by cell."""
+    positions = np.arange(len(cells))
+    marks[cells] = positions
+    return cells[marks[cells] == positions]
+
+
+def _walk_distances(graph: _Adjacency, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Advance 64 searches at a time, each as one bit of a word per node."""
+    reached_by, total_hops, marks = np.zeros((3, graph.size), np.int64)
+    arriving = np.zeros(graph.size, np.uint64)
+    for first in range(0, len(sources), SOURCES_PER_WORD):
+        nodes = sources[first : first + SOURCES_PER_WORD]
+        bits = np.uint64(1) << np.arange(len(nodes), dtype=np.uint64)
+        seen = np.zeros(graph.size, np.uint64)
+        hops = 0
+        while len(nodes):
+            seen[nodes] |= bits
+            tails, heads = graph.leaving(nodes)
+            carried = bits[tails] & ~seen[heads]
+            news = np.flatnonzero(carried)
+            np.bitwise_or.at(arriving, heads[news], carried[news])
+            nodes = _distinct(heads[news], marks)
+            bits, hops = arriving[nodes], hops + 1
+            arriving[nodes] = 0
+            arrivals = np.bitwise_count(bits).astype(np.int64)
+            reached_by[nodes] += arrivals
+            total_hops[nodes] += arrivals * hops
+    return reached_by, total_hops
+
+
+def _walk_paths(graph: _Adjacency, sources: np.ndarray) -> tuple[np.ndarray]:
+    """Count shortest paths outwards and hand the shares back; a cell is a (source, node) pair."""
+    size = graph.size
+    width = max(1, _CELLS_PER_WALK // size)
+    total, marks = np.zeros(size), np.empty(width * size, np.int64)
+    for first in range(0, len(sources), width):
+        nodes = sources[first : first + width]
+        cells = np.arange(len(nodes)) * size + nodes
+        paths, dependency = np.zeros((2, width * size))
+        paths[cells] = 1
+        steps = []
+        while len(cells):
+            nodes = cells % size
+            tails, heads = graph.leaving(nodes)
+            children = (cells - nodes)[tails] + heads
+            news = np.flatnonzero(paths[children] == 0)
+            parents, children = cells[tails[news]], children[news]
+            np.add.at(paths, children, paths[parents])
+            steps.append((parents, children))
+            cells = _distinct(children, marks)
+        for parents, children in reversed(steps[1:]):
+            shares = paths[parents] / paths[children] * (1 + dependency[children])
+            np.add.at(dependency, parents, shares)
+        total += dependency.reshape(width, size).sum(axis=0)
+    return (total,)

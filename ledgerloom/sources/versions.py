@@ -1,0 +1,20 @@
+"""Numbered records that say which Parquet folders make up a dataset right now."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+from ledgerloom.sources import files
+
+
+def current_version(spark: SparkSession, path: str) -> dict | None:
+    """The dataset's newest record, or None if it has none."""
+    names = files.names_in(spark, f"{path}/_versions")
+    return json.loads(files.read_text(spark, f"{path}/_versions/{names[-1]}")) if names else None
+
+
+def publish_version(spark: SparkSession, path: str, previous: dict, **changes) -> None:
+    """Switch readers to the successor of ``previous``; fails if another writer got there first."""
+    record = previous | changes | {"number": previous["number"] + 1}
+    name = f"{record['number']:010d}.json"
+    files.publish_text(spark, f"{path}/_versions", name, json.dumps(record))
