@@ -21,18 +21,19 @@ def _with_envelope(responses: DataFrame, result_type: DataType) -> DataFrame:
     """Add ``envelope`` (result, error), null unless the body is one whole object of that shape.
 
     Spark's parser stops at the end of the first value and overlooks whatever follows. So the body
-    is parsed inside a wrapper that ends with the body's own hash: the parser reaches that seal,
-    with exactly one value behind it, only if the body was whole.
+    is parsed as the middle of a list, between two seals that hold its own hash. The parser finds
+    both seals with exactly one value between them only if the body was whole.
     """
-    seal = F.xxhash64("body")
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"seal":'), seal, F.lit("}"))
-    shape = struct(
-        values=ArrayType(struct(result=result_type, error=TEXT)), seal=LONG, unparsed=TEXT
-    )
+    digest = F.xxhash64("body")
+    seal = F.concat(F.lit('{"error":'), digest, F.lit("}"))
+    wrapped = F.concat(F.lit('{"values":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    shape = struct(values=ArrayType(struct(result=result_type, error=TEXT)), unparsed=TEXT)
     # Filters cannot move below a generator, which keeps them from each parsing the body again.
     parsed = responses.select("*", F.inline(F.array(F.from_json(wrapped, shape, _STRICT_JSON))))
-    whole = F.isnull("unparsed") & (F.col("seal") == seal) & (F.array_size("values") == 1)
-    return parsed.select(*responses.columns, F.when(whole, F.get("values", 0)).alias("envelope"))
+    whole = F.isnull("unparsed") & (F.array_size("values") == 3)
+    for end in (0, 2):
+        whole &= F.get("values", end)["error"] == digest.cast("string")
+    return parsed.select(*responses.columns, F.when(whole, F.get("values", 1)).alias("envelope"))
 
 
 def with_result(responses: DataFrame, result_type: DataType = TEXT) -> DataFrame:

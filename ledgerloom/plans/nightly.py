@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import side_by_side
-from ledgerloom.plans import checks, loads
+from ledgerloom.plans import checks, live, loads
+from ledgerloom.sources.node import Node
 from ledgerloom.sources.warehouse import Warehouse
 
 
-def run_night(ledger: Warehouse) -> DataFrame:
-    """Run the four jobs on the responses that the warehouse holds; return one summary row.
+def run_night(ledger: Warehouse, node: Node | None = None) -> DataFrame:
+    """Run the four jobs, loading from ``node`` or else from stored responses; return one row.
 
     Each load resumes from what is stored, so the night can be restarted after any of its jobs.
     """
-    loads.load_blocks(ledger, ledger.stats_responses.read(), ledger.tip_responses.read())
-    loads.load_transactions(ledger, ledger.block_responses.read())
+    if node:
+        live.load_blocks(ledger, node)
+        live.load_transactions(ledger, node)
+    else:
+        loads.load_blocks(ledger, ledger.stats_responses.read(), ledger.tip_responses.read())
+        loads.load_transactions(ledger, ledger.block_responses.read())
     return check_ledger(ledger)
 
 

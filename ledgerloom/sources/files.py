@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark hides; none if the folder is absent."""
     system, location = _locate(spark, folder)

@@ -135,6 +135,8 @@ class Table:
         """A fresh folder in one of the table's hidden areas."""
         if self.read_only:
             raise PermissionError(f"{self.path} is opened read-only")
+        if files.is_file(self.spark, self.path):
+            raise NotADirectoryError(f"to write to {self.path}, make it a folder with the file in it")
         return files.new_folder(f"{self.path}/{area}", prefix)
 
     def _version(self) -> dict:

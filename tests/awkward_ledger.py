@@ -265,5 +265,6 @@ def write(folder: Path, only=tuple(TABLES)) -> str:
     """Write every table into ``folder``; those that ``only`` does not name get no rows."""
     for name, (rows, schema) in TABLES.items():
         table = arrow_table(rows[::-1] if name in only else [], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        pq.write_table(table, folder / f"{name}.parquet" / "rows.parquet")
     return str(folder)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -85,3 +86,22 @@ def assert_matches_sql(result, sql: str, data_dir: str, free=()) -> list:
 
 def data_files(path) -> list[Path]:
     return sorted(Path(path).rglob("part-*.parquet"))
+
+
+@contextmanager
+def session_settings(spark, settings: dict):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def executed_plan(rows) -> str:
+    """The plan as adaptive execution finally ran it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
