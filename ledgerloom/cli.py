@@ -12,11 +12,13 @@ from ledgerloom.graph import reports as graph_reports
 from ledgerloom.graph.digraph import Digraph
 from ledgerloom.graph.snapshot import review_addresses
 from ledgerloom.learning.attention_training import EPOCHS
+from ledgerloom.learning.metrics import evaluate
 from ledgerloom.learning.split import SEED
 from ledgerloom.operators.heights import END_HEIGHT, FIRST_HEIGHT
 from ledgerloom.operators.transfers import of_year
 from ledgerloom.plans import checks, derived, live, loads, modelling, nightly, snapshots
 from ledgerloom.session import build_session
+from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.node import NODE_URL, HttpTransport, Node
 from ledgerloom.sources.scratch import clear_scratch
 from ledgerloom.sources.staging import FILE_BYTES, Staging
@@ -224,7 +226,7 @@ def explore(ledger, year):
 def look_up(ledger, year, addresses):
     """Show the labels that a stored snapshot has for some addresses."""
     stored = snapshots.SnapshotStore(ledger.spark, ledger.snapshots).load(year)
-    request = ledger.spark.createDataFrame([(0, addresses)], schemas.REVIEW_REQUESTS)
+    request = frame_of(ledger.spark, [(0, addresses)], schemas.REVIEW_REQUESTS)
     return review_addresses(request, stored).orderBy("list_position").select("address", "label")
 
 
@@ -242,18 +244,31 @@ def top_addresses(ledger, year):
     return ledger.reports.note("top_addresses", graph_reports.top_addresses(graph), "place")
 
 
-@command(YEAR, RANDOM_SEED, option("--epochs", "passes over the graph", type=int, default=EPOCHS))
-def train_attention(ledger, year, seed, epochs):
+@command(
+    YEAR,
+    RANDOM_SEED,
+    option("--epochs", "passes over the graph", type=int, default=EPOCHS),
+    option("--trials", "settings to compare first", type=int, default=0),
+)
+def train_attention(ledger, year, seed, epochs, trials):
     """Train the graph attention classifier, and report its predictions and test scores."""
     transfers = ledger.transfers.read()
-    modelling.classify_by_attention(transfers, year, ledger.reports, epochs=epochs, seed=seed)
+    modelling.classify_by_attention(transfers, year, ledger.reports, trials, epochs, seed)
     return ledger.reports.read("test_scores")
 
 
+@command(YEAR)
+def score(ledger, year):
+    """Classify a year's addresses with the attention model that was trained last."""
+    model = map(ledger.reports.read, ("attention_weights", "attention_scaling"))
+    scored = modelling.score_with_saved_model(of_year(ledger.transfers.read(), year), *model)
+    return evaluate(ledger.reports.note("scored_addresses", scored))
+
+
 @command(
     YEAR,
     RANDOM_SEED,
-    option("--trials", "settings to compare", type=int, default=modelling.CLASSIFIER_TRIALS),
+    option("--trials", "settings to compare", type=int, default=modelling.TUNING_TRIALS),
 )
 def classify(ledger, year, seed, trials):
     """Tune and refit the node classifier, and report its predictions and test scores."""

@@ -72,8 +72,9 @@ def _sum_over_tasks(
             touched = np.flatnonzero(sums[0])
             yield pa.record_batch([touched, *(each[touched] for each in sums)], ["node", *columns])
 
-    busy = min(context.defaultParallelism, math.ceil(source_count / SOURCES_PER_WORD))
-    tasks = max(1, busy, math.ceil(source_count / SOURCES_PER_TASK))
+    cores = context.defaultParallelism
+    waves = math.ceil(source_count / SOURCES_PER_TASK / cores)
+    tasks = max(1, min(cores * waves, math.ceil(source_count / SOURCES_PER_WORD)))
     schema = ", ".join(["node BIGINT", *(f"{name} {kind}" for name, kind in columns.items())])
     partial = sources.repartition(tasks, "node").mapInArrow(search, schema)
     totals = materialize(partial.groupBy("node").agg(*[F.sum(c).alias(c) for c in columns]))

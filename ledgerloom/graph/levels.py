@@ -1,0 +1,54 @@
+"""The loop behind every join-based traversal: expand a frontier until it finds nothing new.
+
+Only what is new in a step is written, as one level in scratch space. Spark therefore knows each
+frontier's true size, and broadcasts a small one instead of shuffling the edges.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from ledgerloom.sources.scratch import Saved, save
+
+# When the rows seen so far are this many, and this many times the frontier, it pays to pick out
+# the few that the step touches before anything is shuffled.
+MANY_SEEN_ROWS = 2_000_000
+THIN_FRONTIER_RATIO = 20
+
+# A deep search bundles its levels, so that a step does not list ever more folders.
+LEVELS_PER_BUNDLE = 24
+
+
+def read_levels(levels: list[Saved]) -> DataFrame:
+    """The rows of several levels in one scan."""
+    first = levels[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(each.folder for each in levels))
+
+
+def expand(
+    start: DataFrame,
+    step: Callable[[DataFrame, DataFrame, int], DataFrame],
+    only_new: Callable[[DataFrame, DataFrame], DataFrame],
+) -> list[Saved]:
+    """The levels of a search from ``start``, however many there are. All rows have a ``node``.
+
+    ``step(frontier, seen, depth)`` says what arrives at which node, and ``only_new(arriving,
+    seen)`` keeps the part that is news to that node, which is the next frontier.
+    """
+    levels, bundles = [save(start)], []
+    while levels[-1].count:
+        recent = levels[len(bundles) * LEVELS_PER_BUNDLE :]
+        if len(recent) == LEVELS_PER_BUNDLE:
+            bundles, recent = [*bundles, save(read_levels(recent))], []
+        seen = read_levels(bundles + recent)
+        arriving = step(levels[-1].rows, seen, len(levels))
+        seen_count = sum(level.count for level in levels)
+        if seen_count > max(MANY_SEEN_ROWS, THIN_FRONTIER_RATIO * levels[-1].count):
+            arrived = save(arriving)
+            levels.append(save(only_new(arrived.rows, seen.join(arrived.rows, "node", "semi"))))
+            arrived.discard()
+        else:
+            levels.append(save(only_new(arriving, seen)))
+    for bundle in bundles:
+        bundle.discard()
+    return levels

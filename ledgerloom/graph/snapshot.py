@@ -13,12 +13,10 @@ from ledgerloom.graph.digraph import attach_ends
 from ledgerloom.operators import transfers as ops
 from ledgerloom.operators.joins import lookup, side_by_side
 from ledgerloom.operators.ordering import number_randomly
-from ledgerloom.operators.transfers import PAIR, YEAR
+from ledgerloom.operators.transfers import FEATURES, PAIR, YEAR
 from ledgerloom.schemas import DOUBLE, INT, LONG, TEXT, struct
 from ledgerloom.sources.scratch import materialize
 
-FEATURES = ("incoming_value", "outgoing_value")
-
 SCHEMAS = {
     "nodes": struct(
         address=TEXT,
@@ -60,7 +58,7 @@ def snapshot_labels(yearly: DataFrame) -> DataFrame:
 
 def snapshot_nodes(aged: DataFrame, labels: DataFrame, rate: float) -> DataFrame:
     """Each address with its index, label, value totals and the decayed weight of what it sent."""
-    out_weight = ops.sum_sent(decay(F.col("age_days"), rate))
+    out_weight = decay(F.col("age_days"), rate)
     totals = materialize(ops.address_totals(aged, [YEAR], out_weight=out_weight))
     indexed = number_randomly(totals, "address", "node_index", [YEAR])
     return lookup(indexed, labels, ["label", YEAR]).select(*SCHEMAS["nodes"].names)

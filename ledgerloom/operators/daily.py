@@ -44,16 +44,16 @@ def daily_summary(blocks: DataFrame, transactions: DataFrame, outputs: DataFrame
     days = block_days(blocks)
     dated = lookup(transactions.select("block_hash", "txid"), days, "block_hash")
     paid = outputs.groupBy("txid").agg(F.sum(address_count(F.col("addresses"))).alias("addresses"))
-
-    def per_day(rows: DataFrame, amount, name: str) -> DataFrame:
-        return rows.groupBy("date").agg(F.sum(F.col("copies") * amount).alias(name))
-
-    series = [
-        per_day(days, F.isnotnull("block_hash").cast("int"), "block_count"),
-        per_day(dated, F.isnotnull("txid").cast("int"), "transaction_count"),
-        per_day(lookup(dated, paid, "txid"), F.col("addresses"), "address_count"),
-    ]
-    return side_by_side(series, "date")
+    copies = F.col("copies")
+    block_counts = days.groupBy("date").agg(
+        F.sum(copies * F.isnotnull("block_hash").cast("int")).alias("block_count")
+    )
+    contents = lookup(dated, paid, "txid", "left").groupBy("date")
+    content_counts = contents.agg(
+        F.sum(copies * F.isnotnull("txid").cast("int")).alias("transaction_count"),
+        F.sum(copies * F.col("addresses")).alias("address_count"),
+    )
+    return block_counts.join(content_counts, "date", "left")
 
 
 def cumulative_addresses(summary: DataFrame) -> DataFrame:

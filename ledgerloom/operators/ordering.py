@@ -6,14 +6,17 @@ of bounded size, are accumulated across slices.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, save
 
 # Fixed, so that a numbering does not depend on the cluster it is computed on.
 HASH_SLICES = 1 << 14
 
+# A list this short, such as the labels usually are, is not worth slicing.
+ROWS_IN_ONE_SLICE = 2_000
+
 
 def number_randomly(
     rows: DataFrame, key: str, name: str, within: Sequence[str] = (), seed: int = 0
@@ -34,27 +37,33 @@ def totals_before(
 
     ``key`` must be unique in a group; a weight of 1 gives the rank from 0.
     """
-    ranges = rows.repartitionByRange(*within, key).withColumn("_slice", F.spark_partition_id())
+    saved = save(rows)
+    if saved.count <= ROWS_IN_ONE_SLICE:
+        window = Window.partitionBy(*within).orderBy(key)
+        return saved.rows.withColumns({name: _before(window, w) for name, w in weights.items()})
+    ranges = saved.rows.repartitionByRange(*within, key)
     # Range bounds are sampled, so the slices are written once and both readers see the same ones.
-    return _accumulate(materialize(ranges), [key], within, weights)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    saved.discard()
+    return _accumulate(sliced, [key], within, weights)
+
+
+def _before(window: WindowSpec, weight: Column) -> Column:
+    return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - weight
 
 
 def _accumulate(
     sliced: DataFrame, order: list, within: Sequence[str], weights: dict[str, Column]
 ) -> DataFrame:
-    def before(window, weight):
-        running = F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
-        return running - weight
-
-    slice_key = [*within, "_slice"]
+    slice_key = ["_slice", *within]
     across = Window.partitionBy(*within).orderBy("_slice")
     inside = Window.partitionBy(*slice_key).orderBy(*order)
     offsets = sliced.groupBy(*slice_key).agg(
-        *[before(across, F.sum(weight)).alias(f"_{name}") for name, weight in weights.items()]
+        *[_before(across, F.sum(weight)).alias(f"_{name}") for name, weight in weights.items()]
     )
     return sliced.join(offsets, slice_key).select(
         *[name for name in sliced.columns if name != "_slice"],
-        *[(F.col(f"_{name}") + before(inside, w)).alias(name) for name, w in weights.items()],
+        *[(F.col(f"_{name}") + _before(inside, w)).alias(name) for name, w in weights.items()],
     )
 
 

@@ -16,6 +16,7 @@ from ledgerloom.operators.profile import value_spread
 
 YEAR = "snapshot_year"
 PAIR = ("from_address", "to_address")
+FEATURES = ("incoming_value", "outgoing_value")
 
 # The decay rates that are compared, in percent per day, and the days the comparison covers.
 COMPARED_RATES = (1, 5, 10, 20)
@@ -49,26 +50,26 @@ def _labels() -> tuple[Column, Column]:
     return F.col("label_x"), F.col("label_y")
 
 
-def address_totals(
-    transfers: DataFrame, within: Sequence[str] = (), **aggregates: Column
-) -> DataFrame:
-    """Per address: the greatest ``label`` it carries, and the value it received and sent.
+def value_ends(transfers: DataFrame, carried: Sequence[str] = (), **sent: Column) -> DataFrame:
+    """Both ends of each transfer with their ``label``, ``incoming_value`` and ``outgoing_value``.
 
-    Further aggregates may use any column of the transfers, and ``is_sender`` to tell the ends.
+    Each keyword is a further amount that counts at the sender's end only.
     """
-    ends = both_ends(transfers, transfers.columns, label=_labels(), is_sender=(True, False))
     value = F.col("value").cast("double")
-    return ends.groupBy("address", *within).agg(
-        F.max("label").alias("label"),
-        F.sum(F.when(~F.col("is_sender"), value).otherwise(0.0)).alias("incoming_value"),
-        sum_sent(value).alias("outgoing_value"),
-        *[aggregate.alias(name) for name, aggregate in aggregates.items()],
-    )
+    amounts = {name: (amount, 0.0) for name, amount in {"outgoing_value": value, **sent}.items()}
+    return both_ends(transfers, carried, label=_labels(), incoming_value=(0.0, value), **amounts)
 
 
-def sum_sent(amount: Column) -> Column:
-    """An aggregate for ``address_totals``: the sum over the transfers an address sent, or 0."""
-    return F.sum(F.when(F.col("is_sender"), amount).otherwise(0.0))
+def address_totals(transfers: DataFrame, within: Sequence[str] = (), **sent: Column) -> DataFrame:
+    """Per address: the greatest ``label`` it carries, and the sums of its ``value_ends``.
+
+    The maximum of a text makes Spark sort its input, so the ends are first summed per label, which
+    a hash table can do, and only those sums are sorted.
+    """
+    sums = [F.sum(name).alias(name) for name in (*FEATURES, *sent)]
+    ends = value_ends(transfers, within, **sent)
+    per_label = ends.groupBy("address", *within, "label").agg(*sums)
+    return per_label.groupBy("address", *within).agg(F.max("label").alias("label"), *sums)
 
 
 def with_age(transfers: DataFrame, per_year: bool = False) -> DataFrame:

@@ -89,3 +89,12 @@ EVALUATION = f"""{_MODEL},
            avg(max_probability) AS avg_max_probability,
            count(*) - count(nll) AS unknown_label_nodes, avg(nll) AS mean_nll
     FROM predictions JOIN labels USING (label) HAVING count(*) > 0"""
+
+LABEL_SCORES = f"""{_MODEL}
+    SELECT label, coalesce(actual, 0) AS node_count, coalesce(guessed, 0) AS predicted_count,
+           coalesce(hits / guessed, 0) AS "precision", coalesce(hits / actual, 0) AS recall,
+           coalesce(2 * hits / (actual + guessed), 0) AS f1
+    FROM (SELECT label, count(*) AS actual, count(*) FILTER (label = predicted_label) AS hits
+          FROM predictions GROUP BY label)
+    FULL JOIN (SELECT predicted_label AS label, count(*) AS guessed
+               FROM predictions GROUP BY predicted_label) USING (label)"""

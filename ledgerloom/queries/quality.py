@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import heights, quality
+from ledgerloom.operators.ordering import last_rows
 from ledgerloom.plans import checks
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -103,6 +104,21 @@ def transaction_height_continuity(spark: SparkSession, data_dir: str) -> DataFra
     return checks.check_height_continuity(ledger.transactions.read(), ledger.reports)
 
 
+def transaction_height_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of heights that are missing from the transaction table, ready for a backfill."""
+    return heights.height_gaps(Warehouse(spark, data_dir).transactions.read())
+
+
+def latest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest rows of the block table, to see where the last load ended."""
+    return last_rows(Warehouse(spark, data_dir).blocks.read(), checks.LAST_ROWS, "height")
+
+
+def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest rows of the transaction table, to see where the last load ended."""
+    return last_rows(Warehouse(spark, data_dir).transactions.read(), checks.LAST_ROWS, "height")
+
+
 def reconcile_block_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's declared transaction count against what is stored, to find what to reload."""
     ledger = Warehouse(spark, data_dir)

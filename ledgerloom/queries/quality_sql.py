@@ -4,12 +4,20 @@ DUPLICATE_BLOCKS = """
     SELECT block_hash, count(*) AS row_count, min(height) AS min_height, max(height) AS max_height
     FROM chain_blocks WHERE block_hash IS NOT NULL GROUP BY block_hash HAVING count(*) > 1"""
 
-BLOCK_HEIGHT_GAPS = """
+_HEIGHT_GAPS = """
     SELECT below + 1 AS first_missing, height - 1 AS last_missing,
            height - below - 1 AS missing_count
-    FROM (SELECT height, lag(height) OVER (ORDER BY height) AS below FROM chain_blocks)
+    FROM (SELECT height, lag(height) OVER (ORDER BY height) AS below FROM {table})
     WHERE height > below + 1"""
 
+BLOCK_HEIGHT_GAPS = _HEIGHT_GAPS.format(table="chain_blocks")
+
+TRANSACTION_HEIGHT_GAPS = _HEIGHT_GAPS.format(table="chain_transactions")
+
+LATEST_BLOCKS = "FROM chain_blocks ORDER BY ALL DESC NULLS LAST LIMIT 10"
+
+LATEST_TRANSACTIONS = "FROM chain_transactions ORDER BY ALL DESC NULLS LAST LIMIT 10"
+
 BLOCK_REPORT = f"""
     SELECT *, missing_heights + null_hashes + null_times + null_tx_counts = 0 AS passed
     FROM (SELECT count(*) AS block_count,

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hash rather than by sorting long keys wherever a side's partitions measure small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterative jobs come back to more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column dominates the planning of iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,4 +23,6 @@ def build_session(local_cores: int | None = None, settings: dict | None = None)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        # Every sort and hash table clears a whole page first, and the default is up to 64 MB.
+        builder = builder.config("spark.buffer.pageSize", "2m")
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import stack
 from ledgerloom.sources import files
 from ledgerloom.sources.scratch import write_measured
 from ledgerloom.sources.table import Table
@@ -77,18 +78,17 @@ class Staging:
 
     def _take_in(self, waiting: list[str], rewrite: bool, marks: dict) -> None:
         spark = self.table.spark
-        rows = spark.read.schema(self.table.schema).parquet(*waiting)
+        sources = [spark.read.schema(self.table.schema).parquet(*waiting)] if waiting else []
         count = sum(int(files.read_text(spark, f"{batch}/_SEALED")) for batch in waiting)
         size = sum(files.bytes_in(spark, batch) for batch in waiting)
         if rewrite:
-            stored = self.table.read_or_empty()
-            rows = rows.unionByName(stored)
-            count += stored.count()
+            sources.append(self.table.read_or_empty())
+            count += sources[-1].count()
             size += self.table.size_in_bytes()
         file_count = max(1, math.ceil(size / self.file_bytes))
         write = self.table.replace if rewrite else self.table.append
         write(
-            self._arranged(rows, file_count),
+            self._arranged(stack(sources), file_count),
             expected=count,
             rows_per_file=math.ceil(1.5 * count / file_count),
             marks=marks,

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources import files
+from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.scratch import write_measured
 from ledgerloom.sources.versions import current_version, publish_version
 
@@ -63,7 +64,7 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; none for a table that is still to be created."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], self.schema)
+        return self.read() if self.exists() else frame_of(self.spark, [], self.schema)
 
     def append(
         self,
@@ -158,10 +159,11 @@ class Table:
     def _scan(self, version: dict, schema: StructType) -> DataFrame:
         """Every stored row with the ``part`` it lies in; part names sort in the order written."""
         wide = StructType([*schema]).add("_cleared", "boolean").add("part", "string")
-        reader = self.spark.read.schema(wide)
         if version["parts"]:
-            reader = reader.option("basePath", f"{self.path}/_parts")
-        rows = reader.parquet(*map(self._folder, version["parts"]))
+            reader = self.spark.read.schema(wide).option("basePath", f"{self.path}/_parts")
+            rows = reader.parquet(*map(self._folder, version["parts"]))
+        else:
+            rows = frame_of(self.spark, [], wide)
         if version["plain_files"]:
             plain = self.spark.read.schema(schema).parquet(self.path).withColumn("part", F.lit(""))
             rows = rows.unionByName(plain, allowMissingColumns=True)

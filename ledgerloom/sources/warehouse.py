@@ -51,10 +51,11 @@ class Warehouse:
         are the stored tables themselves, and refuse to be written.
         """
         work = Warehouse.in_scratch(self.spark)
+        own = {name: getattr(work, name) for name in (*copied, *empty)}
+        for name in copied:
+            own[name].append(getattr(self, name).read())
         for name, table in vars(self).items():
-            if name in copied:
-                getattr(work, name).append(table.read())
-            elif isinstance(table, Table) and name not in empty:
+            if isinstance(table, Table) and name not in own:
                 setattr(work, name, replace(table, read_only=True))
         return work
 

@@ -30,7 +30,13 @@ def track_height_status(transactions: DataFrame, ledger: Warehouse) -> DataStrea
 
 def track_address_totals(transfers: DataFrame, ledger: Warehouse) -> DataStreamWriter:
     """Keep each address's label, value totals, and first and last date."""
-    totals = ops.address_totals(transfers, first_date=F.min("date"), last_date=F.max("date"))
+    ends = ops.value_ends(transfers, ["date"])
+    totals = ends.groupBy("address").agg(
+        *[F.sum(name).alias(name) for name in ops.FEATURES],
+        F.max("label").alias("label"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
     return _upserting(totals, ledger.address_totals, "address")
 
 

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from ledgerloom import schemas
-from tests.support import answer, arrow_table, response_rows
+from ledgerloom.sources.literals import arrow_table
+from tests.support import answer, response_rows
 
 DAY = 86_400
 SOLSTICE_2022 = 1_671_580_800

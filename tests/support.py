@@ -8,24 +8,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
+from ledgerloom.sources.literals import frame_of
 
 MIDSUMMER = datetime(2013, 6, 21, 12)
 
 
-def arrow_table(rows, schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema))
-
-
-def frame(spark, rows, schema):
-    """A DataFrame of a few tuples that is read without starting Python workers."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
-
-
 def answer(result, error=None) -> str:
     return json.dumps({"result": result, "error": error, "id": "0"})
 
@@ -38,7 +27,7 @@ def response_rows(*requests_and_bodies, first_id=0):
 
 def transfers_between(spark, pairs):
     rows = [(f"t{i}", str(a), "x", str(b), "x", 1.0, MIDSUMMER) for i, (a, b) in enumerate(pairs)]
-    return frame(spark, rows, schemas.TRANSFERS)
+    return frame_of(spark, rows, schemas.TRANSFERS)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

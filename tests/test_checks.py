@@ -12,9 +12,10 @@ from ledgerloom.operators.quality import estimated_transaction_statistics
 from ledgerloom.plans import checks
 from ledgerloom.queries import daily_sql, quality, quality_sql, transfers
 from ledgerloom.queries.daily import approx_cumulative_unique_addresses
+from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.warehouse import Warehouse
 from tests.awkward_ledger import H
-from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
 def _assert_quartiles_of(row, values):
@@ -27,12 +28,12 @@ def _assert_quartiles_of(row, values):
 
 
 def test_a_clean_ledger_passes_every_check(spark, ledger, caplog):
-    ledger.blocks.append(frame(spark, [(5, "a", 1, 1), (6, "b", 2, 2)], schemas.BLOCKS))
+    ledger.blocks.append(frame_of(spark, [(5, "a", 1, 1), (6, "b", 2, 2)], schemas.BLOCKS))
     rows = [(5, "a", "t0", True), (6, "b", "t1", True), (6, "b", "t2", False)]
-    ledger.transactions.append(frame(spark, rows, schemas.TRANSACTIONS))
+    ledger.transactions.append(frame_of(spark, rows, schemas.TRANSACTIONS))
     stored, reports = ledger.transactions.read(), ledger.reports
-    inputs = frame(spark, [("t2", "t0", 0)], schemas.INPUTS)
-    outputs = frame(spark, [("t0", 1.0, 0, ["A"]), ("t2", 1.0, 0, ["B"])], schemas.OUTPUTS)
+    inputs = frame_of(spark, [("t2", "t0", 0)], schemas.INPUTS)
+    outputs = frame_of(spark, [("t0", 1.0, 0, ["A"]), ("t2", 1.0, 0, ["B"])], schemas.OUTPUTS)
     with caplog.at_level(logging.WARNING):
         assert checks.check_blocks(spark, ledger.blocks.path, reports).first().passed
         report = checks.check_transactions(spark, ledger.transactions.path, reports)
@@ -60,7 +61,7 @@ def test_failed_checks_are_reported_without_stopping(spark, awkward_dir, caplog)
 
 def test_a_missing_column_fails_the_block_check(spark, ledger, tmp_path, caplog):
     path = str(tmp_path / "blocks")
-    frame(spark, [(1, "a", 1)], "height BIGINT, block_hash STRING, time BIGINT").write.parquet(path)
+    frame_of(spark, [(1, "a", 1)], "height BIGINT, block_hash STRING, time BIGINT").write.parquet(path)
     assert not checks.check_blocks(spark, path, ledger.reports).first().passed
     assert "absent: ['tx_count']" in caplog.text
 

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.graph import by_source, components, frontier, paths
+from ledgerloom.graph import by_source, components, frontier, levels, paths
 from ledgerloom.graph.digraph import Digraph, degree_centralities
 from ledgerloom.graph.reports import measures_report, top_addresses
 from ledgerloom.queries import measures
@@ -72,6 +72,14 @@ def test_hop_distances_from_more_sources_than_fit_a_word(tangle):
     assert_same_rows(paths.hop_distances(graph, graph.nodes), expected.distances(expected.nodes))
 
 
+def test_a_thin_frontier_is_compared_only_with_the_rows_it_touches(tangle, monkeypatch):
+    monkeypatch.setattr(levels, "MANY_SEEN_ROWS", 0)
+    monkeypatch.setattr(levels, "THIN_FRONTIER_RATIO", 2)
+    monkeypatch.setattr(levels, "LEVELS_PER_BUNDLE", 3)
+    graph, expected = tangle
+    assert_same_rows(components.strong_components(graph), expected.components())
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 24), st.integers(0, 24)), min_size=30, unique=True))
 def test_components_of_random_graphs(spark, pairs):
@@ -79,13 +87,19 @@ def test_components_of_random_graphs(spark, pairs):
     assert_same_rows(found, SmallGraph(pairs).components())
 
 
-def test_a_long_ring_takes_far_fewer_sweeps_than_it_has_nodes(spark, monkeypatch):
-    sweeps, sweep = [], components._sweep
-    monkeypatch.setattr(components, "_sweep", lambda *a, **k: sweeps.append(1) or sweep(*a, **k))
+def test_a_long_ring_takes_far_fewer_steps_than_it_has_nodes(spark, monkeypatch):
+    steps = []
+
+    def counted(*arguments):
+        found = levels.expand(*arguments)
+        steps.extend(found)
+        return found
+
+    monkeypatch.setattr(components, "expand", counted)
     ring = [(node, (node + 1) % 300) for node in range(300)]
     found = components.strong_components(Digraph.of(transfers_between(spark, ring)))
     assert_same_rows(found, [(str(node), "0", 300) for node in range(300)])
-    assert len(sweeps) < 60
+    assert len(steps) < 60
 
 
 def test_largest_component_need_not_hold_the_busiest_node(spark):

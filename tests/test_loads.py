@@ -8,6 +8,7 @@ from ledgerloom.operators.responses import with_reason, with_result
 from ledgerloom.plans import derived, loads, nightly
 from ledgerloom.queries import loads_sql
 from ledgerloom.queries.loads import plan_transaction_fetches
+from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.staging import Staging
 from ledgerloom.sources.warehouse import Warehouse
 from tests import awkward_ledger
@@ -18,7 +19,6 @@ from tests.support import (
     assert_same_rows,
     data_files,
     executed_plan,
-    frame,
     response_rows,
     transfers_between,
 )
@@ -31,11 +31,11 @@ def stored(spark, awkward_dir):
 
 def _stats(spark, *block_heights):
     bodies = [(h, answer({"blockhash": f"b{h}", "time": h, "txs": 1})) for h in block_heights]
-    return frame(spark, response_rows(*bodies), schemas.BLOCK_STATS_RESPONSES)
+    return frame_of(spark, response_rows(*bodies), schemas.BLOCK_STATS_RESPONSES)
 
 
 def _tip(spark, height):
-    return frame(spark, response_rows((answer(height),)), schemas.TIP_RESPONSES)
+    return frame_of(spark, response_rows((answer(height),)), schemas.TIP_RESPONSES)
 
 
 def _heights(table):
@@ -58,7 +58,7 @@ def test_only_one_whole_json_object_is_a_response(spark):
         '{"other": {"a": oops, "b": []}, "result": 1}',
         '"{\\"result\\": 1}"',
     ]
-    responses = frame(spark, [(body,) for body in bodies], "body STRING")
+    responses = frame_of(spark, [(body,) for body in bodies], "body STRING")
     assert {row.reason for row in with_reason(responses).collect()} == {"not_an_object"}
     assert {row.result for row in with_result(responses, schemas.LONG).collect()} == {None}
 

@@ -9,7 +9,8 @@ from ledgerloom.operators.heights import height_gaps
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_randomly, totals_before
 from ledgerloom.queries.transfers import read_transfers
-from tests.support import assert_same_rows, executed_plan, frame, session_settings
+from ledgerloom.sources.literals import frame_of
+from tests.support import assert_same_rows, executed_plan, session_settings
 
 
 @pytest.fixture
@@ -65,14 +66,14 @@ def test_numbering_and_running_totals_across_many_slices(spark, nothing_is_small
 @pytest.mark.parametrize("count", [1, 2, 4_002])
 def test_exact_quartiles_across_many_slices(spark, nothing_is_small, count):
     values = np.random.default_rng(count).lognormal(size=count).round(2)
-    found = profile.exact_quartiles(frame(spark, [(v,) for v in values.tolist()], "v DOUBLE"))
+    found = profile.exact_quartiles(frame_of(spark, [(v,) for v in values.tolist()], "v DOUBLE"))
     assert_same_rows(found, [("v", *np.quantile(values, [0.25, 0.5, 0.75]).tolist())])
 
 
 def test_gaps_at_and_across_the_ends_of_slices(spark):
     present = [-2, 0, 65_535, 65_536, 65_538, 131_071, 131_073, 2**62]
     expected = [(a + 1, b - 1, b - a - 1) for a, b in zip(present, present[1:]) if b - a > 1]
-    assert_same_rows(height_gaps(frame(spark, [(h,) for h in present], "height BIGINT")), expected)
+    assert_same_rows(height_gaps(frame_of(spark, [(h,) for h in present], "height BIGINT")), expected)
 
 
 def test_a_yearly_window_and_its_columns_reach_the_scan(spark, awkward_dir):

@@ -7,8 +7,9 @@ from ledgerloom.graph.snapshot import has_non_finite_feature
 from ledgerloom.plans import derived
 from ledgerloom.plans.snapshots import SnapshotStore, explore_snapshot, extract_top_subgraph
 from ledgerloom.queries import snapshots, snapshots_sql
+from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, frame, transfers_between
+from tests.support import assert_matches_sql, assert_same_rows, transfers_between
 
 NODE_QUERIES = {
     snapshots.chain_to_graph_snapshot: snapshots_sql.LEDGER_NODES,
@@ -88,11 +89,11 @@ def test_degrees_exactly_on_a_bound_open_the_bin(spark, degrees, filled):
 
 
 def test_equal_weights_fall_in_the_middle_bin(spark):
-    weights = frame(spark, [(1.1, 2), (1.1, 3)], "weight DOUBLE, transfer_count BIGINT")
+    weights = frame_of(spark, [(1.1, 2), (1.1, 3)], "weight DOUBLE, transfer_count BIGINT")
     assert_same_rows(weight_histogram(weights).where("edge_count > 0"), [(25, 1.1, 1.12, 5)])
 
 
 def test_non_finite_features_are_found(spark):
     rows = [(1.0, 0.0), (float("nan"), 0.0), (1.0, float("inf")), (float("-inf"), 1.0)]
-    nodes = frame(spark, rows, "incoming_value DOUBLE, outgoing_value DOUBLE")
+    nodes = frame_of(spark, rows, "incoming_value DOUBLE, outgoing_value DOUBLE")
     assert nodes.where(has_non_finite_feature()).count() == 3

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.sources import files, scratch
+from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.staging import Staging
 from ledgerloom.sources.table import UPSERTS_BEFORE_FOLDING, Table, UnconfirmedWrite
 from ledgerloom.sources.versions import current_version, publish_version
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, data_files, frame
+from tests.support import assert_same_rows, data_files
 
 PAIRS = schemas.struct(key=schemas.LONG, text=schemas.TEXT)
 
@@ -25,7 +26,7 @@ def table(spark, tmp_path):
 
 
 def _rows(spark, *rows):
-    return frame(spark, rows, PAIRS)
+    return frame_of(spark, rows, PAIRS)
 
 
 def _many(spark, count):
@@ -40,7 +41,7 @@ def test_a_missing_table_is_an_error_unless_asked_otherwise(table):
 
 
 def test_appends_are_cast_to_the_declared_types(spark, table):
-    table.append(frame(spark, [("a", 1, "extra")], "text STRING, key INT, other STRING"))
+    table.append(frame_of(spark, [("a", 1, "extra")], "text STRING, key INT, other STRING"))
     table.append(_rows(spark))
     table.append(_rows(spark, (1, "a")))
     assert table.read().schema == PAIRS
