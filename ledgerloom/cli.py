@@ -276,7 +276,10 @@ def classify(ledger, year, seed, trials):
     return ledger.reports.read("test_scores")
 
 
-@command(option("job", "job", choices=STREAMS), option("landing", "folder of arriving Parquet files"))
+@command(
+    option("job", "the table to keep current", choices=STREAMS),
+    option("landing", "folder of arriving Parquet files"),
+)
 def stream(ledger, job, landing):
     """Process whatever has landed since the job last ran, then stop."""
     build, schema = STREAMS[job]

@@ -10,7 +10,7 @@ def is_coinbase(vin: Column) -> Column:
 
 
 def payees(script: Column) -> Column:
-    """An output's addresses: the older ``addresses`` list, or failing that the newer ``address``."""
+    """An output's addresses: the older ``addresses`` list, or else the newer ``address``."""
     address = script["address"]
     return F.coalesce(script["addresses"], F.when(address != "", F.array(address)))
 

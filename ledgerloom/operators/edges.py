@@ -12,6 +12,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.documents import first_address
 from ledgerloom.functions.time import utc_time
 from ledgerloom.operators.joins import lookup, matching
+from ledgerloom.sources.scratch import materialize
 
 SPENT = ["vin_txid", "vout"]
 PAID = ["txid", "vout"]
@@ -107,7 +108,7 @@ def label_conflicts(labels: DataFrame, outputs: DataFrame) -> DataFrame:
     """Addresses with several labels, the label a snapshot keeps, and their distinct outputs."""
     carried = labels.dropna().groupBy("address")
     conflicts = carried.agg(F.array_sort(F.collect_set("label")).alias("labels"))
-    conflicts = conflicts.where(F.array_size("labels") > 1)
+    conflicts = materialize(conflicts.where(F.array_size("labels") > 1))
     affected = matching(credited_outputs(outputs), conflicts.select("address"))
     counts = affected.groupBy("address").agg(F.count_distinct("txid", "n").alias("output_count"))
     chosen = conflicts.withColumn("chosen_label", F.array_max("labels"))

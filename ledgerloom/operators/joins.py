@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.scratch import Saved
+
+# About 40 MB of hashes.
+BROADCAST_KEYS = 500_000
+
 # Spark's limit on shuffle partitions: coalescing to it never merges any.
 _ALL_PARTITIONS = 1 << 24
 
@@ -34,6 +39,16 @@ def unmatched(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(facts, keys.distinct(), keys.columns, "left_anti").select(*facts.columns)
 
 
+def narrowed(rows: DataFrame, keys: Saved) -> DataFrame:
+    """Ahead of a join, drop the rows that match no key, if that can be done without a shuffle.
+
+    Given too many keys to broadcast, it keeps all rows and leaves the work to the join itself.
+    """
+    if keys.count > BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys.rows), keys.rows.columns, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -1,9 +1,14 @@
-"""Data-quality measures and findings for the ledger tables."""
+"""Data-quality measures and findings for the ledger tables.
+
+Offending keys are usually few. They are written before they are joined back, so that Spark sees
+their size and need not shuffle the large table to find their rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup, side_by_side, unmatched
+from ledgerloom.sources.scratch import materialize
 
 REQUIRED_BLOCK_COLUMNS = ("block_hash", "time", "tx_count")
 
@@ -109,7 +114,7 @@ def duplicate_transactions(transactions: DataFrame) -> DataFrame:
     repeated = identified.groupBy("txid").agg(
         F.count("*").alias("row_count"), F.count_distinct("height").alias("height_count")
     )
-    return lookup(identified, repeated.where(F.col("row_count") > 1), "txid")
+    return lookup(identified, materialize(repeated.where(F.col("row_count") > 1)), "txid")
 
 
 def height_continuity(transactions: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -159,4 +164,5 @@ def outputs_without_inputs(
 ) -> DataFrame:
     """Outputs of non-coinbase transactions that have no input, once per transaction row."""
     spending = transactions.where(~F.col("is_coinbase") & F.isnotnull("txid")).select("txid")
-    return outputs.select("txid", "n").join(unmatched(spending, inputs.select("txid")), "txid")
+    unfunded = materialize(unmatched(spending, inputs.select("txid")))
+    return outputs.select("txid", "n").join(unfunded, "txid")

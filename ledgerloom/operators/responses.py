@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from ledgerloom.operators.joins import narrowed
 from ledgerloom.schemas import LONG, TEXT, struct
+from ledgerloom.sources.scratch import Saved, save
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -25,8 +27,8 @@ def _with_envelope(responses: DataFrame, result_type: DataType) -> DataFrame:
     both seals with exactly one value between them only if the body was whole.
     """
     digest = F.xxhash64("body")
-    seal = F.concat(F.lit('{"error":'), digest, F.lit("}"))
-    wrapped = F.concat(F.lit('{"values":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    before = F.format_string('{"values":[{"error":%d},', digest)
+    wrapped = F.concat(before, "body", F.format_string(',{"error":%d}]}', digest))
     shape = struct(values=ArrayType(struct(result=result_type, error=TEXT)), unparsed=TEXT)
     # Filters cannot move below a generator, which keeps them from each parsing the body again.
     parsed = responses.select("*", F.inline(F.array(F.from_json(wrapped, shape, _STRICT_JSON))))
@@ -42,6 +44,23 @@ def with_result(responses: DataFrame, result_type: DataType = TEXT) -> DataFrame
     return _with_envelope(responses, result_type).withColumn("result", result).drop("envelope")
 
 
+def save_parsed(parsed: DataFrame) -> Saved:
+    """Parse once for several readers, keeping only the ``bad`` responses' bodies."""
+    failed = F.isnull("result")
+    return save(parsed.withColumn("body", F.when(failed, F.col("body"))), bad=F.count_if(failed))
+
+
+def responses_to(responses: DataFrame, requests: Saved) -> DataFrame:
+    """All responses to the requests, and as few others as is possible without shuffling bodies.
+
+    The ids of the answers are found from the narrow columns first. Ids rise with time, so a filter
+    on their span lets a nightly load skip the bodies of all earlier nights in the scan.
+    """
+    candidates = narrowed(responses, requests)
+    first, last = candidates.agg(F.min("response_id"), F.max("response_id")).first()
+    return candidates.where(F.col("response_id").between(first, last))
+
+
 def first_answers(parsed: DataFrame, key: str) -> DataFrame:
     """Per request ``key``, the ``response_id`` and ``result`` of its earliest usable response."""
     return (

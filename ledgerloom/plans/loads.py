@@ -8,19 +8,22 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.operators import heights, ingest
 from ledgerloom.operators.heights import END_HEIGHT, FIRST_HEIGHT, between, height_span
-from ledgerloom.operators.joins import matching, stack, unmatched
+from ledgerloom.operators.joins import stack, unmatched
 from ledgerloom.operators.responses import (
     first_answers,
+    responses_to,
+    save_parsed,
     unusable_responses,
     with_reason,
     with_result,
 )
 from ledgerloom.sources.datasets import dataset_name, read_csv, read_documents
-from ledgerloom.sources.scratch import Saved, save
+from ledgerloom.sources.scratch import save
 from ledgerloom.sources.staging import Progress, Staging, log_progress
 from ledgerloom.sources.table import Table
 from ledgerloom.sources.warehouse import Warehouse
@@ -36,12 +39,6 @@ def _stored_range(stored: DataFrame, start: int | None, end: int | None) -> tupl
     return lowest if start is None else start, highest if end is None else end
 
 
-def parse_once(parsed: DataFrame) -> Saved:
-    """Write parsed responses to scratch space, keeping the raw body only where parsing failed."""
-    failed = F.isnull("result")
-    return save(parsed.withColumn("body", F.when(failed, F.col("body"))), bad=F.count_if(failed))
-
-
 def block_range(
     stored: DataFrame, tips: DataFrame, start: int | None = None, end: int | None = None
 ) -> tuple[int, int]:
@@ -90,6 +87,11 @@ def due_blocks(ledger: Warehouse, start: int | None = None, end: int | None = No
     return unmatched(between(blocks, start, end), between(stored, start, end).select("height"))
 
 
+def _block_documents(blocks: DataFrame, block_responses: DataFrame) -> DataFrame:
+    responses = responses_to(block_responses, save(blocks.select("block_hash")))
+    return with_result(responses, schemas.BLOCK_RESULT)
+
+
 def load_transactions(
     ledger: Warehouse,
     block_responses: DataFrame,
@@ -99,13 +101,12 @@ def load_transactions(
 ) -> int:
     """Append the transactions of the ``due_blocks``; return how many rows this run staged.
 
-    Bad responses to those blocks are reported as ``bad_block_responses``.
+    The bad responses it meets are reported as ``bad_block_responses``.
     """
     staging = Staging(ledger.transactions, progress=progress)
     staging.consolidate()
     due = due_blocks(ledger, start, end)
-    responses = matching(block_responses, due.select("block_hash"))
-    parsed = parse_once(with_result(responses, schemas.BLOCK_RESULT))
+    parsed = save_parsed(_block_documents(due, block_responses))
     bad = unusable_responses(parsed.rows).select("response_id", "height", "reason", "error_code")
     ledger.reports.findings("bad_block_responses", bad)
     added = staging.add(ingest.offered_transactions(due, parsed.rows))
@@ -133,19 +134,20 @@ def backfill_transactions(
     start, end = _stored_range(stored, start, end)
     if start is None or end is None:
         return 0
-    parsed = with_result(block_responses, schemas.BLOCK_RESULT)
-    offered = ingest.offered_transactions(between(ledger.blocks.read(), start, end), parsed)
+    blocks = between(ledger.blocks.read(), start, end)
+    offered = ingest.offered_transactions(blocks, _block_documents(blocks, block_responses))
     held = between(stored, start, end).select("height", "txid")
     missing = unmatched(offered.where(F.isnotnull("txid")), held).distinct()
     return ledger.transactions.append(missing.sortWithinPartitions("height"))
 
 
 def _wanted_documents(
-    wanted: DataFrame, target: Table, tx_responses: DataFrame, result_type
+    wanted: DataFrame, target: Table, tx_responses: DataFrame, result_type: StructType
 ) -> DataFrame:
     """The first good document of each wanted transaction that has no rows in ``target`` yet."""
-    answers = first_answers(with_result(tx_responses, result_type), "txid")
-    documents = answers.join(wanted, "txid", "left_semi").select("result.*")
+    txids = save(wanted.select("txid"))
+    answers = first_answers(with_result(responses_to(tx_responses, txids), result_type), "txid")
+    documents = answers.join(txids.rows, "txid", "left_semi").select("result.*")
     if not target.exists():
         return documents
     loaded = target.read().select(F.col("txid").alias("loaded")).distinct()
@@ -181,7 +183,7 @@ def extract_block_outputs(ledger: Warehouse, landed_files: str) -> Table:
     This needs no request per transaction. Bad lines are set aside in the report ``bad_lines``.
     """
     documents = read_documents(ledger.spark, landed_files)
-    parsed = parse_once(with_result(documents, schemas.BLOCK_OUTPUTS_RESULT))
+    parsed = save_parsed(with_result(documents, schemas.BLOCK_OUTPUTS_RESULT))
     ledger.reports.findings("bad_lines", unusable_responses(parsed.rows))
     table = ledger.table("block_outputs")
     table.replace(ingest.block_output_rows(parsed.rows), rows_per_file=ROWS_PER_FILE)
@@ -194,9 +196,9 @@ def quarantine_responses(ledger: Warehouse) -> int:
 
     The report ``response_counts`` splits each table's rows into good and quarantined ones.
     """
-    tables = ledger.tip_responses, ledger.stats_responses, ledger.block_responses, ledger.tx_responses
     responses = stack(
-        table.read().withColumn("source_table", F.lit(dataset_name(table.path))) for table in tables
+        table.read().withColumn("source_table", F.lit(dataset_name(table.path)))
+        for table in ledger.response_tables()
     )
     bad = F.isnotnull("reason")
     judged = with_reason(responses.select("source_table", "response_id", "body"))

@@ -12,8 +12,7 @@ FIRST_DELIVERY_ENDS = "2022-12-21"
 
 
 def _edge_sources(ledger: Warehouse) -> list[DataFrame]:
-    tables = ledger.blocks, ledger.transactions, ledger.inputs, ledger.outputs, ledger.labels
-    return [table.read() for table in tables]
+    return [table.read() for table in ledger.ledger_tables()]
 
 
 def edge_base_build(spark: SparkSession, data_dir: str) -> DataFrame:

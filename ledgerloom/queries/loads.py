@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import heights, ingest
 from ledgerloom.plans import live, loads, nightly
 from ledgerloom.sources import datasets, fetch
-from ledgerloom.sources.staging import STAGED_ROWS_PER_FILE, Progress, Staging
+from ledgerloom.sources.staging import Progress, Staging
 from ledgerloom.sources.warehouse import Warehouse
 
+SMALL_FILE_ROWS = 10_000
+
 
 def load_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block table after appending the blocks between its highest height and the node's tip."""
@@ -78,11 +80,16 @@ def load_transactions_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(old, "height", "left").fillna({"is_new": True})
 
 
+def _small_file_rows(rows: DataFrame) -> int:
+    """Rows per file that give several small files even for a short table."""
+    return max(1, min(SMALL_FILE_ROWS, rows.count() // 3))
+
+
 def consolidate_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outputs as read back after staging them in small files and merging those into large."""
-    table = Warehouse.in_scratch(spark).outputs
+    rows, table = Warehouse(spark, data_dir).outputs.read(), Warehouse.in_scratch(spark).outputs
     staging = Staging(table)
-    staging.add(Warehouse(spark, data_dir).outputs.read())
+    staging.add(rows, _small_file_rows(rows))
     staging.consolidate()
     return table.read()
 
@@ -93,11 +100,12 @@ def reconsolidate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows below the default first height are the existing table, and the others the batch.
     """
     rows = Warehouse(spark, data_dir).transactions.read()
-    existing = F.col("height") < heights.FIRST_HEIGHT
+    existing = heights.between(rows, None, heights.FIRST_HEIGHT - 1)
+    batch = heights.between(rows, heights.FIRST_HEIGHT, None)
     table = Warehouse.in_scratch(spark).transactions
-    table.append(rows.where(existing), rows_per_file=STAGED_ROWS_PER_FILE)
+    table.append(existing, rows_per_file=_small_file_rows(existing))
     staging = Staging(table)
-    staging.add(rows.where(~existing))
+    staging.add(batch, _small_file_rows(batch))
     staging.consolidate(rewrite=True)
     return table.read()
 

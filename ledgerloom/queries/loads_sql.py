@@ -99,7 +99,8 @@ LOADED_INPUTS = f"""
     FROM {inputs_of(_wanted_documents("NOT is_coinbase"))}"""
 
 LOADED_OUTPUTS = f"""
-    SELECT tx ->> 'txid' AS txid, value, n, addresses FROM {outputs_of(_wanted_documents("true"))}"""
+    SELECT tx ->> 'txid' AS txid, value, n, addresses
+    FROM {outputs_of(_wanted_documents("true"))}"""
 
 NIGHTLY_SUMMARY = f"""
     WITH blocks AS ({LOADED_BLOCKS}), transactions AS ({_loaded_transactions("blocks")})
@@ -147,7 +148,8 @@ BLOCK_FETCH_PLAN = """
                (SELECT coalesce(max(height) + 1, 0) FROM chain_transactions) AS start
         FROM chain_blocks WHERE block_hash IS NOT NULL),
     stepped AS (
-        SELECT *, start + (height - start) // 10 * 10 AS first_height FROM due WHERE height >= start)
+        SELECT *, start + (height - start) // 10 * 10 AS first_height
+        FROM due WHERE height >= start)
     SELECT first_height,
            least(first_height + 9, (SELECT max(height) FROM chain_blocks)) AS last_height,
            list(block_hash ORDER BY height) AS block_hashes, list(height ORDER BY height) AS heights

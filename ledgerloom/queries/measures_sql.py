@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of the graph measures. Path queries hold all pairs: small data only."""
+"""DuckDB SQL for the graph measures. The path queries hold all pairs, so keep the data small."""
 
 from ledgerloom.queries.transfers_sql import BY_YEAR, ends, of_year
 
@@ -44,7 +44,8 @@ def _components(transfers: str) -> str:
 DEGREE_CENTRALITY = f"""{_graph("address_transfers")}
     SELECT address, in_degree, out_degree,
            CASE WHEN others = 0 THEN 1 ELSE in_degree / others END AS in_centrality,
-           CASE WHEN others = 0 THEN 1 ELSE out_degree / others END AS out_centrality, sent_transfers
+           CASE WHEN others = 0 THEN 1 ELSE out_degree / others END AS out_centrality,
+           sent_transfers
     FROM nodes"""
 
 YEARLY_MEASURES = f"""

@@ -9,8 +9,7 @@ from ledgerloom.sources.warehouse import Warehouse
 
 
 def _ledger_paths(ledger: Warehouse) -> list[str]:
-    tables = ledger.blocks, ledger.transactions, ledger.inputs, ledger.outputs, ledger.labels
-    return [table.path for table in tables]
+    return [table.path for table in ledger.ledger_tables()]
 
 
 def check_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerloom.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-STAGED_ROWS_PER_FILE = 10_000
+STAGED_ROWS_PER_FILE = 1_000_000
 FILE_BYTES = 1 << 30
 
 # Called with "staged" or "appended" when a load has finished that step.

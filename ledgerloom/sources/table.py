@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, stack
 from ledgerloom.sources import files
 from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.scratch import write_measured
@@ -23,6 +23,9 @@ from ledgerloom.sources.versions import current_version, publish_version
 # Upserts are folded into the table once there are this many and they outweigh the other rows.
 UPSERTS_BEFORE_FOLDING = 8
 
+# Parts are named like partitions of this column, with values that sort in the order written.
+_PART = "table_part"
+
 
 class UnconfirmedWrite(RuntimeError):
     """The rows read back after a write are not as many as expected; the table is unchanged."""
@@ -53,13 +56,15 @@ class Table:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
             return reader.parquet(self.path)
         schema = self.schema or StructType.fromJson(version["schema"])
-        rows = self._scan(version, schema)
-        upserts = [part["name"] for part in version["parts"] if part["upsert"]]
-        if upserts:
-            changed = rows.where(F.concat(F.lit("part="), "part").isin(upserts))
-            newest = changed.groupBy(*version["key"]).agg(F.max("part").alias("_newest"))
+        rows = self._scan(version["parts"], schema)
+        if version["plain_files"]:
+            plain = self.spark.read.schema(schema).parquet(self.path)
+            rows = stack([rows, plain.withColumn(_PART, F.lit(""))])
+        if upserts := [part for part in version["parts"] if part["upsert"]]:
+            changed = self._scan(upserts, schema).groupBy(*version["key"])
+            newest = changed.agg(F.max(_PART).alias("_newest"))
             rows = lookup(rows.where(F.isnull("_cleared")), newest, version["key"], "left")
-            rows = rows.where(F.isnull("_newest") | (F.col("part") >= F.col("_newest")))
+            rows = rows.where(F.isnull("_newest") | (F.col(_PART) >= F.col("_newest")))
         return rows.select(*schema.names)
 
     def read_or_empty(self) -> DataFrame:
@@ -137,7 +142,7 @@ class Table:
         if self.read_only:
             raise PermissionError(f"{self.path} is opened read-only")
         if files.is_file(self.spark, self.path):
-            raise NotADirectoryError(f"to write to {self.path}, make it a folder with the file in it")
+            raise NotADirectoryError(f"{self.path} is a single file; only a folder can be written")
         return files.new_folder(f"{self.path}/{area}", prefix)
 
     def _version(self) -> dict:
@@ -156,23 +161,17 @@ class Table:
             return rows
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
-    def _scan(self, version: dict, schema: StructType) -> DataFrame:
-        """Every stored row with the ``part`` it lies in; part names sort in the order written."""
-        wide = StructType([*schema]).add("_cleared", "boolean").add("part", "string")
-        if version["parts"]:
-            reader = self.spark.read.schema(wide).option("basePath", f"{self.path}/_parts")
-            rows = reader.parquet(*map(self._folder, version["parts"]))
-        else:
-            rows = frame_of(self.spark, [], wide)
-        if version["plain_files"]:
-            plain = self.spark.read.schema(schema).parquet(self.path).withColumn("part", F.lit(""))
-            rows = rows.unionByName(plain, allowMissingColumns=True)
-        return rows
+    def _scan(self, parts: list[dict], schema: StructType) -> DataFrame:
+        wide = StructType([*schema]).add("_cleared", "boolean").add(_PART, "string")
+        if not parts:
+            return frame_of(self.spark, [], wide)
+        reader = self.spark.read.schema(wide).option("basePath", f"{self.path}/_parts")
+        return reader.parquet(*map(self._folder, parts))
 
     def _write(
         self, version: dict, rows: DataFrame, expected: int | None = None, rows_per_file: int = 0
     ) -> dict:
-        folder = self.new_folder("_parts", f"part={version['number'] + 1:010d}")
+        folder = self.new_folder("_parts", f"{_PART}={version['number'] + 1:010d}")
         count = write_measured(rows, folder, rows_per_file)["row_count"]
         if expected is not None:
             count = self.spark.read.schema(rows.schema).parquet(folder).count()

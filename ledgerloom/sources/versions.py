@@ -1,20 +1,37 @@
 """Numbered records that say which Parquet folders make up a dataset right now."""
 
 import json
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
 from ledgerloom.sources import files
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def current_version(spark: SparkSession, path: str) -> dict | None:
-    """The dataset's newest record, or None if it has none."""
-    names = files.names_in(spark, f"{path}/_versions")
-    return json.loads(files.read_text(spark, f"{path}/_versions/{names[-1]}")) if names else None
+    """The dataset's newest record, or None if it has none.
+
+    Records are numbered from 1 without gaps. A stream leaves very many, so the newest is found by
+    bisection rather than by listing them.
+    """
+
+    def is_unused(number: int) -> bool:
+        return not files.exists(spark, f"{path}/_versions/{_file_name(number)}")
+
+    beyond = 1
+    while not is_unused(beyond):
+        beyond *= 2
+    newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+    if not newest:
+        return None
+    return json.loads(files.read_text(spark, f"{path}/_versions/{_file_name(newest)}"))
 
 
 def publish_version(spark: SparkSession, path: str, previous: dict, **changes) -> None:
     """Switch readers to the successor of ``previous``; fails if another writer got there first."""
     record = previous | changes | {"number": previous["number"] + 1}
-    name = f"{record['number']:010d}.json"
-    files.publish_text(spark, f"{path}/_versions", name, json.dumps(record))
+    files.publish_text(spark, f"{path}/_versions", _file_name(record["number"]), json.dumps(record))

@@ -63,6 +63,14 @@ class Warehouse:
         """Any table of this warehouse by name."""
         return Table(self.spark, f"{self.root}/{name}.parquet", schema, order)
 
+    def ledger_tables(self) -> list[Table]:
+        """Blocks, transactions, inputs, outputs and labels: what the edge table is built from."""
+        return [self.blocks, self.transactions, self.inputs, self.outputs, self.labels]
+
+    def response_tables(self) -> list[Table]:
+        """The four tables of raw node responses."""
+        return [self.tip_responses, self.stats_responses, self.block_responses, self.tx_responses]
+
     def quarantine_of(self, source: str) -> Table:
         """Where the stream over a response table sets aside what it cannot use."""
         return self.table(f"quarantined_{source}", schemas.QUARANTINE)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.time import DECAY_RATE
 from ledgerloom.operators import daily, edges, quality
 from ledgerloom.operators import transfers as ops
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, narrowed
 from ledgerloom.plans.derived import merge_edges
 from ledgerloom.sources.scratch import materialize, save
 from ledgerloom.sources.table import Table
@@ -48,9 +48,14 @@ def track_edges(inputs: DataFrame, ledger: Warehouse) -> DataStreamWriter:
     """
     payments = materialize(edges.labelled_payments(ledger.outputs.read(), ledger.labels.read()))
     dates = materialize(edges.transaction_dates(ledger.transactions.read(), ledger.blocks.read()))
-    return inputs.writeStream.foreachBatch(
-        lambda batch, _: merge_edges(ledger.transfers, edges.link_inputs(batch, payments, dates))
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        txids = save(batch.select(F.explode(F.array("txid", "vin_txid")).alias("txid")).distinct())
+        new = edges.link_inputs(batch, narrowed(payments, txids), narrowed(dates, txids))
+        merge_edges(ledger.transfers, new)
+        txids.discard()
+
+    return inputs.writeStream.foreachBatch(add)
 
 
 def track_daily_activity(transactions: DataFrame, ledger: Warehouse) -> DataStreamWriter:

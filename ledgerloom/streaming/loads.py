@@ -11,18 +11,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.operators import ingest
-from ledgerloom.operators.joins import stack, unmatched
-from ledgerloom.operators.responses import first_answers, unusable_responses, with_result
-from ledgerloom.plans.loads import parse_once
+from ledgerloom.operators.joins import stack
+from ledgerloom.operators.responses import (
+    first_answers,
+    save_parsed,
+    unusable_responses,
+    with_result,
+)
 from ledgerloom.sources.scratch import Saved, materialize, save
 from ledgerloom.sources.table import Table
 from ledgerloom.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_BEFORE_ALL_RESPONSES = -(2**63)
+
 
 @dataclass(frozen=True)
 class _DocumentLoad:
@@ -41,42 +48,38 @@ class _DocumentLoad:
 
     @property
     def accepted(self) -> Table:
-        return self.ledger.table(f"accepted_{self.source}")
+        schema = StructType([self.targets[0][0].schema[self.key]]).add("response_id", schemas.LONG)
+        return self.ledger.table(f"accepted_{self.source}", schema)
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        preloaded = self._preloaded_keys()
+        preloaded = self._preloaded()
 
         def load(batch: DataFrame, batch_id: int) -> None:
-            parsed = parse_once(self.parse(batch))
+            parsed = save_parsed(self.parse(batch))
             if parsed.metrics["bad"]:
                 bad = unusable_responses(parsed.rows).withColumn("source_table", F.lit(self.source))
                 self.ledger.quarantine_of(self.source).upsert(bad, ["response_id"])
             documents = first_answers(parsed.rows, self.key)
-            if preloaded is not None:
-                documents = documents.join(preloaded, self.key, "left_anti")
-            winners = save(self._winners(documents), revised=F.count_if("revises"))
+            winners = save(self._winners(documents, preloaded), revised=F.count_if("revises"))
             self._write(winners)
             parsed.discard()
             winners.discard()
 
         return responses.writeStream.foreachBatch(load)
 
-    def _preloaded_keys(self) -> DataFrame | None:
-        """The keys whose rows were stored by something other than this stream; they stay."""
+    def _preloaded(self) -> list[DataFrame]:
+        """The keys whose rows this stream did not store, with an id that no response precedes."""
         stored = [table.read().select(self.key) for table, _ in self.targets if table.exists()]
         if not stored:
-            return None
-        keys = stack(stored).distinct()
-        if self.accepted.exists():
-            keys = unmatched(keys, self.accepted.read().select(self.key))
-        return materialize(keys)
+            return []
+        keys = stack(stored).distinct().join(self.accepted.read_or_empty(), self.key, "left_anti")
+        return [materialize(keys).withColumn("response_id", F.lit(_BEFORE_ALL_RESPONSES))]
 
-    def _winners(self, documents: DataFrame) -> DataFrame:
+    def _winners(self, documents: DataFrame, preloaded: list[DataFrame]) -> DataFrame:
         """The documents that no accepted one precedes, and whether each ``revises`` its key."""
-        if not self.accepted.exists():
-            return documents.withColumn("revises", F.lit(False))
-        earlier = self.accepted.read().join(documents, self.key, "left_semi")
-        held = earlier.groupBy(self.key).agg(F.min("response_id").alias("held"))
+        history = stack([self.accepted.read_or_empty(), *preloaded])
+        rivals = history.join(documents, self.key, "left_semi")
+        held = rivals.groupBy(self.key).agg(F.min("response_id").alias("held"))
         compared = documents.join(held, self.key, "left").withColumn("revises", F.isnotnull("held"))
         wins = F.isnull("held") | (F.col("response_id") <= F.col("held"))
         return compared.where(wins).drop("held")

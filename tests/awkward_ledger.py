@@ -16,9 +16,9 @@ from tests.support import answer, response_rows
 DAY = 86_400
 SOLSTICE_2022 = 1_671_580_800
 H = 700_000
-COMPOSED, DECOMPOSED = "café", "café"
+COMPOSED, DECOMPOSED = "caf\xe9", "cafe\u0301"
 # These two sort one way by code point and the other way in UTF-16.
-HIGH_LETTER, EMOJI = "～", "\U0001f4b0"
+HIGH_LETTER, EMOJI = "\uff5e", "\U0001f4b0"
 
 BLOCKS = [
     (0, "genesis", 0, 1),
@@ -112,7 +112,7 @@ LABELS = [
     ("F", '""'),
     ("G", " "),
     ("G", "\t" + EMOJI * 400),
-    ("﻿H", "null"),
+    ("\ufeffH", "null"),
     ("I", "nul\x00byte"),
 ]
 

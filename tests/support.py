@@ -41,7 +41,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def _sort_key(row):
     """Exact columns first, so that rounding in the others cannot change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float | None)]
-    return exact, [(value is None, value or 0.0) for value in row if isinstance(value, float | None)]
+    rest = [(value is None, value or 0.0) for value in row if isinstance(value, float | None)]
+    return exact, rest
 
 
 def _close(left, right) -> bool:

@@ -61,7 +61,7 @@ def test_failed_checks_are_reported_without_stopping(spark, awkward_dir, caplog)
 
 def test_a_missing_column_fails_the_block_check(spark, ledger, tmp_path, caplog):
     path = str(tmp_path / "blocks")
-    frame_of(spark, [(1, "a", 1)], "height BIGINT, block_hash STRING, time BIGINT").write.parquet(path)
+    frame_of(spark, [(1, "a", 1, 1)], schemas.BLOCKS).drop("tx_count").write.parquet(path)
     assert not checks.check_blocks(spark, path, ledger.reports).first().passed
     assert "absent: ['tx_count']" in caplog.text
 
@@ -84,15 +84,17 @@ def test_summary_takes_csv_files_and_folders_with_any_column_names(spark, tmp_pa
     summary = checks.summarize_datasets(spark, paths)
     expected = [("fees", "fee.rate", 0, 2.0), ("fees", "odd`name", 1, None), ("ids", "id", 0, 1.0)]
     assert_same_rows(summary.select("table_name", "column_name", "null_count", "mean"), expected)
-    assert_same_rows(checks.describe_text_columns(spark, paths), [("fees", "odd`name", 1, 1, "a", 1)])
+    texts = checks.describe_text_columns(spark, paths)
+    assert_same_rows(texts, [("fees", "odd`name", 1, 1, "a", 1)])
 
 
 def test_value_quartiles(spark, data_dir):
     sql = "SELECT label_x, list(value::DOUBLE) FROM address_transfers GROUP BY label_x"
     values = dict(zip(*run_sql(sql, data_dir).to_pydict().values()))
     rows = transfers.approx_value_quartiles(spark, data_dir).collect()
-    assert {row.label_x: row.transfer_count for row in rows} == {k: len(v) for k, v in values.items()}
+    assert sorted(row.label_x for row in rows) == sorted(values)
     for row in rows:
+        assert row.transfer_count == len(values[row.label_x])
         _assert_quartiles_of(row, values[row.label_x])
 
 
@@ -119,7 +121,8 @@ def test_sketches_hold_up_when_there_are_far_more_values_than_buckets(spark):
     assert estimate == pytest.approx(400_000, rel=0.05)
 
     day = F.date_from_unix_date((F.col("id") / 10_000).cast("int")).alias("date")
-    days = daily.estimated_unique_addresses(ids.select(day, F.expr("STRING(id % 300000) AS address")))
+    appearances = ids.select(day, F.expr("STRING(id % 300000) AS address"))
+    days = daily.estimated_unique_addresses(appearances)
     totals = [row.cumulative_addresses for row in days.orderBy("date").collect()]
     assert totals == sorted(totals)
     assert totals == pytest.approx([min(n, 30) * 10_000 for n in range(1, 41)], rel=0.05)

@@ -42,6 +42,18 @@ def either_search(request, spark, monkeypatch):
         yield
 
 
+def _record_levels(monkeypatch, module):
+    recorded = []
+
+    def expand(*arguments):
+        found = levels.expand(*arguments)
+        recorded.extend(found)
+        return found
+
+    monkeypatch.setattr(module, "expand", expand)
+    return recorded
+
+
 def _sample_graph(sample_dir, transfers="address_transfers"):
     pairs = run_sql(f"SELECT from_address, to_address FROM {transfers}", sample_dir)
     return SmallGraph(zip(*pairs.to_pydict().values()))
@@ -67,11 +79,22 @@ def test_core_path_length_is_exact(tangle, either_search):
     assert_same_rows(paths.core_path_length(graph), [expected.core_path_length()])
 
 
-def test_hop_distances_from_more_sources_than_fit_a_word(tangle):
+def test_hop_distances_from_every_node(tangle):
     graph, expected = tangle
     assert_same_rows(paths.hop_distances(graph, graph.nodes), expected.distances(expected.nodes))
 
 
+def test_hop_distances_along_a_long_chain_take_few_steps(spark, monkeypatch):
+    chain = [(node, node + 1) for node in range(600)]
+    side_payments = [(node, f"shop{node % 3}") for node in range(600)]
+    pairs = [*chain, *side_payments, (100, 400), (600, 50), ("shop0", "shop1")]
+    graph = Digraph.of(transfers_between(spark, pairs))
+    steps = _record_levels(monkeypatch, frontier)
+    found = paths.hop_distances(graph, graph.nodes.where("address IN ('0', '550')"))
+    assert_same_rows(found, SmallGraph(pairs).distances(["0", "550"]))
+    assert len(steps) < 60
+
+
 def test_a_thin_frontier_is_compared_only_with_the_rows_it_touches(tangle, monkeypatch):
     monkeypatch.setattr(levels, "MANY_SEEN_ROWS", 0)
     monkeypatch.setattr(levels, "THIN_FRONTIER_RATIO", 2)
@@ -88,14 +111,7 @@ def test_components_of_random_graphs(spark, pairs):
 
 
 def test_a_long_ring_takes_far_fewer_steps_than_it_has_nodes(spark, monkeypatch):
-    steps = []
-
-    def counted(*arguments):
-        found = levels.expand(*arguments)
-        steps.extend(found)
-        return found
-
-    monkeypatch.setattr(components, "expand", counted)
+    steps = _record_levels(monkeypatch, components)
     ring = [(node, (node + 1) % 300) for node in range(300)]
     found = components.strong_components(Digraph.of(transfers_between(spark, ring)))
     assert_same_rows(found, [(str(node), "0", 300) for node in range(300)])

@@ -4,13 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import edges, profile
+from ledgerloom.operators import edges, joins, profile
 from ledgerloom.operators.heights import height_gaps
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_randomly, totals_before
+from ledgerloom.operators.responses import responses_to
+from ledgerloom.queries import loads, loads_sql
 from ledgerloom.queries.transfers import read_transfers
 from ledgerloom.sources.literals import frame_of
-from tests.support import assert_same_rows, executed_plan, session_settings
+from ledgerloom.sources.scratch import save
+from ledgerloom.sources.warehouse import Warehouse
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, session_settings
 
 
 @pytest.fixture
@@ -55,6 +59,16 @@ def test_the_edge_table_splits_a_hot_address_and_a_hot_transaction(spark, nothin
     assert table.count() == 60_000
 
 
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_KEYS])
+def test_raw_bodies_are_never_shuffled(spark, sample_dir, nothing_is_small, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+    responses = Warehouse(spark, sample_dir).tx_responses.read()
+    plan = executed_plan(responses_to(responses, save(responses.select("txid").limit(3))))
+    assert "hashpartitioning" not in plan
+    assert ("BroadcastHashJoin" in plan) == (limit > 0)
+    assert_matches_sql(loads.load_outputs(spark, sample_dir), loads_sql.LOADED_OUTPUTS, sample_dir)
+
+
 def test_numbering_and_running_totals_across_many_slices(spark, nothing_is_small):
     rows = spark.range(5_000).withColumn("group", F.col("id") % 2)
     numbered = number_randomly(rows, "id", "number", ["group"]).select("group", "number")
@@ -73,7 +87,7 @@ def test_exact_quartiles_across_many_slices(spark, nothing_is_small, count):
 def test_gaps_at_and_across_the_ends_of_slices(spark):
     present = [-2, 0, 65_535, 65_536, 65_538, 131_071, 131_073, 2**62]
     expected = [(a + 1, b - 1, b - a - 1) for a, b in zip(present, present[1:]) if b - a > 1]
-    assert_same_rows(height_gaps(frame_of(spark, [(h,) for h in present], "height BIGINT")), expected)
+    assert_same_rows(height_gaps(frame_of(spark, zip(present), "height BIGINT")), expected)
 
 
 def test_a_yearly_window_and_its_columns_reach_the_scan(spark, awkward_dir):

@@ -21,7 +21,8 @@ NODE_QUERIES = {
 
 @pytest.mark.parametrize("query", NODE_QUERIES)
 def test_nodes_equal_their_sql_and_are_numbered_without_gaps(spark, data_dir, query):
-    nodes = assert_matches_sql(query(spark, data_dir), NODE_QUERIES[query], data_dir, ["node_index"])
+    result = query(spark, data_dir)
+    nodes = assert_matches_sql(result, NODE_QUERIES[query], data_dir, ["node_index"])
     by_year = {}
     for node in nodes:
         by_year.setdefault(node.asDict().get("snapshot_year"), []).append(node.node_index)
@@ -79,7 +80,8 @@ def test_top_nodes_without_an_edge_are_still_reported(spark, ledger):
 
 
 @pytest.mark.parametrize(
-    ("degrees", "filled"), [([1, 1], {48: 2}), ([1, 2, 8, 64, 128], {0: 1, 7: 1, 21: 1, 42: 1, 48: 1})]
+    ("degrees", "filled"),
+    [([1, 1], {48: 2}), ([1, 2, 8, 64, 128], {0: 1, 7: 1, 21: 1, 42: 1, 48: 1})],
 )
 def test_degrees_exactly_on_a_bound_open_the_bin(spark, degrees, filled):
     pairs = [(sender, "x") for sender, degree in enumerate(degrees) for _ in range(degree)]

@@ -87,7 +87,7 @@ def test_many_upserts_are_folded_into_the_table(spark, table):
 
 def test_a_write_that_fails_changes_nothing(spark, table):
     table.append(_rows(spark, (1, "kept")))
-    failing = _many(spark, 100).withColumn("text", F.when(F.col("key") > 900, F.raise_error("lost")))
+    failing = _many(spark, 100).selectExpr("key", "IF(key > 900, raise_error('lost'), text) text")
     for write in (table.append, table.replace):
         with pytest.raises(Exception, match="lost"):
             write(failing)
