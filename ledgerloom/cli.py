@@ -139,10 +139,21 @@ def import_labels(ledger, csv):
     return loads.import_labels(ledger, csv)
 
 
-@command(option("files", "text files with one block response per line"))
-def extract_outputs(ledger, files):
-    """Write the outputs found in landed block documents as the table block_outputs."""
-    return loads.extract_block_outputs(ledger, files).path
+@command(
+    option("kind", "what to extract", choices=loads.BLOCK_CONTENTS),
+    option("files", "text files with one block response per line"),
+)
+def extract(ledger, kind, files):
+    """Write the inputs or outputs in landed block documents as block_inputs or block_outputs."""
+    return loads.extract_from_blocks(ledger, files, kind).path
+
+
+@command()
+def unused_files(ledger):
+    """List what earlier runs left behind and is safe to delete while no job is running."""
+    store = snapshots.SnapshotStore(ledger.spark, ledger.snapshots)
+    datasets = [*ledger.stored_tables(), *ledger.reports.tables(), store]
+    return "\n".join(path for dataset in datasets for path in dataset.unused_paths())
 
 
 @command()
@@ -291,6 +302,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all registered commands."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Ledger jobs on Spark.")
     parser.add_argument("--cores", type=int, help="run on this many local cores")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, options in _commands:
         name = job.__name__.replace("_", "-")
@@ -307,7 +321,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    spark = build_session(arguments.pop("cores"))
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    spark = build_session(arguments.pop("cores"), settings)
     job, ledger = arguments.pop("run"), Warehouse(spark, arguments.pop("warehouse"))
     try:
         result = job(ledger, **arguments)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.scratch import Saved, save
 
+# Fifty logarithmic bounds for degrees, and fifty equal bins for weights.
 DEGREE_BINS = 49
 WEIGHT_BINS = 50
 

@@ -72,10 +72,10 @@ def offered_transactions(blocks: DataFrame, parsed: DataFrame) -> DataFrame:
     return transaction_rows(lookup(wanted, first_answers(parsed, "block_hash"), "block_hash"))
 
 
-def input_rows(transactions: DataFrame) -> DataFrame:
+def input_rows(transactions: DataFrame, *carried: str) -> DataFrame:
     """One row per entry of ``vin`` that spends an output, which leaves coinbase inputs out."""
-    entries = transactions.select("txid", F.explode("vin").alias("entry"))
-    inputs = entries.select("txid", F.col("entry.txid").alias("vin_txid"), "entry.vout")
+    entries = transactions.select(*carried, "txid", F.explode("vin").alias("entry"))
+    inputs = entries.select(*carried, "txid", F.col("entry.txid").alias("vin_txid"), "entry.vout")
     return inputs.where(F.isnotnull("vin_txid"))
 
 
@@ -86,8 +86,16 @@ def output_rows(transactions: DataFrame, *carried: str) -> DataFrame:
     return outputs.where(address_count(F.col("addresses")) > 0)
 
 
+def _block_transactions(parsed: DataFrame) -> DataFrame:
+    return parsed.select(F.col("result.hash").alias("block_hash"), F.inline("result.tx"))
+
+
+def block_input_rows(parsed: DataFrame) -> DataFrame:
+    """The distinct inputs of all transactions in parsed block documents."""
+    return input_rows(_block_transactions(parsed), "block_hash").distinct()
+
+
 def block_output_rows(parsed: DataFrame) -> DataFrame:
     """The distinct outputs of all transactions in parsed block documents."""
-    transactions = parsed.select(F.col("result.hash").alias("block_hash"), F.inline("result.tx"))
-    outputs = output_rows(transactions, "block_hash")
+    outputs = output_rows(_block_transactions(parsed), "block_hash")
     return outputs.select("block_hash", "txid", "n", "value", "addresses").distinct()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.scratch import materialize, save
 
-# Fixed, so that a numbering does not depend on the cluster it is computed on.
-HASH_SLICES = 1 << 14
+# Several slices per shuffle partition even out the partitions' sizes.
+SLICES_PER_PARTITION = 8
 
 # A list this short, such as the labels usually are, is not worth slicing.
 ROWS_IN_ONE_SLICE = 2_000
@@ -26,7 +26,10 @@ def number_randomly(
     ``key`` must be unique in a group. The numbers depend only on the set of keys and the seed.
     """
     draw = F.xxhash64(F.lit(seed).cast("long"), key)
-    sliced = rows.withColumn("_slice", F.pmod(draw, F.lit(HASH_SLICES)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Slicing by the leading bits keeps the order of the draws, however many slices there are.
+    bits = (partitions * SLICES_PER_PARTITION).bit_length()
+    sliced = rows.withColumn("_slice", F.shiftright(draw, 64 - bits))
     return _accumulate(sliced, [draw, key], within, {name: F.lit(1)})
 
 

@@ -16,6 +16,7 @@ from ledgerloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# How many rows a check shows for a look at the data.
 LAST_ROWS = 10
 SAMPLE_ROWS = 5
 
@@ -35,7 +36,7 @@ def check_blocks(spark: SparkSession, path: str, reports: Reports) -> DataFrame:
     """
     present = read_dataset(spark, path).columns
     absent = [name for name in quality.REQUIRED_BLOCK_COLUMNS if name not in present]
-    _conclude(f"blocks have their required columns (absent: {absent})", not absent)
+    _conclude(f"blocks have the columns {absent or quality.REQUIRED_BLOCK_COLUMNS}", not absent)
 
     blocks = read_dataset(spark, path, schemas.BLOCKS)
     reports.findings("duplicate_blocks", quality.duplicate_blocks(blocks))

@@ -33,6 +33,11 @@ log = logging.getLogger(__name__)
 # Keeps a file of inputs or outputs at a few hundred megabytes.
 ROWS_PER_FILE = 5_000_000
 
+BLOCK_CONTENTS = {
+    "inputs": (schemas.BLOCK_INPUTS_RESULT, ingest.block_input_rows),
+    "outputs": (schemas.BLOCK_OUTPUTS_RESULT, ingest.block_output_rows),
+}
+
 
 def _stored_range(stored: DataFrame, start: int | None, end: int | None) -> tuple:
     lowest, highest = height_span(stored)
@@ -177,16 +182,16 @@ def load_outputs(
     return ledger.outputs.append(ingest.output_rows(documents), rows_per_file=ROWS_PER_FILE)
 
 
-def extract_block_outputs(ledger: Warehouse, landed_files: str) -> Table:
-    """Write the outputs found in files of block documents as the table ``block_outputs``.
+def extract_from_blocks(ledger: Warehouse, landed_files: str, kind: str) -> Table:
+    """Write the "inputs" or "outputs" in files of block documents as the table ``block_<kind>``.
 
     This needs no request per transaction. Bad lines are set aside in the report ``bad_lines``.
     """
-    documents = read_documents(ledger.spark, landed_files)
-    parsed = save_parsed(with_result(documents, schemas.BLOCK_OUTPUTS_RESULT))
+    result_type, rows_of = BLOCK_CONTENTS[kind]
+    parsed = save_parsed(with_result(read_documents(ledger.spark, landed_files), result_type))
     ledger.reports.findings("bad_lines", unusable_responses(parsed.rows))
-    table = ledger.table("block_outputs")
-    table.replace(ingest.block_output_rows(parsed.rows), rows_per_file=ROWS_PER_FILE)
+    table = ledger.table(f"block_{kind}")
+    table.replace(rows_of(parsed.rows), rows_per_file=ROWS_PER_FILE)
     parsed.discard()
     return table
 

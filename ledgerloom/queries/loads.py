@@ -170,9 +170,18 @@ def import_labels_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.labels.read()
 
 
-def outputs_from_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct outputs extracted from the block responses once they are landed as text."""
+def _from_block_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     ledger = Warehouse(spark, data_dir).working_copy()
     landing = f"{ledger.root}/landed_blocks"
     datasets.land_documents(ledger.block_responses.read(), landing)
-    return loads.extract_block_outputs(ledger, landing).read()
+    return loads.extract_from_blocks(ledger, landing, kind).read()
+
+
+def outputs_from_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct outputs extracted from the block responses once they are landed as text."""
+    return _from_block_files(spark, data_dir, "outputs")
+
+
+def inputs_from_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct inputs extracted from the block responses once they are landed as text."""
+    return _from_block_files(spark, data_dir, "inputs")

@@ -228,3 +228,7 @@ _LANDED_TRANSACTIONS = f"""(
 BLOCK_OUTPUTS = f"""
     SELECT DISTINCT block_hash, tx ->> 'txid' AS txid, n, value, addresses
     FROM {outputs_of(_LANDED_TRANSACTIONS)}"""
+
+BLOCK_INPUTS = f"""
+    SELECT DISTINCT block_hash, tx ->> 'txid' AS txid, vin_txid, vout
+    FROM {inputs_of(_LANDED_TRANSACTIONS)}"""

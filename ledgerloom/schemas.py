@@ -83,7 +83,8 @@ BLOCK_STATS_RESULT = struct(blockhash=TEXT, time=LONG, txs=INT)
 BLOCK_RESULT = struct(
     hash=TEXT, tx=ArrayType(struct(txid=TEXT, vin=ArrayType(struct(coinbase=TEXT))))
 )
-BLOCK_OUTPUTS_RESULT = struct(hash=TEXT, tx=ArrayType(struct(txid=TEXT, vout=_VOUT)))
 TX_RESULT = struct(txid=TEXT, vin=_VIN, vout=_VOUT)
 TX_INPUTS_RESULT = struct(txid=TEXT, vin=_VIN)
 TX_OUTPUTS_RESULT = struct(txid=TEXT, vout=_VOUT)
+BLOCK_INPUTS_RESULT = struct(hash=TEXT, tx=ArrayType(TX_INPUTS_RESULT))
+BLOCK_OUTPUTS_RESULT = struct(hash=TEXT, tx=ArrayType(TX_OUTPUTS_RESULT))

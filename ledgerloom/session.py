@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed bytes, and the rows of one key compress better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2,000 partitions Spark otherwise averages shuffle block sizes, which hides a busy key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Join by hash rather than by sorting long keys wherever a side's partitions measure small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs come back to more generated classes than the default cache holds.
@@ -18,7 +22,10 @@ SETTINGS = {
 
 
 def build_session(local_cores: int | None = None, settings: dict | None = None) -> SparkSession:
-    """Start a session on ``local_cores`` of this machine, or wherever spark-submit points."""
+    """Start a session on ``local_cores`` of this machine, or wherever spark-submit points.
+
+    ``settings`` add to, and take precedence over, those in ``SETTINGS``.
+    """
     builder = SparkSession.builder.appName("ledgerloom")
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")

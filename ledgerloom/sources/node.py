@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.fetch import Retry, Transport, fetch_batches
 
+# A local node's usual address, and how long it may take to answer a batch.
 NODE_URL = "http://127.0.0.1:8332"
 TIMEOUT_SECONDS = 10.0
 

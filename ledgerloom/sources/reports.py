@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources import files
 from ledgerloom.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,10 @@ class Reports:
         """Store rows that should not exist and warn if there are any; return how many."""
         return self._publish(name, rows, order, logging.WARNING)
 
+    def tables(self) -> list[Table]:
+        """Every report that is on disk."""
+        return [self._table(name) for name in files.names_in(self.spark, self.folder)]
+
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 

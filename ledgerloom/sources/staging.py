@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import stack
 from ledgerloom.sources import files
 from ledgerloom.sources.scratch import write_measured
-from ledgerloom.sources.table import Table
+from ledgerloom.sources.table import STAGING, Table
 
 log = logging.getLogger(__name__)
 
+# The most rows in a staged file, and the size that consolidated files aim at: 1 GB.
 STAGED_ROWS_PER_FILE = 1_000_000
 FILE_BYTES = 1 << 30
 
@@ -42,11 +43,11 @@ class Staging:
     @property
     def folder(self) -> str:
         """Where the batches lie."""
-        return f"{self.table.path}/_staging"
+        return f"{self.table.path}/{STAGING}"
 
     def add(self, rows: DataFrame, rows_per_file: int = STAGED_ROWS_PER_FILE) -> int:
         """Stage rows as one batch with the table's declared types; return how many they were."""
-        batch = self.table.new_folder("_staging", "batch")
+        batch = self.table.new_folder(STAGING, "batch")
         try:
             count = write_measured(rows.to(self.table.schema), batch, rows_per_file)["row_count"]
         except Exception:
@@ -68,10 +69,10 @@ class Staging:
         With ``rewrite`` the table's own rows join in and the new files replace the old ones.
         """
         batches = self.batches()
-        taken = self.table.mark("staged_batches", [])
+        taken = self.table.mark(STAGING, [])
         waiting = [f"{self.folder}/{name}" for name in batches if name not in taken]
         if waiting or rewrite:
-            self._take_in(waiting, rewrite, {"staged_batches": batches})
+            self._take_in(waiting, rewrite, {STAGING: batches})
             self.progress("appended")
         for name in batches:
             files.discard(self.table.spark, f"{self.folder}/{name}")

@@ -23,6 +23,9 @@ from ledgerloom.sources.versions import current_version, publish_version
 # Upserts are folded into the table once there are this many and they outweigh the other rows.
 UPSERTS_BEFORE_FOLDING = 8
 
+# The area for staged batches, and the mark that lists those the table has taken in.
+STAGING = "_staging"
+
 # Parts are named like partitions of this column, with values that sort in the order written.
 _PART = "table_part"
 
@@ -137,6 +140,17 @@ class Table:
             paths += [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path)]
         return sum(files.bytes_in(self.spark, path) for path in paths)
 
+    def unused_paths(self) -> list[str]:
+        """Superseded or abandoned parts, and staged batches that the table has taken in."""
+        version = self._version()
+        parts = set(files.names_in(self.spark, f"{self.path}/_parts"))
+        batches = set(files.names_in(self.spark, f"{self.path}/{STAGING}"))
+        names = [f"_parts/{name}" for name in parts - {part["name"] for part in version["parts"]}]
+        names += [f"{STAGING}/{name}" for name in batches & set(self.mark(STAGING, []))]
+        if not version["plain_files"]:
+            names += files.names_in(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in sorted(names)]
+
     def new_folder(self, area: str, prefix: str) -> str:
         """A fresh folder in one of the table's hidden areas."""
         if self.read_only:

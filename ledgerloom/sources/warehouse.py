@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
+from ledgerloom.sources import files
 from ledgerloom.sources.reports import Reports
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.table import Table
@@ -63,6 +64,11 @@ class Warehouse:
         """Any table of this warehouse by name."""
         return Table(self.spark, f"{self.root}/{name}.parquet", schema, order)
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that is on disk."""
+        paths = [f"{self.root}/{name}" for name in files.names_in(self.spark, self.root)]
+        return [Table(self.spark, path) for path in paths if path.endswith(".parquet")]
+
     def ledger_tables(self) -> list[Table]:
         """Blocks, transactions, inputs, outputs and labels: what the edge table is built from."""
         return [self.blocks, self.transactions, self.inputs, self.outputs, self.labels]

@@ -63,7 +63,7 @@ def test_a_missing_column_fails_the_block_check(spark, ledger, tmp_path, caplog)
     path = str(tmp_path / "blocks")
     frame_of(spark, [(1, "a", 1, 1)], schemas.BLOCKS).drop("tx_count").write.parquet(path)
     assert not checks.check_blocks(spark, path, ledger.reports).first().passed
-    assert "absent: ['tx_count']" in caplog.text
+    assert "check failed: blocks have the columns ['tx_count']" in caplog.text
 
 
 def test_dataset_summary(spark, data_dir):

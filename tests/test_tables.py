@@ -147,7 +147,7 @@ def test_an_earlier_runs_staging_is_taken_in_once_and_left_on_disk(spark, table,
     for rewrite in (False, True, False):
         staging.consolidate(rewrite)
     assert_same_rows(table.read(), [(1, "sealed")])
-    assert len(staging.batches()) == 1
+    assert table.unused_paths() == [f"{staging.folder}/{name}" for name in staging.batches()] != []
 
 
 def test_only_folders_made_by_this_run_are_removed(spark, tmp_path):
