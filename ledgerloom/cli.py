@@ -15,6 +15,7 @@ from ledgerloom.learning.attention_training import EPOCHS
 from ledgerloom.learning.metrics import evaluate
 from ledgerloom.learning.split import SEED
 from ledgerloom.operators.heights import END_HEIGHT, FIRST_HEIGHT
+from ledgerloom.operators.ingest import tip_heights
 from ledgerloom.operators.transfers import of_year
 from ledgerloom.plans import checks, derived, live, loads, modelling, nightly, snapshots
 from ledgerloom.session import build_session
@@ -79,6 +80,12 @@ def _node(url: str | None) -> Node | None:
     return Node(HttpTransport.from_environment(url)) if url else None
 
 
+@command(option("--node", "the node's URL", default=NODE_URL))
+def check_node(ledger, node):
+    """Ask the node for its height from an executor, to test the address and the credentials."""
+    return tip_heights(live.poll_tip(ledger, _node(node)))
+
+
 @command(*HEIGHTS, NODE)
 def load_blocks(ledger, start, end, node):
     """Append new blocks, by default from the highest stored one to the node's tip."""

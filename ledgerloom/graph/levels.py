@@ -30,7 +30,7 @@ def expand(
     step: Callable[[DataFrame, DataFrame, int], DataFrame],
     only_new: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> list[Saved]:
-    """The levels of a search from ``start``, however many there are. All rows have a ``node``.
+    """The levels of a search from ``start``, up to the first empty one. Rows have a ``node``.
 
     ``step(frontier, seen, depth)`` says what arrives at which node, and ``only_new(arriving,
     seen)`` keeps the part that is news to that node, which is the next frontier.

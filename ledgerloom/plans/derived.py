@@ -38,7 +38,8 @@ def build_edge_table(
         read_dataset(spark, outputs, schemas.OUTPUTS),
         read_dataset(spark, labels, schemas.LABELS),
     )
-    return Table(spark, target, schemas.TRANSFERS).replace(transfers)
+    # Ordered by date inside each file, the table lets a yearly window skip most of its pages.
+    return Table(spark, target, schemas.TRANSFERS).replace(transfers.sortWithinPartitions("date"))
 
 
 def build_ledger_edges(ledger: Warehouse) -> int:

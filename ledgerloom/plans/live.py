@@ -45,12 +45,18 @@ def _call(
     return _land(method, node.call(method, requests, **params), ledger.reports)
 
 
+def poll_tip(ledger: Warehouse, node: Node) -> DataFrame:
+    """The node's response to one poll for its latest height."""
+    request = ledger.spark.range(1, numPartitions=1).toDF("batch")
+    return _call(ledger, node, "getblockcount", request)
+
+
 def load_blocks(
     ledger: Warehouse, node: Node, start: int | None = None, end: int | None = None
 ) -> int:
     """Fetch and append blocks, by default from above the highest stored one to the node's tip."""
     spark, stored = ledger.spark, ledger.blocks.read_or_empty()
-    tips = _call(ledger, node, "getblockcount", spark.range(1, numPartitions=1).toDF("batch"))
+    tips = poll_tip(ledger, node)
     start, end = loads.block_range(stored, ingest.tip_heights(tips), start, end)
     held = heights.between(stored, start, end).select("height")
     due = unmatched(spark.range(start, end + 1).toDF("height"), held)

@@ -1,7 +1,7 @@
 """Loading and repairing the ledger tables from recorded node responses.
 
-Every job can be stopped at any point and simply run again: it works out what is left to do from
-the tables on disk.
+Every job can be stopped at any point and simply run again: it first takes in whatever an earlier
+run had staged, and then works out what is left to do from the tables on disk.
 """
 
 import logging
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from ledgerloom import schemas
 from ledgerloom.operators import heights, ingest
 from ledgerloom.operators.heights import END_HEIGHT, FIRST_HEIGHT, between, height_span
-from ledgerloom.operators.joins import stack, unmatched
+from ledgerloom.operators.joins import narrowed, stack, unmatched
 from ledgerloom.operators.responses import (
     first_answers,
     responses_to,
@@ -23,7 +23,7 @@ from ledgerloom.operators.responses import (
     with_result,
 )
 from ledgerloom.sources.datasets import dataset_name, read_csv, read_documents
-from ledgerloom.sources.scratch import save
+from ledgerloom.sources.scratch import materialize, save
 from ledgerloom.sources.staging import Progress, Staging, log_progress
 from ledgerloom.sources.table import Table
 from ledgerloom.sources.warehouse import Warehouse
@@ -124,6 +124,7 @@ def backfill_blocks(
     ledger: Warehouse, stats_responses: DataFrame, start: int | None = None, end: int | None = None
 ) -> None:
     """Fill missing heights, replace incomplete rows and collapse repeats, by default everywhere."""
+    Staging(ledger.blocks).consolidate()
     stored = ledger.blocks.read()
     start, end = _stored_range(stored, start, end)
     if start is not None and end is not None:
@@ -135,14 +136,16 @@ def backfill_transactions(
     ledger: Warehouse, block_responses: DataFrame, start: int | None = None, end: int | None = None
 ) -> int:
     """Add the transactions that heights on file lack, by default everywhere; return how many."""
+    Staging(ledger.transactions).consolidate()
     stored = ledger.transactions.read()
     start, end = _stored_range(stored, start, end)
     if start is None or end is None:
         return 0
     blocks = between(ledger.blocks.read(), start, end)
     offered = ingest.offered_transactions(blocks, _block_documents(blocks, block_responses))
-    held = between(stored, start, end).select("height", "txid")
-    missing = unmatched(offered.where(F.isnotnull("txid")), held).distinct()
+    offered = materialize(offered.where(F.isnotnull("txid")))
+    held = narrowed(between(stored, start, end), save(offered.select("height").distinct()))
+    missing = unmatched(offered, held.select("height", "txid")).distinct()
     return ledger.transactions.append(missing.sortWithinPartitions("height"))
 
 

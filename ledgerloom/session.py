@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Join by hash rather than by sorting long keys wherever a side's partitions measure small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Running totals per address outgrow the heap, so streams keep their state on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Iterative jobs come back to more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column dominates the planning of iterative jobs.

@@ -103,9 +103,11 @@ class Table:
     ) -> int:
         """Like ``append``, but the old rows go; they stay readable until the new ones are in."""
         version = self._version()
+        if version["plain_files"]:
+            version |= {"plain_files": False, "superseded": files.names_in(self.spark, self.path)}
         rows = self._typed(rows)
         part = self._write(version, rows, expected, rows_per_file)
-        self._publish(version | {"plain_files": False}, rows.schema, [], part, marks)
+        self._publish(version, rows.schema, [], part, marks)
         for old in version["parts"]:
             files.discard(self.spark, self._folder(old))
         return part["rows"]
@@ -141,14 +143,13 @@ class Table:
         return sum(files.bytes_in(self.spark, path) for path in paths)
 
     def unused_paths(self) -> list[str]:
-        """Superseded or abandoned parts, and staged batches that the table has taken in."""
+        """Superseded files, abandoned parts, and staged batches that the table has taken in."""
         version = self._version()
         parts = set(files.names_in(self.spark, f"{self.path}/_parts"))
         batches = set(files.names_in(self.spark, f"{self.path}/{STAGING}"))
         names = [f"_parts/{name}" for name in parts - {part["name"] for part in version["parts"]}]
         names += [f"{STAGING}/{name}" for name in batches & set(self.mark(STAGING, []))]
-        if not version["plain_files"]:
-            names += files.names_in(self.spark, self.path)
+        names += set(version.get("superseded", [])) & set(files.names_in(self.spark, self.path))
         return [f"{self.path}/{name}" for name in sorted(names)]
 
     def new_folder(self, area: str, prefix: str) -> str:

@@ -23,6 +23,7 @@ from ledgerloom.operators.responses import (
     with_result,
 )
 from ledgerloom.sources.scratch import Saved, materialize, save
+from ledgerloom.sources.staging import Staging
 from ledgerloom.sources.table import Table
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -52,6 +53,8 @@ class _DocumentLoad:
         return self.ledger.table(f"accepted_{self.source}", schema)
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
+        for table, _ in self.targets:
+            Staging(table).consolidate()
         preloaded = self._preloaded()
 
         def load(batch: DataFrame, batch_id: int) -> None:

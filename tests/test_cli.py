@@ -44,6 +44,21 @@ def test_building_and_reading_a_graph(run):
     assert "exchange" in labels and "nobody" not in labels
 
 
+def test_checks_and_summaries(tmp_path, run):
+    assert "duplicate_hashes" in run("check-blocks")
+    assert "coinbase_consistent" in run("check-transactions")
+    assert "timestamp_ntz" in run("check-edges")
+    assert "vin_txid" in run("summarize", tmp_path / "tx_inputs.parquet")
+    assert run("daily-summary") == "10\n"
+    run("check-inputs-outputs")
+    assert (tmp_path / "reports" / "unknown_parents").exists()
+
+
+def test_a_model_trained_on_one_year_scores_another(run):
+    assert "weighted_f1" in run("train-attention", "--year", 2013, "--epochs", 1)
+    assert "weighted_f1" in run("score", "--year", 2022)
+
+
 def test_a_stream_resumes_from_its_checkpoint(spark, tmp_path, run):
     ledger = Warehouse(spark, str(tmp_path))
     ledger.transactions.read().write.parquet(str(tmp_path / "landing"))

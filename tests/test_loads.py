@@ -133,6 +133,15 @@ def test_backfills_keep_to_their_range_and_can_be_repeated(stored, awkward_dir):
         assert_matches_sql(ledger.blocks.read(), loads_sql.BACKFILLED_BLOCKS, awkward_dir)
 
 
+def test_a_backfill_does_not_repeat_rows_that_a_stopped_load_had_staged(spark, stored):
+    ledger = stored.working_copy(["transactions"])
+    staging = Staging(ledger.transactions)
+    staging.add(frame_of(spark, [(H - 1, "b2", "n0", True)], schemas.TRANSACTIONS))
+    loads.backfill_transactions(ledger, ledger.block_responses.read())
+    staging.consolidate()
+    assert ledger.transactions.read().where("txid = 'n0'").count() == 1
+
+
 def test_quarantine_keeps_bodies_and_accounts_for_every_row(stored):
     ledger = stored.working_copy(empty=["quarantine"])
     loads.quarantine_responses(ledger)

@@ -59,6 +59,8 @@ def test_a_plain_folder_is_adopted_and_its_files_are_never_removed(spark, table)
     table.replace(_rows(spark, (9, "only")))
     assert_same_rows(table.read(), [(9, "only")])
     assert all(path.exists() for path in originals)
+    Path(table.path, "added-later.parquet").touch()
+    assert table.unused_paths() == list(map(str, originals))
 
 
 def test_a_single_file_can_be_read_but_not_written(spark, sample_dir):
