@@ -59,7 +59,7 @@ def exact_quartiles(rows: DataFrame) -> DataFrame:
     """
     counts = _value_counts(rows, _numbers(rows))
     ranked = totals_before(counts, "value", ["column_name"], lower=F.col("count"))
-    last_rank = counts.groupBy("column_name").agg((F.sum("count") - 1).alias("last_rank"))
+    last_rank = ranked.groupBy("column_name").agg((F.sum("count") - 1).alias("last_rank"))
 
     def value_at(rank: Column) -> Column:
         holds = (F.col("lower") <= rank) & (rank < F.col("lower") + F.col("count"))
