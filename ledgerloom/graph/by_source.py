@@ -117,24 +117,26 @@ def _walk_paths(graph: _Adjacency, sources: np.ndarray) -> tuple[np.ndarray]:
     """Count shortest paths outwards and hand the shares back; a cell is a (source, node) pair."""
     size = graph.size
     width = max(1, _CELLS_PER_WALK // size)
-    total, marks = np.zeros(size), np.empty(width * size, np.int64)
+    total, marks = np.zeros(size), np.empty(width * size, np.int32)
     for first in range(0, len(sources), width):
         nodes = sources[first : first + width]
         cells = np.arange(len(nodes)) * size + nodes
-        paths, dependency = np.zeros((2, width * size))
+        paths, share_per_path = np.zeros((2, width * size))
+        unseen = np.ones(width * size, bool)
         paths[cells] = 1
-        steps = []
+        levels = []
         while len(cells):
-            nodes = cells % size
+            unseen[cells] = False
+            nodes, counts = cells % size, paths[cells]
             tails, heads = graph.leaving(nodes)
             children = (cells - nodes)[tails] + heads
-            news = np.flatnonzero(paths[children] == 0)
-            parents, children = cells[tails[news]], children[news]
-            np.add.at(paths, children, paths[parents])
-            steps.append((parents, children))
-            cells = _distinct(children, marks)
-        for parents, children in reversed(steps[1:]):
-            shares = paths[parents] / paths[children] * (1 + dependency[children])
-            np.add.at(dependency, parents, shares)
-        total += dependency.reshape(width, size).sum(axis=0)
+            news = np.flatnonzero(unseen[children])
+            tails, children = tails[news], children[news]
+            np.add.at(paths, children, counts[tails])
+            levels.append((cells, counts, tails, children))
+            cells = np.sort(_distinct(children, marks))
+        for cells, counts, tails, children in reversed(levels[1:]):
+            from_below = np.bincount(tails, share_per_path[children], len(cells))
+            share_per_path[cells] = 1 / counts + from_below
+            np.add.at(total, cells % size, counts * from_below)
     return (total,)
