@@ -19,6 +19,7 @@ from ledgerloom.operators.ingest import tip_heights
 from ledgerloom.operators.transfers import of_year
 from ledgerloom.plans import checks, derived, live, loads, modelling, nightly, snapshots
 from ledgerloom.session import build_session
+from ledgerloom.sources.datasets import read_dataset
 from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.node import NODE_URL, HttpTransport, Node
 from ledgerloom.sources.scratch import clear_scratch
@@ -132,12 +133,16 @@ def backfill_transactions(ledger, start, end):
 
 @command(
     option("table", "table", choices=["blocks", "transactions", "inputs", "outputs", "transfers"]),
+    option("--add", "first stage the rows of these Parquet files, which are left as they are"),
     option("--rewrite", "rewrite the table's existing files as well", action="store_true"),
     option("--file-bytes", "size to aim at per file", type=int, default=FILE_BYTES),
 )
-def consolidate(ledger, table, rewrite, file_bytes):
+def consolidate(ledger, table, add, rewrite, file_bytes):
     """Merge a table's staged files into large ones."""
-    Staging(getattr(ledger, table), file_bytes).consolidate(rewrite)
+    staging = Staging(getattr(ledger, table), file_bytes)
+    if add:
+        staging.add(read_dataset(ledger.spark, add, staging.table.schema))
+    staging.consolidate(rewrite)
 
 
 @command(option("csv", "CSV file or folder with the header address,label"))

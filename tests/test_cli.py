@@ -7,6 +7,7 @@ import pytest
 from ledgerloom import cli
 from ledgerloom.sources.warehouse import Warehouse
 from tests import awkward_ledger
+from tests.support import data_files
 
 
 @pytest.fixture
@@ -37,6 +38,14 @@ def test_loading_and_repairing(spark, tmp_path, run):
     assert "tip_responses" in run("quarantine")
 
 
+def test_outside_files_are_consolidated_into_a_table_and_left_alone(spark, tmp_path, run):
+    inputs = Warehouse(spark, str(tmp_path)).inputs
+    inputs.read().repartition(5).write.parquet(str(tmp_path / "batches"))
+    run("consolidate", "inputs", "--add", tmp_path / "batches")
+    assert (inputs.read().count(), len(inputs.read().inputFiles())) == (28, 2)
+    assert len(data_files(tmp_path / "batches")) == 5
+
+
 def test_building_and_reading_a_graph(run):
     run("build-graph", "--year", 2022, "--decay-rate", 0.1)
     assert "node_count" in run("explore", "--year", 2022)
