@@ -37,6 +37,11 @@ def empty_dir(tmp_path_factory):
     return awkward_ledger.write(tmp_path_factory.mktemp("empty"), only=["attention_weights"])
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir, empty_dir):
+    return [sample_dir, awkward_dir, empty_dir]
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -74,6 +75,12 @@ def assert_matches_sql(result, sql: str, data_dir: str, free=()) -> list:
     return rows
 
 
+def in_parallel(function, cases) -> list:
+    """Apply a function to all cases at once; jobs this small mostly wait on the scheduler."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(function, cases))
+
+
 def data_files(path) -> list[Path]:
     return sorted(Path(path).rglob("part-*.parquet"))
 

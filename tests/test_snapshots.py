@@ -9,7 +9,7 @@ from ledgerloom.plans.snapshots import SnapshotStore, explore_snapshot, extract_
 from ledgerloom.queries import snapshots, snapshots_sql
 from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, transfers_between
+from tests.support import assert_matches_sql, assert_same_rows, in_parallel, transfers_between
 
 NODE_QUERIES = {
     snapshots.chain_to_graph_snapshot: snapshots_sql.LEDGER_NODES,
@@ -20,23 +20,27 @@ NODE_QUERIES = {
 
 
 @pytest.mark.parametrize("query", NODE_QUERIES)
-def test_nodes_equal_their_sql_and_are_numbered_without_gaps(spark, data_dir, query):
-    result = query(spark, data_dir)
-    nodes = assert_matches_sql(result, NODE_QUERIES[query], data_dir, ["node_index"])
-    by_year = {}
-    for node in nodes:
-        by_year.setdefault(node.asDict().get("snapshot_year"), []).append(node.node_index)
-    assert all(sorted(indexes) == list(range(len(indexes))) for indexes in by_year.values())
-
-
-def test_edges_equal_their_sql_and_share_one_numbering(spark, data_dir):
-    result = snapshots.graph_snapshot_edges(spark, data_dir)
-    free = ["src_index", "dst_index"]
-    edges = assert_matches_sql(result, snapshots_sql.YEAR_EDGES, data_dir, free)
-    ends = {(e.src_index, e.from_address) for e in edges} | {
-        (e.dst_index, e.to_address) for e in edges
-    }
-    assert sorted(index for index, _ in ends) == list(range(len({address for _, address in ends})))
+def test_nodes_equal_their_sql_and_are_numbered_without_gaps(spark, data_dirs, query):
+    def compared(folder):
+        return assert_matches_sql(query(spark, folder), NODE_QUERIES[query], folder, ["node_index"])
+
+    for nodes in in_parallel(compared, data_dirs):
+        by_year = {}
+        for node in nodes:
+            by_year.setdefault(node.asDict().get("snapshot_year"), []).append(node.node_index)
+        assert all(sorted(indexes) == list(range(len(indexes))) for indexes in by_year.values())
+
+
+def test_edges_equal_their_sql_and_share_one_numbering(spark, data_dirs):
+    def compared(folder):
+        result, free = snapshots.graph_snapshot_edges(spark, folder), ["src_index", "dst_index"]
+        return assert_matches_sql(result, snapshots_sql.YEAR_EDGES, folder, free)
+
+    for edges in in_parallel(compared, data_dirs):
+        ends = {(edge.src_index, edge.from_address) for edge in edges}
+        ends |= {(edge.dst_index, edge.to_address) for edge in edges}
+        addresses = {address for _, address in ends}
+        assert sorted(index for index, _ in ends) == list(range(len(addresses)))
 
 
 def test_rebuilding_one_year_leaves_the_others_alone(spark, awkward_dir, tmp_path):
