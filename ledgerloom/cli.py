@@ -145,10 +145,13 @@ def consolidate(ledger, table, add, rewrite, file_bytes):
     staging.consolidate(rewrite)
 
 
-@command(option("csv", "CSV file or folder with the header address,label"))
-def import_labels(ledger, csv):
+@command(
+    option("csv", "CSV file or folder with the header address,label"),
+    option("--split", "no value has a line break, so read files in pieces", action="store_true"),
+)
+def import_labels(ledger, csv, split):
     """Replace the label table from CSV."""
-    return loads.import_labels(ledger, csv)
+    return loads.import_labels(ledger, csv, line_breaks=not split)
 
 
 @command(

@@ -222,6 +222,6 @@ def quarantine_responses(ledger: Warehouse) -> int:
     return quarantined
 
 
-def import_labels(ledger: Warehouse, csv_path: str) -> int:
+def import_labels(ledger: Warehouse, csv_path: str, line_breaks: bool = True) -> int:
     """Replace the label table by a CSV file or folder whose header names address and label."""
-    return ledger.labels.replace(read_csv(ledger.spark, csv_path, schemas.LABELS))
+    return ledger.labels.replace(read_csv(ledger.spark, csv_path, schemas.LABELS, line_breaks))

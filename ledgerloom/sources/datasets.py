@@ -23,12 +23,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_DIALECT, quoteAll=True).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or folder; empty values become null and quoted line breaks are kept.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read a CSV file or folder; empty values become null.
 
     With a ``schema``, every file's header must name its columns; without one types are inferred.
+    To keep ``line_breaks`` inside values, each file is read by one task. Turn that off for a large
+    file that has none, and Spark splits it.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, mode="FAILFAST")
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema, enforceSchema=False)

@@ -1,5 +1,6 @@
 """The command line, from stored responses all the way to a looked-up label."""
 
+import inspect
 import logging
 
 import pytest
@@ -25,6 +26,12 @@ def run(spark, tmp_path, capsys, monkeypatch):
     logging.getLogger("ledgerloom").setLevel(logging.NOTSET)
 
 
+def test_every_commands_options_are_its_parameters():
+    for job, options in cli._commands:
+        names = [flag.removeprefix("--").replace("-", "_") for flag, _ in options]
+        assert sorted(inspect.signature(job).parameters) == sorted(["ledger", *names])
+
+
 def test_loading_and_repairing(spark, tmp_path, run):
     assert run("load-blocks", "--end", awkward_ledger.H + 29) == "1\n"
     assert run("load-transactions") == "16\n"

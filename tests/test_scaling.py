@@ -4,17 +4,27 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom import schemas
 from ledgerloom.operators import edges, joins, profile
 from ledgerloom.operators.heights import height_gaps
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_randomly, totals_before
 from ledgerloom.operators.responses import responses_to
+from ledgerloom.operators.transfers import label_codes
 from ledgerloom.queries import loads, loads_sql
 from ledgerloom.queries.transfers import read_transfers
+from ledgerloom.sources.datasets import read_csv
 from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.scratch import save
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan, session_settings
+from tests.awkward_ledger import EMOJI, HIGH_LETTER
+from tests.support import (
+    MIDSUMMER,
+    assert_matches_sql,
+    assert_same_rows,
+    executed_plan,
+    session_settings,
+)
 
 
 @pytest.fixture
@@ -77,6 +87,15 @@ def test_numbering_and_running_totals_across_many_slices(spark, nothing_is_small
     assert_same_rows(totals, [(i, i % 2, i // 2, sum(range(i % 2, i, 2))) for i in range(5_000)])
 
 
+def test_label_codes_when_there_are_too_many_labels_for_one_slice(spark, nothing_is_small):
+    labels = [f"{letter}{number}" for letter in (HIGH_LETTER, EMOJI, "a") for number in range(900)]
+    senders, receivers = labels[:2_000], labels[-2_000:]
+    rows = [("t", "a", x, "b", y, 1.0, MIDSUMMER) for x, y in zip(senders, receivers)]
+    books = [{v: code for code, v in enumerate(sorted(b))} for b in (senders, receivers, labels)]
+    expected = [(label, *(book.get(label) for book in books)) for label in labels]
+    assert_same_rows(label_codes(frame_of(spark, rows, schemas.TRANSFERS)), expected)
+
+
 @pytest.mark.parametrize("count", [1, 2, 4_002])
 def test_exact_quartiles_across_many_slices(spark, nothing_is_small, count):
     values = np.random.default_rng(count).lognormal(size=count).round(2)
@@ -90,6 +109,16 @@ def test_gaps_at_and_across_the_ends_of_slices(spark):
     assert_same_rows(height_gaps(frame_of(spark, zip(present), "height BIGINT")), expected)
 
 
+def test_a_large_csv_file_without_line_breaks_is_read_in_pieces(spark, tmp_path):
+    rows = [(f"a{number}", " x, y ") for number in range(2_000)]
+    path = tmp_path / "labels.csv"
+    path.write_text("address,label\n" + "".join(f'{a},"{label}"\n' for a, label in rows))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4_096}):
+        labels = read_csv(spark, str(path), schemas.LABELS, line_breaks=False)
+        assert labels.select(F.spark_partition_id()).distinct().count() > 4
+        assert_same_rows(labels, rows)
+
+
 def test_a_yearly_window_and_its_columns_reach_the_scan(spark, awkward_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         plan = executed_plan(read_transfers(spark, awkward_dir, 2013).select("txid"))
