@@ -26,11 +26,22 @@ def number_randomly(
     ``key`` must be unique in a group. The numbers depend only on the set of keys and the seed.
     """
     draw = F.xxhash64(F.lit(seed).cast("long"), key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return totals_by_draw(rows, draw, [key], within, **{name: F.lit(1)})
+
+
+def totals_by_draw(
+    rows: DataFrame, draw: Column, ties: Sequence[str], within: Sequence[str], **weights: Column
+) -> DataFrame:
+    """Add, per named weight, its sum over the group's rows with a lower 64-bit hash ``draw``."""
     # Slicing by the leading bits keeps the order of the draws, however many slices there are.
-    bits = (partitions * SLICES_PER_PARTITION).bit_length()
+    bits = slice_count(rows).bit_length()
     sliced = rows.withColumn("_slice", F.shiftright(draw, 64 - bits))
-    return _accumulate(sliced, [draw, key], within, {name: F.lit(1)})
+    return accumulate(sliced, [draw, *ties], within, weights)
+
+
+def slice_count(rows: DataFrame) -> int:
+    """How many slices keep every task of the session busy."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION
 
 
 def totals_before(
@@ -38,7 +49,7 @@ def totals_before(
 ) -> DataFrame:
     """Add, per named weight, its sum over the rows of the same group that have a lower ``key``.
 
-    ``key`` must be unique in a group; a weight of 1 gives the rank from 0.
+    A weight of 1 gives the rank from 0. Rows with equal keys follow each other in any order.
     """
     saved = save(rows)
     if saved.count <= ROWS_IN_ONE_SLICE:
@@ -48,16 +59,17 @@ def totals_before(
     # Range bounds are sampled, so the slices are written once and both readers see the same ones.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     saved.discard()
-    return _accumulate(sliced, [key], within, weights)
+    return accumulate(sliced, [key], within, weights)
 
 
 def _before(window: WindowSpec, weight: Column) -> Column:
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - weight
 
 
-def _accumulate(
+def accumulate(
     sliced: DataFrame, order: list, within: Sequence[str], weights: dict[str, Column]
 ) -> DataFrame:
+    """Running totals for rows whose ``_slice`` column, of few values, rises with ``order``."""
     slice_key = ["_slice", *within]
     across = Window.partitionBy(*within).orderBy("_slice")
     inside = Window.partitionBy(*slice_key).orderBy(*order)
