@@ -1,0 +1,58 @@
+"""Connected components of an undirected graph by alternating large-star and small-star steps.
+
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It takes
+a logarithmic number of steps even on chains, and never makes more links than it was given. A node's
+neighbours are only ever aggregated or joined, never gathered, so hubs are safe.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.joins import lookup
+from ledgerloom.sources.scratch import Saved, save
+
+
+def connected_components(links: DataFrame) -> Saved:
+    """From links in two columns, each ``node`` with the ``root``, the least node, of its component.
+
+    Roots themselves have no row. Loops, repeats and links with a null end are ignored.
+    """
+    one, other = (F.col(name) for name in links.columns)
+    downwards = links.where(one != other).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    )
+    current = save(downwards.distinct())
+    while current.count and not _only_stars(current.rows):
+        previous, current = current, save(_small_star(_large_star(current.rows)))
+        previous.discard()
+    return current
+
+
+def with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add to rows with a ``node`` its ``root``; a node without links is its own."""
+    return lookup(rows, components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _least_below(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its greater neighbours to the least node it knows."""
+    least = _least_below(links).withColumnRenamed("node", "root")
+    handed = lookup(links, least, "root", "left")
+    return handed.select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node hands its lesser neighbours, and itself, to the least of them."""
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    handed = lookup(links, _least_below(links), "node")
+    return handed.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node with a link downwards has no other link."""
+    ends = links.select("node", F.lit(True).alias("upper")).union(links.select("root", F.lit(False)))
+    unsettled = F.bool_or("upper") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").count() == 0
