@@ -1,5 +1,8 @@
 """A Spark session with the settings the jobs run best under."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -38,3 +41,14 @@ def build_session(local_cores: int | None = None, settings: dict | None = None)
         # Every sort and hash table clears a whole page first, and the default is up to 64 MB.
         builder = builder.config("spark.buffer.pageSize", "2m")
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Hold a session setting at a value for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.session import setting
 from ledgerloom.sources import files
 
 _run_folders: dict[str, str] = {}
@@ -59,7 +60,10 @@ def write_measured(rows: DataFrame, folder: str, rows_per_file: int = 0, **metri
     observation = Observation()
     aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
     observed = rows.observe(observation, F.count("*").alias("row_count"), *aggregates)
-    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    # Once the rows are written nothing needs their shuffle files, which would otherwise stay on the
+    # executors' disks until the next garbage collection.
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        observed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return observation.get
 
 

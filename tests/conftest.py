@@ -13,11 +13,14 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Tests run thousands of tiny jobs, on which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         # A zone with clock changes, so that any reliance on the session zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session(local_cores=8, settings=settings)
+    session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
