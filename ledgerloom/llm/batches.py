@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ledgerloom.llm.documents import named
+
 # Working arrays are some tens of times as large as the text they are made from.
 PIECE_BYTES = 2 << 20
 
@@ -68,7 +69,7 @@ def derive_columns(
     """
     added = StructType.fromDDL(outputs)
     names = [name for name in rows.columns if name.lower() not in [*added.names, *drop]]
-    given = rows.select(*[F.col("`{}`".format(name.replace("`", "``"))) for name in names], source)
+    given = rows.select(*map(named, names), source)
     schema = StructType(given.schema.fields[:-1] + added.fields)
     types = [to_arrow_type(field.dataType) for field in added]
 

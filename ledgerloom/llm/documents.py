@@ -1,5 +1,7 @@
 """What all corpus operators agree on: words, a document's identity, and foreign columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def null_last_key(name: Column) -> Column:
     return F.coalesce(F.concat(F.lit("+"), name.cast("string")), F.lit("~"))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once; written inside a lambda it would be evaluated for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def packed() -> Column:
     """All input columns in one struct ``row``, where their names cannot clash with working ones."""
     return F.struct("*").alias("row")

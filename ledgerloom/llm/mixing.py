@@ -54,14 +54,14 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The planned ``docs``, whole, once per use, with the ``slot`` and ``offset`` of that use.
+        """The planned ``docs``, whole, with all their columns, once per use and in mix order.
 
         The last document of a source is not cut, so a source may pass its target by part of one.
         """
         keys = ["key", *IDENTITY]
         uses = self.pieces.where(F.col("first_word") == 0).select(*keys, "slot", "offset")
         rows = docs.select(packed(), _source_key(), *identity()).dropDuplicates(keys)
-        return unpacked(rows.join(uses, keys), "slot", "offset")
+        return unpacked(rows.join(uses, keys).orderBy("slot", "offset"))
 
 
 def plan_mix(

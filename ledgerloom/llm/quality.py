@@ -6,7 +6,6 @@ about a host, three thousand say a lot. A host that credibly fails too often los
 including those that slip through the rules. Everything is a built-in Spark expression.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,7 @@ from ledgerloom.llm.documents import (
     IDENTITY,
     WORD,
     identity,
+    let,
     null_last_key,
     packed,
     text_or_empty,
@@ -137,11 +137,6 @@ def _failures(rules: QualityRules) -> tuple[dict[str, Column], dict[str, Column]
     return base, further
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once; written inside a lambda it would be evaluated for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _measures() -> Column:
     text = text_or_empty()
 
@@ -158,7 +153,7 @@ def _measures() -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(worded_lines, lambda lines: measure(words, lines)))
+    return let(all_words, lambda words: let(worded_lines, lambda lines: measure(words, lines)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -176,8 +171,8 @@ def _repeated_words(words: Column) -> Column:
     def count(hashes: Column) -> Column:
         windows = F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("start")))
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(_let(F.sort_array(windows), covered))
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(windows), covered))
 
     starts = F.sequence(F.lit(0), F.size(words) - 3)
     hashed = F.transform(starts, lambda at: F.xxhash64(words[at], words[at + 1], words[at + 2]))
-    return F.when(F.size(words) > 3, _let(hashed, count)).otherwise(0)
+    return F.when(F.size(words) > 3, let(hashed, count)).otherwise(0)

@@ -2,11 +2,23 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, mixing, quality, sharding, urls
+from ledgerloom.llm import (
+    bpe,
+    language_model,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    repeats,
+    search,
+    sharding,
+    urls,
+)
 from ledgerloom.llm.documents import text_or_empty
+from ledgerloom.llm.pii_labelers import CERTAIN
 from ledgerloom.sources.literals import frame_of
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -60,17 +72,68 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.drop("group").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that was trained on four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return language_model.score_documents(read_table(spark, data_dir), held_out)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
     return with_token_digests(docs, default_vocabulary()).drop("token_ids")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span.certain)
+    return pii.find_personal_data(read_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in CERTAIN],
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return repeats.remove_repeats(docs, length=100).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.85 on four-word shingles."""
+    docs = read_table(spark, data_dir)
+    return near_duplicates.jaccard_join(docs, words=4, similarity=0.85).classes()
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, with its source as its host."""
     return quality.judge_documents(read_table(spark, data_dir))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantised inner product."""
+    vector = search.quantized(F.col("embedding"), 64).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return search.VectorIndex.build(vectors).top_k(vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by those of its aliases."""
     rules = frame_of(spark, URL_RULES, urls.RULE_SCHEMA)
