@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from ledgerloom.operators.ingest import tip_heights
 from ledgerloom.operators.transfers import of_year
 from ledgerloom.plans import checks, derived, live, loads, modelling, nightly, snapshots
 from ledgerloom.session import build_session
+from ledgerloom.sources import files
 from ledgerloom.sources.datasets import read_dataset
 from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.node import NODE_URL, HttpTransport, Node
@@ -119,6 +121,12 @@ def run_night(ledger, node):
     return nightly.run_night(ledger, _node(node))
 
 
+@command(*HALF_OPEN_HEIGHTS)
+def refresh_edges(ledger, start, end):
+    """Run all four loads from stored responses, check them, and rebuild the edge table."""
+    return nightly.refresh_edges(ledger, start, end)
+
+
 @command(*HEIGHTS)
 def backfill_blocks(ledger, start, end):
     """Insert heights that earlier loads missed and replace incomplete blocks."""
@@ -165,10 +173,10 @@ def extract(ledger, kind, files):
 
 @command()
 def unused_files(ledger):
-    """List what earlier runs left behind and is safe to delete while no job is running."""
-    store = snapshots.SnapshotStore(ledger.spark, ledger.snapshots)
-    datasets = [*ledger.stored_tables(), *ledger.reports.tables(), store]
-    return "\n".join(path for dataset in datasets for path in dataset.unused_paths())
+    """List the folders of replaced files from earlier runs, which are safe to delete."""
+    tables = [*ledger.stored_tables(), *ledger.reports.tables()]
+    retired = [f"{path}/{files.RETIRED}" for path in (ledger.snapshots, *(t.path for t in tables))]
+    return "\n".join(path for path in retired if files.exists(ledger.spark, path))
 
 
 @command()
@@ -194,9 +202,7 @@ def check_transactions(ledger, table):
 @command()
 def check_inputs_outputs(ledger):
     """Check that inputs spend stored transactions and that outputs have inputs."""
-    inputs, transactions = ledger.inputs.read(), ledger.transactions.read()
-    checks.check_input_parents(inputs, transactions, ledger.reports)
-    checks.check_outputs_have_inputs(ledger.outputs.read(), transactions, inputs, ledger.reports)
+    nightly.check_references(ledger)
 
 
 @command()
@@ -235,6 +241,16 @@ def build_snapshot(ledger, year, decay_rate):
     derived.build_snapshot(ledger, year, decay_rate)
 
 
+@command(
+    option("start", "first instant, such as 2013-03-01", type=datetime.fromisoformat),
+    option("end", "last instant", type=datetime.fromisoformat),
+    RATE,
+)
+def build_snapshot_between(ledger, start, end, decay_rate):
+    """Store a snapshot of the edge table between any two UTC instants."""
+    derived.build_snapshot(ledger, (start, end), decay_rate)
+
+
 @command(RATE)
 def build_all_snapshots(ledger, decay_rate):
     """Store every year's snapshot of the edge table."""

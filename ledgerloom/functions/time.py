@@ -1,10 +1,15 @@
 """Ledger time: UTC instants, yearly windows and decay. Nothing here depends on the session zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# A year's window, two instants without a zone and all between them, or None for the whole history.
+Period = int | tuple[datetime, datetime] | None
+
 # A year's window closes, and the next one opens, on 21 December at midnight.
 CLOSING_MONTH = 12
 CLOSING_DAY = 21
@@ -54,6 +59,13 @@ def in_year(date: Column, year: int) -> Column:
     return date.between(_closing(F.lit(year - 1)), _closing(F.lit(year)))
 
 
+def in_period(date: Column, period: Period) -> Column:
+    """Whether ``date`` lies in the period, both ends included. Pushes down to Parquet."""
+    if isinstance(period, tuple):
+        return date.between(*(F.lit(end.isoformat()).cast("timestamp_ntz") for end in period))
+    return F.lit(True) if period is None else in_year(date, period)
+
+
 def years_of(date: Column) -> Column:
     """The years whose window holds ``date``: two at the instant where windows meet, else one."""
     year = F.year(date)

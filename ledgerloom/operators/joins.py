@@ -2,15 +2,20 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.time import epoch_seconds
 from ledgerloom.sources.scratch import Saved
 
 # About 40 MB of hashes.
 BROADCAST_KEYS = 500_000
 
+# A condition for skipping files names at most about so many keys or ranges.
+PRUNING_RANGES = 32
+
 # Spark's limit on shuffle partitions: coalescing to it never merges any.
 _ALL_PARTITIONS = 1 << 24
 
@@ -49,6 +54,27 @@ def narrowed(rows: DataFrame, keys: Saved) -> DataFrame:
     return rows.join(F.broadcast(keys.rows), keys.rows.columns, "left_semi")
 
 
+def near(keys: DataFrame) -> Column:
+    """A condition that all values in the one column of ``keys`` meet, and that Parquet can prune by.
+
+    It names a few keys themselves, and of many numbers or times the narrow ranges in which they lie,
+    so one stray key costs one more range rather than everything in between.
+    """
+    [(name, kind)] = keys.dtypes
+    key, keys = F.col(name), keys.dropna()
+    if kind == "string":
+        few = [row[0] for row in keys.distinct().take(PRUNING_RANGES + 1)]
+        return key.isin(few) if len(few) <= PRUNING_RANGES else F.lit(True)
+    place = epoch_seconds(key.cast("timestamp_ntz")) if kind in ("date", "timestamp_ntz") else key
+    place = place.cast("double")
+    width = keys.agg((F.max(place) - F.min(place) + 1) / PRUNING_RANGES).scalar()
+    cells = keys.withColumn("_cell", F.rint(place / width)).groupBy("_cell")
+    # The bounds travel as text, which no time zone can shift.
+    ranges = cells.agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()
+    inside = [key.between(*(F.lit(end).cast(kind) for end in ends)) for _, *ends in ranges]
+    return reduce(or_, inside, F.lit(False))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -1,12 +1,12 @@
 """Jobs that derive tables from the ledger: the daily summary, the edge table and its snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.time import DECAY_RATE
+from ledgerloom.functions.time import DECAY_RATE, Period
 from ledgerloom.graph.snapshot import Snapshot
 from ledgerloom.operators import daily, edges
+from ledgerloom.operators.joins import near
 from ledgerloom.plans.snapshots import SnapshotStore
 from ledgerloom.sources.datasets import read_dataset
 from ledgerloom.sources.scratch import save
@@ -38,8 +38,8 @@ def build_edge_table(
         read_dataset(spark, outputs, schemas.OUTPUTS),
         read_dataset(spark, labels, schemas.LABELS),
     )
-    # Ordered by date inside each file, the table lets a yearly window skip most of its pages.
-    return Table(spark, target, schemas.TRANSFERS).replace(transfers.sortWithinPartitions("date"))
+    # Each file holds one range of dates, so a window of time skips all other files.
+    return Table(spark, target, schemas.TRANSFERS).replace(transfers.orderBy("date", "txid"))
 
 
 def build_ledger_edges(ledger: Warehouse) -> int:
@@ -58,18 +58,12 @@ def build_ledger_edges(ledger: Warehouse) -> int:
 def merge_edges(target: Table, delivery: DataFrame) -> int:
     """Append the delivered edges that ``target`` lacks; return how many. Safe to repeat.
 
-    An equal row has an equal date, so only the stored rows in the delivery's span of time are read.
+    An equal row has an equal date, so only the stored rows near the delivery's dates are read.
     """
-    if not target.exists():
-        return target.append(delivery.distinct())
-    new = save(
-        delivery.distinct(),
-        earliest=F.min("date").cast("string"),
-        latest=F.max("date").cast("string"),
-    )
-    span = [F.lit(new.metrics[end]).cast(schemas.TIMESTAMP) for end in ("earliest", "latest")]
-    stored = target.read().where(F.col("date").between(*span))
-    added = target.append(new.rows.join(stored, schemas.TRANSFERS.names, "left_anti"))
+    target.finish_swap()
+    new = save(delivery.distinct())
+    stored = target.read_or_empty().where(near(new.rows.select("date")))
+    added = target.append_sorted(new.rows.join(stored, stored.columns, "left_anti"), "date")
     new.discard()
     return added
 
@@ -86,11 +80,11 @@ def ledger_to_snapshot(
     return build_snapshot(ledger, year, rate)
 
 
-def build_snapshot(ledger: Warehouse, year: int | None, rate: float = DECAY_RATE) -> Snapshot:
-    """Store the edge table's snapshot for a year, or for all history, and load it back."""
+def build_snapshot(ledger: Warehouse, period: Period, rate: float = DECAY_RATE) -> Snapshot:
+    """Store the edge table's snapshot for a period, and load it back."""
     store = SnapshotStore(ledger.spark, ledger.snapshots)
-    store.build(ledger.transfers.read(), year, rate)
-    return store.load(year)
+    store.build(ledger.transfers.read(), period, rate)
+    return store.load(period)
 
 
 def build_all_snapshots(ledger: Warehouse, rate: float = DECAY_RATE) -> Snapshot:

@@ -1,9 +1,12 @@
 """The four loads against a running node.
 
-Executors send the requests. The answers are written to scratch space before they are parsed, so
-losing an executor later on never repeats a call.
+Executors send the requests. A load goes through its heights in spans and commits each before it
+fetches the next, so a rerun asks only for what is missing. Answers are written to scratch space
+before they are parsed, so losing an executor later on never repeats a call.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +17,15 @@ from ledgerloom.plans import loads
 from ledgerloom.sources.fetch import Retry, Transport, fetch_batches
 from ledgerloom.sources.node import Node
 from ledgerloom.sources.reports import Reports
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, read_all, save
+from ledgerloom.sources.staging import Staging
 from ledgerloom.sources.warehouse import Warehouse
 
+HEIGHTS_PER_COMMIT = 1_000
+
 
-def _land(name: str, answers: DataFrame, reports: Reports) -> DataFrame:
-    """Run a fetch once, and report the batches that failed on every try."""
-    landed = materialize(answers)
-    failed = landed.where(F.isnull("body")).groupBy("batch").agg(F.count("*").alias("requests"))
-    reports.findings(f"failed_{name}_batches", failed)
-    return landed
+def _failed_batches(answers: DataFrame) -> DataFrame:
+    return answers.where(F.isnull("body")).groupBy("batch").agg(F.count("*").alias("requests"))
 
 
 def fetch_blocks(
@@ -35,45 +37,95 @@ def fetch_blocks(
 ) -> DataFrame:
     """Fetch one document per distinct ``height``, in batches that span ``batch_size`` heights."""
     batched = requests.withColumn("batch", heights.step_start(0, batch_size))
-    answers = fetch_batches(batched, ["batch", "height"], transport, retry)
-    return _land("block", answers, reports).drop("batch")
-
-
-def _call(
-    ledger: Warehouse, node: Node, method: str, requests: DataFrame, **params: Column
-) -> DataFrame:
-    return _land(method, node.call(method, requests, **params), ledger.reports)
+    answers = materialize(fetch_batches(batched, ["batch", "height"], transport, retry))
+    reports.findings("failed_block_batches", _failed_batches(answers))
+    return answers.drop("batch")
 
 
 def poll_tip(ledger: Warehouse, node: Node) -> DataFrame:
     """The node's response to one poll for its latest height."""
     request = ledger.spark.range(1, numPartitions=1).toDF("batch")
-    return _call(ledger, node, "getblockcount", request)
+    return materialize(node.call("getblockcount", request))
+
+
+def _spans(blocks: DataFrame, size: int) -> list[tuple[int, int]]:
+    """The first and last height in each step of ``size`` heights that holds any of the blocks."""
+    steps = blocks.groupBy(heights.step_start(0, size)).agg(F.min("height"), F.max("height"))
+    return sorted(row[1:] for row in steps.collect())
+
+
+def _span_by_span(
+    spans: Iterable[tuple[int, int]],
+    due: Callable[[int, int], DataFrame],
+    commit: Callable[[DataFrame, int, int], object],
+    node: Node,
+    reports: Reports,
+    method: str,
+    **params: Column,
+) -> list:
+    """Fetch and commit what is due in each span, and report the batches that never succeeded."""
+    results, failures = [], []
+    for span in spans:
+        answers = save(node.call(method, due(*span), **params))
+        failures.append(save(_failed_batches(answers.rows)))
+        results.append(commit(answers.rows, *span))
+        answers.discard()
+    if failures:
+        reports.findings(f"failed_{method}_batches", read_all(failures))
+    return results
 
 
 def load_blocks(
-    ledger: Warehouse, node: Node, start: int | None = None, end: int | None = None
+    ledger: Warehouse,
+    node: Node,
+    start: int | None = None,
+    end: int | None = None,
+    span: int = HEIGHTS_PER_COMMIT,
 ) -> int:
-    """Fetch and append blocks, by default from above the highest stored one to the node's tip."""
-    spark, stored = ledger.spark, ledger.blocks.read_or_empty()
+    """Fetch and append blocks, by default from above the highest stored one to the node's tip.
+
+    Each height is a request of its own, so one that fails costs no other.
+    """
+
+    def due(first: int, last: int) -> DataFrame:
+        held = heights.between(ledger.blocks.read_or_empty(), first, last).select("height")
+        wanted = unmatched(ledger.spark.range(first, last + 1).toDF("height"), held)
+        return wanted.withColumn("batch", F.col("height"))
+
+    def commit(stats: DataFrame, first: int, last: int) -> int:
+        return loads.load_blocks(ledger, stats, tips, first, last)
+
+    Staging(ledger.blocks).consolidate()
     tips = poll_tip(ledger, node)
+    stored = ledger.blocks.read_or_empty()
     start, end = loads.block_range(stored, ingest.tip_heights(tips), start, end)
-    held = heights.between(stored, start, end).select("height")
-    due = unmatched(spark.range(start, end + 1).toDF("height"), held)
-    due = due.withColumn("batch", heights.step_start(start))
-    stats = _call(ledger, node, "getblockstats", due, hash_or_height=F.col("height"))
-    return loads.load_blocks(ledger, stats, tips, start, end)
+    spans = ((first, min(first + span - 1, end)) for first in range(start, end + 1, span))
+    call = {"method": "getblockstats", "hash_or_height": F.col("height")}
+    added = sum(_span_by_span(spans, due, commit, node, ledger.reports, **call))
+    loads.report_failed_heights(ledger, start, end)
+    return added
 
 
 def load_transactions(
-    ledger: Warehouse, node: Node, start: int | None = None, end: int | None = None
+    ledger: Warehouse,
+    node: Node,
+    start: int | None = None,
+    end: int | None = None,
+    span: int = HEIGHTS_PER_COMMIT,
 ) -> int:
     """Fetch the documents of the blocks that are due and append their transactions."""
-    due = loads.due_blocks(ledger, start, end).dropna().distinct()
-    due = due.withColumn("batch", heights.step_start(0))
-    params = {"blockhash": F.col("block_hash"), "verbosity": F.lit(2)}
-    documents = _call(ledger, node, "getblock", due, **params)
-    return loads.load_transactions(ledger, documents, start, end)
+
+    def due(first: int, last: int) -> DataFrame:
+        wanted = loads.due_blocks(ledger, first, last).dropna().distinct()
+        return wanted.withColumn("batch", heights.step_start(0))
+
+    def commit(documents: DataFrame, first: int, last: int) -> int:
+        return loads.load_transactions(ledger, documents, first, last)
+
+    Staging(ledger.transactions).consolidate()
+    spans = _spans(loads.due_blocks(ledger, start, end), span)
+    call = {"method": "getblock", "blockhash": F.col("block_hash"), "verbosity": F.lit(2)}
+    return sum(_span_by_span(spans, due, commit, node, ledger.reports, **call))
 
 
 def load_inputs_and_outputs(
@@ -82,21 +134,27 @@ def load_inputs_and_outputs(
     start: int = FIRST_HEIGHT,
     end: int = END_HEIGHT,
     batch_size: int = TRANSACTIONS_PER_REQUEST,
+    span: int = HEIGHTS_PER_COMMIT,
 ) -> tuple[int, int]:
     """Fetch, once each, the transactions that either table lacks, and feed both from them."""
-    wanted = loads.wanted_in_range(ledger, start, end)
-    lacking = [
-        unmatched(wanted.where("spends"), ledger.inputs.read_or_empty().select("txid")),
-        unmatched(wanted, ledger.outputs.read_or_empty().select("txid")),
-    ]
-    due = heights.in_batches(materialize(stack(lacking).select("txid").distinct()), batch_size)
-    due = due.withColumnRenamed("batch_no", "batch")
-    params = {"txid": F.col("txid"), "verbose": F.lit(1)}
-    documents = _call(ledger, node, "getrawtransaction", due, **params)
-    return (
-        loads.load_inputs(ledger, documents, start, end),
-        loads.load_outputs(ledger, documents, start, end),
-    )
+
+    def due(first: int, last: int) -> DataFrame:
+        wanted = loads.wanted_in_range(ledger, first, last + 1)
+        lacking = [
+            unmatched(wanted.where("spends"), ledger.inputs.read_or_empty().select("txid")),
+            unmatched(wanted, ledger.outputs.read_or_empty().select("txid")),
+        ]
+        txids = materialize(stack(lacking).select("txid").distinct())
+        return heights.in_batches(txids, batch_size).withColumnRenamed("batch_no", "batch")
+
+    def commit(documents: DataFrame, first: int, last: int) -> list[int]:
+        both = loads.load_inputs, loads.load_outputs
+        return [load(ledger, documents, first, last + 1) for load in both]
+
+    spans = _spans(heights.between(ledger.blocks.read(), start, end - 1), span)
+    call = {"method": "getrawtransaction", "txid": F.col("txid"), "verbose": F.lit(1)}
+    added = _span_by_span(spans, due, commit, node, ledger.reports, **call)
+    return sum(inputs for inputs, _ in added), sum(outputs for _, outputs in added)
 
 
 def load_ledger(

@@ -78,11 +78,16 @@ def load_blocks(
     offered = ingest.offered_blocks(between(stats_responses, start, end))
     added = staging.add(unmatched(offered, between(stored, start, end).select("height")))
     staging.consolidate()
-    failed = heights.gaps_between(ledger.blocks.read(), start, end)
-    ledger.reports.findings("failed_heights", failed, "first_missing")
+    report_failed_heights(ledger, start, end)
     return added
 
 
+def report_failed_heights(ledger: Warehouse, start: int, end: int) -> None:
+    """Report the runs of heights in a loaded range that still have no block."""
+    failed = heights.gaps_between(ledger.blocks.read_or_empty(), start, end)
+    ledger.reports.findings("failed_heights", failed, "first_missing")
+
+
 def due_blocks(ledger: Warehouse, start: int | None = None, end: int | None = None) -> DataFrame:
     """The blocks in the range without transactions; by default those above the last loaded one."""
     stored = ledger.transactions.read_or_empty()
@@ -129,7 +134,7 @@ def backfill_blocks(
     start, end = _stored_range(stored, start, end)
     if start is not None and end is not None:
         offered = ingest.offered_blocks(between(stats_responses, start, end))
-        ledger.blocks.upsert(ingest.block_repairs(between(stored, start, end), offered), ["height"])
+        ledger.blocks.upsert(ingest.block_repairs(between(stored, start, end), offered), "height")
 
 
 def backfill_transactions(
@@ -150,16 +155,21 @@ def backfill_transactions(
 
 
 def _wanted_documents(
-    wanted: DataFrame, target: Table, tx_responses: DataFrame, result_type: StructType
+    wanted: DataFrame, tx_responses: DataFrame, result_type: StructType
 ) -> DataFrame:
-    """The first good document of each wanted transaction that has no rows in ``target`` yet."""
+    """The first good document of each wanted transaction."""
     txids = save(wanted.select("txid"))
     answers = first_answers(with_result(responses_to(tx_responses, txids), result_type), "txid")
-    documents = answers.join(txids.rows, "txid", "left_semi").select("result.*")
-    if not target.exists():
-        return documents
-    loaded = target.read().select(F.col("txid").alias("loaded")).distinct()
-    return documents.join(loaded, F.col("txid").eqNullSafe(F.col("loaded")), "left_anti")
+    return answers.join(txids.rows, "txid", "left_semi").select("result.*")
+
+
+def _append_new(target: Table, rows: DataFrame, key: list[str]) -> int:
+    """Append the rows whose key is not stored yet, with nulls counting as equal."""
+    target.finish_swap()
+    if target.exists():
+        stored = target.read()
+        rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
+    return target.append(rows, ROWS_PER_FILE)
 
 
 def wanted_in_range(ledger: Warehouse, start: int, end: int) -> DataFrame:
@@ -170,19 +180,19 @@ def wanted_in_range(ledger: Warehouse, start: int, end: int) -> DataFrame:
 def load_inputs(
     ledger: Warehouse, tx_responses: DataFrame, start: int = FIRST_HEIGHT, end: int = END_HEIGHT
 ) -> int:
-    """Append the inputs of the transactions from ``start`` to before ``end``; return how many."""
+    """Append new inputs of the transactions from ``start`` to before ``end``; return how many."""
     wanted = wanted_in_range(ledger, start, end).where("spends")
-    documents = _wanted_documents(wanted, ledger.inputs, tx_responses, schemas.TX_INPUTS_RESULT)
-    return ledger.inputs.append(ingest.input_rows(documents), rows_per_file=ROWS_PER_FILE)
+    documents = _wanted_documents(wanted, tx_responses, schemas.TX_INPUTS_RESULT)
+    return _append_new(ledger.inputs, ingest.input_rows(documents), schemas.INPUTS.names)
 
 
 def load_outputs(
     ledger: Warehouse, tx_responses: DataFrame, start: int = FIRST_HEIGHT, end: int = END_HEIGHT
 ) -> int:
-    """Append the outputs of the transactions from ``start`` to before ``end``; return how many."""
+    """Append new outputs of the transactions from ``start`` to before ``end``; return how many."""
     wanted = wanted_in_range(ledger, start, end)
-    documents = _wanted_documents(wanted, ledger.outputs, tx_responses, schemas.TX_OUTPUTS_RESULT)
-    return ledger.outputs.append(ingest.output_rows(documents), rows_per_file=ROWS_PER_FILE)
+    documents = _wanted_documents(wanted, tx_responses, schemas.TX_OUTPUTS_RESULT)
+    return _append_new(ledger.outputs, ingest.output_rows(documents), ["txid", "n"])
 
 
 def extract_from_blocks(ledger: Warehouse, landed_files: str, kind: str) -> Table:

@@ -1,10 +1,11 @@
-"""The nightly run: load blocks, load their transactions, check both tables."""
+"""Runs of several jobs: the nightly load and check, and the refresh up to the edge table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.heights import END_HEIGHT, FIRST_HEIGHT
 from ledgerloom.operators.joins import side_by_side
-from ledgerloom.plans import checks, live, loads
+from ledgerloom.plans import checks, derived, live, loads
 from ledgerloom.sources.node import Node
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -23,6 +24,27 @@ def run_night(ledger: Warehouse, node: Node | None = None) -> DataFrame:
     return check_ledger(ledger)
 
 
+def refresh_edges(ledger: Warehouse, start: int = FIRST_HEIGHT, end: int = END_HEIGHT) -> int:
+    """Run all four loads from stored responses, check references, and rebuild the edge table.
+
+    Inputs and outputs are loaded from height ``start`` to before ``end``. Returns the number of
+    edges. No load repeats a stored row, so the run can be restarted at any point.
+    """
+    loads.load_blocks(ledger, ledger.stats_responses.read(), ledger.tip_responses.read())
+    loads.load_transactions(ledger, ledger.block_responses.read())
+    loads.load_inputs(ledger, ledger.tx_responses.read(), start, end)
+    loads.load_outputs(ledger, ledger.tx_responses.read(), start, end)
+    check_references(ledger)
+    return derived.build_ledger_edges(ledger)
+
+
+def check_references(ledger: Warehouse) -> None:
+    """Report inputs that spend unknown transactions, and outputs without inputs."""
+    inputs, transactions = ledger.inputs.read(), ledger.transactions.read()
+    checks.check_input_parents(inputs, transactions, ledger.reports)
+    checks.check_outputs_have_inputs(ledger.outputs.read(), transactions, inputs, ledger.reports)
+
+
 def check_ledger(ledger: Warehouse) -> DataFrame:
     """Check the block and transaction tables as written; return one row about the two."""
     blocks = checks.check_blocks(ledger.spark, ledger.blocks.path, ledger.reports)

@@ -1,11 +1,14 @@
 """Files that come from outside: CSV lists, landed JSON lines, and datasets named only by path."""
 
+import re
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.sources import files
 from ledgerloom.sources.table import Table
 
 # RFC 4180 quoting, with blanks around a value counted as part of it.
@@ -33,11 +36,24 @@ def read_csv(
     file that has none, and Spark splits it.
     """
     reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, mode="FAILFAST")
+    if line_breaks and len(endings := _row_endings(spark, path)) == 1:
+        # Left to detect the ending itself, the parser also rewrites it inside quoted values.
+        reader = reader.option("lineSep", *endings)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
+def _row_endings(spark: SparkSession, path: str) -> set[str | None]:
+    """How the header of each file ends; None where that cannot be seen, as if compressed."""
+
+    def ending(file: str) -> str | None:
+        found = re.search(rb"\r\n|\r|\n", files.read_start(spark, file, 4096))
+        return found[0].decode() if found and file.lower().endswith(".csv") else None
+
+    return {ending(unquote(file)) for file in spark.read.text(path).inputFiles()}
+
+
 def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV if the path ends in ``.csv``, else a Parquet file, folder, glob or table."""
     if PurePosixPath(path).suffix.lower() == ".csv":

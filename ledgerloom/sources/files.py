@@ -1,17 +1,21 @@
 """Folder handling on any file system that Spark can write to.
 
-Removal is deliberately narrow: ``discard`` acts only on folders that ``new_folder`` named in this
-process. Whatever an earlier run or someone else wrote stays on disk and is reported instead.
+Removal is deliberately narrow: only what this process wrote into a ``new_folder`` is ever deleted.
+What an earlier run or someone else wrote is at most set aside, for an operator to delete.
 """
 
 import logging
 import uuid
+from collections.abc import Iterable
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-_own_folders: set[str] = set()
+RETIRED = "_retired"
+
+_own_paths: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,13 +36,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def _visible(spark: SparkSession, folder: str) -> dict:
+    system, location = _locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else []
+    named = {status.getPath().getName(): status for status in listed}
+    return {name: named[name] for name in sorted(named) if not name.startswith(("_", "."))}
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark hides; none if the folder is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return list(_visible(spark, folder))
+
+
+def sizes_in(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The same names with the bytes under each."""
+    return {
+        name: status.getLen() if status.isFile() else bytes_in(spark, f"{folder}/{name}")
+        for name, status in _visible(spark, folder).items()
+    }
 
 
 def bytes_in(spark: SparkSession, path: str) -> int:
@@ -47,16 +62,21 @@ def bytes_in(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_start(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first bytes of a file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(count))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_start(spark, path, bytes_in(spark, path)).decode()
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never in place of another."""
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
@@ -77,20 +97,35 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if not system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
+    if _own_paths & {source, dirname(source)}:
+        _own_paths.discard(source)
+        _own_paths.add(target)
 
 
 def new_folder(parent: str, prefix: str) -> str:
     """A fresh folder path under ``parent`` that this process may write to and later discard."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    _own_folders.add(folder)
+    _own_paths.add(folder)
     return folder
 
 
 def discard(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this process made; only report any other as no longer needed."""
-    if folder not in _own_folders:
+    if folder not in _own_paths:
         log.warning("%s is no longer used; it was not made by this run and stays on disk", folder)
         return
     system, location = _locate(spark, folder)
     system.delete(location, True)
-    _own_folders.remove(folder)
+    _own_paths.remove(folder)
+
+
+def retire(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Take paths out of a folder: this run's are deleted, all others set aside in ``_retired``."""
+    aside = f"{folder}/{RETIRED}/{uuid.uuid4().hex}"
+    for name in names:
+        if f"{folder}/{name}" in _own_paths:
+            discard(spark, f"{folder}/{name}")
+        elif exists(spark, f"{folder}/{name}"):
+            move(spark, f"{folder}/{name}", f"{aside}/{name}")
+    if exists(spark, aside):
+        log.warning("replaced files of an earlier run are in %s and can be deleted", aside)

@@ -76,6 +76,12 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
     return Saved(written, measured.pop("row_count"), measured, folder)
 
 
+def read_all(steps: list[Saved]) -> DataFrame:
+    """The rows of several steps with the same columns, in one scan."""
+    first = steps[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(step.folder for step in steps))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once, for a result that several plans read."""
     return save(rows).rows

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import stack
 from ledgerloom.sources import files
 from ledgerloom.sources.scratch import write_measured
-from ledgerloom.sources.table import STAGING, Table
+from ledgerloom.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+STAGING = "_staging"
+
 # The most rows in a staged file, and the size that consolidated files aim at: 1 GB.
 STAGED_ROWS_PER_FILE = 1_000_000
 FILE_BYTES = 1 << 30
@@ -32,8 +34,8 @@ def log_progress(step: str) -> None:
 class Staging:
     """The batches that wait in a table's ``_staging`` folder.
 
-    A batch counts once it is sealed. The table notes which batches it has taken in together with
-    their rows, so consolidation can be stopped anywhere and run again from what is on disk.
+    A batch counts once it is sealed. Batches leave in the same swap that brings their rows into
+    the table, so consolidation can be stopped anywhere and run again from what is on disk.
     """
 
     table: Table
@@ -68,31 +70,26 @@ class Staging:
 
         With ``rewrite`` the table's own rows join in and the new files replace the old ones.
         """
-        batches = self.batches()
-        taken = self.table.mark(STAGING, [])
-        waiting = [f"{self.folder}/{name}" for name in batches if name not in taken]
-        if waiting or rewrite:
-            self._take_in(waiting, rewrite, {STAGING: batches})
-            self.progress("appended")
-        for name in batches:
-            files.discard(self.table.spark, f"{self.folder}/{name}")
-
-    def _take_in(self, waiting: list[str], rewrite: bool, marks: dict) -> None:
-        spark = self.table.spark
+        self.table.finish_swap()
+        if (batches := self.batches()) or rewrite:
+            self._take_in(batches, rewrite)
+
+    def _take_in(self, batches: list[str], rewrite: bool) -> None:
+        spark, waiting = self.table.spark, [f"{self.folder}/{name}" for name in batches]
         sources = [spark.read.schema(self.table.schema).parquet(*waiting)] if waiting else []
         count = sum(int(files.read_text(spark, f"{batch}/_SEALED")) for batch in waiting)
-        size = sum(files.bytes_in(spark, batch) for batch in waiting)
+        old = files.sizes_in(spark, self.table.path) if rewrite else {}
         if rewrite:
             sources.append(self.table.read_or_empty())
             count += sources[-1].count()
-            size += self.table.size_in_bytes()
+        size = sum(old.values()) + sum(files.bytes_in(spark, batch) for batch in waiting)
         file_count = max(1, math.ceil(size / self.file_bytes))
-        write = self.table.replace if rewrite else self.table.append
-        write(
+        self.table.swap_in(
             self._arranged(stack(sources), file_count),
-            expected=count,
+            replaced=[*old, *(f"{STAGING}/{name}" for name in batches)],
             rows_per_file=math.ceil(1.5 * count / file_count),
-            marks=marks,
+            expected=count,
+            on_arrival=lambda: self.progress("appended"),
         )
 
     def _arranged(self, rows: DataFrame, file_count: int) -> DataFrame:

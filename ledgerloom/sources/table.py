@@ -1,33 +1,33 @@
-"""A Parquet table whose writes become visible whole or not at all.
+"""A folder of ordinary Parquet files that is changed by write, confirm and swap.
 
-Spark's own overwrite deletes before it writes, and its append can stop half done. Here each write
-goes to a new folder under ``_parts`` and counts only once a version record names it. A plain
-Parquet file, folder or glob reads as it is, and a plain folder can be written to from then on.
-One writer at a time is assumed.
+Spark's own overwrite deletes before it writes, and its append can stop half done. Here new files are
+written to a hidden folder and counted. A note then says what they take the place of, they move in,
+and what they replace moves out. If a job stops during those moves, ``read`` goes by the note and the
+next write finishes them. At all other times any Parquet reader sees exactly the current rows. One
+writer at a time is assumed.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.joins import lookup, stack
+from ledgerloom.operators.joins import near, stack, unmatched
 from ledgerloom.sources import files
 from ledgerloom.sources.literals import frame_of
-from ledgerloom.sources.scratch import write_measured
-from ledgerloom.sources.versions import current_version, publish_version
+from ledgerloom.sources.scratch import save, write_measured
 
-# Upserts are folded into the table once there are this many and they outweigh the other rows.
-UPSERTS_BEFORE_FOLDING = 8
+INCOMING = "_incoming"
+_NOTE = "_REPLACES"
 
-# The area for staged batches, and the mark that lists those the table has taken in.
-STAGING = "_staging"
-
-# Parts are named like partitions of this column, with values that sort in the order written.
-_PART = "table_part"
+# Once sorted appends have left so many files below this size, the next one merges them.
+SMALL_FILES = 64
+SMALL_FILE_BYTES = 32 << 20
 
 
 class UnconfirmedWrite(RuntimeError):
@@ -49,168 +49,133 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever written here."""
-        version = self._version()
-        return version["number"] > 0 or version["plain_files"]
+        return bool(files.names_in(self.spark, self.path) or self._unfinished())
 
     def read(self) -> DataFrame:
-        """The current rows. A missing table is an error."""
-        version = current_version(self.spark, self.path)
-        if version is None:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(self.path)
-        schema = self.schema or StructType.fromJson(version["schema"])
-        rows = self._scan(version["parts"], schema)
-        if version["plain_files"]:
-            plain = self.spark.read.schema(schema).parquet(self.path)
-            rows = stack([rows, plain.withColumn(_PART, F.lit(""))])
-        if upserts := [part for part in version["parts"] if part["upsert"]]:
-            changed = self._scan(upserts, schema).groupBy(*version["key"])
-            newest = changed.agg(F.max(_PART).alias("_newest"))
-            rows = lookup(rows.where(F.isnull("_cleared")), newest, version["key"], "left")
-            rows = rows.where(F.isnull("_newest") | (F.col(_PART) >= F.col("_newest")))
-        return rows.select(*schema.names)
+        """The current rows of a folder, file or glob. A missing table is an error."""
+        if unfinished := self._unfinished():
+            folder, replaced = unfinished
+            staying = set(files.names_in(self.spark, self.path)) - set(replaced)
+            arriving = [f"{folder}/{name}" for name in files.names_in(self.spark, folder)]
+            return self._scan([*self._paths(staying), *arriving])
+        return self._scan([self.path])
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; none for a table that is still to be created."""
         return self.read() if self.exists() else frame_of(self.spark, [], self.schema)
 
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        expected: int | None = None,
-        rows_per_file: int = 0,
-        marks: dict | None = None,
-    ) -> int:
-        """Add rows, cast to the declared types, and return how many they were.
+    def append(self, rows: DataFrame, rows_per_file: int = 0) -> int:
+        """Add rows, cast to the declared types, and return how many they were."""
+        return self.swap_in(rows, rows_per_file=rows_per_file)
+
+    def append_sorted(self, rows: DataFrame, key: str) -> int:
+        """``append`` for frequent small writes: files are sorted by ``key``, and merged when many."""
+        added = self.append(rows.sortWithinPartitions(key))
+        sizes = files.sizes_in(self.spark, self.path)
+        small = [name for name, size in sizes.items() if size < SMALL_FILE_BYTES]
+        if len(small) >= SMALL_FILES:
+            merged = math.ceil(sum(map(sizes.get, small)) / SMALL_FILE_BYTES / 4)
+            ranges = self._scan(self._paths(small)).repartitionByRange(merged, key)
+            self.swap_in(ranges.sortWithinPartitions(key), small)
+        return added
+
+    def replace(self, rows: DataFrame, rows_per_file: int = 0) -> int:
+        """Like ``append``, but the old rows go; they stay readable until the new ones are in."""
+        self.finish_swap()
+        return self.swap_in(rows, files.names_in(self.spark, self.path), rows_per_file)
 
-        With ``expected``, the written files must hold that many rows. ``marks`` are stored in the
-        same step as the rows, so that a restarted job can tell what has arrived.
-        """
-        version = self._version()
-        rows = self._typed(rows)
-        part = self._write(version, rows, expected, rows_per_file)
-        self._publish(version, rows.schema, version["parts"], part, marks)
-        return part["rows"]
+    def upsert(
+        self, rows: DataFrame, key: str, cleared: DataFrame | None = None, order: Sequence[str] = ()
+    ) -> None:
+        """Let ``rows`` stand in for all stored rows of the same non-null key.
 
-    def replace(
+        Keys in ``cleared`` lose their stored rows even if ``rows`` has none for them. Only the
+        files that hold one of the keys are written again, as ranges of the key and then ``order``.
+        """
+        self.finish_swap()
+        changes = save(self._typed(rows))
+        parts, touched = [changes.rows], []
+        if self.exists():
+            keys = stack(each.select(key) for each in (changes.rows, cleared) if each is not None)
+            stored = self.read().where(near(keys)).select(key, "_metadata.file_name")
+            holders = stored.join(keys, key, "left_semi").select("file_name").distinct()
+            if touched := [unquote(row.file_name) for row in holders.collect()]:
+                parts.append(unmatched(self._scan(self._paths(touched)), keys))
+        self.swap_in(stack(parts).orderBy(key, *order), touched)
+        changes.discard()
+
+    def swap_in(
         self,
         rows: DataFrame,
-        *,
-        expected: int | None = None,
+        replaced: Sequence[str] = (),
         rows_per_file: int = 0,
-        marks: dict | None = None,
+        expected: int | None = None,
+        on_arrival: Callable[[], None] | None = None,
     ) -> int:
-        """Like ``append``, but the old rows go; they stay readable until the new ones are in."""
-        version = self._version()
-        if version["plain_files"]:
-            version |= {"plain_files": False, "superseded": files.names_in(self.spark, self.path)}
-        rows = self._typed(rows)
-        part = self._write(version, rows, expected, rows_per_file)
-        self._publish(version, rows.schema, [], part, marks)
-        for old in version["parts"]:
-            files.discard(self.spark, self._folder(old))
-        return part["rows"]
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None) -> None:
-        """Let ``rows`` stand in for all stored rows of the same non-null key.
+        """Write ``rows`` in place of the files or folders named, relative to the table.
 
-        Keys in ``cleared`` lose their stored rows even if ``rows`` has none for them. Only the
-        change is written; readers merge it in until it is worth rewriting the table.
+        With ``expected``, the new files must hold that many rows. ``on_arrival`` is called once
+        they are in the table, before anything has left it.
         """
-        version = self._version()
-        if any(part["upsert"] for part in version["parts"]) and version["key"] != list(key):
-            raise ValueError(f"{self.path} is keyed by {version['key']}, not by {list(key)}")
-        changes = rows = self._typed(rows)
-        if cleared is not None:
-            markers = cleared.select(*key, F.lit(True).alias("_cleared"))
-            changes = rows.unionByName(markers, allowMissingColumns=True)
-        part = self._write(version, changes) | {"upsert": True}
-        self._publish(version | {"key": list(key)}, rows.schema, version["parts"], part)
-        if _worth_folding([*version["parts"], part]):
-            self.replace(self.read())
-
-    def mark(self, name: str, default=None):
-        """The value last stored under ``name`` with a write."""
-        return self._version()["marks"].get(name, default)
-
-    def size_in_bytes(self) -> int:
-        """The size of the files that hold the current rows."""
-        version = self._version()
-        paths = [self._folder(part) for part in version["parts"]]
-        if version["plain_files"]:
-            paths += [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path)]
-        return sum(files.bytes_in(self.spark, path) for path in paths)
-
-    def unused_paths(self) -> list[str]:
-        """Superseded files, abandoned parts, and staged batches that the table has taken in."""
-        version = self._version()
-        parts = set(files.names_in(self.spark, f"{self.path}/_parts"))
-        batches = set(files.names_in(self.spark, f"{self.path}/{STAGING}"))
-        names = [f"_parts/{name}" for name in parts - {part["name"] for part in version["parts"]}]
-        names += [f"{STAGING}/{name}" for name in batches & set(self.mark(STAGING, []))]
-        names += set(version.get("superseded", [])) & set(files.names_in(self.spark, self.path))
-        return [f"{self.path}/{name}" for name in sorted(names)]
+        self.finish_swap()
+        staying = set(files.names_in(self.spark, self.path)) - set(replaced)
+        if any("=" in name for name in staying):
+            raise ValueError(f"{self.path} has partition folders; rewrite it before adding files")
+        rows, folder = self._typed(rows), self.new_folder(INCOMING, "write")
+        try:
+            count = write_measured(rows, folder, rows_per_file)["row_count"]
+            if expected is not None:
+                count = self.spark.read.schema(rows.schema).parquet(folder).count()
+                if count != expected:
+                    raise UnconfirmedWrite(f"{self.path}: wrote {count} rows, expected {expected}")
+        except Exception:
+            files.discard(self.spark, folder)
+            raise
+        if not count and staying:
+            # An empty file is only needed to carry the columns of a table that has no other.
+            files.discard(self.spark, folder)
+            folder = self.new_folder(INCOMING, "write")
+        files.publish_text(self.spark, folder, _NOTE, json.dumps(list(replaced)))
+        self.finish_swap(on_arrival)
+        return count
+
+    def finish_swap(self, on_arrival: Callable[[], None] | None = None) -> None:
+        """Carry out the moves of a confirmed write, if any are left to do."""
+        if unfinished := self._unfinished():
+            self._check_writable()
+            folder, replaced = unfinished
+            for name in files.names_in(self.spark, folder):
+                files.move(self.spark, f"{folder}/{name}", f"{self.path}/{name}")
+            if on_arrival:
+                on_arrival()
+            files.retire(self.spark, self.path, [*replaced, folder.removeprefix(f"{self.path}/")])
 
     def new_folder(self, area: str, prefix: str) -> str:
         """A fresh folder in one of the table's hidden areas."""
+        self._check_writable()
+        return files.new_folder(f"{self.path}/{area}", prefix)
+
+    def _check_writable(self) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is opened read-only")
         if files.is_file(self.spark, self.path):
             raise NotADirectoryError(f"{self.path} is a single file; only a folder can be written")
-        return files.new_folder(f"{self.path}/{area}", prefix)
 
-    def _version(self) -> dict:
-        return current_version(self.spark, self.path) or {
-            "number": 0,
-            "plain_files": bool(files.names_in(self.spark, self.path)),
-            "parts": [],
-            "marks": {},
-        }
+    def _unfinished(self) -> tuple[str, list[str]] | None:
+        for name in files.names_in(self.spark, f"{self.path}/{INCOMING}"):
+            folder = f"{self.path}/{INCOMING}/{name}"
+            if files.exists(self.spark, f"{folder}/{_NOTE}"):
+                return folder, json.loads(files.read_text(self.spark, f"{folder}/{_NOTE}"))
+        return None
+
+    def _paths(self, names) -> list[str]:
+        return [f"{self.path}/{name}" for name in names]
 
-    def _folder(self, part: dict) -> str:
-        return f"{self.path}/_parts/{part['name']}"
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*paths)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
             return rows
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-
-    def _scan(self, parts: list[dict], schema: StructType) -> DataFrame:
-        wide = StructType([*schema]).add("_cleared", "boolean").add(_PART, "string")
-        if not parts:
-            return frame_of(self.spark, [], wide)
-        reader = self.spark.read.schema(wide).option("basePath", f"{self.path}/_parts")
-        return reader.parquet(*map(self._folder, parts))
-
-    def _write(
-        self, version: dict, rows: DataFrame, expected: int | None = None, rows_per_file: int = 0
-    ) -> dict:
-        folder = self.new_folder("_parts", f"{_PART}={version['number'] + 1:010d}")
-        count = write_measured(rows, folder, rows_per_file)["row_count"]
-        if expected is not None:
-            count = self.spark.read.schema(rows.schema).parquet(folder).count()
-            if count != expected:
-                files.discard(self.spark, folder)
-                raise UnconfirmedWrite(f"{self.path}: wrote {count} rows, expected {expected}")
-        return {"name": basename(folder), "rows": count, "upsert": False}
-
-    def _publish(
-        self, version: dict, schema: StructType, kept: list, part: dict, marks: dict | None = None
-    ) -> None:
-        if not part["rows"]:
-            files.discard(self.spark, self._folder(part))
-        publish_version(
-            self.spark,
-            self.path,
-            version,
-            schema=schema.jsonValue(),
-            parts=[*kept, part] if part["rows"] else kept,
-            marks=version["marks"] | (marks or {}),
-        )
-
-
-def _worth_folding(parts: list[dict]) -> bool:
-    upserted = [part["rows"] for part in parts if part["upsert"]]
-    total = sum(part["rows"] for part in parts)
-    return len(upserted) >= UPSERTS_BEFORE_FOLDING and 2 * sum(upserted) > total

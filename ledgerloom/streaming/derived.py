@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.time import DECAY_RATE
 from ledgerloom.operators import daily, edges, quality
 from ledgerloom.operators import transfers as ops
-from ledgerloom.operators.joins import lookup, narrowed
+from ledgerloom.operators.joins import lookup, narrowed, near
 from ledgerloom.plans.derived import merge_edges
-from ledgerloom.sources.scratch import materialize, save
+from ledgerloom.sources.scratch import save
 from ledgerloom.sources.table import Table
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ from ledgerloom.sources.warehouse import Warehouse
 def _upserting(aggregate: DataFrame, target: Table, key: str) -> DataStreamWriter:
     """Write the keys that a micro-batch changed in a running aggregate, with their new totals."""
     writer = aggregate.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda changed, _: target.upsert(changed, [key]))
+    return writer.foreachBatch(lambda changed, _: target.upsert(changed, key))
 
 
 def track_height_status(transactions: DataFrame, ledger: Warehouse) -> DataStreamWriter:
@@ -43,16 +43,18 @@ def track_address_totals(transfers: DataFrame, ledger: Warehouse) -> DataStreamW
 def track_edges(inputs: DataFrame, ledger: Warehouse) -> DataStreamWriter:
     """Add the edges of arriving inputs to the ledger's edge table, each row once.
 
-    The ledger's outputs, labels and block times are resolved once, as they stand now, so that a
-    micro-batch only has to look them up.
+    A micro-batch picks out the outputs and transactions that it names before anything is joined.
     """
-    payments = materialize(edges.labelled_payments(ledger.outputs.read(), ledger.labels.read()))
-    dates = materialize(edges.transaction_dates(ledger.transactions.read(), ledger.blocks.read()))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         txids = save(batch.select(F.explode(F.array("txid", "vin_txid")).alias("txid")).distinct())
-        new = edges.link_inputs(batch, narrowed(payments, txids), narrowed(dates, txids))
-        merge_edges(ledger.transfers, new)
+        nearby = near(txids.rows)
+        outputs, transactions = (
+            narrowed(table.read().where(nearby), txids)
+            for table in (ledger.outputs, ledger.transactions)
+        )
+        blocks, labels = ledger.blocks.read(), ledger.labels.read()
+        merge_edges(ledger.transfers, edges.edge_table(blocks, transactions, batch, outputs, labels))
         txids.discard()
 
     return inputs.writeStream.foreachBatch(add)
@@ -70,9 +72,9 @@ def track_daily_activity(transactions: DataFrame, ledger: Warehouse) -> DataStre
     def recount(batch: DataFrame, batch_id: int) -> None:
         dated = lookup(batch.where(F.isnotnull("txid")), days, "block_hash").drop("height")
         arrived = save(dated, days=F.collect_set("date"))
-        seen.append(arrived.rows.sortWithinPartitions("date"))
+        seen.append_sorted(arrived.rows, "date")
         touched = seen.read().where(F.col("date").isin(list(arrived.metrics["days"])))
-        ledger.daily_activity.upsert(daily.daily_activity(touched), ["date"])
+        ledger.daily_activity.upsert(daily.daily_activity(touched), "date")
         arrived.discard()
 
     return transactions.writeStream.foreachBatch(recount)
@@ -87,9 +89,9 @@ def track_pair_activity(transfers: DataFrame, ledger: Warehouse) -> DataStreamWr
 
     def add(batch: DataFrame, batch_id: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if ledger.pair_activity.mark(query, -1) < batch_id:
-            counts = ops.by_year(batch).groupBy(ops.YEAR, *ops.PAIR, "date").count()
-            ledger.pair_activity.append(counts, marks={query: batch_id})
+        counts = ops.by_year(batch).groupBy(ops.YEAR, *ops.PAIR, "date").count()
+        named = counts.withColumn("micro_batch", F.lit(f"{query}-{batch_id}"))
+        ledger.pair_activity.upsert(named, "micro_batch", order=["date", *ops.PAIR])
 
     return transfers.writeStream.foreachBatch(add)
 

@@ -45,7 +45,7 @@ def replay(
     """Feed all rows of a stored table to a streaming job, to build its tables from history.
 
     The rows land in several deliveries and in no particular order. The job stops after each
-    delivery and restarts from its checkpoint for the next, as it would under a scheduler.
+    delivery and is built anew from its checkpoint for the next, as it would under a scheduler.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
@@ -55,8 +55,6 @@ def replay(
     if not files.names_in(spark, outbox):
         rows.write.parquet(f"{outbox}/empty")
 
-    writer = None
     for number, name in enumerate(files.names_in(spark, outbox)):
         files.move(spark, f"{outbox}/{name}", f"{landing}/{number}")
-        writer = writer or job(read_landing(spark, landing, rows.schema), ledger)
-        catch_up(writer, f"{folder}/checkpoint")
+        catch_up(job(read_landing(spark, landing, rows.schema), ledger), f"{folder}/checkpoint")

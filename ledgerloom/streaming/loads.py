@@ -2,7 +2,8 @@
 
 Of all usable responses to a request, the one with the lowest ``response_id`` counts, even if it
 arrives last. Which one counts so far is kept in a narrow table rather than in the state store,
-since there is an entry for every request ever answered.
+since there is an entry for every request ever answered. All files are sorted by key, and a
+micro-batch reads only those near its own keys.
 """
 
 from collections.abc import Callable
@@ -15,22 +16,20 @@ from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.operators import ingest
-from ledgerloom.operators.joins import stack
+from ledgerloom.operators.joins import near, stack
 from ledgerloom.operators.responses import (
     first_answers,
     save_parsed,
     unusable_responses,
     with_result,
 )
-from ledgerloom.sources.scratch import Saved, materialize, save
+from ledgerloom.sources.scratch import Saved, save
 from ledgerloom.sources.staging import Staging
 from ledgerloom.sources.table import Table
 from ledgerloom.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_BEFORE_ALL_RESPONSES = -(2**63)
-
 
 @dataclass(frozen=True)
 class _DocumentLoad:
@@ -55,45 +54,40 @@ class _DocumentLoad:
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         for table, _ in self.targets:
             Staging(table).consolidate()
-        preloaded = self._preloaded()
 
         def load(batch: DataFrame, batch_id: int) -> None:
             parsed = save_parsed(self.parse(batch))
             if parsed.metrics["bad"]:
                 bad = unusable_responses(parsed.rows).withColumn("source_table", F.lit(self.source))
-                self.ledger.quarantine_of(self.source).upsert(bad, ["response_id"])
+                self.ledger.quarantine_of(self.source).upsert(bad, "response_id")
             documents = first_answers(parsed.rows, self.key)
-            winners = save(self._winners(documents, preloaded), revised=F.count_if("revises"))
+            winners = self._winners(documents, parsed.rows.select(self.key))
+            winners = save(winners, revised=F.count_if("revises"))
             self._write(winners)
             parsed.discard()
             winners.discard()
 
         return responses.writeStream.foreachBatch(load)
 
-    def _preloaded(self) -> list[DataFrame]:
-        """The keys whose rows this stream did not store, with an id that no response precedes."""
-        stored = [table.read().select(self.key) for table, _ in self.targets if table.exists()]
-        if not stored:
-            return []
-        keys = stack(stored).distinct().join(self.accepted.read_or_empty(), self.key, "left_anti")
-        return [materialize(keys).withColumn("response_id", F.lit(_BEFORE_ALL_RESPONSES))]
-
-    def _winners(self, documents: DataFrame, preloaded: list[DataFrame]) -> DataFrame:
-        """The documents that no accepted one precedes, and whether each ``revises`` its key."""
-        history = stack([self.accepted.read_or_empty(), *preloaded])
-        rivals = history.join(documents, self.key, "left_semi")
-        held = rivals.groupBy(self.key).agg(F.min("response_id").alias("held"))
-        compared = documents.join(held, self.key, "left").withColumn("revises", F.isnotnull("held"))
-        wins = F.isnull("held") | (F.col("response_id") <= F.col("held"))
-        return compared.where(wins).drop("held")
+    def _winners(self, documents: DataFrame, keys: DataFrame) -> DataFrame:
+        """The documents that no accepted one precedes, and whether each ``revises`` its key.
+
+        A key that is stored but was never accepted came from a batch load, and stays as it is.
+        """
+        stored = [table.read_or_empty().select(self.key) for table, _ in self.targets]
+        history = stack([self.accepted.read_or_empty(), *stored]).where(near(keys))
+        rivals = history.join(keys, self.key, "left_semi").groupBy(self.key)
+        held = rivals.agg(F.min("response_id").alias("held"), F.lit(True).alias("revises"))
+        compared = documents.join(held, self.key, "left").fillna({"revises": False})
+        return compared.where("NOT revises OR response_id <= held").drop("held")
 
     def _write(self, winners: Saved) -> None:
-        self.accepted.append(winners.rows.select(self.key, "response_id"))
+        self.accepted.append_sorted(winners.rows.select(self.key, "response_id"), self.key)
         revised = winners.rows.where("revises")
         for table, derive in self.targets:
-            table.append(derive(winners.rows.where("NOT revises")))
             if winners.metrics["revised"]:
-                table.upsert(derive(revised), [self.key], cleared=revised)
+                table.upsert(derive(revised), self.key, cleared=revised)
+            table.append_sorted(derive(winners.rows.where("NOT revises")), self.key)
 
 
 def load_blocks(stats_responses: DataFrame, ledger: Warehouse) -> DataStreamWriter:

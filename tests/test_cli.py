@@ -40,7 +40,7 @@ def test_loading_and_repairing(spark, tmp_path, run):
     assert run("backfill-transactions") == "4\n"
     run("consolidate", "blocks", "--rewrite")
     assert len(Warehouse(spark, str(tmp_path)).blocks.read().inputFiles()) == 1
-    assert run("unused-files") == f"{tmp_path}/chain_blocks.parquet/rows.parquet\n"
+    assert run("unused-files") == f"{tmp_path}/chain_blocks.parquet/_retired\n"
     assert "blocks_passed" in run("run-night")
     assert "tip_responses" in run("quarantine")
 

@@ -101,3 +101,24 @@ def test_live_loads_fill_an_empty_warehouse_and_then_resume(ledger):
     second = live.load_ledger(ledger, _node_with_tip(12), start=10, end=99)
     assert second == {"blocks": 1, "transactions": 2, "inputs": 1, "outputs": 2}
     assert_same_rows(ledger.inputs.read(), [(f"pay-{h}", f"mint-{h}", 0) for h in (10, 11, 12)])
+
+
+def test_a_bad_height_costs_one_block_and_a_rerun_fetches_only_what_is_missing(ledger):
+    def node(refused, fatal):
+        healthy = _node_with_tip(7).transport
+
+        def transport(calls, attempt):
+            height = dict(json.loads(calls[0]["params"])).get("hash_or_height")
+            if height in fatal:
+                raise RuntimeError(f"stopped at {height}")
+            if height in refused:
+                raise TimeoutError
+            return healthy(calls, attempt)
+
+        return Node(transport, NO_WAIT)
+
+    with pytest.raises(Exception, match="stopped at 6"):
+        live.load_blocks(ledger, node(refused=[1], fatal=[6]), span=4)
+    assert_same_rows(ledger.blocks.read().select("height"), [(0,), (2,), (3,)])
+    assert live.load_blocks(ledger, node(refused=[5], fatal=[0, 2, 3]), start=0, span=4) == 4
+    assert_same_rows(ledger.reports.read("failed_heights"), [(5, 5, 1)])

@@ -91,7 +91,7 @@ def test_an_explicit_transaction_range_skips_heights_on_file(stored):
 
 
 @pytest.mark.parametrize("stop", ["staged", "appended"])
-def test_a_stopped_load_is_finished_by_the_next_run(spark, stored, awkward_dir, stop):
+def test_a_stopped_load_is_finished_by_a_new_process(stored, awkward_dir, monkeypatch, stop):
     def progress(step):
         if step == stop:
             raise InterruptedError
@@ -101,6 +101,7 @@ def test_a_stopped_load_is_finished_by_the_next_run(spark, stored, awkward_dir,
     with pytest.raises(InterruptedError):
         loads.load_transactions(ledger, responses, end=H + 6, progress=progress)
     assert data_files(staging.folder)
+    monkeypatch.setattr("ledgerloom.sources.files._own_paths", set())
     loads.load_transactions(ledger, responses)
     assert_matches_sql(ledger.transactions.read(), loads_sql.LOADED_TRANSACTIONS, awkward_dir)
     assert not data_files(staging.folder)
@@ -111,6 +112,16 @@ def test_a_second_night_changes_nothing(stored):
     assert nightly.run_night(ledger).collect() == nightly.run_night(ledger).collect()
 
 
+def test_a_second_refresh_changes_no_table(stored):
+    ledger = stored.working_copy(["blocks", "transactions", "inputs", "outputs"], ["transfers"])
+    tables = [*ledger.ledger_tables(), ledger.transfers]
+    nightly.refresh_edges(ledger)
+    first = [table.read().collect() for table in tables]
+    nightly.refresh_edges(ledger)
+    for table, rows in zip(tables, first):
+        assert_same_rows(table.read(), rows)
+
+
 def test_reloading_inputs_and_outputs_adds_nothing(stored):
     ledger = stored.working_copy(empty=["inputs", "outputs"])
     for load in (loads.load_inputs, loads.load_outputs):
@@ -165,12 +176,12 @@ def test_every_batch_but_the_last_is_full(spark):
 
 
 def test_label_import_reads_a_hand_written_file_and_checks_its_header(ledger, tmp_path):
-    (tmp_path / "good.csv").write_bytes(b'address,label\r\nA,"x, y"\r\nB,\r\n')
+    (tmp_path / "good.csv").write_bytes(b'address,label\r\nA,"x, y"\r\nB,\r\nC,"x\r\ny"\r\n')
     (tmp_path / "swapped.csv").write_text("label,address\nx,A\n")
     loads.import_labels(ledger, str(tmp_path / "good.csv"))
     with pytest.raises(Exception, match="swapped.csv"):
         loads.import_labels(ledger, str(tmp_path / "swapped.csv"))
-    assert_same_rows(ledger.labels.read(), [("A", "x, y"), ("B", None)])
+    assert_same_rows(ledger.labels.read(), [("A", "x, y"), ("B", None), ("C", "x\r\ny")])
 
 
 def test_a_repeated_delivery_of_edges_adds_nothing(spark, ledger):

@@ -12,8 +12,7 @@ from ledgerloom import schemas
 from ledgerloom.sources import files, scratch
 from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.staging import Staging
-from ledgerloom.sources.table import UPSERTS_BEFORE_FOLDING, Table, UnconfirmedWrite
-from ledgerloom.sources.versions import current_version, publish_version
+from ledgerloom.sources.table import Table, UnconfirmedWrite
 from ledgerloom.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, data_files
 
@@ -33,6 +32,12 @@ def _many(spark, count):
     return spark.range(count).selectExpr("id * 7919 % 1000 AS key", "md5(STRING(id)) AS text")
 
 
+def _assert_holds(table, rows):
+    """Both the table and a plain Parquet reader see exactly these rows."""
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.spark.read.schema(PAIRS).parquet(table.path), rows)
+
+
 def test_a_missing_table_is_an_error_unless_asked_otherwise(table):
     with pytest.raises(AnalysisException):
         table.read()
@@ -45,22 +50,21 @@ def test_appends_are_cast_to_the_declared_types(spark, table):
     table.append(_rows(spark))
     table.append(_rows(spark, (1, "a")))
     assert table.read().schema == PAIRS
-    assert_same_rows(table.read(), [(1, "a"), (1, "a")])
+    _assert_holds(table, [(1, "a"), (1, "a")])
 
 
 def test_a_plain_folder_is_adopted_and_its_files_are_never_removed(spark, table):
     _rows(spark, (1, "old"), (2, "old")).withColumn("key", F.col("key").cast("int")).write.parquet(
         table.path
     )
-    originals = data_files(table.path)
+    originals = {path.name for path in data_files(table.path)}
     table.append(_rows(spark, (3, "new")))
-    table.upsert(_rows(spark, (2, "new")), ["key"])
-    assert_same_rows(table.read(), [(1, "old"), (2, "new"), (3, "new")])
+    table.upsert(_rows(spark, (2, "new")), "key")
+    _assert_holds(table, [(1, "old"), (2, "new"), (3, "new")])
     table.replace(_rows(spark, (9, "only")))
-    assert_same_rows(table.read(), [(9, "only")])
-    assert all(path.exists() for path in originals)
-    Path(table.path, "added-later.parquet").touch()
-    assert table.unused_paths() == list(map(str, originals))
+    _assert_holds(table, [(9, "only")])
+    assert spark.read.parquet(table.path).schema == PAIRS
+    assert {path.name for path in data_files(f"{table.path}/{files.RETIRED}")} == originals
 
 
 def test_a_single_file_can_be_read_but_not_written(spark, sample_dir):
@@ -68,23 +72,31 @@ def test_a_single_file_can_be_read_but_not_written(spark, sample_dir):
     single = Table(spark, blocks.read().inputFiles()[0], blocks.schema)
     assert not single.read().isEmpty()
     with pytest.raises(NotADirectoryError):
-        single.new_folder("_parts", "part")
+        single.append(single.read())
 
 
 def test_upserts_replace_a_keys_rows_as_a_whole(spark, table):
     table.append(_rows(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
-    table.upsert(_rows(spark, (1, "e"), (1, "e")), ["key"], cleared=_rows(spark, (2, None)))
+    table.upsert(_rows(spark, (1, "e"), (1, "e")), "key", cleared=_rows(spark, (2, None)))
     table.append(_rows(spark, (1, "later")))
-    assert_same_rows(table.read(), [(1, "e"), (1, "e"), (1, "later"), (3, "d")])
-    with pytest.raises(ValueError, match="keyed by"):
-        table.upsert(_rows(spark), ["text"])
+    _assert_holds(table, [(1, "e"), (1, "e"), (1, "later"), (3, "d")])
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
+    table.append(_rows(spark, (1, "a"), (3, "c")).coalesce(1))
+    [untouched] = data_files(table.path)
+    table.append(_rows(spark, (2, "b"), (4, "d")).coalesce(1))
+    table.upsert(_rows(spark, (2, "new")), "key")
+    assert untouched.exists()
+    _assert_holds(table, [(1, "a"), (2, "new"), (3, "c"), (4, "d")])
 
 
-def test_many_upserts_are_folded_into_the_table(spark, table):
-    for step in range(UPSERTS_BEFORE_FOLDING):
-        table.upsert(_rows(spark, (0, str(step)), (step + 1, "x")), ["key"])
-    assert len(current_version(spark, table.path)["parts"]) == 1
-    assert_same_rows(table.read(), [(0, str(step))] + [(n + 1, "x") for n in range(step + 1)])
+def test_many_small_appends_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr("ledgerloom.sources.table.SMALL_FILES", 3)
+    for key in range(5):
+        table.append_sorted(_rows(spark, (key, "x")), "key")
+    assert len(data_files(table.path)) == 1
+    _assert_holds(table, [(key, "x") for key in range(5)])
 
 
 def test_a_write_that_fails_changes_nothing(spark, table):
@@ -93,15 +105,28 @@ def test_a_write_that_fails_changes_nothing(spark, table):
     for write in (table.append, table.replace):
         with pytest.raises(Exception, match="lost"):
             write(failing)
-    assert_same_rows(table.read(), [(1, "kept")])
+    _assert_holds(table, [(1, "kept")])
 
 
-def test_two_writers_cannot_publish_the_same_version(spark, table):
-    table.append(_rows(spark, (1, "a")))
-    stale = current_version(spark, table.path)
-    table.append(_rows(spark, (2, "b")))
-    with pytest.raises(FileExistsError):
-        publish_version(spark, table.path, stale, parts=[])
+@pytest.mark.parametrize("moves", range(5))
+def test_a_swap_can_stop_after_any_move(spark, table, monkeypatch, moves):
+    old, new = [(1, "old"), (2, "old")], [(3, "new"), (4, "new")]
+    table.append(_rows(spark, *old).coalesce(1), rows_per_file=1)
+    allowed, move = iter(range(moves)), files.move
+
+    def stopping(*arguments):
+        next(allowed)
+        move(*arguments)
+
+    with monkeypatch.context() as first_run, pytest.raises(StopIteration):
+        first_run.setattr(files, "_own_paths", set())
+        first_run.setattr(files, "move", stopping)
+        table.replace(_rows(spark, *new).coalesce(1), rows_per_file=1)
+    monkeypatch.setattr(files, "_own_paths", set())
+    current = new if moves else old
+    assert_same_rows(table.read(), current)
+    table.append(_rows(spark, (5, "later")))
+    _assert_holds(table, [*current, (5, "later")])
 
 
 def test_small_staged_files_become_one(spark, table):
@@ -138,18 +163,18 @@ def test_staging_stays_when_the_append_is_not_confirmed(spark, table):
         with pytest.raises(UnconfirmedWrite):
             staging.consolidate(rewrite)
     assert len(staging.batches()) == 1
-    assert_same_rows(table.read(), [(1, "kept")])
+    _assert_holds(table, [(1, "kept")])
 
 
-def test_an_earlier_runs_staging_is_taken_in_once_and_left_on_disk(spark, table, monkeypatch):
+def test_an_earlier_runs_staging_is_taken_in_once_and_set_aside(spark, table, monkeypatch):
     staging = Staging(table)
     staging.add(_rows(spark, (1, "sealed")))
     _rows(spark, (2, "never sealed")).write.parquet(f"{staging.folder}/batch-cut-short")
-    monkeypatch.setattr(files, "_own_folders", set())
     for rewrite in (False, True, False):
+        monkeypatch.setattr(files, "_own_paths", set())
         staging.consolidate(rewrite)
-    assert_same_rows(table.read(), [(1, "sealed")])
-    assert table.unused_paths() == [f"{staging.folder}/{name}" for name in staging.batches()] != []
+    _assert_holds(table, [(1, "sealed")])
+    assert files.names_in(spark, staging.folder) == ["batch-cut-short"]
 
 
 def test_only_folders_made_by_this_run_are_removed(spark, tmp_path):
