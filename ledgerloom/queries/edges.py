@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import edges
-from ledgerloom.plans import derived
+from ledgerloom.operators import edges, spending
+from ledgerloom.plans import derived, nightly
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -22,6 +22,14 @@ def edge_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.transfers.read()
 
 
+def responses_to_edge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge table as stored after all waiting node responses were loaded and checked."""
+    loaded = ["blocks", "transactions", "inputs", "outputs"]
+    ledger = Warehouse(spark, data_dir).working_copy(loaded, empty=["transfers"])
+    nightly.refresh_edges(ledger)
+    return ledger.transfers.read()
+
+
 def edge_base_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored edge table after merging in the ledger's edges in two overlapping deliveries."""
     ledger = Warehouse(spark, data_dir).working_copy(["transfers"])
@@ -60,3 +68,16 @@ def address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address, what it received, what has been spent and what remains."""
     ledger = Warehouse(spark, data_dir)
     return edges.address_balances(ledger.outputs.read(), ledger.inputs.read())
+
+
+def transaction_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spending transaction's inputs against its outputs, and its fee where both are whole."""
+    ledger = Warehouse(spark, data_dir)
+    return spending.transaction_fees(ledger.inputs.read(), ledger.outputs.read())
+
+
+def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's presumed owner: the group it is spent together with, and that group's label."""
+    ledger = Warehouse(spark, data_dir)
+    tables = ledger.inputs.read(), ledger.outputs.read(), ledger.labels.read()
+    return spending.address_clusters(*tables)

@@ -57,3 +57,32 @@ ADDRESS_BALANCES = """
                  EXISTS (FROM tx_inputs WHERE vin_txid = o.txid AND vout = o.n) AS spent
           FROM tx_outputs o)
     WHERE address IS NOT NULL GROUP BY address"""
+
+TRANSACTION_FEES = """
+    WITH amounts AS (SELECT DISTINCT txid, n, value FROM tx_outputs)
+    SELECT *, CASE WHEN unresolved_inputs = 0 AND output_count > 0
+                   THEN round(input_value - output_value, 8) END AS fee
+    FROM (SELECT i.txid, count(*) AS input_count, count(*) - count(o.txid) AS unresolved_inputs,
+                 coalesce(sum(o.value), 0) AS input_value,
+                 (SELECT count(*) FROM amounts WHERE txid = i.txid) AS output_count,
+                 (SELECT coalesce(sum(value), 0) FROM amounts WHERE txid = i.txid) AS output_value
+          FROM (SELECT DISTINCT * FROM tx_inputs) i
+          LEFT JOIN amounts o ON o.txid = i.vin_txid AND o.n = i.vout GROUP BY i.txid)"""
+
+ADDRESS_CLUSTERS = """
+    WITH RECURSIVE senders AS (
+        SELECT DISTINCT i.txid, addresses[1] AS address
+        FROM tx_inputs i JOIN tx_outputs o ON o.txid = i.vin_txid AND o.n = i.vout),
+    links AS (SELECT DISTINCT a.address, b.address AS other FROM senders a JOIN senders b USING (txid)),
+    reached(address, origin) AS (
+        SELECT addresses[1], addresses[1] FROM tx_outputs WHERE addresses[1] IS NOT NULL
+        UNION
+        SELECT other, origin FROM reached JOIN links USING (address) WHERE origin < other),
+    members AS (SELECT address, min(origin) AS cluster FROM reached GROUP BY address),
+    votes AS (
+        SELECT cluster, label, count(DISTINCT address) AS carriers
+        FROM members JOIN address_behavior USING (address) WHERE label IS NOT NULL GROUP BY ALL)
+    SELECT address, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size, cluster_label
+    FROM members
+    LEFT JOIN (SELECT cluster, last(label ORDER BY carriers, label) AS cluster_label
+               FROM votes GROUP BY cluster) USING (cluster)"""

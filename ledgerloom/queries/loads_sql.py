@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of the load queries."""
 
+from ledgerloom.queries.edges_sql import EDGE_TABLE
+
 
 def envelopes(table: str) -> str:
     """A response table with ``is_object``, and its bodies' ``result`` and ``error`` as JSON."""
@@ -102,6 +104,18 @@ LOADED_OUTPUTS = f"""
     SELECT tx ->> 'txid' AS txid, value, n, addresses
     FROM {outputs_of(_wanted_documents("true"))}"""
 
+REFRESHED_EDGE_TABLE = f"""
+    WITH blocks AS ({LOADED_BLOCKS}), transactions AS ({_loaded_transactions("blocks")}),
+         stored_inputs AS (FROM tx_inputs), stored_outputs AS (FROM tx_outputs)
+    FROM (
+        WITH chain_blocks AS (FROM blocks), chain_transactions AS (FROM transactions),
+             tx_inputs AS (FROM stored_inputs UNION ALL {LOADED_INPUTS}),
+             tx_outputs AS (
+                 FROM stored_outputs
+                 UNION ALL
+                 FROM ({LOADED_OUTPUTS}) l ANTI JOIN stored_outputs s USING (txid, n))
+        {EDGE_TABLE})"""
+
 NIGHTLY_SUMMARY = f"""
     WITH blocks AS ({LOADED_BLOCKS}), transactions AS ({_loaded_transactions("blocks")})
     FROM (

@@ -36,6 +36,10 @@ YEAR_EDGES = f"""
 
 FULL_HISTORY_NODES = f"FROM {nodes('address_transfers')}"
 
+DATE_RANGE_NODES = "FROM " + nodes(
+    "(FROM address_transfers WHERE date BETWEEN '2013-03-01' AND '2014-09-01')"
+)
+
 ALL_YEARS_NODES = _yearly_nodes(BY_YEAR)
 
 SNAPSHOT_SUMMARY = f"""

@@ -15,6 +15,7 @@ NODE_QUERIES = {
     snapshots.chain_to_graph_snapshot: snapshots_sql.LEDGER_NODES,
     snapshots.graph_snapshot_year: snapshots_sql.YEAR_NODES,
     snapshots.graph_snapshot_full_history: snapshots_sql.FULL_HISTORY_NODES,
+    snapshots.graph_snapshot_date_range: snapshots_sql.DATE_RANGE_NODES,
     snapshots.graph_snapshots_all_years: snapshots_sql.ALL_YEARS_NODES,
 }
 
