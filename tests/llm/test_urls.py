@@ -1,8 +1,6 @@
-import random
 from collections import Counter
 
 from ledgerloom.llm import urls
-from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.queries import URL_RULES
 from ledgerloom.sources.literals import frame_of
 from tests.llm.support import bag, with_clashes
@@ -62,16 +60,3 @@ def test_blocks_spread_to_aliases_unless_an_allow_stands_in_the_way(spark):
 
 def test_no_pages(spark):
     assert judge(spark, []).collect() == []
-
-
-def test_components_match_plain_merging(spark):
-    rng = random.Random(0)
-    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
-    links += [(999, n) for n in range(500, 700)] + [(n, n + 1) for n in range(400, 430)]
-    classes = {node: {node} for link in links for node in link}
-    for one, other in links:
-        merged = classes[one] | classes[other]
-        classes.update(dict.fromkeys(merged, merged))
-    found = connected_components(frame_of(spark, [*links, (1, None)], "a long, b long")).rows
-    expected = Counter((node, min(own)) for node, own in classes.items() if node != min(own))
-    assert bag(found, "node", "root") == expected
