@@ -1,51 +1,92 @@
-"""The loop behind every join-based traversal: expand a frontier until it finds nothing new.
+"""The loop behind every traversal: move a frontier over the edges until it finds nothing new.
 
 Only what is new in a step is written, as one level in scratch space. Spark therefore knows each
-frontier's true size, and broadcasts a small one instead of shuffling the edges.
+frontier's true size and broadcasts a small one; a large one travels to the edges, which stay put.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.sources.scratch import Saved, save
+from ledgerloom.operators.joins import lookup
+from ledgerloom.sources.scratch import Saved, read_all, save
+
+# A node with more edges is cut into pieces. Each edge meets all of its node's frontier rows, a
+# growth that adaptive execution cannot see from the size of the join's inputs.
+EDGES_PER_PIECE = 4_096
 
 # When the rows seen so far are this many, and this many times the frontier, it pays to pick out
 # the few that the step touches before anything is shuffled.
-MANY_SEEN_ROWS = 2_000_000
+MANY_SEEN_ROWS = 1_000_000
 THIN_FRONTIER_RATIO = 20
 
 # A deep search bundles its levels, so that a step does not list ever more folders.
-LEVELS_PER_BUNDLE = 24
+LEVELS_PER_BUNDLE = 32
+
+
+class Arcs:
+    """At most ``count`` edges (src, dst, ...), partitioned by sender once, with hubs in pieces.
+
+    The cache lies on top of written tables, so a lost executor's part is simply built again.
+    """
+
+    def __init__(self, edges: DataFrame, count: int):
+        self._hubs, self._key = None, ["src"]
+        if count > EDGES_PER_PIECE:
+            pieces = F.ceil(F.count("*") / EDGES_PER_PIECE).alias("pieces")
+            hubs = save(edges.groupBy("src").agg(pieces).where("pieces > 1"))
+            if hubs.count:
+                self._hubs, self._key = hubs.rows, ["src", "piece"]
+        salted = self._with_piece(edges, "pmod(xxhash64(dst), pieces)")
+        self._edges = salted.repartition(*self._key).sortWithinPartitions(*self._key)
+
+    def keep(self) -> "Arcs":
+        """Cache the partitions for many steps, until ``close``."""
+        self._edges.persist()
+        return self
+
+    def close(self) -> None:
+        """Free the cache."""
+        self._edges.unpersist()
 
+    def follow(self, frontier: DataFrame) -> DataFrame:
+        """The frontier's rows, moved to the ``node`` at the head of each edge from theirs."""
+        senders = frontier.withColumnRenamed("node", "src")
+        spread = self._with_piece(senders, "explode(sequence(0L, pieces - 1))")
+        return spread.join(self._edges, self._key).drop(*self._key).withColumnRenamed("dst", "node")
 
-def read_levels(levels: list[Saved]) -> DataFrame:
-    """The rows of several levels in one scan."""
-    first = levels[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(each.folder for each in levels))
+    def _with_piece(self, rows: DataFrame, piece: str) -> DataFrame:
+        if self._hubs is None:
+            return rows
+        known = lookup(rows, self._hubs, "src", "left").fillna({"pieces": 1})
+        return known.withColumn("piece", F.expr(piece)).drop("pieces")
 
 
 def expand(
     start: DataFrame,
     step: Callable[[DataFrame, DataFrame, int], DataFrame],
     only_new: Callable[[DataFrame, DataFrame], DataFrame],
+    most_steps: float = math.inf,
 ) -> list[Saved]:
-    """The levels of a search from ``start``, up to the first empty one. Rows have a ``node``.
+    """The levels of a search from ``start``; the last is empty unless it took ``most_steps``.
 
-    ``step(frontier, seen, depth)`` says what arrives at which node, and ``only_new(arriving,
+    ``step(frontier, seen, depth)`` says what arrives at which ``node``, and ``only_new(arriving,
     seen)`` keeps the part that is news to that node, which is the next frontier.
     """
     levels, bundles = [save(start)], []
-    while levels[-1].count:
+    while levels[-1].count and len(levels) <= most_steps:
         recent = levels[len(bundles) * LEVELS_PER_BUNDLE :]
         if len(recent) == LEVELS_PER_BUNDLE:
-            bundles, recent = [*bundles, save(read_levels(recent))], []
-        seen = read_levels(bundles + recent)
+            bundles, recent = [*bundles, save(read_all(recent))], []
+        seen = read_all(bundles + recent)
         arriving = step(levels[-1].rows, seen, len(levels))
         seen_count = sum(level.count for level in levels)
         if seen_count > max(MANY_SEEN_ROWS, THIN_FRONTIER_RATIO * levels[-1].count):
             arrived = save(arriving)
-            levels.append(save(only_new(arrived.rows, seen.join(arrived.rows, "node", "semi"))))
+            touched = seen.join(arrived.rows.select("node").distinct(), "node", "semi")
+            levels.append(save(only_new(arrived.rows, touched)))
             arrived.discard()
         else:
             levels.append(save(only_new(arriving, seen)))

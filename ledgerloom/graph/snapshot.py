@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import decay
-from ledgerloom.graph.digraph import attach_ends
+from ledgerloom.graph.digraph import Digraph, attach_ends, degrees
 from ledgerloom.operators import transfers as ops
 from ledgerloom.operators.joins import lookup, side_by_side
 from ledgerloom.operators.ordering import number_randomly
 from ledgerloom.operators.transfers import FEATURES, PAIR, YEAR
 from ledgerloom.schemas import DOUBLE, INT, LONG, TEXT, struct
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, save
 
 SCHEMAS = {
     "nodes": struct(
@@ -49,6 +49,18 @@ class Snapshot:
     edges: DataFrame
     labels: DataFrame
 
+    def transfers(self) -> DataFrame:
+        """The edges in the form of transfers. Values are stored per node, so here they are 0."""
+        return self.edges.withColumn("value", F.lit(0.0))
+
+    def digraph(self) -> Digraph:
+        """One period's simple graph, under the stored node indexes."""
+        pairs = materialize(ops.address_pairs(self.transfers(), ["src_index", "dst_index"]))
+        stored = self.nodes.selectExpr("address", "node_index node", "outgoing_value sent_value")
+        nodes = save(degrees(pairs).drop("sent_value").join(stored, "address"))
+        edges = save(pairs.selectExpr("src_index AS src", "dst_index AS dst").where("src != dst"))
+        return Digraph(pairs, nodes.rows, edges.rows, nodes.count, edges.count)
+
 
 def snapshot_labels(yearly: DataFrame) -> DataFrame:
     """One code book over the labels of both sides, so that a code means the same at either end."""

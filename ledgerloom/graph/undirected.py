@@ -1,8 +1,8 @@
 """Connected components of an undirected graph by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It takes
-a logarithmic number of steps even on chains, and never makes more links than it was given. A node's
-neighbours are only ever aggregated or joined, never gathered, so hubs are safe.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
+takes a logarithmic number of steps even on chains, and never makes more links than it was given. A
+node's neighbours are only ever aggregated or joined, never gathered, so hubs are safe.
 """
 
 from pyspark.sql import DataFrame
@@ -53,6 +53,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a link downwards has no other link."""
-    ends = links.select("node", F.lit(True).alias("upper")).union(links.select("root", F.lit(False)))
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (node, upper)")
     unsettled = F.bool_or("upper") & (F.count("*") > 1)
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").count() == 0

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.graph import components, digraph, paths, reports
 from ledgerloom.graph.digraph import Digraph
 from ledgerloom.operators.transfers import PAIR, YEAR, address_pairs, by_year
-from ledgerloom.plans.snapshots import extract_top_subgraph
+from ledgerloom.plans.snapshots import extract_top_subgraph, measure_snapshot
+from ledgerloom.queries.snapshots import stored_snapshot
 from ledgerloom.queries.transfers import CENTRALITY_YEAR, SNAPSHOT_YEAR, read_transfers
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -42,6 +43,14 @@ def graph_measures_report(
     return reports.measures_report(_graph(spark, data_dir, year))
 
 
+def stored_snapshot_measures(
+    spark: SparkSession, data_dir: str, year: int = CENTRALITY_YEAR
+) -> DataFrame:
+    """Four exact centralities and core membership per node, from a year's stored snapshot alone."""
+    stored = stored_snapshot(spark, data_dir, year)
+    return measure_snapshot(stored, Warehouse.in_scratch(spark).reports)
+
+
 def graph_top_subgraph(spark: SparkSession, data_dir: str, year: int = SNAPSHOT_YEAR) -> DataFrame:
     """The edges among a year's hundred addresses with the highest in-degree, ready for drawing."""
     transfers = read_transfers(spark, data_dir, year)

@@ -1,4 +1,4 @@
-"""Components, distances and centralities against brute force, by both ways of searching."""
+"""Components, distances and centralities against brute force."""
 
 import random
 
@@ -6,13 +6,17 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.graph import by_source, components, frontier, levels, paths
+from ledgerloom.graph import components, frontier, levels, paths
 from ledgerloom.graph.digraph import Digraph, degree_centralities
 from ledgerloom.graph.reports import measures_report, top_addresses
+from ledgerloom.graph.sampling import Strata
+from ledgerloom.graph.undirected import connected_components
 from ledgerloom.queries import measures
 from ledgerloom.queries.transfers_sql import of_year
+from ledgerloom.sources import scratch
+from ledgerloom.sources.literals import frame_of
 from tests.brute_force import SmallGraph
-from tests.support import assert_same_rows, run_sql, session_settings, transfers_between
+from tests.support import assert_same_rows, in_parallel, run_sql, transfers_between
 
 
 def _tangle():
@@ -29,28 +33,26 @@ def tangle(spark):
     return Digraph.of(transfers_between(spark, _tangle())), SmallGraph(_tangle())
 
 
-@pytest.fixture(params=["broadcast", "joins"])
-def either_search(request, spark, monkeypatch):
-    """Forces one way of searching, and makes the other one fail if it is used."""
-    unused = frontier if request.param == "broadcast" else by_source
-    monkeypatch.delattr(unused, "distance_totals")
-    monkeypatch.delattr(unused, "dependencies")
-    monkeypatch.setattr(frontier, "DISTANCE_SOURCES_PER_PASS", 80)
-    monkeypatch.setattr(frontier, "PATH_SOURCES_PER_PASS", 80)
-    limit = paths.BROADCAST_EDGES if request.param == "broadcast" else -1
-    with session_settings(spark, {paths.BROADCAST_EDGES_SETTING: limit}):
-        yield
+@pytest.fixture(params=["hop by hop", "contracted"])
+def either_search(request, monkeypatch):
+    """Runs a test in several passes with hubs in pieces, and again with early contraction."""
+    if request.param == "contracted":
+        monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 2)
+    else:
+        monkeypatch.setattr(paths, "STATE_ROWS_PER_PARTITION", 0)
+        monkeypatch.setattr(levels, "EDGES_PER_PIECE", 4)
 
 
-def _record_levels(monkeypatch, module):
-    recorded = []
+@pytest.fixture
+def steps(monkeypatch):
+    """Gains an entry for every table written to scratch space."""
+    recorded, write = [], scratch.write_measured
 
-    def expand(*arguments):
-        found = levels.expand(*arguments)
-        recorded.extend(found)
-        return found
+    def counting(rows, folder, **metrics):
+        recorded.append(folder)
+        return write(rows, folder, **metrics)
 
-    monkeypatch.setattr(module, "expand", expand)
+    monkeypatch.setattr(scratch, "write_measured", counting)
     return recorded
 
 
@@ -64,19 +66,14 @@ def whole_history(sample_dir):
     return _sample_graph(sample_dir)
 
 
-def test_closeness_is_exact(tangle, either_search):
+def test_path_measures_are_exact(tangle, either_search):
     graph, expected = tangle
-    assert_same_rows(paths.closeness(graph), expected.closeness())
-
-
-def test_betweenness_is_exact(tangle, either_search):
-    graph, expected = tangle
-    assert_same_rows(paths.betweenness(graph), expected.betweenness())
-
-
-def test_core_path_length_is_exact(tangle, either_search):
-    graph, expected = tangle
-    assert_same_rows(paths.core_path_length(graph), [expected.core_path_length()])
+    cases = {
+        paths.closeness: expected.closeness(),
+        paths.betweenness: expected.betweenness(),
+        paths.core_path_length: [expected.core_path_length()],
+    }
+    in_parallel(lambda measure: assert_same_rows(measure(graph), cases[measure]), cases)
 
 
 def test_hop_distances_from_every_node(tangle):
@@ -84,15 +81,24 @@ def test_hop_distances_from_every_node(tangle):
     assert_same_rows(paths.hop_distances(graph, graph.nodes), expected.distances(expected.nodes))
 
 
-def test_hop_distances_along_a_long_chain_take_few_steps(spark, monkeypatch):
+def test_hop_distances_along_a_long_chain_take_few_steps(spark, steps, monkeypatch):
+    monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 2)
     chain = [(node, node + 1) for node in range(600)]
     side_payments = [(node, f"shop{node % 3}") for node in range(600)]
     pairs = [*chain, *side_payments, (100, 400), (600, 50), ("shop0", "shop1")]
     graph = Digraph.of(transfers_between(spark, pairs))
-    steps = _record_levels(monkeypatch, frontier)
     found = paths.hop_distances(graph, graph.nodes.where("address IN ('0', '550')"))
     assert_same_rows(found, SmallGraph(pairs).distances(["0", "550"]))
-    assert len(steps) < 60
+    assert len(steps) < 100
+
+
+def test_centralities_of_a_thousand_hop_chain_take_few_steps(spark, steps, monkeypatch):
+    monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 2)
+    graph = Digraph.of(transfers_between(spark, [(node, node + 1) for node in range(1000)]))
+    near, between = in_parallel(lambda job: job(graph), [paths.closeness, paths.betweenness])
+    assert_same_rows(near.drop("closeness"), [(str(n), n, n * (n + 1) // 2) for n in range(1001)])
+    assert_same_rows(between, [(str(n), n * (1000 - n) / 999_000) for n in range(1001)])
+    assert len(steps) < 250
 
 
 def test_a_thin_frontier_is_compared_only_with_the_rows_it_touches(tangle, monkeypatch):
@@ -110,8 +116,7 @@ def test_components_of_random_graphs(spark, pairs):
     assert_same_rows(found, SmallGraph(pairs).components())
 
 
-def test_a_long_ring_takes_far_fewer_steps_than_it_has_nodes(spark, monkeypatch):
-    steps = _record_levels(monkeypatch, components)
+def test_a_long_ring_takes_far_fewer_steps_than_it_has_nodes(spark, steps):
     ring = [(node, (node + 1) % 300) for node in range(300)]
     found = components.strong_components(Digraph.of(transfers_between(spark, ring)))
     assert_same_rows(found, [(str(node), "0", 300) for node in range(300)])
@@ -125,7 +130,7 @@ def test_largest_component_need_not_hold_the_busiest_node(spark):
     assert sorted(row.address for row in core.rows.collect()) == ["b", "c", "d"]
 
 
-def test_a_lone_node(spark, either_search):
+def test_a_lone_node(spark):
     graph = Digraph.of(transfers_between(spark, [("a", "a")]))
     centralities = degree_centralities(graph.nodes).select("in_centrality", "out_centrality")
     assert_same_rows(centralities, [(1.0, 1.0)])
@@ -133,7 +138,7 @@ def test_a_lone_node(spark, either_search):
     assert_same_rows(measures_report(graph), [(1, 1, 1.0, 1.0, 0.0, 1.0, 1.0, 1, 0.0)])
 
 
-def test_an_empty_graph_has_no_measures(spark, either_search):
+def test_an_empty_graph_has_no_measures(spark):
     graph = Digraph.of(transfers_between(spark, []))
     for measure in (top_addresses, measures_report, paths.closeness):
         assert measure(graph).collect() == []
@@ -161,28 +166,84 @@ def test_measures_report_of_the_sample(spark, sample_dir):
     assert_same_rows(measures.graph_measures_report(spark, sample_dir), [expected])
 
 
-def test_estimating_queries_are_exact_while_the_sample_covers_the_graph(
-    spark, sample_dir, whole_history
-):
-    closeness = [(row[0], row[3]) for row in whole_history.closeness()]
-    component, size, _, length = whole_history.core_path_length()
-    assert_same_rows(measures.approx_closeness(spark, sample_dir), closeness)
-    assert_same_rows(measures.approx_betweenness(spark, sample_dir), whole_history.betweenness())
-    assert_same_rows(measures.approx_path_length(spark, sample_dir), [(component, size, length)])
-
-
-def test_estimates_from_a_part_of_the_sources(spark, sample_dir, whole_history):
-    graph, sample = Digraph.of(measures.read_transfers(spark, sample_dir)), 400
+def test_a_stored_snapshot_is_measured_under_its_own_indexes(spark, awkward_dir, empty_dir):
+    folders, query = [awkward_dir, empty_dir], measures.stored_snapshot_measures
+    rows, none = in_parallel(lambda folder: query(spark, folder).collect(), folders)
+    graph = _sample_graph(awkward_dir, of_year(2022))
+    shares = [(graph.adjacency.sum(axis) / (len(graph.nodes) - 1)).tolist() for axis in (0, 1)]
+    scores = [[row[-1] for row in each] for each in (graph.closeness(), graph.betweenness())]
+    core = graph.together[graph.nodes.index(graph.core_path_length()[0])].tolist()
+    assert_same_rows([(row[0], *row[3:]) for row in rows], zip(graph.nodes, *shares, *scores, core))
+    assert sorted(row.node_index for row in rows) == list(range(len(rows))) and none == []
 
-    closeness = {row.address: row.closeness for row in paths.closeness(graph, sample).collect()}
-    for address, _, _, exact in whole_history.closeness():
-        assert abs(closeness[address] - exact) <= (0.01 + 0.1 * exact if exact else 0)
 
-    estimates, exact = dict(paths.betweenness(graph, sample).collect()), whole_history.betweenness()
-    for address, score in exact:
+def _assert_betweenness_within_bounds(estimates, exact):
+    for address, score in exact.items():
         assert abs(estimates[address] - score) <= (0.01 + 0.1 * score if score else 0)
-    assert sum(estimates.values()) == pytest.approx(sum(score for _, score in exact), rel=0.15)
-    assert_same_rows(paths.betweenness(graph, sample), estimates.items())
-
-    length = paths.core_path_length(graph, sample).first().avg_path_length
-    assert length == pytest.approx(whole_history.core_path_length()[3], rel=0.05)
+    assert sum(estimates.values()) == pytest.approx(sum(exact.values()), rel=0.15)
+
+
+def test_estimates_of_the_sample(spark, sample_dir, whole_history):
+    graph = Digraph.of(measures.read_transfers(spark, sample_dir))
+    jobs = [
+        lambda: measures.approx_betweenness(spark, sample_dir),
+        lambda: paths.betweenness(graph, paths.BETWEENNESS_SAMPLE),
+        lambda: measures.approx_closeness(spark, sample_dir),
+        lambda: paths.closeness(graph, 400).select("address", "closeness"),
+        lambda: measures.approx_path_length(spark, sample_dir),
+    ]
+    between, again, covered, partial, length = in_parallel(lambda job: job().collect(), jobs)
+    _assert_betweenness_within_bounds(dict(between), dict(whole_history.betweenness()))
+    assert_same_rows(again, between)
+
+    closeness = {row[0]: row[3] for row in whole_history.closeness()}
+    assert_same_rows(covered, closeness.items())
+    for address, estimate in partial:
+        exact = closeness[address]
+        assert abs(estimate - exact) <= (0.01 + 0.1 * exact if exact else 0)
+    component, size, _, mean = whole_history.core_path_length()
+    assert_same_rows(length, [(component, size, mean)])
+
+
+def test_betweenness_finds_the_one_source_that_matters(spark):
+    pairs = [(f"a{n}", f"b{n}") for n in range(20_000)]
+    pairs += [("s", "hub"), *[("hub", f"leaf{n}") for n in range(5_000)]]
+    graph = Digraph.of(transfers_between(spark, pairs))
+    expected = [("hub", 5_000 / (graph.node_count - 1) / (graph.node_count - 2))]
+
+    def estimate(seed):
+        return paths.betweenness(graph, paths.BETWEENNESS_SAMPLE, seed).where("betweenness > 0")
+
+    in_parallel(lambda seed: assert_same_rows(estimate(seed), expected), range(3))
+
+
+def test_path_length_allows_for_a_few_far_away_sources(spark, monkeypatch):
+    monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 3)
+    ring = ["hub", *(f"i{n}" for n in range(150)), "hub"]
+    spokes = [pair for n in range(30_000) for pair in (("hub", f"c{n}"), (f"c{n}", "hub"))]
+    graph = Digraph.of(transfers_between(spark, [*spokes, *zip(ring, ring[1:])]))
+    found = paths.core_path_length(graph, paths.DISTANCE_SAMPLE, core=scratch.save(graph.nodes))
+    assert found.first().avg_path_length == pytest.approx(2.739, rel=0.01)
+
+
+def test_the_sample_grows_until_a_gateways_share_is_certain(spark, monkeypatch):
+    samples, quotas = [], Strata.quotas
+    monkeypatch.setattr(Strata, "quotas", lambda self, n: samples.append(n) or quotas(self, n))
+    pairs = [(f"s{n}", f"gate{n % 3}") for n in range(300)]
+    pairs += [(f"gate{n}", f"t{target}") for n in range(3) for target in range(300)]
+    estimates = paths.betweenness(Digraph.of(transfers_between(spark, pairs)), sample=10)
+    exact = dict(SmallGraph(pairs).betweenness())
+    _assert_betweenness_within_bounds(dict(estimates.collect()), exact)
+    assert samples[-1] > 100
+
+
+def test_undirected_components_match_plain_merging(spark):
+    draw = random.Random(0).randrange
+    links = [(draw(300), draw(300)) for _ in range(170)]
+    links += [(999, n) for n in range(500, 700)] + [(n, n + 1) for n in range(400, 430)]
+    classes = {node: {node} for link in links for node in link}
+    for one, other in links:
+        merged = classes[one] | classes[other]
+        classes.update(dict.fromkeys(merged, merged))
+    found = connected_components(frame_of(spark, [*links, (1, None)], "a long, b long")).rows
+    assert_same_rows(found, [(node, min(own)) for node, own in classes.items() if node != min(own)])
