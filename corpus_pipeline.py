@@ -1,8 +1,8 @@
 """From raw documents to the tokens of a training mix: filter, deduplicate, redact, mix, encode.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result
-is written as Parquet to the shared scratch space and read back, so a lost executor costs at most part
-of one stage. All stages but the last return the columns they were given.
+is written as Parquet to the shared scratch space and read back, so a lost executor costs at most
+part of one stage. All stages but the last return the columns they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -167,7 +167,7 @@ class PrefixEncoder:
             last.append(token)
 
     def _merge_history(self, token: bytes) -> list[tuple[bytes, bytes, float]]:
-        """How a token grows from its bytes: first part, last part and next merge's rank per stage."""
+        """Per stage of a token's growth from bytes: first part, last part, next merge's rank."""
         parts, stages = [token[at : at + 1] for at in range(len(token))], []
         while True:
             merges = [self._ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]

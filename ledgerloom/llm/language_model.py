@@ -7,8 +7,9 @@ its symbol comes from exact counts of the whole vocabulary:
     P(token | context) = P(symbol | context) * (count + 0.5) / (the same summed over the symbol)
 
 Each shared symbol also holds one unknown token, so probabilities add up to one. Counts stay in
-Spark: only a bounded head of the vocabulary is broadcast, and the rest is joined. Training sees every
-training token: in each round the shards learn side by side, and their parameters are averaged.
+Spark: only a bounded head of the vocabulary is broadcast, and the rest is joined. Training sees
+every training token: in each round the shards learn side by side, and their parameters are
+averaged.
 """
 
 import zlib
@@ -38,7 +39,7 @@ FIXED_POINT = 2.0**32
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The model's shape and training. None of it depends on the cluster, so neither does the model."""
+    """The model's shape and training. Nothing follows the cluster, so a seed fixes the model."""
 
     context: int = 2
     width: int = 16
@@ -86,11 +87,12 @@ class LanguageModel:
         self.state = _train(docs, self._symbols, self._shape, self.tokens, settings)
 
     def score(self, docs: DataFrame, *carried: str) -> DataFrame:
-        """Score any documents, as ``score_documents`` describes, keeping the ``carried`` columns."""
+        """Score any documents as ``score_documents`` does, keeping the ``carried`` columns."""
         number = F.monotonically_increasing_id().alias("number")
         rows = docs.select(F.struct("doc_id", *carried).alias("row"), "text")
         scored = materialize(self._score_without_rare(rows).select("*", number))
-        rare = lookup(scored.select("number", F.explode("rare").alias("token")), self.counts, "token")
+        rare = scored.select("number", F.explode("rare").alias("token"))
+        rare = lookup(rare, self.counts, "token")
         # Rare tokens were scored as unknown; those that have a count are now given it.
         found = rare.groupBy("number").agg(
             F.count("*").alias("found"),

@@ -1,8 +1,9 @@
 """The arithmetic of a log-bilinear language model (Mnih and Teh, 2012) over a stream of symbols.
 
-The vectors of the preceding symbols, each turned by a matrix for its position, add up to a predicted
-vector. A symbol's score is the product of its own output vector with that prediction, plus a bias
-and the logarithm of its overall frequency. Symbol 0 ends a text, and nothing before it is seen.
+The vectors of the preceding symbols, each turned by a matrix for its position, add up to a
+predicted vector. A symbol's score is the product of its own output vector with that prediction,
+plus a bias and the logarithm of its overall frequency. Symbol 0 ends a text, and nothing before it
+is seen.
 """
 
 import numpy as np

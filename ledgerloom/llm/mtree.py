@@ -1,8 +1,8 @@
 """An M-tree (Ciaccia, Patella and Zezula, 1997) over one shard of integer vectors.
 
-Inner products become a metric by one more coordinate, which puts all vectors of the shard on a sphere
-and is 0 for queries: distance squared = |query|^2 + sphere^2 - 2 * product. Distances only prune,
-with a margin for rounding; results are ranked by exact integer products.
+Inner products become a metric by one more coordinate, which puts all vectors of the shard on a
+sphere and is 0 for queries: distance squared = |query|^2 + sphere^2 - 2 * product. Distances only
+prune, with a margin for rounding; results are ranked by exact integer products.
 """
 
 import heapq

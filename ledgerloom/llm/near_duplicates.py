@@ -3,7 +3,8 @@
 Put every document's shingles in one global order, rare ones first. If a document may miss ``slack``
 of its shingles in a partner, then its first slack + m shingles and the partner's share at least m
 (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). A longer prefix costs more list
-entries but lets fewer candidates through, so each document takes the m with the least estimated cost.
+entries but lets fewer candidates through, so each document takes the m with the least estimated
+cost.
 
 Classes of near copies are the connected components of the links, and finding them does not need
 every link. Equal sets are merged first. Then each shingle's documents are compared with one leader,
@@ -60,7 +61,7 @@ class NearDuplicates:
         return described.select("doc_id", "n_shingles", "component_id", "component_size")
 
     def pairs(self) -> DataFrame:
-        """The verified links with their similarity; the least id stands for a group of equal sets."""
+        """The verified links with their similarity; equal sets go by their least id."""
         named = self.members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         both = lookup(lookup(self.links, named, "node"), named.toDF("other", "other_id"), "other")
         return both.select("doc_id", "other_id", "similarity")
@@ -92,7 +93,7 @@ def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> Ne
     members = save(members.withColumn("node", F.coalesce("node", "number")).drop("digest"))
     distinct = members.rows.where(F.col("node") == F.col("number")).select("node", *IDENTITY)
 
-    prefixes = described.rows.withColumnRenamed("number", "node").join(distinct, "node", "left_semi")
+    prefixes = described.rows.withColumnRenamed("number", "node").join(distinct, "node", "semi")
     chosen = save(_choose_prefixes(prefixes, limit))
     described.discard()
     sets = save(_whole_sets(texts, chosen.rows.join(distinct, "node"), shingler))
@@ -108,7 +109,7 @@ def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> Ne
 
 @dataclass(frozen=True)
 class _Limit:
-    """A similarity of ``part / whole``, and what it implies in whole numbers, in Spark or Python."""
+    """A similarity of ``part / whole``, and the lengths it implies, in Spark or in Python."""
 
     part: int
     whole: int
@@ -213,7 +214,7 @@ def _describe(texts: DataFrame, shingler: _Shingler, limit: _Limit) -> DataFrame
 
 
 def _choose_prefixes(prefixes: DataFrame, limit: _Limit) -> DataFrame:
-    """Per set that may have a partner: its cheapest ``matches``, and its ``entries`` in the index."""
+    """Per set that may have a partner: its cheapest ``matches`` and its index ``entries``."""
     postings = prefixes.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
     lists = postings.groupBy("shingle").agg((F.count("*") - 1).alias("others"))
     shared = lookup(postings, lists.where(F.col("others") > 0), "shingle")

@@ -21,8 +21,8 @@ CONTEXT = 32
 GIVEN_NAMES = """alice ana andreas anna antonio barbara carlos carmen claire daniel david elizabeth
 emily emma françois hans isabel james jane javier jean jennifer john jorge josé joseph juan julia
 jürgen karen klaus laura linda lucía luis maria marie maría mary michael michel monika nathalie
-nicolas patricia paul pedro peter petra pierre richard robert sabine sarah sophie stefan susan thomas
-ursula william wolfgang"""
+nicolas patricia paul pedro peter petra pierre richard robert sabine sarah sophie stefan susan
+thomas ursula william wolfgang"""
 SURNAMES = """anderson becker bernard brown davis doe dubois dupont durand fernández fischer garcia
 garcía gonzález hoffmann jackson johnson jones laurent lefebvre lópez martin martínez meyer miller
 moore moreau müller petit pérez rodríguez schmidt schneider schulz smith sánchez taylor thompson
@@ -120,7 +120,9 @@ class Kind:
 
 
 def _cue(words: str) -> regex.Pattern:
-    return regex.compile(rf"(?ir)(?<!\p{{L}})(?:{words})(?: (?:number|no|is|me|us|at|on))*\W{{1,5}}")
+    """Matches backwards from a candidate's start: one of the words, then fillers and marks."""
+    fillers = "(?: (?:number|no|is|me|us|at|on))*"
+    return regex.compile(rf"(?ir)(?<!\p{{L}})(?:{words}){fillers}\W{{1,5}}")
 
 
 def _shape(pattern: str) -> Callable:

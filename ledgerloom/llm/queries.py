@@ -44,7 +44,7 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 
 def with_token_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
-    """Encode and decode again: ``token_ids`` for ``text``, their count, and a digest of each way."""
+    """``token_ids`` in place of ``text``, with their count and digests of them and their bytes."""
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),

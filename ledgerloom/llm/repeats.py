@@ -1,14 +1,14 @@
 """Removing long repeated strings from a corpus with sharded suffix arrays.
 
-A *window* is a string of the minimum length. Its *anchor* is the least hash among the shorter strings
-inside it, so equal windows have equal anchors, and neighbouring windows mostly do: texts fall into
-*segments* with one anchor each. Dealing segments to shards by anchor brings all equal windows of the
-corpus together, and each shard's suffix array, built by external induced sorting, shows which of them
-are not the first.
+A *window* is a string of the minimum length. Its *anchor* is the least hash among the shorter
+strings inside it, so equal windows have equal anchors, and neighbouring windows mostly do: texts
+fall into *segments* with one anchor each. Dealing segments to shards by anchor brings all equal
+windows of the corpus together, and each shard's suffix array, built by external induced sorting,
+shows which of them are not the first.
 
 Two reductions keep shards small and even, and neither changes the result. A segment whose anchor
-occurs nowhere else is left out. Equal segments are represented by their first, so a passage copied a
-million times enters once; where an anchor is still crowded, that merging goes window by window.
+occurs nowhere else is left out. Equal segments are represented by their first, so a passage copied
+a million times enters once; where an anchor is still crowded, that merging goes window by window.
 """
 
 from collections.abc import Iterator
@@ -28,7 +28,7 @@ from ledgerloom.llm.spill import Tape, Workspace
 from ledgerloom.operators.joins import lookup, stack
 from ledgerloom.sources.scratch import materialize, save, scratch_folder
 
-# Text that keeps repeating itself has one anchor throughout; its segments end after so many windows.
+# Periodic text has one anchor throughout; its segments end after so many windows.
 LONGEST_SEGMENT = 256
 
 # Very long texts are hashed so many windows at a time.
@@ -61,7 +61,7 @@ def remove_repeats(
     workspace = Workspace(spill_dir or _mounted_scratch(docs))
     ranges = _removed_ranges(docs.select(*identity(), raw), length, shard_bytes, workspace)
     rows = lookup(docs.select(packed(), *identity()), ranges, IDENTITY, "left")
-    rows = rows.withColumns({"removed": F.coalesce("removed", F.array()), "text": F.col("row.text")})
+    rows = rows.select("row", "row.text", F.coalesce("removed", F.array()).alias("removed"))
     return unpacked(rows.withColumn("kept", let(raw, _without_removed)), "removed", "kept")
 
 

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, over a forest of M-trees.
 
-Vectors are dealt to shards of bounded size, and each shard becomes an M-tree whose pages are rows of
-a table. Queries go in blocks of bounded size; a task searches one tree for one block, and each
+Vectors are dealt to shards of bounded size, and each shard becomes an M-tree whose pages are rows
+of a table. Queries go in blocks of bounded size; a task searches one tree for one block, and each
 query's best from all trees are merged. Nothing is broadcast or collected.
 """
 
@@ -92,7 +92,8 @@ class VectorIndex:
             for side in (trees, asked)
         )
         found = trees.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 

@@ -33,11 +33,11 @@ def text_group() -> Column:
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column) -> DataFrame:
     """Add ``shard`` and, gapless from 0 within each shard, ``slot``.
 
-    Rows of one ``group`` stay together, and the largest shard's total ``size`` is the least that any
-    contiguous partition allows. Within that capacity the shards are evened out; only if there are
-    too few groups do the last ones stay empty. Sizes below 1 or null count as 1. Null is a group
-    like any other. In a group, rows go by ``doc_id``, null first, and repeated rows take a slot
-    each. Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.
+    Rows of one ``group`` stay together, and the largest shard's total ``size`` is the least that
+    any contiguous partition allows. Within that capacity the shards are evened out; only if there
+    are too few groups do the last ones stay empty. Sizes below 1 or null count as 1. Null is a
+    group like any other. In a group, rows go by ``doc_id``, null first, and repeated rows take a
+    slot each. Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -49,7 +49,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column) ->
     groups = laid.rows.groupBy("order.group").agg(
         F.min("offset").alias("offset"), F.sum("size").alias("size")
     )
-    starts = _shard_starts(groups.drop("group"), laid.metrics["total"], shards) if laid.count else []
+    total = laid.metrics["total"]
+    starts = _shard_starts(groups.drop("group"), total, shards) if total else []
     openers = laid.rows.where(F.col("offset").isin(starts)).select("rank").collect()
     first_ranks = F.lit(sorted(row.rank for row in openers) or [0]).cast("array<long>")
     shard = F.size(F.filter(first_ranks, lambda first: first <= F.col("rank"))) - 1

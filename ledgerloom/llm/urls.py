@@ -29,9 +29,9 @@ _REFRESH = (
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """For each page (``page_id``, ``url``, ``html``): host, path, rule, verdict and alias class.
 
-    ``rules`` has an ``action`` (allow or block), a ``host`` and a ``path``. A rule fits its host and
-    all subdomains if the URL's path starts with its own. The longest rule wins, and allow wins a
-    tie. Aliases come from the pages' canonical links and refresh tags and from ``redirects``
+    ``rules`` has an ``action`` (allow or block), a ``host`` and a ``path``. A rule fits its host
+    and all subdomains if the URL's path starts with its own. The longest rule wins, and allow wins
+    a tie. Aliases come from the pages' canonical links and refresh tags and from ``redirects``
     (``url``, ``target``), such as a crawler logs; addresses that are only linked to take part too.
 
     A null URL, or one without ``://``, has an empty host and path, no aliases, and is allowed. Null
@@ -48,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         links.select(*[normal_form(F.col(end)).alias(end) for end in links.columns])
     )
     linked = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
-    addresses = stack([found.select("page_id", "url", F.lit(True).alias("is_page")), linked]).select(
+    own = found.select("page_id", "url", F.lit(True).alias("is_page"))
+    addresses = stack([own, linked]).select(
         "page_id",
         "is_page",
         host_of(F.col("url")).alias("host"),

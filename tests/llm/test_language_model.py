@@ -37,7 +37,8 @@ def random_network():
 
 
 def test_counts_and_unigram_scores_are_exact(spark):
-    rows = [(n, prose(n, 30).upper() if n % 2 else prose(n, 50), "a") for n in range(40)] + odd_rows()
+    rows = [(n, prose(n, 30).upper() if n % 2 else prose(n, 50), "a") for n in range(40)]
+    rows += odd_rows()
     tokens = [[*words_of(text, lower=True), None] for _, text, _ in rows]
     held = [doc_id is not None and doc_id % 5 == 1 for doc_id, _, _ in rows]
     counts = Counter(token for own, out in zip(tokens, held) if not out for token in own)

@@ -63,7 +63,7 @@ def test_certain_spans_are_those_of_the_plain_patterns():
     assert all(certain_spans(text) == plain_certain_spans(text) for text in texts)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1", "a@", "a.", "A1", "Ab", "(at)", "a1-"])
+@pytest.mark.parametrize("unit", "a|1|1.|1 |+1|a@|a.|A1|Ab|(at)|a1-".split("|"))
 def test_long_runs_take_linear_time(unit):
     began, text = time.process_time(), unit * 100_000 + " @ 1"
     certain_spans(text), list(candidates(text))
@@ -83,7 +83,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     rng = np.random.default_rng(0)
     true = np.array([0.6, 0.95, 0.7, 0.9, 0.8, 0.65, 0.85])
     truth = np.where(rng.random((40_000, 1)) < 0.3, 1, -1)
-    votes = truth * np.where(rng.random((40_000, 7)) < true, 1, -1) * (rng.random((40_000, 7)) < 0.6)
+    votes = truth * np.where(rng.random((40_000, 7)) < true, 1, -1)
+    votes *= rng.random((40_000, 7)) < 0.6
     patterns, times = np.unique(votes, axis=0, return_counts=True)
     assert pii.estimate_accuracies(patterns, times, 0.3) == pytest.approx(true, abs=0.02)
 
@@ -93,7 +94,7 @@ def test_spans_and_redaction_over_odd_rows(spark):
     docs = documents(spark, [(1, text, "a"), *odd_rows()])
     found = pii.find_personal_data(docs).collect()
     assert len(found) == len(odd_rows()) + 1
-    assert [list(map(tuple, row.spans)) for row in found if row.spans] == [plain_certain_spans(text)]
+    assert [tuple(span) for row in found for span in row.spans] == plain_certain_spans(text)
     redacted = pii.redact(docs).collect()
     expected = Counter([(1, "😀 [EMAIL], [PHONE] and [EMAIL]", "a"), *odd_rows()])
     assert Counter((row.doc_id, row.text, row.source) for row in redacted) == expected

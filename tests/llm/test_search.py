@@ -33,7 +33,8 @@ def test_results_match_scoring_every_vector(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(300, 4)) * rng.choice([0.02, 1, 3], size=(300, 1))
     rows = [*enumerate(points.tolist()), *[(n, [4.0] * 4) for n in range(300, 450)]]
-    odd = [None, [1.0, None], [math.nan], [-math.inf], [], [0.0] * 4, [2.0], [1e7, 1e7 + 0.3, 0, 0, 5]]
+    odd = [None, [1.0, None], [math.nan], [-math.inf], [], [0.0] * 4, [2.0]]
+    odd += [[1e7, 1e7 + 0.3, 0, 0, 5]]
     rows += [(500 + 10 * n, vector) for n, vector in enumerate(odd)]
     rows += [(None, [9.0] * 4), (601, [1e7 + 0.1] * 2), rows[10], rows[301]]
     vectors = vectors_of(spark, rows)

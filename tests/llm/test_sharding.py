@@ -27,7 +27,8 @@ def least_capacity(sizes, shards):
 
 def assign(spark, rows, shards):
     docs = documents(spark, rows)
-    return sharding.assign_shards(docs, shards, sharding.text_size(), sharding.text_group()).collect()
+    placed = sharding.assign_shards(docs, shards, sharding.text_size(), sharding.text_group())
+    return placed.collect()
 
 
 @pytest.mark.parametrize(

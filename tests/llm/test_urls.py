@@ -21,7 +21,7 @@ def canonical(target):
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
-        "https://WWW.Example.ORG/es/1?x=/en": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?x=/en": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/19#a": ("example.org", "/en/19", "example.org/en/1", "block"),
         "http://example.org/EN/19": ("example.org", "/EN/19", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
@@ -53,7 +53,8 @@ def test_blocks_spread_to_aliases_unless_an_allow_stands_in_the_way(spark):
         ("http://a.com/de/2", "", "block"),
         (None, canonical(blocked), "allow"),
     ]
-    hops = [(f"http://hop.net/{n}", f"/{n + 1}") for n in range(6)] + [("http://hop.net/6", blocked)]
+    hops = [(f"http://hop.net/{n}", f"/{n + 1}") for n in range(6)]
+    hops += [("http://hop.net/6", blocked)]
     judged = judge(spark, [(n, url, html) for n, (url, html, _) in enumerate(cases)], hops)
     assert bag(judged, "page_id", "verdict") == Counter((n, c[2]) for n, c in enumerate(cases))
 
