@@ -11,9 +11,9 @@ from ledgerloom import schemas
 from ledgerloom.functions.time import DECAY_RATE
 from ledgerloom.graph import reports as graph_reports
 from ledgerloom.graph.digraph import Digraph
-from ledgerloom.graph.snapshot import review_addresses
-from ledgerloom.learning.attention_training import EPOCHS
-from ledgerloom.learning.metrics import evaluate
+from ledgerloom.graph.snapshot import Snapshot, review_addresses
+from ledgerloom.learning.optimize import Schedule
+from ledgerloom.learning.search import TRIALS
 from ledgerloom.learning.split import SEED
 from ledgerloom.operators.heights import END_HEIGHT, FIRST_HEIGHT
 from ledgerloom.operators.ingest import tip_heights
@@ -77,6 +77,19 @@ TABLE_PATH = option("--table", "the table's location, if it is not the warehouse
 YEAR = option("--year", "the yearly window; the whole history if left out", type=int)
 RATE = option("--decay-rate", "decay of edge weights per day", type=float, default=DECAY_RATE)
 RANDOM_SEED = option("--seed", "seed of the split and the training", type=int, default=SEED)
+EPOCHS = option("--epochs", "passes over the training nodes", type=int, default=Schedule.epochs)
+STORED = option("--stored", "use the stored snapshot, not the edge table", action="store_true")
+
+
+def _graph(ledger: Warehouse, year: int | None, stored: bool) -> Snapshot | DataFrame:
+    if stored:
+        return snapshots.SnapshotStore(ledger.spark, ledger.snapshots).load(year)
+    return of_year(ledger.transfers.read(), year)
+
+
+def _digraph(ledger: Warehouse, year: int | None, stored: bool) -> Digraph:
+    graph = _graph(ledger, year, stored)
+    return graph.digraph() if stored else Digraph.of(graph)
 
 
 def _node(url: str | None) -> Node | None:
@@ -260,61 +273,65 @@ def build_all_snapshots(ledger, decay_rate):
 @command(YEAR)
 def explore(ledger, year):
     """Summarise a stored snapshot."""
-    stored = snapshots.SnapshotStore(ledger.spark, ledger.snapshots).load(year)
+    stored = _graph(ledger, year, stored=True)
     return snapshots.explore_snapshot(stored, ledger.reports)
 
 
 @command(YEAR, option("addresses", "addresses to look up", nargs="+"))
 def look_up(ledger, year, addresses):
     """Show the labels that a stored snapshot has for some addresses."""
-    stored = snapshots.SnapshotStore(ledger.spark, ledger.snapshots).load(year)
+    stored = _graph(ledger, year, stored=True)
     request = frame_of(ledger.spark, [(0, addresses)], schemas.REVIEW_REQUESTS)
     return review_addresses(request, stored).orderBy("list_position").select("address", "label")
 
 
-@command(YEAR)
-def measure(ledger, year):
-    """Report a graph's size, density, average values and path length."""
-    graph = Digraph.of(of_year(ledger.transfers.read(), year))
+@command(YEAR, STORED)
+def measure(ledger, year, stored):
+    """Report a graph's size, density, average values and estimated path length."""
+    graph = _digraph(ledger, year, stored)
     return ledger.reports.note("graph_measures", graph_reports.measures_report(graph))
 
 
-@command(YEAR)
-def top_addresses(ledger, year):
+@command(YEAR, STORED)
+def top_addresses(ledger, year, stored):
     """Report a graph's most central addresses."""
-    graph = Digraph.of(of_year(ledger.transfers.read(), year))
+    graph = _digraph(ledger, year, stored)
     return ledger.reports.note("top_addresses", graph_reports.top_addresses(graph), "place")
 
 
-@command(
-    YEAR,
-    RANDOM_SEED,
-    option("--epochs", "passes over the graph", type=int, default=EPOCHS),
-    option("--trials", "settings to compare first", type=int, default=0),
-)
-def train_attention(ledger, year, seed, epochs, trials):
+@command(YEAR)
+def measure_nodes(ledger, year):
+    """Report the exact centralities of every node of a stored snapshot."""
+    snapshots.measure_snapshot(_graph(ledger, year, stored=True), ledger.reports)
+    return ledger.reports.read("graph_measures")
+
+
+@command(YEAR, STORED, RANDOM_SEED, EPOCHS, option("--trials", "settings to try first", type=int))
+def train_attention(ledger, year, stored, seed, epochs, trials):
     """Train the graph attention classifier, and report its predictions and test scores."""
-    transfers = ledger.transfers.read()
-    modelling.classify_by_attention(transfers, year, ledger.reports, trials, epochs, seed)
+    graph = _graph(ledger, year, stored)
+    modelling.classify_by_attention(graph, ledger.reports, trials or 0, Schedule(epochs), seed)
     return ledger.reports.read("test_scores")
 
 
 @command(YEAR)
 def score(ledger, year):
     """Classify a year's addresses with the attention model that was trained last."""
-    model = map(ledger.reports.read, ("attention_weights", "attention_scaling"))
-    scored = modelling.score_with_saved_model(of_year(ledger.transfers.read(), year), *model)
-    return evaluate(ledger.reports.note("scored_addresses", scored))
+    modelling.score_with_reported_model(_graph(ledger, year, stored=False), ledger.reports)
+    return ledger.reports.read("scores")
 
 
 @command(
     YEAR,
+    STORED,
     RANDOM_SEED,
-    option("--trials", "settings to compare", type=int, default=modelling.TUNING_TRIALS),
+    EPOCHS,
+    option("--trials", "settings to try", type=int, default=TRIALS),
 )
-def classify(ledger, year, seed, trials):
+def classify(ledger, year, stored, seed, epochs, trials):
     """Tune and refit the node classifier, and report its predictions and test scores."""
-    modelling.classify_addresses(ledger.transfers.read(), year, ledger.reports, trials, seed)
+    graph = _graph(ledger, year, stored)
+    modelling.classify_addresses(graph, ledger.reports, trials, Schedule(epochs), seed)
     return ledger.reports.read("test_scores")
 
 
