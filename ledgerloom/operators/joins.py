@@ -55,10 +55,10 @@ def narrowed(rows: DataFrame, keys: Saved) -> DataFrame:
 
 
 def near(keys: DataFrame) -> Column:
-    """A condition that all values in the one column of ``keys`` meet, and that Parquet can prune by.
+    """A condition that Parquet can prune by, true of all values in the one column of ``keys``.
 
-    It names a few keys themselves, and of many numbers or times the narrow ranges in which they lie,
-    so one stray key costs one more range rather than everything in between.
+    It names a few keys themselves, and of many numbers or times the narrow ranges in which they
+    lie, so one stray key costs one more range rather than everything in between.
     """
     [(name, kind)] = keys.dtypes
     key, keys = F.col(name), keys.dropna()

@@ -10,7 +10,7 @@ from ledgerloom.sources.scratch import materialize, save
 
 
 def transaction_fees(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Per spending transaction, its inputs against its outputs; no fee where either is incomplete."""
+    """Per spending transaction, inputs against outputs; no fee where either is incomplete."""
     amounts = outputs.select("txid", "n", "value").distinct()
     funded = lookup(inputs.distinct(), amounts.toDF(*SPENT, "value"), SPENT, "left")
     taken = funded.groupBy("txid").agg(

@@ -77,7 +77,7 @@ def transaction_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's presumed owner: the group it is spent together with, and that group's label."""
+    """Each address's presumed owner: the group it is spent with, and that group's label."""
     ledger = Warehouse(spark, data_dir)
     tables = ledger.inputs.read(), ledger.outputs.read(), ledger.labels.read()
     return spending.address_clusters(*tables)

@@ -73,7 +73,8 @@ ADDRESS_CLUSTERS = """
     WITH RECURSIVE senders AS (
         SELECT DISTINCT i.txid, addresses[1] AS address
         FROM tx_inputs i JOIN tx_outputs o ON o.txid = i.vin_txid AND o.n = i.vout),
-    links AS (SELECT DISTINCT a.address, b.address AS other FROM senders a JOIN senders b USING (txid)),
+    links AS (
+        SELECT DISTINCT a.address, b.address AS other FROM senders a JOIN senders b USING (txid)),
     reached(address, origin) AS (
         SELECT addresses[1], addresses[1] FROM tx_outputs WHERE addresses[1] IS NOT NULL
         UNION

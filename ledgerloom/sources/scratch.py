@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerloom.session import setting
 from ledgerloom.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[str, str] = {}
 
 
@@ -62,7 +64,7 @@ def write_measured(rows: DataFrame, folder: str, rows_per_file: int = 0, **metri
     observed = rows.observe(observation, F.count("*").alias("row_count"), *aggregates)
     # Once the rows are written nothing needs their shuffle files, which would otherwise stay on the
     # executors' disks until the next garbage collection.
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, True):
         observed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return observation.get
 

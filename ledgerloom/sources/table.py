@@ -1,10 +1,10 @@
 """A folder of ordinary Parquet files that is changed by write, confirm and swap.
 
-Spark's own overwrite deletes before it writes, and its append can stop half done. Here new files are
-written to a hidden folder and counted. A note then says what they take the place of, they move in,
-and what they replace moves out. If a job stops during those moves, ``read`` goes by the note and the
-next write finishes them. At all other times any Parquet reader sees exactly the current rows. One
-writer at a time is assumed.
+Spark's own overwrite deletes before it writes, and its append can stop half done. Here new files
+are written to a hidden folder and counted. A note then says what they take the place of, they move
+in, and what they replace moves out. If a job stops during those moves, ``read`` goes by the note
+and the next write finishes them. At all other times any Parquet reader sees exactly the current
+rows. One writer at a time is assumed.
 """
 
 import json
@@ -69,7 +69,7 @@ class Table:
         return self.swap_in(rows, rows_per_file=rows_per_file)
 
     def append_sorted(self, rows: DataFrame, key: str) -> int:
-        """``append`` for frequent small writes: files are sorted by ``key``, and merged when many."""
+        """``append`` for frequent small writes: files are sorted by key and merged when many."""
         added = self.append(rows.sortWithinPartitions(key))
         sizes = files.sizes_in(self.spark, self.path)
         small = [name for name, size in sizes.items() if size < SMALL_FILE_BYTES]

@@ -54,7 +54,8 @@ def track_edges(inputs: DataFrame, ledger: Warehouse) -> DataStreamWriter:
             for table in (ledger.outputs, ledger.transactions)
         )
         blocks, labels = ledger.blocks.read(), ledger.labels.read()
-        merge_edges(ledger.transfers, edges.edge_table(blocks, transactions, batch, outputs, labels))
+        new = edges.edge_table(blocks, transactions, batch, outputs, labels)
+        merge_edges(ledger.transfers, new)
         txids.discard()
 
     return inputs.writeStream.foreachBatch(add)
