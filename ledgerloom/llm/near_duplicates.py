@@ -66,6 +66,15 @@ class NearDuplicates:
         both = lookup(lookup(self.links, named, "node"), named.toDF("other", "other_id"), "other")
         return both.select("doc_id", "other_id", "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Per input row, ``n_links``: its copies, and the rows that verified links lead to."""
+        copies = self.members.groupBy("node").count()
+        ends = self.links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        partners = lookup(ends, copies.toDF("other", "count"), "other")
+        others = (F.sum("count") - 1).alias("n_links")
+        totals = stack([copies, partners]).groupBy("node").agg(others)
+        return lookup(self.members, totals, "node").select("doc_id", "n_links")
+
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """Of the joined ``docs``, the first of each class, once and with all its columns."""
         firsts = self.members.groupBy("root").agg(F.min(F.struct(*IDENTITY)).alias("first"))
@@ -73,9 +82,14 @@ class NearDuplicates:
         return unpacked(rows.join(firsts.select("first.*"), IDENTITY, "left_semi"))
 
 
-def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> NearDuplicates:
+def jaccard_join(
+    docs: DataFrame, words: int = 5, similarity: float = 0.8, every_link: bool = False
+) -> NearDuplicates:
     """Link documents whose sets of lower-cased ``words``-word shingles reach a Jaccard similarity.
 
+    Classes are always complete. ``every_link`` also finds the links within a class that is already
+    connected, of which a family of near copies has quadratically many.
+
     A shorter text is one shingle. A null or wordless text has none and is a class by itself. Long
     texts are taken whole, and a similarity exactly at the limit links. Repeated rows are copies
     like any others. A null ``doc_id`` comes last, so a class has a null ``component_id`` only if
@@ -98,7 +112,7 @@ def jaccard_join(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> Ne
     described.discard()
     sets = save(_whole_sets(texts, chosen.rows.join(distinct, "node"), shingler))
     entries = chosen.rows.select("node", "size", F.inline("entries"))
-    components, links = _connect(entries, sets.rows, limit)
+    components, links = _connect(entries, sets.rows, limit, every_link)
 
     placed = with_root(members.rows.withColumnRenamed("size", "n_shingles"), components.rows)
     result = NearDuplicates(materialize(placed), links)
@@ -252,11 +266,13 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame, shingler: _Shingler) -> Dat
     return derive_columns(found, F.col("text"), lambda: compute, "set array<long>", drop=("text",))
 
 
-def _connect(entries: DataFrame, sets: DataFrame, limit: _Limit) -> tuple[Saved, DataFrame]:
+def _connect(
+    entries: DataFrame, sets: DataFrame, limit: _Limit, every_link: bool
+) -> tuple[Saved, DataFrame]:
     """The components of all links, and the links that were verified on the way."""
     alone = {"root": F.col("node"), "length": F.col("others") + 1, "outside": F.lit(True)}
     listed, held, found = entries.withColumns(alone), [], []
-    open_pairs, last = float("inf"), False
+    open_pairs, last = float("inf"), every_link
     while True:
         probes = listed.where("outside") if last else _leaders(listed)
         found.append(save(_verified(_candidates(probes, listed, limit), sets, limit)))

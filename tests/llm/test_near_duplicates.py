@@ -51,6 +51,14 @@ def test_classes_match_comparing_all_pairs(spark, size, percent):
     assert bag(classes, "*") == Counter(plain_classes(rows, size, percent))
 
 
+def test_every_link_is_found_on_request(spark):
+    rows = families(5) + odd_rows()
+    sets = [shingles(text, 5) for _, text, _ in rows]
+    links = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    counts = jaccard_join(documents(spark, rows), every_link=True).link_counts()
+    assert bag(counts, "*") == Counter((row[0], n) for row, n in zip(rows, links))
+
+
 def test_the_limit_itself_links_and_the_first_of_a_class_stays(spark):
     words, other = words_of(prose(1, 24)), words_of(prose(2, 24))
     texts = {7: words, 3: words[:20], 5: other, 6: other[:19], None: words}
