@@ -19,7 +19,6 @@ from ledgerloom.llm import (
 )
 from ledgerloom.llm.documents import text_or_empty
 from ledgerloom.llm.pii_labelers import CERTAIN
-from ledgerloom.sources.literals import frame_of
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -136,5 +135,5 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by those of its aliases."""
-    rules = frame_of(spark, URL_RULES, urls.RULE_SCHEMA)
+    rules = urls.rule_table(spark, URL_RULES)
     return urls.judge_urls(read_table(spark, data_dir, "pages"), rules)

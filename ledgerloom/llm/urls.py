@@ -8,15 +8,13 @@ its class. Everything is a built-in Spark expression.
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.graph.undirected import connected_components, with_root
 from ledgerloom.operators.joins import lookup, stack
 from ledgerloom.sources.scratch import materialize
 
-RULE_SCHEMA = "action string, host string, path string"
-
 _PARTS = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _TRACKING = r"(?<=[?&])(utm_[a-z]+|fbclid|gclid)=[^&]*&?"
 _TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\s[^<>]*+>)"
@@ -68,6 +66,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     )
 
 
+def rule_table(spark: SparkSession, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """A short, non-empty list of (action, host, path) as a table of rules."""
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
+    return spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("action", "host", "path")
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, query or fragment, with A-Z in lower case."""
     return _ascii_lower(_part(url, 1))

@@ -10,7 +10,7 @@ def judge(spark, pages, redirects=()):
     rules = [*URL_RULES, ("block", "tie.test", "/"), ("allow", "tie.test", "/")]
     return urls.judge_urls(
         with_clashes(frame_of(spark, pages, "page_id long, url string, html string")),
-        frame_of(spark, rules, urls.RULE_SCHEMA),
+        urls.rule_table(spark, rules),
         frame_of(spark, redirects, "url string, target string"),
     )
 
