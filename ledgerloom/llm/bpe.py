@@ -25,7 +25,7 @@ from ledgerloom.llm.documents import text_or_empty
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers so many encoded pieces, and as many judged pairs of tokens.
+# A task remembers so many pairs of tokens and encoded pieces; a long piece counts as several.
 REMEMBERED = 400_000
 
 
@@ -97,11 +97,13 @@ class _Memo(dict):
     """A function's results by argument, forgotten all at once when they become too many."""
 
     def __init__(self, function: Callable):
-        self._function = function
+        self._function, self._weight = function, 0
 
     def __missing__(self, argument):
-        if len(self) >= REMEMBERED:
+        if self._weight >= REMEMBERED:
             self.clear()
+            self._weight = 0
+        self._weight += 1 + len(argument) // 32
         self[argument] = result = self._function(argument)
         return result
 
