@@ -78,6 +78,7 @@ YEAR = option("--year", "the yearly window; the whole history if left out", type
 RATE = option("--decay-rate", "decay of edge weights per day", type=float, default=DECAY_RATE)
 RANDOM_SEED = option("--seed", "seed of the split and the training", type=int, default=SEED)
 EPOCHS = option("--epochs", "passes over the training nodes", type=int, default=Schedule.epochs)
+SPLIT = option("--split", "no CSV value has a line break, so read in pieces", action="store_true")
 STORED = option("--stored", "use the stored snapshot, not the edge table", action="store_true")
 
 
@@ -166,10 +167,7 @@ def consolidate(ledger, table, add, rewrite, file_bytes):
     staging.consolidate(rewrite)
 
 
-@command(
-    option("csv", "CSV file or folder with the header address,label"),
-    option("--split", "no value has a line break, so read files in pieces", action="store_true"),
-)
+@command(option("csv", "CSV file or folder with the header address,label"), SPLIT)
 def import_labels(ledger, csv, split):
     """Replace the label table from CSV."""
     return loads.import_labels(ledger, csv, line_breaks=not split)
@@ -224,10 +222,11 @@ def check_edges(ledger):
     return checks.check_edge_table(ledger.transfers.read(), ledger.reports)
 
 
-@command(option("paths", "CSV files, Parquet files or Parquet folders", nargs="+"))
-def summarize(ledger, paths):
+@command(option("paths", "CSV files, Parquet files or Parquet folders", nargs="+"), SPLIT)
+def summarize(ledger, paths, split):
     """Profile the columns of any datasets."""
-    return ledger.reports.note("dataset_summary", checks.summarize_datasets(ledger.spark, paths))
+    summary = checks.summarize_datasets(ledger.spark, paths, line_breaks=not split)
+    return ledger.reports.note("dataset_summary", summary)
 
 
 @command()

@@ -93,9 +93,14 @@ def check_edge_table(transfers: DataFrame, reports: Reports) -> DataFrame:
     return reports.note("transfer_profile", profile.profile_columns(transfers, exact=True))
 
 
-def summarize_datasets(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The column profiles of CSV files, Parquet files or Parquet folders, in one report."""
-    return _describe(spark, paths, profile.profile_columns)
+def summarize_datasets(
+    spark: SparkSession, paths: Sequence[str], line_breaks: bool = True
+) -> DataFrame:
+    """The column profiles of CSV files, Parquet files or Parquet folders, in one report.
+
+    CSV files whose values hold no ``line_breaks`` can be read in pieces.
+    """
+    return _describe(spark, paths, profile.profile_columns, line_breaks)
 
 
 def describe_text_columns(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -103,8 +108,10 @@ def describe_text_columns(spark: SparkSession, paths: Sequence[str]) -> DataFram
     return _describe(spark, paths, profile.profile_text_columns)
 
 
-def _describe(spark: SparkSession, paths: Sequence[str], describe) -> DataFrame:
+def _describe(
+    spark: SparkSession, paths: Sequence[str], describe, line_breaks: bool = True
+) -> DataFrame:
     names = [dataset_name(path) for path in paths]
     names = names if len(set(names)) == len(names) else paths
-    datasets = zip(names, paths, strict=True)
-    return profile.per_table({name: describe(read_dataset(spark, path)) for name, path in datasets})
+    described = (describe(read_dataset(spark, path, line_breaks=line_breaks)) for path in paths)
+    return profile.per_table(dict(zip(names, described, strict=True)))

@@ -54,10 +54,12 @@ def _row_endings(spark: SparkSession, path: str) -> set[str | None]:
     return {ending(unquote(file)) for file in spark.read.text(path).inputFiles()}
 
 
-def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_dataset(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read CSV if the path ends in ``.csv``, else a Parquet file, folder, glob or table."""
     if PurePosixPath(path).suffix.lower() == ".csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, line_breaks)
     return Table(spark, path, schema).read()
 
 
