@@ -35,7 +35,7 @@ def test_every_commands_options_are_its_parameters():
 def test_loading_and_repairing(spark, tmp_path, run):
     assert run("load-blocks", "--end", awkward_ledger.H + 29) == "1\n"
     assert run("load-transactions") == "16\n"
-    assert run("load-inputs-outputs") == "[3, 6]\n"
+    assert run("load-inputs-outputs") == "[6, 8]\n"
     run("backfill-blocks")
     assert run("backfill-transactions") == "4\n"
     run("consolidate", "blocks", "--rewrite")
