@@ -2,27 +2,43 @@
 
 After Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory" (2013). A
 *valley* is a position where the text stops falling and next rises. Given the valleys' suffixes in
-order, a sweep upwards through a priority queue sorts the falling suffixes, each popped suffix pushing
-the one before it, and a sweep downwards sorts the rest. The valleys are sorted by recursion on a text
-of names, at most half as long. In the last two sweeps each tuple also carries the length of the prefix
-it shares with its neighbour. All long arrays live in a ``Workspace`` and are handled in blocks.
+order, a sweep upwards through a priority queue sorts the falling suffixes, each popped suffix
+pushing the one before it, and a sweep downwards sorts the rest. The valleys are sorted by recursion
+on a text of names, at most half as long. In the last two sweeps each tuple also carries the length
+of the prefix it shares with its neighbour. All long arrays live in a ``Workspace`` and are handled
+in blocks.
 """
 
 import numpy as np
 
 from ledgerloom.llm.spill import PagedQueue, Tape, Workspace
 
+# The recursion ends at a text that fits in memory at so many bytes per symbol.
+DOUBLING_BYTES = 64
+
 
 def suffix_array(text: np.ndarray, workspace: Workspace, cap: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes of a byte array, and how many bytes up to ``cap`` each shares with the last."""
+    """The sorted suffixes of bytes, and how many, up to ``cap``, each shares with the last."""
     return _Level(text, 256, 0, workspace).sort(cap)
 
 
+def _sorted_by_doubling(names: np.ndarray) -> np.ndarray:
+    ranks, reach = names.astype(np.int64), 1
+    while True:
+        keys = ranks * (len(names) + 1)
+        keys[:-reach] += ranks[reach:] + 1
+        order = keys.argsort()
+        ranks[order] = np.cumsum(np.diff(keys.take(order), prepend=-1) > 0) - 1
+        if ranks[order[-1]] == len(names) - 1:
+            return order
+        reach *= 2
+
+
 class _Level:
     """One text of the recursion.
 
-    Below the bytes, a symbol is the middle of the stretch that its suffixes take in the suffix array.
-    So a queue page of neighbouring symbols is either small or holds just one.
+    Below the bytes, a symbol is the middle of the stretch that its suffixes take in the suffix
+    array. So a queue page of neighbouring symbols is either small or holds just one.
     """
 
     def __init__(self, text: np.ndarray, symbols: int, page_bits: int, workspace: Workspace):
@@ -39,7 +55,7 @@ class _Level:
         valleys = self._sorted_valleys()
         shared = self.workspace.array(len(valleys), np.min_scalar_type(cap))
         for block in self.workspace.blocks(len(valleys) - 1 if cap else 0):
-            shared[1:][block] = self._compare(valleys[block], valleys[1:][block], cap)
+            shared[1:][block] = self._compare(valleys[block], valleys[1:][block], cap, 16)
         return self._induce(valleys, shared, cap)
 
     def _sorted_valleys(self) -> np.ndarray:
@@ -49,8 +65,11 @@ class _Level:
         by_substring, names, all_differ = self._name(valleys)
         if all_differ:
             return by_substring
-        page_bits = len(names).bit_length() // 2 + 1
-        order, _ = _Level(names, len(names), page_bits, self.workspace).sort()
+        if len(names) * DOUBLING_BYTES <= self.workspace.array_bytes:
+            order = _sorted_by_doubling(names)
+        else:
+            page_bits = len(names).bit_length() // 2 + 1
+            order, _ = _Level(names, len(names), page_bits, self.workspace).sort()
         for block in self.workspace.blocks(len(order)):
             by_substring[block] = valleys[order[block]]
         return by_substring
@@ -77,15 +96,16 @@ class _Level:
         rough, _ = self._induce(valleys, None, 0)
         kept = Tape(space, self.position_type)
         for block in space.blocks(len(rough)):
-            kept.append(rough[block][noted[rough[block]] > 0])
+            kept.append(rough[block].compress(noted.take(rough[block]) > 0))
         ordered = kept.written()
 
         changes = Tape(space, np.int64)
         changes.append([0])
         for block in space.blocks(count - 1):
             one, other = ordered[block], ordered[1:][block]
-            length = np.where(noted[one] == noted[other], noted[one], 0)
-            differ = self._compare(one, other, length) < noted[one]
+            lengths = noted.take(ordered[block.start : block.stop + 1])
+            length = lengths[1:] * (lengths[1:] == lengths[:-1])
+            differ = self._compare(one, other, length, 4) < lengths[1:]
             changes.append(np.flatnonzero(differ) + block.start + 1)
         changes.append([count])
         bounds = changes.written()
@@ -114,7 +134,7 @@ class _Level:
             raise ValueError("a shard of several gigabytes does not fit the queue's 64-bit tuples")
 
         def keys_at(positions):
-            symbols = text[positions].astype(np.int64)
+            symbols = text.take(positions).astype(np.int64)
             return (symbols if upwards else top - symbols) << 1
 
         capacities = self.capacities if upwards else self.capacities[::-1]
@@ -140,33 +160,42 @@ class _Level:
                 count = 1 + np.count_nonzero(keys[1:] <= due[:-1])
             queue.drop(count)
             parents = np.flatnonzero(induces[:count])
-            pushed = before[parents] << shift | positions[parents] - 1
+            before = before.take(parents)
+            pushed = before << shift | positions.take(parents) - 1
             wanted = np.flatnonzero(keys[:count] & 1 == 0) if upwards else slice(count)
             popped.append(positions[wanted])
             if cap:
                 shared = items >> position_bits & (1 << cap.bit_length()) - 1
-                shared[:1], previous = self._compare(previous, positions[:1], cap), positions[-1:]
+                shared[:1] = self._compare(previous, positions[:1], cap, cap)
+                previous = positions[-1:]
                 lengths.append(shared[wanted])
-                pushed |= gaps.induced(shared, parents, before[parents] >> 1) << position_bits
+                pushed |= gaps.induced(shared, parents, before >> 1) << position_bits
             queue.push(pushed)
         lengths.append([0])
         return popped.written()[::-1], lengths.written()[:0:-1]
 
-    def _compare(self, one: np.ndarray, other: np.ndarray, limit) -> np.ndarray:
-        """How many symbols, up to ``limit``, the suffixes at these positions share."""
+    def _compare(self, one: np.ndarray, other: np.ndarray, limit, stride: int) -> np.ndarray:
+        """How many symbols, up to ``limit``, two suffixes share, comparing ``stride`` at a time."""
         text = self.text
-        limit = np.minimum(limit, len(text) - np.maximum(one, other))
-        views = [(text, 1)]
-        if text.itemsize == 1 and len(text) >= 8:
-            views.insert(0, (np.ndarray(len(text) - 7, np.uint64, text, strides=(1,)), 8))
+        stride = min(stride, len(text))
+        row_type = np.dtype((np.void, stride * text.itemsize))
+        rows = np.ndarray(len(text) - stride + 1, row_type, text, strides=text.strides)
+        room = len(text) - np.maximum(one, other)
+        limit = np.minimum(limit, room)
         shared = np.zeros(len(one), np.int64)
-        for view, width in views:
-            going = np.flatnonzero(shared + width <= limit)
-            while len(going):
-                going = going[view[one[going] + shared[going]] == view[other[going] + shared[going]]]
-                shared[going] += width
-                going = going[shared[going] + width <= limit[going]]
-        return shared
+        going, done = np.flatnonzero((limit > 0) & (room >= stride)), 0
+        while len(going):
+            left, right = (rows[side[going] + done].view(text.dtype) for side in (one, other))
+            differ = (left != right).reshape(-1, stride)
+            first = differ.argmax(axis=1)
+            whole = (first == 0) & ~differ[:, 0]
+            shared[going] = done + first + whole * stride
+            going, done = going[whole], done + stride
+            going = going[(limit[going] > done) & (room[going] >= done + stride)]
+        near_end = np.flatnonzero((shared < limit) & (room < shared + stride))
+        if len(near_end):
+            shared[near_end] = self._compare(one[near_end], other[near_end], limit[near_end], 1)
+        return np.minimum(shared, limit)
 
 
 class _Gaps:

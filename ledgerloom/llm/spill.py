@@ -1,6 +1,5 @@
 """Arrays, tapes and a priority queue that a task keeps on disk once they are large."""
 
-import math
 import os
 import tempfile
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ class Workspace:
 
     folder: str | None
     array_bytes: int = 32 << 20
-    block: int = 1 << 16
+    block: int = 1 << 14
 
     def array(self, length: int, dtype) -> np.ndarray:
         """A new array of zeros."""
@@ -75,8 +74,10 @@ class PagedQueue:
     ):
         lanes = np.repeat(capacities, 2)
         self._items = workspace.array(int(lanes.sum()), np.int64)
-        self._heads = np.cumsum(lanes) - lanes
-        self._tails = self._heads.copy()
+        self._tails = np.cumsum(lanes) - lanes
+        self._heads = self._tails.tolist()
+        self._lane_type = np.min_scalar_type(len(lanes) - 1)
+        self._key_type = np.min_scalar_type((2 << page_bits) - 1)
         self._single, self._page_bits, self._shift = single, page_bits, shift
         self._block, self._page, self._front = workspace.block, 0, self._items[:0]
 
@@ -84,11 +85,11 @@ class PagedQueue:
         """Add items, none with a key below that of an item already dropped."""
         keys = items >> self._shift
         lanes = (keys >> self._page_bits & ~1) | (keys & 1)
-        order = np.argsort(lanes.astype(np.min_scalar_type(len(self._tails))), kind="stable")
+        order = lanes.astype(self._lane_type).argsort(kind="stable")
         counts = np.bincount(lanes, minlength=len(self._tails))
         self._tails += counts
-        places = np.repeat(self._tails - np.cumsum(counts), counts) + np.arange(len(items))
-        self._items[places] = items[order]
+        places = (self._tails - counts.cumsum()).take(lanes.take(order)) + np.arange(len(items))
+        self._items[places] = items.take(order)
 
     def peek(self) -> np.ndarray:
         """Some of the first items in order; none only if the queue is empty."""
@@ -102,8 +103,7 @@ class PagedQueue:
                 merged = np.concatenate([self._front, self._take(early), self._take(late)])
                 if len(merged) > len(self._front):
                     keys = merged >> self._shift & (2 << self._page_bits) - 1
-                    keys = keys.astype(np.min_scalar_type(2 << self._page_bits))
-                    self._front = merged[np.argsort(keys, kind="stable")]
+                    self._front = merged.take(keys.astype(self._key_type).argsort(kind="stable"))
             if len(self._front):
                 break
             self._page += 1
@@ -113,7 +113,7 @@ class PagedQueue:
         """Remove the first ``count`` of the items last peeked at."""
         self._front = self._front[count:]
 
-    def _take(self, lane: int, most: float = math.inf) -> np.ndarray:
-        head = self._heads[lane]
-        self._heads[lane] = end = min(self._tails[lane], head + most)
-        return self._items[head:end]
+    def _take(self, lane: int, most: int | None = None) -> np.ndarray:
+        taken = self._items[self._heads[lane] : self._tails[lane]][:most]
+        self._heads[lane] += len(taken)
+        return taken

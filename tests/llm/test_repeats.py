@@ -43,7 +43,8 @@ def test_suffix_array_and_shared_lengths_on_disk(tmp_path, seed):
     alphabet = [b"a", b"ab", b"\x00\xff", b"abcd", bytes(range(256))][seed % 5]
     text = bytes(rng.choices(alphabet, k=[0, 1, 2, 9, 150, 400][seed // 5]))
     text += text[: rng.randint(1, 20)] * rng.randint(0, 12)
-    cap, workspace = rng.choice([3, 100, 300]), Workspace(str(tmp_path), 64, rng.choice([7, 500]))
+    cap = rng.choice([3, 100, 300])
+    workspace = Workspace(str(tmp_path), rng.choice([64, 64, 4096]), rng.choice([7, 500]))
     order, shared = suffix_array(np.frombuffer(text, np.uint8), workspace, cap)
     suffixes = sorted(text[at:] for at in range(len(text)))
     assert [text[at:] for at in order] == suffixes
