@@ -17,7 +17,6 @@ from ledgerloom.learning.search import TRIALS
 from ledgerloom.learning.split import SEED
 from ledgerloom.operators.heights import END_HEIGHT, FIRST_HEIGHT
 from ledgerloom.operators.ingest import tip_heights
-from ledgerloom.operators.transfers import of_year
 from ledgerloom.plans import checks, derived, live, loads, modelling, nightly, snapshots
 from ledgerloom.session import build_session
 from ledgerloom.sources import files
@@ -85,7 +84,7 @@ STORED = option("--stored", "use the stored snapshot, not the edge table", actio
 def _graph(ledger: Warehouse, year: int | None, stored: bool) -> Snapshot | DataFrame:
     if stored:
         return snapshots.SnapshotStore(ledger.spark, ledger.snapshots).load(year)
-    return of_year(ledger.transfers.read(), year)
+    return ledger.transfers.read_period(year)
 
 
 def _digraph(ledger: Warehouse, year: int | None, stored: bool) -> Digraph:

@@ -54,16 +54,21 @@ def _closing(year: Column) -> Column:
     return F.make_date(year, F.lit(CLOSING_MONTH), F.lit(CLOSING_DAY)).cast("timestamp_ntz")
 
 
-def in_year(date: Column, year: int) -> Column:
-    """Whether ``date`` lies in the year's window, both ends included. Pushes down to Parquet."""
-    return date.between(_closing(F.lit(year - 1)), _closing(F.lit(year)))
+def period_ends(period: int | tuple[datetime, datetime]) -> list[Column]:
+    """The first and the last instant of a period."""
+    if isinstance(period, tuple):
+        return [F.lit(end.isoformat()).cast("timestamp_ntz") for end in period]
+    return [_closing(F.lit(period - 1)), _closing(F.lit(period))]
 
 
 def in_period(date: Column, period: Period) -> Column:
-    """Whether ``date`` lies in the period, both ends included. Pushes down to Parquet."""
-    if isinstance(period, tuple):
-        return date.between(*(F.lit(end.isoformat()).cast("timestamp_ntz") for end in period))
-    return F.lit(True) if period is None else in_year(date, period)
+    """Whether ``date`` lies in the period, both ends included."""
+    return F.lit(True) if period is None else date.between(*period_ends(period))
+
+
+def month_of(date: Column) -> Column:
+    """The calendar month as a number such as 201305."""
+    return F.year(date) * 100 + F.month(date)
 
 
 def years_of(date: Column) -> Column:

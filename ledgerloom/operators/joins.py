@@ -7,7 +7,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.time import epoch_seconds
 from ledgerloom.sources.scratch import Saved
 
 # About 40 MB of hashes.
@@ -57,7 +56,7 @@ def narrowed(rows: DataFrame, keys: Saved) -> DataFrame:
 def near(keys: DataFrame) -> Column:
     """A condition that Parquet can prune by, true of all values in the one column of ``keys``.
 
-    It names a few keys themselves, and of many numbers or times the narrow ranges in which they
+    It names a few keys themselves, and of many numbers or days the narrow ranges in which they
     lie, so one stray key costs one more range rather than everything in between.
     """
     [(name, kind)] = keys.dtypes
@@ -65,14 +64,11 @@ def near(keys: DataFrame) -> Column:
     if kind == "string":
         few = [row[0] for row in keys.distinct().take(PRUNING_RANGES + 1)]
         return key.isin(few) if len(few) <= PRUNING_RANGES else F.lit(True)
-    place = epoch_seconds(key.cast("timestamp_ntz")) if kind in ("date", "timestamp_ntz") else key
-    place = place.cast("double")
+    place = (F.unix_date(key) if kind == "date" else key).cast("double")
     width = keys.agg((F.max(place) - F.min(place) + 1) / PRUNING_RANGES).scalar()
     cells = keys.withColumn("_cell", F.rint(place / width)).groupBy("_cell")
-    # The bounds travel as text, which no time zone can shift.
-    ranges = cells.agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()
-    inside = [key.between(*(F.lit(end).cast(kind) for end in ends)) for _, *ends in ranges]
-    return reduce(or_, inside, F.lit(False))
+    ranges = cells.agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(low, high) for _, low, high in ranges), F.lit(False))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

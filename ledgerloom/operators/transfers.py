@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.time import DECAY_RATE, age_in_days, decay, in_year, years_of
+from ledgerloom.functions.time import DECAY_RATE, age_in_days, decay, in_period, years_of
 from ledgerloom.operators.ordering import totals_before
 from ledgerloom.operators.profile import value_spread
 
@@ -25,7 +25,7 @@ COMPARED_DAYS = 365
 
 def of_year(transfers: DataFrame, year: int | None) -> DataFrame:
     """The transfers in a year's window, or all of them for None."""
-    return transfers if year is None else transfers.where(in_year(F.col("date"), year))
+    return transfers.where(in_period(F.col("date"), year))
 
 
 def by_year(transfers: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """Jobs that derive tables from the ledger: the daily summary, the edge table and its snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.time import DECAY_RATE, Period
+from ledgerloom.functions.time import DECAY_RATE, Period, month_of
 from ledgerloom.graph.snapshot import Snapshot
 from ledgerloom.operators import daily, edges
-from ledgerloom.operators.joins import near
 from ledgerloom.plans.snapshots import SnapshotStore
 from ledgerloom.sources.datasets import read_dataset
 from ledgerloom.sources.scratch import save
 from ledgerloom.sources.table import Table
-from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.sources.warehouse import Warehouse, edge_table_at
 
 
 def build_daily_summary(ledger: Warehouse) -> int:
@@ -38,8 +38,9 @@ def build_edge_table(
         read_dataset(spark, outputs, schemas.OUTPUTS),
         read_dataset(spark, labels, schemas.LABELS),
     )
-    # Each file holds one range of dates, so a window of time skips all other files.
-    return Table(spark, target, schemas.TRANSFERS).replace(transfers.orderBy("date", "txid"))
+    # Gathering each month keeps the files few; adaptive execution splits a large one again.
+    by_month = transfers.withColumn("month", month_of(F.col("date"))).hint("rebalance", "month")
+    return edge_table_at(spark, target).replace(by_month)
 
 
 def build_ledger_edges(ledger: Warehouse) -> int:
@@ -58,11 +59,13 @@ def build_ledger_edges(ledger: Warehouse) -> int:
 def merge_edges(target: Table, delivery: DataFrame) -> int:
     """Append the delivered edges that ``target`` lacks; return how many. Safe to repeat.
 
-    An equal row has an equal date, so only the stored rows near the delivery's dates are read.
+    An equal row has an equal date, so only the files of the delivery's months are read.
     """
     target.finish_swap()
-    new = save(delivery.distinct())
-    stored = target.read_or_empty().where(near(new.rows.select("date")))
+    if not target.exists():
+        return target.append(delivery.distinct())
+    new = save(delivery.distinct(), months=F.collect_set(month_of(F.col("date"))))
+    stored = target.read_months(lambda month: month.isin(list(new.metrics["months"])))
     added = target.append_sorted(new.rows.join(stored, stored.columns, "left_anti"), "date")
     new.discard()
     return added
@@ -83,7 +86,7 @@ def ledger_to_snapshot(
 def build_snapshot(ledger: Warehouse, period: Period, rate: float = DECAY_RATE) -> Snapshot:
     """Store the edge table's snapshot for a period, and load it back."""
     store = SnapshotStore(ledger.spark, ledger.snapshots)
-    store.build(ledger.transfers.read(), period, rate)
+    store.build(ledger.transfers.read_period(period), period, rate)
     return store.load(period)
 
 

@@ -8,6 +8,7 @@ from ledgerloom.operators.transfers import PAIR, YEAR, address_pairs, by_year
 from ledgerloom.plans.snapshots import extract_top_subgraph, measure_snapshot
 from ledgerloom.queries.snapshots import stored_snapshot
 from ledgerloom.queries.transfers import CENTRALITY_YEAR, SNAPSHOT_YEAR, read_transfers
+from ledgerloom.sources.scratch import releases_its_steps
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -29,6 +30,7 @@ def yearly_graph_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return digraph.graph_measures(digraph.degrees(pairs, [YEAR]), [YEAR])
 
 
+@releases_its_steps
 def graph_top_addresses(
     spark: SparkSession, data_dir: str, year: int = CENTRALITY_YEAR
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def graph_top_addresses(
     return reports.top_addresses(_graph(spark, data_dir, year))
 
 
+@releases_its_steps
 def graph_measures_report(
     spark: SparkSession, data_dir: str, year: int = SNAPSHOT_YEAR
 ) -> DataFrame:
@@ -57,11 +60,13 @@ def graph_top_subgraph(spark: SparkSession, data_dir: str, year: int = SNAPSHOT_
     return extract_top_subgraph(transfers, Warehouse.in_scratch(spark).reports)
 
 
+@releases_its_steps
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of addresses that can reach each other through payments, over all history."""
     return components.strong_components(_graph(spark, data_dir))
 
 
+@releases_its_steps
 def largest_component_subgraph(
     spark: SparkSession, data_dir: str, year: int = SNAPSHOT_YEAR
 ) -> DataFrame:
@@ -72,6 +77,7 @@ def largest_component_subgraph(
     return inside.select(*PAIR, "transfer_count")
 
 
+@releases_its_steps
 def hop_distances_from_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest hops from the five widest senders to every address they reach."""
     graph = _graph(spark, data_dir)
@@ -79,11 +85,13 @@ def hop_distances_from_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.hop_distances(graph, senders)
 
 
+@releases_its_steps
 def average_path_length(spark: SparkSession, data_dir: str, year: int = SNAPSHOT_YEAR) -> DataFrame:
     """The exact mean shortest path length in a year's strongly connected core."""
     return paths.core_path_length(_graph(spark, data_dir, year)).drop("component")
 
 
+@releases_its_steps
 def closeness_centrality(
     spark: SparkSession, data_dir: str, year: int = CENTRALITY_YEAR
 ) -> DataFrame:
@@ -91,6 +99,7 @@ def closeness_centrality(
     return paths.closeness(_graph(spark, data_dir, year))
 
 
+@releases_its_steps
 def betweenness_centrality(
     spark: SparkSession, data_dir: str, year: int = CENTRALITY_YEAR
 ) -> DataFrame:
@@ -98,17 +107,20 @@ def betweenness_centrality(
     return paths.betweenness(_graph(spark, data_dir, year))
 
 
+@releases_its_steps
 def approx_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated mean shortest path length in the core of the whole-history graph."""
     return paths.core_path_length(_graph(spark, data_dir), paths.DISTANCE_SAMPLE).drop("total_hops")
 
 
+@releases_its_steps
 def approx_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated closeness of every address in the whole-history graph."""
     estimates = paths.closeness(_graph(spark, data_dir), paths.DISTANCE_SAMPLE)
     return estimates.select("address", "closeness")
 
 
+@releases_its_steps
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated betweenness of every address in the whole-history graph."""
     return paths.betweenness(_graph(spark, data_dir), paths.BETWEENNESS_SAMPLE)

@@ -12,7 +12,7 @@ CENTRALITY_YEAR = 2022
 
 def read_transfers(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The stored transfers in a year's window, or all of them."""
-    return ops.of_year(Warehouse(spark, data_dir).transfers.read(), year)
+    return Warehouse(spark, data_dir).transfers.read_period(year)
 
 
 def edge_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ the planner a true size for the joins that follow.
 """
 
 import tempfile
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from ledgerloom.sources import files
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
+_steps_of_job: ContextVar[list["Saved"]] = ContextVar("steps_of_job")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -53,10 +57,17 @@ class Saved:
 
     def discard(self) -> None:
         """Free the space; ``rows`` cannot be read afterwards."""
-        files.discard(self.rows.sparkSession, self.folder)
+        if files.exists(self.rows.sparkSession, self.folder):
+            files.discard(self.rows.sparkSession, self.folder)
 
 
-def write_measured(rows: DataFrame, folder: str, rows_per_file: int = 0, **metrics: Column) -> dict:
+def write_measured(
+    rows: DataFrame,
+    folder: str,
+    rows_per_file: int = 0,
+    partition_by: Sequence[str] = (),
+    **metrics: Column,
+) -> dict:
     """Write a new Parquet folder; return its ``row_count`` and the aggregates, in the same pass."""
     observation = Observation()
     aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
@@ -64,7 +75,8 @@ def write_measured(rows: DataFrame, folder: str, rows_per_file: int = 0, **metri
     # Once the rows are written nothing needs their shuffle files, which would otherwise stay on the
     # executors' disks until the next garbage collection.
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, True):
-        observed.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        writer = observed.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
     return observation.get
 
 
@@ -74,7 +86,9 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
     folder = scratch_folder(spark, "step")
     measured = write_measured(rows, folder, **metrics)
     written = spark.read.schema(rows.schema).parquet(folder)
-    return Saved(written, measured.pop("row_count"), measured, folder)
+    saved = Saved(written, measured.pop("row_count"), measured, folder)
+    _steps_of_job.get([]).append(saved)
+    return saved
 
 
 def read_all(steps: list[Saved]) -> DataFrame:
@@ -86,3 +100,23 @@ def read_all(steps: list[Saved]) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once, for a result that several plans read."""
     return save(rows).rows
+
+
+def releases_its_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job leave only its result in scratch space, and nothing at all if it fails."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        steps: list[Saved] = []
+        outer = _steps_of_job.set(steps)
+        try:
+            try:
+                result = job(*arguments, **options)
+            finally:
+                _steps_of_job.reset(outer)
+            return materialize(result)
+        finally:
+            for step in steps:
+                step.discard()
+
+    return run

@@ -13,10 +13,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.time import Period, month_of, period_ends
 from ledgerloom.operators.joins import near, stack, unmatched
 from ledgerloom.sources import files
 from ledgerloom.sources.literals import frame_of
@@ -24,6 +25,7 @@ from ledgerloom.sources.scratch import save, write_measured
 
 INCOMING = "_incoming"
 _NOTE = "_REPLACES"
+_MONTH = "month"
 
 # Once sorted appends have left so many files below this size, the next one merges them.
 SMALL_FILES = 64
@@ -38,7 +40,9 @@ class UnconfirmedWrite(RuntimeError):
 class Table:
     """The table at ``path``. Without a ``schema`` it has whatever columns are stored or written.
 
-    ``order`` names the columns that consolidation sorts its files by.
+    ``order`` names the columns that consolidation sorts its files by. With ``monthly``, the name of
+    a time column, each file holds one month and says so in its name. Spark cannot skip by Parquet's
+    statistics of times without a zone, and partition folders would add a column to the table.
     """
 
     spark: SparkSession
@@ -46,6 +50,7 @@ class Table:
     schema: StructType | None = None
     order: Sequence[str] = ()
     read_only: bool = False
+    monthly: str | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever written here."""
@@ -64,6 +69,19 @@ class Table:
         """The current rows; none for a table that is still to be created."""
         return self.read() if self.exists() else frame_of(self.spark, [], self.schema)
 
+    def read_months(self, wanted: Callable[[Column], Column]) -> DataFrame:
+        """The rows of all files but those whose name gives a ``month_of`` that is not wanted."""
+        month = F.regexp_extract("_metadata.file_name", f"^{_MONTH}(-?[0-9]+)-", 1).try_cast("int")
+        return self.read().where(month.isNull() | wanted(month))
+
+    def read_period(self, period: Period) -> DataFrame:
+        """The rows of a monthly table that lie in the period; other months are not opened."""
+        if period is None:
+            return self.read()
+        start, end = period_ends(period)
+        rows = self.read_months(lambda month: month.between(month_of(start), month_of(end)))
+        return rows.where(F.col(self.monthly).between(start, end))
+
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> int:
         """Add rows, cast to the declared types, and return how many they were."""
         return self.swap_in(rows, rows_per_file=rows_per_file)
@@ -73,7 +91,8 @@ class Table:
         added = self.append(rows.sortWithinPartitions(key))
         sizes = files.sizes_in(self.spark, self.path)
         small = [name for name, size in sizes.items() if size < SMALL_FILE_BYTES]
-        if len(small) >= SMALL_FILES:
+        months = {name.partition("-")[0] for name in small}
+        if len(small) - len(months) + 1 >= SMALL_FILES:
             merged = math.ceil(sum(map(sizes.get, small)) / SMALL_FILE_BYTES / 4)
             ranges = self._scan(self._paths(small)).repartitionByRange(merged, key)
             self.swap_in(ranges.sortWithinPartitions(key), small)
@@ -123,7 +142,7 @@ class Table:
             raise ValueError(f"{self.path} has partition folders; rewrite it before adding files")
         rows, folder = self._typed(rows), self.new_folder(INCOMING, "write")
         try:
-            count = write_measured(rows, folder, rows_per_file)["row_count"]
+            count = self._write(rows, folder, rows_per_file)
             if expected is not None:
                 count = self.spark.read.schema(rows.schema).parquet(folder).count()
                 if count != expected:
@@ -155,6 +174,20 @@ class Table:
         self._check_writable()
         return files.new_folder(f"{self.path}/{area}", prefix)
 
+    def _write(self, rows: DataFrame, folder: str, rows_per_file: int) -> int:
+        if not self.monthly:
+            return write_measured(rows, folder, rows_per_file)["row_count"]
+        dated = rows.withColumn(_MONTH, month_of(F.col(self.monthly)))
+        parts = files.new_folder(folder, "_months")
+        count = write_measured(dated, parts, rows_per_file, [_MONTH])["row_count"]
+        for part in files.names_in(self.spark, parts):
+            for name in files.names_in(self.spark, f"{parts}/{part}"):
+                flat = f"{folder}/{part.replace('=', '')}-{name}"
+                files.move(self.spark, f"{parts}/{part}/{name}", flat)
+        if not count:
+            rows.limit(0).write.mode("append").parquet(folder)
+        return count
+
     def _check_writable(self) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is opened read-only")

@@ -13,6 +13,11 @@ from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.table import Table
 
 
+def edge_table_at(spark: SparkSession, path: str) -> Table:
+    """A table of transfers, kept in files of one month each."""
+    return Table(spark, path, schemas.TRANSFERS, order=["date"], monthly="date")
+
+
 class Warehouse:
     """Names the tables under ``root``, each at ``<name>.parquet``. None of them needs to exist."""
 
@@ -24,7 +29,7 @@ class Warehouse:
         self.inputs = self.table("tx_inputs", schemas.INPUTS)
         self.outputs = self.table("tx_outputs", schemas.OUTPUTS)
         self.labels = self.table("address_behavior", schemas.LABELS)
-        self.transfers = self.table("address_transfers", schemas.TRANSFERS, "date")
+        self.transfers = edge_table_at(spark, f"{self.root}/address_transfers.parquet")
         self.daily_summary = self.table("daily_summary", schemas.DAILY_SUMMARY)
         self.review_requests = self.table("review_requests", schemas.REVIEW_REQUESTS)
         self.attention_weights = self.table("attention_weights", schemas.ATTENTION_WEIGHTS)

@@ -85,9 +85,9 @@ def data_files(path) -> list[Path]:
     return sorted(Path(path).rglob("part-*.parquet"))
 
 
-def spoil_rows(path) -> None:
+def spoil_rows(files) -> None:
     """Made-up damage: the files keep their footers, but any attempt to read their rows fails."""
-    for file in data_files(path):
+    for file in files:
         content = file.read_bytes()
         footer = int.from_bytes(content[-8:-4], "little") + 8
         file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])

@@ -1,5 +1,7 @@
 """The properties that matter on large data: split hot keys, sliced ordering and pushed filters."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from ledgerloom.operators.heights import height_gaps
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordering import number_randomly, totals_before
 from ledgerloom.operators.responses import responses_to
-from ledgerloom.operators.transfers import label_codes
+from ledgerloom.operators.transfers import label_codes, of_year
+from ledgerloom.plans.derived import build_ledger_edges, merge_edges
 from ledgerloom.queries import loads, loads_sql
 from ledgerloom.queries.transfers import read_transfers
 from ledgerloom.sources.datasets import read_csv
@@ -24,6 +27,7 @@ from tests.support import (
     assert_same_rows,
     executed_plan,
     session_settings,
+    spoil_rows,
 )
 
 
@@ -119,6 +123,19 @@ def test_a_large_csv_file_without_line_breaks_is_read_in_pieces(spark, tmp_path)
         assert_same_rows(labels, rows)
 
 
+def test_windows_and_merges_skip_the_edge_files_of_other_months(spark, sample_dir):
+    ledger = Warehouse(spark, sample_dir).working_copy(empty=["transfers"])
+    edge_count = build_ledger_edges(ledger)
+    plain = spark.read.parquet(ledger.transfers.path)
+    assert (plain.schema, plain.count()) == (schemas.TRANSFERS, edge_count)
+    expected = save(of_year(plain, 2023))
+    november = list(Path(ledger.transfers.path).glob("month202211-*"))
+    assert expected.count and november
+    spoil_rows(november)
+    assert_same_rows(ledger.transfers.read_period(2023), expected.rows.collect())
+    assert merge_edges(ledger.transfers, expected.rows) == 0
+
+
 def test_a_yearly_window_and_its_columns_reach_the_scan(spark, awkward_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         plan = executed_plan(read_transfers(spark, awkward_dir, 2013).select("txid"))

@@ -198,6 +198,19 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert (saved.count, saved.metrics) == (5, {"largest": 4})
 
 
+def test_a_job_can_leave_only_its_result_in_scratch_space(spark):
+    folders = []
+
+    @scratch.releases_its_steps
+    def job():
+        step = scratch.save(spark.range(3))
+        folders.append(step.folder)
+        return step.rows.where("id > 0")
+
+    assert_same_rows(job(), [(1,), (2,)])
+    assert not Path(*folders).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
