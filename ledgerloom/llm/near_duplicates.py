@@ -26,8 +26,8 @@ from ledgerloom.graph.undirected import connected_components, with_root
 from ledgerloom.llm.batches import derive_columns, lower_words, offsets_of, pieces
 from ledgerloom.llm.documents import IDENTITY, identity, let, packed, text_or_empty, unpacked
 from ledgerloom.llm.frequent import most_frequent
-from ledgerloom.operators.joins import lookup, stack
-from ledgerloom.sources.scratch import Saved, materialize, save
+from ledgerloom.operators.joins import lookup, narrowed, stack
+from ledgerloom.sources.scratch import Saved, materialize, read_all, save
 
 # The order knows at most so many frequent shingles, in a table of fixed size. It only saves work:
 # any order gives the same result.
@@ -271,12 +271,18 @@ def _connect(
 ) -> tuple[Saved, DataFrame]:
     """The components of all links, and the links that were verified on the way."""
     alone = {"root": F.col("node"), "length": F.col("others") + 1, "outside": F.lit(True)}
-    listed, held, found = entries.withColumns(alone), [], []
+    listed, held, tried, found = entries.withColumns(alone), [], [], []
     open_pairs, last = float("inf"), every_link
     while True:
         probes = listed.where("outside") if last else _leaders(listed)
-        found.append(save(_verified(_candidates(probes, listed, limit), sets, limit)))
-        links = stack(step.rows for step in found)
+        candidates = _candidates(probes, listed, limit)
+        if tried:
+            candidates = candidates.join(read_all(tried), ["node", "other"], "anti")
+        tried.append(save(candidates))
+        ends = save(tried[-1].rows.selectExpr("stack(2, node, other) AS node").distinct())
+        found.append(save(_verified(tried[-1].rows, narrowed(sets, ends), limit)))
+        ends.discard()
+        links = read_all(found)
         if len(found) == 1 or found[-1].count:
             components = connected_components(links.select("node", "other"))
             held.append(components)
@@ -289,7 +295,7 @@ def _connect(
             break
         listed, before, open_pairs = rest.rows, open_pairs, rest.metrics["pairs"]
         last = open_pairs <= PAIRS_PER_ENTRY * rest.count or open_pairs > before / 2
-    for step in held:
+    for step in held + tried:
         if step is not components:
             step.discard()
     return components, links
