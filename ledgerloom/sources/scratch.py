@@ -6,9 +6,9 @@ the planner a true size for the joins that follow.
 
 import tempfile
 from collections.abc import Callable, Sequence
-from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import wraps
+from threading import get_ident
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from ledgerloom.sources import files
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
-_steps_of_job: ContextVar[list["Saved"]] = ContextVar("steps_of_job")
+
+# Per thread, the folders saved by the job it is running.
+_steps_of_job: dict[int, list[str]] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -57,8 +59,7 @@ class Saved:
 
     def discard(self) -> None:
         """Free the space; ``rows`` cannot be read afterwards."""
-        if files.exists(self.rows.sparkSession, self.folder):
-            files.discard(self.rows.sparkSession, self.folder)
+        files.discard(self.rows.sparkSession, self.folder)
 
 
 def write_measured(
@@ -86,9 +87,8 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
     folder = scratch_folder(spark, "step")
     measured = write_measured(rows, folder, **metrics)
     written = spark.read.schema(rows.schema).parquet(folder)
-    saved = Saved(written, measured.pop("row_count"), measured, folder)
-    _steps_of_job.get([]).append(saved)
-    return saved
+    _steps_of_job.get(get_ident(), []).append(folder)
+    return Saved(written, measured.pop("row_count"), measured, folder)
 
 
 def read_all(steps: list[Saved]) -> DataFrame:
@@ -103,20 +103,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def releases_its_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job leave only its result in scratch space, and nothing at all if it fails."""
+    """Make a job compute its result and then free every other step that it saved."""
 
     @wraps(job)
     def run(*arguments, **options) -> DataFrame:
-        steps: list[Saved] = []
-        outer = _steps_of_job.set(steps)
+        if get_ident() in _steps_of_job:
+            return job(*arguments, **options)
+        _steps_of_job[get_ident()] = []
         try:
-            try:
-                result = job(*arguments, **options)
-            finally:
-                _steps_of_job.reset(outer)
-            return materialize(result)
+            result = save(job(*arguments, **options))
         finally:
-            for step in steps:
-                step.discard()
+            folders = _steps_of_job.pop(get_ident())
+        for folder in folders:
+            if folder != result.folder and files.exists(result.rows.sparkSession, folder):
+                files.discard(result.rows.sparkSession, folder)
+        return result.rows
 
     return run
