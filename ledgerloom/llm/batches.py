@@ -79,5 +79,7 @@ def derive_columns(
             *passed, values = piece.columns
             computed = [pa.array(column, kind) for column, kind in zip(compute(values), types)]
             yield pa.record_batch(passed + computed, names=schema.names)
+        # Workers outlive their tasks, and would sit on Arrow's freed buffers while idle.
+        pa.default_memory_pool().release_unused()
 
     return given.toDF(*[f"c{at}" for at in range(len(names) + 1)]).mapInArrow(run, schema)

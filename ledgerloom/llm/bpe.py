@@ -26,7 +26,11 @@ from ledgerloom.llm.documents import text_or_empty
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers so many pairs of tokens and encoded pieces; a long piece counts as several.
-REMEMBERED = 400_000
+REMEMBERED = 340_000
+
+# A pair of ids is held as one number.
+_ID_BITS = 31
+_NO_TOKEN = -1
 
 
 @dataclass(frozen=True)
@@ -48,9 +52,11 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """The rows with ``token_ids`` in place of ``text``; no shuffle, and no special tokens.
 
+    ``round_trip`` also adds what ``decode`` would, without a second Python worker per task.
+
     Null and empty texts give no ids. Time is linear in a text's length, however long its pieces.
     Every row is encoded by itself, repeated or not; other columns, null or not, pass through, but
     an earlier ``token_ids`` is replaced. No rows give no rows.
@@ -58,17 +64,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ranks, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
 
     def start_task():
-        split, encoder = regex.compile(pattern).findall, PrefixEncoder(ranks.value)
-        ids_of = _Memo(lambda piece: array("i", encoder.encode(piece.encode())).tobytes())
+        encoded, decoded = _encoder(ranks.value, pattern), _decoder(ranks.value)
 
         def compute(texts):
-            packed = [b"".join(map(ids_of.__getitem__, split(text))) for text in as_strings(texts)]
-            offsets = offsets_of([len(ids) // 4 for ids in packed])
-            return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))]
+            ids = encoded(texts)
+            return [ids, decoded(ids)] if round_trip else [ids]
 
         return compute
 
-    return derive_columns(docs, text_or_empty(), start_task, "token_ids array<int>", drop=("text",))
+    outputs = "token_ids array<int>" + (", decoded binary" if round_trip else "")
+    return derive_columns(docs, text_or_empty(), start_task, outputs, drop=("text",))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -76,34 +81,52 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ranks = rows.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
     def start_task():
-        by_id = {rank: token for token, rank in ranks.value.items()}
-        unknown = max(by_id) + 1
-        tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+        decoded = _decoder(ranks.value)
+        return lambda ids: [decoded(ids)]
 
-        def compute(lists):
-            ids = lists.flatten().fill_null(unknown).to_numpy()
-            spelled = tokens.take(np.minimum(ids.view(np.uint32), unknown))
-            offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            per_row = pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null())
-            return [pc.binary_join(per_row, b"")]
+    return derive_columns(rows, F.col("token_ids").cast("array<int>"), start_task, "decoded binary")
 
-        return compute
 
-    ids = F.col("token_ids").cast("array<int>")
-    return derive_columns(rows, ids, start_task, "decoded binary")
+def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
+    split, encoder = regex.compile(pattern).findall, PrefixEncoder(ranks)
+    ids_of = _Memo(
+        lambda piece: array("i", encoder.encode(piece.encode())).tobytes(),
+        weight=lambda piece: 1 + len(piece) // 32,
+    )
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        packed = [b"".join(map(ids_of.__getitem__, split(text))) for text in as_strings(texts)]
+        offsets = offsets_of([len(ids) // 4 for ids in packed])
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+    return encoded
+
+
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    by_id = {rank: token for token, rank in ranks.items()}
+    unknown = max(by_id) + 1
+    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        spelled = tokens.take(np.minimum(ids.view(np.uint32), unknown))
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+
+    return decoded
 
 
 class _Memo(dict):
-    """A function's results by argument, forgotten all at once when they become too many."""
+    """A function's results by argument, forgotten all at once when they weigh too much."""
 
-    def __init__(self, function: Callable):
-        self._function, self._weight = function, 0
+    def __init__(self, function: Callable, weight: Callable = lambda _: 1):
+        self._function, self._weight, self._held = function, weight, 0
 
     def __missing__(self, argument):
-        if self._weight >= REMEMBERED:
+        if self._held >= REMEMBERED:
             self.clear()
-            self._weight = 0
-        self._weight += 1 + len(argument) // 32
+            self._held = 0
+        self._held += self._weight(argument)
         self[argument] = result = self._function(argument)
         return result
 
@@ -112,19 +135,18 @@ class PrefixEncoder:
     """A byte string that is kept encoded while it is appended to or edited."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
+        self._ranks, self._tokens = ranks, {rank: token for token, rank in ranks.items()}
         self._longest = max(map(len, ranks))
-        self._growth = _Memo(self._merge_history)
-        self._may_follow = _Memo(self._stay_apart)
+        self._may_follow = _Memo(_PairJudge(ranks, self._tokens))
         self.data = b""
-        # The last token of data[:i]; the empty prefix has the empty token.
-        self._last = [b""]
+        # The id of the last token of data[:i].
+        self._last = [_NO_TOKEN]
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one piece of a split text. A piece that is a token is taken as it is."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        self.data, self._last = b"", [b""]
+        self.data, self._last = b"", [_NO_TOKEN]
         self.append(piece)
         return self.ids()
 
@@ -132,9 +154,8 @@ class PrefixEncoder:
         """The encoding of the bytes so far, read backwards off the stored last tokens."""
         ids, end = [], len(self.data)
         while end:
-            token = self._last[end]
-            ids.append(self._ranks[token])
-            end -= len(token)
+            ids.append(rank := self._last[end])
+            end -= len(self._tokens[rank])
         return ids[::-1]
 
     def append(self, more: bytes) -> None:
@@ -161,32 +182,28 @@ class PrefixEncoder:
         return len(new) + done
 
     def _advance(self, length: int) -> None:
-        data, last, ranks, may_follow = self.data, self._last, self._ranks, self._may_follow
+        data, last, rank_of, may_follow = self.data, self._last, self._ranks.get, self._may_follow
         for end in range(len(last), length + 1):
-            start = end - 1
-            while (token := data[start:end]) not in ranks or not may_follow[last[start], token]:
+            start, rank = end, None
+            while rank is None or not may_follow[last[start] << _ID_BITS | rank]:
                 start -= 1
-            last.append(token)
+                rank = rank_of(data[start:end])
+            last.append(rank)
 
-    def _merge_history(self, token: bytes) -> list[tuple[bytes, bytes, float]]:
-        """Per stage of a token's growth from bytes: first part, last part, next merge's rank."""
-        parts, stages = [token[at : at + 1] for at in range(len(token))], []
-        while True:
-            merges = [self._ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-            rank = min(merges, default=math.inf)
-            stages.append((parts[0], parts[-1], rank))
-            if rank == math.inf:
-                return stages
-            at = merges.index(rank)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether two tokens, growing side by side, are both finished without a merge across."""
-        left, right = pair
+
+class _PairJudge:
+    """Tells whether two tokens, growing side by side, are finished without a merge across."""
+
+    def __init__(self, ranks: dict[bytes, int], tokens: dict[int, bytes]):
+        self._ranks, self._tokens = ranks, tokens
+        self._growth = _Memo(lambda rank: _merge_history(tokens[rank], ranks))
+
+    def __call__(self, pair: int) -> bool:
+        left, right = divmod(pair, 1 << _ID_BITS)
         rights = self._growth[right]
-        if rights[-1][0] != right:
+        if rights[-1][0] != self._tokens[right]:
             return False
-        if not left:
+        if left == _NO_TOKEN:
             return True
         lefts, i, j = self._growth[left], 0, 0
         while True:
@@ -198,3 +215,16 @@ class PrefixEncoder:
             if left_rank == right_rank == math.inf:
                 return True
             i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
+
+
+def _merge_history(token: bytes, ranks: dict[bytes, int]) -> list[tuple[bytes, bytes, float]]:
+    """Per stage of a token's growth from its bytes: first part, last part, next merge's rank."""
+    parts, stages = [token[at : at + 1] for at in range(len(token))], []
+    while True:
+        merges = [ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+        rank = min(merges, default=math.inf)
+        stages.append((parts[0], parts[-1], rank))
+        if rank == math.inf:
+            return stages
+        at = merges.index(rank)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]

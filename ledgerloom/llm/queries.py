@@ -49,7 +49,7 @@ def with_token_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame
         "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return bpe.encode(docs, vocabulary, round_trip=True).withColumns(digests).drop("decoded")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
