@@ -17,9 +17,14 @@ from ledgerloom.llm.spill import PagedQueue, Tape, Workspace
 DOUBLING_BYTES = 64
 
 
-def suffix_array(text: np.ndarray, workspace: Workspace, cap: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes of bytes, and how many, up to ``cap``, each shares with the last."""
-    return _Level(text, 256, 0, workspace).sort(cap)
+def suffix_array(
+    text: np.ndarray, workspace: Workspace, cap: int, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted suffixes of bytes, and how many, up to ``cap``, each shares with the last.
+
+    Given flags for ``wanted`` positions, the last sweeps induce only those and their neighbours.
+    """
+    return _Level(text, 256, 0, workspace).sort(cap, wanted)
 
 
 def _sorted_by_doubling(names: np.ndarray) -> np.ndarray:
@@ -48,18 +53,34 @@ class _Level:
         for block in workspace.blocks(len(text)):
             self.capacities += np.bincount(text[block] >> page_bits, minlength=len(self.capacities))
 
-    def sort(self, cap: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def sort(self, cap: int = 0, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The suffix array and, given a ``cap``, the shared lengths."""
         if not len(self.text):
             return np.zeros(0, int), np.zeros(0, int)
-        valleys = self._sorted_valleys()
+        in_text_order = self._valleys()
+        valleys = self._sorted(in_text_order)
+        if wanted is not None:
+            valleys = self._inducing(wanted, in_text_order, valleys)
         shared = self.workspace.array(len(valleys), np.min_scalar_type(cap))
         for block in self.workspace.blocks(len(valleys) - 1 if cap else 0):
             shared[1:][block] = self._compare(valleys[block], valleys[1:][block], cap, 16)
         return self._induce(valleys, shared, cap)
 
-    def _sorted_valleys(self) -> np.ndarray:
-        valleys = self._valleys()
+    def _inducing(self, wanted: np.ndarray, valleys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+        """Those of the ``ordered`` valleys with a wanted position since the valley before."""
+        needed, previous = self.workspace.array(len(self.text), bool), 0
+        for block in self.workspace.blocks(len(valleys)):
+            starts, previous = np.append(previous, valleys[block][:-1]), valleys[block][-1]
+            needed[valleys[block]] = np.logical_or.reduceat(wanted[:previous], starts)
+        return self._marked(ordered, needed)
+
+    def _marked(self, positions: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        kept = Tape(self.workspace, self.position_type)
+        for block in self.workspace.blocks(len(positions)):
+            kept.append(positions[block].compress(marks.take(positions[block]) != 0))
+        return kept.written()
+
+    def _sorted(self, valleys: np.ndarray) -> np.ndarray:
         if len(valleys) < 2:
             return valleys
         by_substring, names, all_differ = self._name(valleys)
@@ -94,10 +115,7 @@ class _Level:
             noted[valleys[block]] = valleys[1:][block] - valleys[block] + 1
 
         rough, _ = self._induce(valleys, None, 0)
-        kept = Tape(space, self.position_type)
-        for block in space.blocks(len(rough)):
-            kept.append(rough[block].compress(noted.take(rough[block]) > 0))
-        ordered = kept.written()
+        ordered = self._marked(rough, noted)
 
         changes = Tape(space, np.int64)
         changes.append([0])
@@ -162,13 +180,13 @@ class _Level:
             parents = np.flatnonzero(induces[:count])
             before = before.take(parents)
             pushed = before << shift | positions.take(parents) - 1
-            wanted = np.flatnonzero(keys[:count] & 1 == 0) if upwards else slice(count)
-            popped.append(positions[wanted])
+            output = np.flatnonzero(keys[:count] & 1 == 0) if upwards else slice(count)
+            popped.append(positions[output])
             if cap:
                 shared = items >> position_bits & (1 << cap.bit_length()) - 1
                 shared[:1] = self._compare(previous, positions[:1], cap, cap)
                 previous = positions[-1:]
-                lengths.append(shared[wanted])
+                lengths.append(shared[output])
                 pushed |= gaps.induced(shared, parents, before >> 1) << position_bits
             queue.push(pushed)
         lengths.append([0])

@@ -211,7 +211,8 @@ def _later_windows(
         text.append(np.frombuffer(b"".join(batch["bytes"].to_pylist()), np.uint8))
     is_window.append([False])
     later = is_window.written()
-    _clear_firsts(later, *suffix_array(text.written(), workspace, length), length, workspace)
+    order, shared = suffix_array(text.written(), workspace, length, wanted=later)
+    _clear_firsts(later, order, shared, length, workspace)
 
     ids, versions, starts, offsets = (tape.written() for tape in origins.values())
     for block in workspace.blocks(text.length):
@@ -226,7 +227,7 @@ def _clear_firsts(
     is_window: np.ndarray, order: np.ndarray, shared: np.ndarray, length: int, workspace: Workspace
 ) -> None:
     """Unmark the first window in each stretch of suffixes that share ``length`` bytes."""
-    nowhere = open_first = len(order)
+    nowhere = open_first = len(is_window) - 1
     for block in workspace.blocks(len(order)):
         windows = np.where(is_window[order[block]], order[block], nowhere)
         stretches = np.flatnonzero(np.append(True, shared[block] < length))

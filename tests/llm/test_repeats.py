@@ -51,6 +51,13 @@ def test_suffix_array_and_shared_lengths_on_disk(tmp_path, seed):
     pairs = zip([b"", *suffixes], suffixes)
     assert shared.tolist() == [min(cap, len(os.path.commonprefix(pair))) for pair in pairs]
 
+    wanted = np.array([rng.random() < 0.1 for _ in text], bool)
+    order, shared = suffix_array(np.frombuffer(text, np.uint8), workspace, cap, wanted)
+    some = [text[at:] for at in order]
+    assert some == sorted(set(some)) and set(np.flatnonzero(wanted)) <= set(order)
+    pairs = zip([b"", *some], some)
+    assert shared.tolist() == [min(cap, len(os.path.commonprefix(pair))) for pair in pairs]
+
 
 def test_a_shard_is_sorted_in_less_memory_than_its_suffix_array_takes(tmp_path):
     text = np.random.default_rng(0).integers(97, 123, 400_000, dtype=np.uint8)
