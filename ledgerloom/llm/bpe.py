@@ -11,6 +11,7 @@ import math
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A task remembers so many pairs of tokens and encoded pieces; a long piece counts as several.
 REMEMBERED = 340_000
+STEM_BYTES = 7
 
 # A pair of ids is held as one number.
 _ID_BITS = 31
@@ -88,7 +90,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
-    split, encoder = regex.compile(pattern).findall, PrefixEncoder(ranks)
+    # Releasing the interpreter lock around every match would only cost time.
+    split, encoder = partial(regex.compile(pattern).findall, concurrent=False), PrefixEncoder(ranks)
     ids_of = _Memo(
         lambda piece: array("i", encoder.encode(piece.encode())).tobytes(),
         weight=lambda piece: 1 + len(piece) // 32,
@@ -138,6 +141,7 @@ class PrefixEncoder:
         self._ranks, self._tokens = ranks, {rank: token for token, rank in ranks.items()}
         self._longest = max(map(len, ranks))
         self._may_follow = _Memo(_PairJudge(ranks, self._tokens))
+        self._stems: dict[bytes, tuple[int, ...]] = {}
         self.data = b""
         # The id of the last token of data[:i].
         self._last = [_NO_TOKEN]
@@ -146,8 +150,12 @@ class PrefixEncoder:
         """The ids of one piece of a split text. A piece that is a token is taken as it is."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        self.data, self._last = b"", [_NO_TOKEN]
-        self.append(piece)
+        # Pieces that are new mostly begin like earlier ones, whose stored prefixes still hold.
+        stem = piece[:STEM_BYTES]
+        self.data, self._last = piece, [*self._stems.get(stem, [_NO_TOKEN])]
+        self._advance(len(piece))
+        if stem not in self._stems and len(self._stems) < REMEMBERED:
+            self._stems[stem] = tuple(self._last[: STEM_BYTES + 1])
         return self.ids()
 
     def ids(self) -> list[int]:
