@@ -1,7 +1,7 @@
 """The loop behind every traversal: move a frontier over the edges until it finds nothing new.
 
-Only what is new in a step is written, as one level in scratch space. Spark therefore knows each
-frontier's true size and broadcasts a small one; a large one travels to the edges, which stay put.
+Only what is new in a step is written, as one level in scratch space. The frontier travels to the
+edges, which stay put.
 """
 
 import math
@@ -55,7 +55,9 @@ class Arcs:
         """The frontier's rows, moved to the ``node`` at the head of each edge from theirs."""
         senders = frontier.withColumnRenamed("node", "src")
         spread = self._with_piece(senders, "explode(sequence(0L, pieces - 1))")
-        return spread.join(self._edges, self._key).drop(*self._key).withColumnRenamed("dst", "node")
+        # A frontier of millions of rows compresses so well that Spark would broadcast it.
+        joined = spread.join(self._edges.hint("merge"), self._key)
+        return joined.drop(*self._key).withColumnRenamed("dst", "node")
 
     def _with_piece(self, rows: DataFrame, piece: str) -> DataFrame:
         if self._hubs is None:
