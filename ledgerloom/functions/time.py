@@ -71,6 +71,15 @@ def month_of(date: Column) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def months_of(period: int | tuple[datetime, datetime]) -> range:
+    """A range that holds the ``month_of`` of every instant of a period."""
+    if isinstance(period, tuple):
+        first, last = (end.year * 100 + end.month for end in period)
+    else:
+        first, last = (year * 100 + CLOSING_MONTH for year in (period - 1, period))
+    return range(first, last + 1)
+
+
 def years_of(date: Column) -> Column:
     """The years whose window holds ``date``: two at the instant where windows meet, else one."""
     year = F.year(date)

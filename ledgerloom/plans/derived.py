@@ -65,7 +65,7 @@ def merge_edges(target: Table, delivery: DataFrame) -> int:
     if not target.exists():
         return target.append(delivery.distinct())
     new = save(delivery.distinct(), months=F.collect_set(month_of(F.col("date"))))
-    stored = target.read_months(lambda month: month.isin(list(new.metrics["months"])))
+    stored = target.read_months(set(new.metrics["months"]))
     added = target.append_sorted(new.rows.join(stored, stored.columns, "left_anti"), "date")
     new.discard()
     return added

@@ -9,15 +9,16 @@ rows. One writer at a time is assumed.
 
 import json
 import math
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.time import Period, month_of, period_ends
+from ledgerloom.functions.time import Period, in_period, month_of, months_of
 from ledgerloom.operators.joins import near, stack, unmatched
 from ledgerloom.sources import files
 from ledgerloom.sources.literals import frame_of
@@ -69,18 +70,19 @@ class Table:
         """The current rows; none for a table that is still to be created."""
         return self.read() if self.exists() else frame_of(self.spark, [], self.schema)
 
-    def read_months(self, wanted: Callable[[Column], Column]) -> DataFrame:
-        """The rows of all files but those whose name gives a ``month_of`` that is not wanted."""
-        month = F.regexp_extract("_metadata.file_name", f"^{_MONTH}(-?[0-9]+)-", 1).try_cast("int")
-        return self.read().where(month.isNull() | wanted(month))
+    def read_months(self, months: Container[int]) -> DataFrame:
+        """The rows of all files but those whose name gives another ``month_of``."""
+        names = files.names_in(self.spark, self.path)
+        tags = {name: re.match(f"{_MONTH}([0-9]+)-", name) for name in names}
+        chosen = [name for name, tag in tags.items() if not tag or int(tag[1]) in months]
+        if chosen == names or self._unfinished():
+            return self.read()
+        return self._scan(self._paths(chosen)) if chosen else self.read().limit(0)
 
     def read_period(self, period: Period) -> DataFrame:
         """The rows of a monthly table that lie in the period; other months are not opened."""
-        if period is None:
-            return self.read()
-        start, end = period_ends(period)
-        rows = self.read_months(lambda month: month.between(month_of(start), month_of(end)))
-        return rows.where(F.col(self.monthly).between(start, end))
+        rows = self.read() if period is None else self.read_months(months_of(period))
+        return rows.where(in_period(F.col(self.monthly), period))
 
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> int:
         """Add rows, cast to the declared types, and return how many they were."""
