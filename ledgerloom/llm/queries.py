@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
     bpe,
+    contamination,
+    divergence,
+    filter_audit,
     language_model,
     mixing,
     near_duplicates,
@@ -19,6 +22,7 @@ from ledgerloom.llm import (
 )
 from ledgerloom.llm.documents import text_or_empty
 from ledgerloom.llm.pii_labelers import CERTAIN
+from ledgerloom.operators.joins import lookup
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -137,3 +141,37 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by those of its aliases."""
     rules = urls.rule_table(spark, URL_RULES)
     return urls.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in ten-word windows of benchmark items, and those items."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    found = contamination.find_overlaps(docs, read_table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove at each step of all their orders, and at what cost."""
+    flags = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labelled = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labelled.agg(*[F.bool_or(flag).alias(name) for name, flag in flags.items()])
+    verdicts = filter_audit.standard_verdicts(read_table(spark, data_dir))
+    verdicts = lookup(verdicts, labels, "doc_id", "left")
+    audit = filter_audit.FilterAudit.of(
+        verdicts, filter_audit.STANDARD_FILTERS, F.col("source"), {n: F.col(n) for n in flags}
+    )
+    return audit.by_order()
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its divergence from each other source and its 200 telling terms."""
+    stripes = divergence.TermStripes.of(read_table(spark, data_dir), least_documents=3)
+    return stripes.divergences(top_terms=200)
