@@ -14,7 +14,14 @@ from ledgerloom.llm.contamination import decontaminate, find_overlaps, longest_m
 from ledgerloom.llm.suffix_search import SuffixArray
 from ledgerloom.llm.terms import LETTERS_AND_DIGITS, split_terms
 from ledgerloom.sources.literals import frame_of
-from tests.llm.support import assert_clashes_untouched, bag, documents, odd_rows, prose, with_clashes
+from tests.llm.support import (
+    assert_clashes_untouched,
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 
 ITEMS = "item_id long, text string"
 
