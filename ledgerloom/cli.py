@@ -12,6 +12,7 @@ from ledgerloom.functions.time import DECAY_RATE
 from ledgerloom.graph import reports as graph_reports
 from ledgerloom.graph.digraph import Digraph
 from ledgerloom.graph.snapshot import Snapshot, review_addresses
+from ledgerloom.learning.attention_training import DEFAULT_SETTINGS
 from ledgerloom.learning.optimize import Schedule
 from ledgerloom.learning.search import TRIALS
 from ledgerloom.learning.split import SEED
@@ -312,6 +313,24 @@ def train_attention(ledger, year, stored, seed, epochs, trials):
     return ledger.reports.read("test_scores")
 
 
+@command(
+    YEAR,
+    RANDOM_SEED,
+    EPOCHS,
+    option("--model", "the saved model's location, if it is not the warehouse's own"),
+    option("--learning-rate", "step size", type=float, default=DEFAULT_SETTINGS.learning_rate),
+    option("--weight-decay", "L2 penalty", type=float, default=DEFAULT_SETTINGS.weight_decay),
+)
+def resume_attention(ledger, year, seed, epochs, model, learning_rate, weight_decay):
+    """Train a saved attention model further, storing every epoch; a rerun goes on from the last."""
+    model = model or ledger.attention_weights.path
+    units = read_dataset(ledger.spark, model, schemas.ATTENTION_WEIGHTS)
+    settings = learning_rate, weight_decay, Schedule(epochs), seed
+    transfers, path = ledger.transfers.read_period(year), ledger.attention_epochs(year)
+    stored = modelling.resume_training(transfers, units, path, *settings).read()
+    return stored.where(f"epoch = {epochs}").select("epoch", "mean_nll", "accuracy").distinct()
+
+
 @command(YEAR)
 def score(ledger, year):
     """Classify a year's addresses with the attention model that was trained last."""

@@ -72,18 +72,28 @@ def read_start(spark: SparkSession, path: str, count: int) -> bytes:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    return read_start(spark, path, bytes_in(spark, path))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    return read_start(spark, path, bytes_in(spark, path)).decode()
+    return read_bytes(spark, path).decode()
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """``publish_bytes`` for UTF-8 text."""
+    publish_bytes(spark, folder, name, text.encode())
+
+
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and never in place of another."""
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, f"{folder}/{name}")

@@ -4,6 +4,7 @@ A written table cuts lineage, survives the loss of any executor and, unlike ``ch
 the planner a true size for the joins that follow.
 """
 
+import re
 import tempfile
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"
 
@@ -57,6 +58,10 @@ class Saved:
     metrics: dict
     folder: str
 
+    def read_in(self, spark: SparkSession) -> DataFrame:
+        """The same rows in another session."""
+        return spark.read.schema(self.rows.schema).parquet(self.folder)
+
     def discard(self) -> None:
         """Free the space; ``rows`` cannot be read afterwards."""
         files.discard(self.rows.sparkSession, self.folder)

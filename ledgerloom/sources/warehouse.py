@@ -85,3 +85,7 @@ class Warehouse:
     def quarantine_of(self, source: str) -> Table:
         """Where the stream over a response table sets aside what it cannot use."""
         return self.table(f"quarantined_{source}", schemas.QUARANTINE)
+
+    def attention_epochs(self, year: int | None) -> str:
+        """Where further training of the saved model on a year's graph stores its epochs."""
+        return f"{self.root}/attention_epochs/{year or 'history'}"
