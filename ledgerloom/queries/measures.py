@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.graph import components, digraph, paths, reports
+from ledgerloom.graph import components, digraph, hyperball, pagerank, paths, reports
 from ledgerloom.graph.digraph import Digraph
 from ledgerloom.operators.transfers import PAIR, YEAR, address_pairs, by_year
 from ledgerloom.plans.snapshots import extract_top_subgraph, measure_snapshot
@@ -116,11 +116,16 @@ def approx_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
 @releases_its_steps
 def approx_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated closeness of every address in the whole-history graph."""
-    estimates = paths.closeness(_graph(spark, data_dir), paths.DISTANCE_SAMPLE)
-    return estimates.select("address", "closeness")
+    return hyperball.closeness(_graph(spark, data_dir))
 
 
 @releases_its_steps
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated betweenness of every address in the whole-history graph."""
     return paths.betweenness(_graph(spark, data_dir), paths.BETWEENNESS_SAMPLE)
+
+
+@releases_its_steps
+def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address's influence over the whole history, where recent payments count most."""
+    return pagerank.pagerank(read_transfers(spark, data_dir))

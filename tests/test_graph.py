@@ -1,12 +1,15 @@
 """Components, distances and centralities against brute force."""
 
+import logging
 import random
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ledgerloom.graph import components, frontier, levels, paths
+from ledgerloom.graph import blocks, components, frontier, hyperball, pagerank, paths
 from ledgerloom.graph.digraph import Digraph, degree_centralities
 from ledgerloom.graph.reports import measures_report, top_addresses
 from ledgerloom.graph.sampling import Strata
@@ -35,12 +38,12 @@ def tangle(spark):
 
 @pytest.fixture(params=["hop by hop", "contracted"])
 def either_search(request, monkeypatch):
-    """Runs a test in several passes with hubs in pieces, and again with early contraction."""
+    """Runs a test on more blocks and in several passes, and again with early contraction."""
     if request.param == "contracted":
         monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 2)
     else:
-        monkeypatch.setattr(paths, "STATE_ROWS_PER_PARTITION", 0)
-        monkeypatch.setattr(levels, "EDGES_PER_PIECE", 4)
+        monkeypatch.setattr(frontier, "LARGEST_BLOCK", 150)
+        monkeypatch.setattr(frontier, "CELLS_PER_BLOCK", 10_000)
 
 
 @pytest.fixture
@@ -81,8 +84,7 @@ def test_hop_distances_from_every_node(tangle):
     assert_same_rows(paths.hop_distances(graph, graph.nodes), expected.distances(expected.nodes))
 
 
-def test_hop_distances_along_a_long_chain_take_few_steps(spark, steps, monkeypatch):
-    monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 2)
+def test_hop_distances_along_a_long_chain_take_few_steps(spark, steps):
     chain = [(node, node + 1) for node in range(600)]
     side_payments = [(node, f"shop{node % 3}") for node in range(600)]
     pairs = [*chain, *side_payments, (100, 400), (600, 50), ("shop0", "shop1")]
@@ -92,8 +94,7 @@ def test_hop_distances_along_a_long_chain_take_few_steps(spark, steps, monkeypat
     assert len(steps) < 100
 
 
-def test_centralities_of_a_thousand_hop_chain_take_few_steps(spark, steps, monkeypatch):
-    monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 2)
+def test_centralities_of_a_thousand_hop_chain_take_few_steps(spark, steps):
     graph = Digraph.of(transfers_between(spark, [(node, node + 1) for node in range(1000)]))
     near, between = in_parallel(lambda job: job(graph), [paths.closeness, paths.betweenness])
     assert_same_rows(near.drop("closeness"), [(str(n), n, n * (n + 1) // 2) for n in range(1001)])
@@ -101,12 +102,31 @@ def test_centralities_of_a_thousand_hop_chain_take_few_steps(spark, steps, monke
     assert len(steps) < 250
 
 
-def test_a_thin_frontier_is_compared_only_with_the_rows_it_touches(tangle, monkeypatch):
-    monkeypatch.setattr(levels, "MANY_SEEN_ROWS", 0)
-    monkeypatch.setattr(levels, "THIN_FRONTIER_RATIO", 2)
-    monkeypatch.setattr(levels, "LEVELS_PER_BUNDLE", 3)
-    graph, expected = tangle
-    assert_same_rows(components.strong_components(graph), expected.components())
+def test_betweenness_stays_exact_where_path_counts_exceed_any_float(spark):
+    count = 1_100
+    sides = [(n, f"{side}{n}") for n in range(count) for side in "lr"]
+    graph = Digraph.of(transfers_between(spark, sides + [(side, n + 1) for n, side in sides]))
+    pairs = 3 * count * (3 * count - 1)
+    expected = [(str(n), 9 * n * (count - n) / pairs) for n in range(count + 1)]
+    expected += [(side, (3 * n + 1) * (3 * (count - n) - 2) / 2 / pairs) for n, side in sides]
+    assert_same_rows(paths.betweenness(graph), expected)
+
+
+def test_a_hubs_edges_are_spread_evenly_over_the_blocks(spark):
+    edges = spark.range(1, 8_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
+    held = [row["count"] for row in blocks._both_ends(edges, 8).groupBy("home").count().collect()]
+    assert len(held) == 8 and max(held) <= 2_000 + 2 * 8
+
+
+@pytest.mark.parametrize("largest_piece", [1, components.LARGEST_PIECE])
+def test_components_by_passes_alone_and_with_pieces_finished_in_tasks(
+    spark, monkeypatch, largest_piece
+):
+    monkeypatch.setattr(components, "LARGEST_PIECE", largest_piece)
+    rings = [(f"r{n}", f"r{n - n % 3 + (n + 1) % 3}") for n in range(15)]
+    pairs = _tangle() + rings + [("e", "r0"), *((f"r{n}", f"r{n + 3}") for n in range(12))]
+    found = components.strong_components(Digraph.of(transfers_between(spark, pairs)))
+    assert_same_rows(found, SmallGraph(pairs).components())
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -189,18 +209,14 @@ def test_estimates_of_the_sample(spark, sample_dir, whole_history):
         lambda: measures.approx_betweenness(spark, sample_dir),
         lambda: paths.betweenness(graph, paths.BETWEENNESS_SAMPLE),
         lambda: measures.approx_closeness(spark, sample_dir),
-        lambda: paths.closeness(graph, 400).select("address", "closeness"),
         lambda: measures.approx_path_length(spark, sample_dir),
     ]
-    between, again, covered, partial, length = in_parallel(lambda job: job().collect(), jobs)
+    between, again, covered, length = in_parallel(lambda job: job().collect(), jobs)
     _assert_betweenness_within_bounds(dict(between), dict(whole_history.betweenness()))
     assert_same_rows(again, between)
 
     closeness = {row[0]: row[3] for row in whole_history.closeness()}
     assert_same_rows(covered, closeness.items())
-    for address, estimate in partial:
-        exact = closeness[address]
-        assert abs(estimate - exact) <= (0.01 + 0.1 * exact if exact else 0)
     component, size, _, mean = whole_history.core_path_length()
     assert_same_rows(length, [(component, size, mean)])
 
@@ -217,8 +233,7 @@ def test_betweenness_finds_the_one_source_that_matters(spark):
     in_parallel(lambda seed: assert_same_rows(estimate(seed), expected), range(3))
 
 
-def test_path_length_allows_for_a_few_far_away_sources(spark, monkeypatch):
-    monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 3)
+def test_path_length_allows_for_a_few_far_away_sources(spark):
     ring = ["hub", *(f"i{n}" for n in range(150)), "hub"]
     spokes = [pair for n in range(30_000) for pair in (("hub", f"c{n}"), (f"c{n}", "hub"))]
     graph = Digraph.of(transfers_between(spark, [*spokes, *zip(ring, ring[1:])]))
@@ -226,6 +241,106 @@ def test_path_length_allows_for_a_few_far_away_sources(spark, monkeypatch):
     assert found.first().avg_path_length == pytest.approx(2.739, rel=0.01)
 
 
+def _stored(spark, pairs, folder):
+    transfers_between(spark, pairs).write.parquet(str(folder / "address_transfers.parquet"))
+    return str(folder)
+
+
+def _two_way_tree(size):
+    """A lopsided tree's edges, its subtrees' sizes, and each node's total hops to all others."""
+    draw = random.Random(size)
+    parents = [0] + [int(node * draw.random() ** 6) for node in range(1, size - 8)]
+    parents += range(size - 9, size - 1)
+    below = [1] * size
+    for node in reversed(range(1, size)):
+        below[parents[node]] += below[node]
+    totals = [sum(below[1:])]
+    for node in range(1, size):
+        totals.append(totals[parents[node]] + size - 2 * below[node])
+    links = list(enumerate(parents))[1:]
+    return links + [(parent, node) for node, parent in links], below, totals
+
+
+def test_closeness_keeps_its_bound_with_far_more_senders_than_a_counter_has_bits(spark, tmp_path):
+    pairs, _, totals = _two_way_tree(size := 20_000)
+    folder = _stored(spark, [*pairs, ("unreached", "end")], tmp_path)
+    estimates = dict(measures.approx_closeness(spark, folder).collect())
+    exact = (size - 1) ** 2 / (size + 1) / np.array(totals)
+    errors = np.abs([estimates[str(node)] for node in range(size)] - exact)
+    assert np.mean(errors <= 0.01 + 0.1 * exact) >= 0.95 and errors.min() > 0
+    assert estimates["unreached"] == 0 and 0 <= estimates["end"] < 0.001
+
+
+def test_counters_give_the_same_closeness_on_the_contracted_graph(spark, monkeypatch):
+    graph = Digraph.of(transfers_between(spark, _tangle() + [(n, "n3") for n in range(120)]))
+    plain = hyperball.closeness(graph, registers=15).collect()
+    monkeypatch.setattr(frontier, "STEPS_BEFORE_CONTRACTION", 1)
+    monkeypatch.setattr(frontier, "CELLS_PER_BLOCK", 45_000)
+    assert_same_rows(hyperball.closeness(graph, registers=15), plain)
+
+
+def test_path_length_keeps_its_bound_under_ten_namings(spark, tmp_path):
+    pairs, _, totals = _two_way_tree(size := 5_000)
+
+    def estimate(naming):
+        named = [(f"{naming}-{a}", f"{naming}-{b}") for a, b in pairs]
+        query = measures.approx_path_length if naming else measures.graph_measures_report
+        return query(spark, _stored(spark, named, tmp_path / str(naming))).first().avg_path_length
+
+    exact = sum(totals) / size / (size - 1)
+    estimates = in_parallel(estimate, range(11))
+    assert estimates == pytest.approx([exact] * 11, rel=0.05) and len(set(estimates)) > 1
+
+
+def test_the_sample_grows_until_the_path_length_is_certain(spark, caplog):
+    pairs, _, totals = _two_way_tree(size := 1_000)
+    graph = Digraph.of(transfers_between(spark, pairs))
+    with caplog.at_level(logging.INFO, paths.log.name):
+        found = paths.core_path_length(graph, sample=4, core=scratch.save(graph.nodes)).first()
+    (few, too_high), *_, (more, low) = (record.args for record in caplog.records)
+    assert few < more < size and too_high > 1 >= low
+    assert found.avg_path_length == pytest.approx(sum(totals) / size / (size - 1), rel=0.05)
+
+
+def test_top_addresses_keep_their_bound_far_above_the_sample(spark, tmp_path):
+    pairs, below, _ = _two_way_tree(size := 3_000)
+    through = [(size - 1) ** 2 - (size - own) ** 2 for own in below]
+    for node, parent in pairs[: size - 1]:
+        through[parent] -= below[node] ** 2
+    exact = {str(node): count / (size - 1) / (size - 2) for node, count in enumerate(through)}
+    folder = _stored(spark, pairs, tmp_path)
+    rows = sorted(measures.graph_top_addresses(spark, folder, 2013).collect())
+    for row in rows:
+        score = exact.pop(row.betweenness_address)
+        assert abs(row.betweenness_score - score) <= 0.01 + 0.1 * score
+    assert 0.9 * max(exact.values()) - 0.01 <= rows[-1].betweenness_score
+
+
+@pytest.mark.parametrize("rate", [0.01, 5.0], ids=["default", "weights that underflow"])
+def test_pagerank_solves_its_equations(spark, sample_dir, awkward_dir, rate):
+    folder = sample_dir if rate == 0.01 else awkward_dir
+    age = "datesub('day', date, (SELECT max(date) FROM address_transfers))"
+    rows = run_sql(f"SELECT from_address, to_address, {age} FROM address_transfers", folder)
+    *ends, ages = (np.array(column.to_pylist(), object) for column in rows.columns)
+    addresses, (src, dst) = np.unique(ends, return_inverse=True)
+    youngest, passing = np.full(len(addresses), np.inf), np.zeros((len(addresses),) * 2)
+    np.minimum.at(youngest, src, ages := ages.astype(float))
+    np.add.at(passing, (dst, src), np.exp(-rate * (ages - youngest[src])))
+    passing[:, passing.sum(axis=0) == 0] = 1
+    equations = np.eye(len(addresses)) - 0.85 * passing / passing.sum(axis=0)
+    exact = np.linalg.solve(equations, np.full(len(addresses), 0.15 / len(addresses)))
+    if rate == 0.01:
+        found = measures.address_pagerank(spark, folder)
+    else:
+        found = pagerank.pagerank(measures.read_transfers(spark, folder), rate)
+    assert_same_rows(found, zip(addresses, exact.tolist()))
+    assert found.agg(F.sum("pagerank")).first()[0] == pytest.approx(1, abs=1e-12)
+
+
+def test_pagerank_of_no_transfers(spark, empty_dir):
+    assert measures.address_pagerank(spark, empty_dir).collect() == []
+
+
 def test_the_sample_grows_until_a_gateways_share_is_certain(spark, monkeypatch):
     samples, quotas = [], Strata.quotas
     monkeypatch.setattr(Strata, "quotas", lambda self, n: samples.append(n) or quotas(self, n))
