@@ -9,9 +9,8 @@ right, and what is stored stays true when bytes are appended or later bytes are
 import base64
 import math
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,16 @@ from ledgerloom.llm.documents import text_or_empty
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has added since 16.0, the version that tiktoken splits by.
+NEWER_LETTERS_AND_DIGITS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # A task remembers so many pairs of tokens and encoded pieces; a long piece counts as several.
 REMEMBERED = 340_000
 STEM_BYTES = 7
@@ -89,16 +98,32 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return derive_columns(rows, F.col("token_ids").cast("array<int>"), start_task, "decoded binary")
 
 
+def splitter(pattern: str) -> Callable[[pa.Array], Iterator[list[str]]]:
+    """Cuts each text into the pattern's matches, taking newer characters for unassigned ones."""
+    compiled = regex.compile(pattern)
+    newer = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", NEWER_LETTERS_AND_DIGITS).split()) + "]"
+
+    def split(texts: pa.Array) -> Iterator[list[str]]:
+        for text, has_newer in zip(as_strings(texts), pc.match_substring_regex(texts, newer)):
+            if has_newer.as_py():
+                masked = pc.replace_substring_regex(text, newer, "\uffff").as_py()
+                yield [text[slice(*match.span())] for match in compiled.finditer(masked)]
+            else:
+                # Releasing the interpreter lock around every match would only cost time.
+                yield compiled.findall(text, concurrent=False)
+
+    return split
+
+
 def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
-    # Releasing the interpreter lock around every match would only cost time.
-    split, encoder = partial(regex.compile(pattern).findall, concurrent=False), PrefixEncoder(ranks)
+    split, encoder = splitter(pattern), PrefixEncoder(ranks)
     ids_of = _Memo(
         lambda piece: array("i", encoder.encode(piece.encode())).tobytes(),
         weight=lambda piece: 1 + len(piece) // 32,
     )
 
     def encoded(texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(ids_of.__getitem__, split(text))) for text in as_strings(texts)]
+        packed = [b"".join(map(ids_of.__getitem__, pieces)) for pieces in split(texts)]
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 

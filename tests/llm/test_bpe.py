@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -28,6 +29,7 @@ def merge_plainly(data, ranks):
 def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary):
     rng = random.Random(0)
     marks = [*map(chr, range(0x250)), *"  　﻿中文한글😀٣१", "'s", "'LL", "  ", " \n"]
+    marks += ["\u0558's", "\U00011de0's"]
     texts = ["".join(rng.choices(marks, k=200)) for _ in range(60)]
     texts += ["a" * 20_000, " " * 999 + "x", "=" * 777, "<|endoftext|>", "1234567890" * 30]
     rows = [(n, text, "a") for n, text in enumerate(texts)] + odd_rows()
@@ -41,6 +43,15 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary):
     assert_clashes_untouched(result)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_same_class_as_for_tiktoken(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    known = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    [members] = bpe.splitter(kind)(pa.array([everything]))
+    assert set(members) == set(known.decode(known.encode_ordinary(everything)))
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_appends_and_edits_stay_exact_under_any_ranks(seed):
     rng = random.Random(seed)
