@@ -15,6 +15,9 @@ MARGIN = 1e-6
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
+# These stand for any product that is too low or too high for 64 bits.
+OUT_OF_RANGE = (_NO_SCORE + 1, np.iinfo(np.int64).max)
+
 
 class Page(NamedTuple):
     """A node. Per entry: a vector's id or a child page, its point, and its two stored distances."""
@@ -58,21 +61,35 @@ def build(ids: np.ndarray, points: np.ndarray, page_size: int) -> list[Page]:
 
 
 class Search:
-    """A best-first search for a block of queries at once; ``products`` counts the work done."""
-
-    def __init__(self, pages: list[Page], query_ids: np.ndarray, queries: np.ndarray, k: int):
+    """A best-first search for a block of queries at once; ``products`` counts the work done.
+
+    Scores below a query's entry in ``floors`` are of no interest.
+    """
+
+    def __init__(
+        self,
+        pages: list[Page],
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        floors: np.ndarray | int = OUT_OF_RANGE[0],
+    ):
         self._query_ids, self._k, self.products = query_ids, k, 0
+        self._floors = np.broadcast_to(floors, len(queries))
         self._scores = np.full((len(queries), k), _NO_SCORE)
         self._ids = np.zeros((len(queries), k), np.int64)
         self._squares = np.square(queries, dtype=float).sum(axis=1) + pages[0].sphere ** 2
-        # Below 2^53, floating-point products of whole numbers are exact, and much faster.
-        self._queries = queries.astype(float) if self._squares.max() < 2**53 else queries
+        # Floats are the fastest whole numbers and Python's own the slowest, but only those are
+        # exact at any size.
+        largest = self._squares.max()
+        kind = float if largest < 2**53 else np.int64 if largest < 2**63 else object
+        self._queries = queries.astype(kind)
         self._run(pages)
 
     def results(self) -> list[np.ndarray]:
-        """Query id, vector id and score of each query's best vectors."""
-        found = self._scores > _NO_SCORE
-        return [self._query_ids[np.nonzero(found)[0]], self._ids[found], self._scores[found]]
+        """Of each query's best vectors: the query's place in the block, their id and score."""
+        found = self._scores >= self._floors[:, None]
+        return [np.nonzero(found)[0], self._ids[found], self._scores[found]]
 
     def _run(self, pages: list[Page]) -> None:
         count = len(self._queries)
@@ -85,10 +102,10 @@ class Search:
             hopeful = (bounds <= reach[:, None]) & (to_router - radius <= reach)[:, None]
             asking, entries = asking[hopeful.any(axis=1)], np.flatnonzero(hopeful.any(axis=0))
             points = page.points[entries].astype(self._queries.dtype)
-            scores = (self._queries[asking] @ points.T).astype(np.int64)
+            scores = self._queries[asking] @ points.T
             self.products += scores.size
             if page.leaf:
-                self._offer(asking, page.keys[entries], scores)
+                self._offer(asking, page.keys[entries], scores.clip(*OUT_OF_RANGE).astype(np.int64))
                 continue
             reach = self._reach(asking)
             for entry, distances in zip(entries, self._distances(asking, scores.T)):
@@ -99,12 +116,13 @@ class Search:
                     heapq.heappush(heap, (least, child, covering, asking[near], distances[near]))
 
     def _distances(self, asking: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(self._squares[asking] - 2.0 * scores, 0))
+        return np.sqrt(np.maximum(self._squares[asking] - 2 * scores.astype(float), 0))
 
     def _reach(self, asking: np.ndarray) -> np.ndarray:
         """How far away a vector may be and still enter a query's best."""
         margin = MARGIN * np.sqrt(self._squares[asking])
-        return self._distances(asking, self._scores[asking, -1]) + margin
+        least = np.maximum(self._scores[asking, -1], self._floors[asking])
+        return np.where(least > OUT_OF_RANGE[0], self._distances(asking, least) + margin, np.inf)
 
     def _offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         worst_score, worst_id = self._scores[asking, -1:], self._ids[asking, -1:]

@@ -1,19 +1,25 @@
 """Exact top-k search by inner product, over a forest of M-trees.
 
-Vectors are dealt to shards of bounded size, and each shard becomes an M-tree whose pages are rows
-of a table. Queries go in blocks of bounded size; a task searches one tree for one block, and each
-query's best from all trees are merged. Nothing is broadcast or collected.
+Vectors go to the *cell* of their nearest pivot, cells are cut into shards of bounded size, and each
+shard becomes an M-tree whose pages are rows of a table. The cells' centres and covering radii are
+the top level of the forest, and the only part that is broadcast. A query first searches a shard of
+its most promising cell. It then visits only the shards whose cell could beat its k-th score there.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import mtree
+from ledgerloom.llm.batches import offsets_of
+from ledgerloom.operators.joins import lookup, stack
 from ledgerloom.sources.scratch import Saved, materialize, save
 
 PAGE_SCHEMA = (
@@ -21,15 +27,57 @@ PAGE_SCHEMA = (
     " covering_radii array<double>, parent_distances array<double>"
 )
 
-# Products of vectors with a smaller squared length fit 64 bits.
-LARGEST_SQUARE = 2.0**62
+# Pivots are picked from a sample of so many vectors per cell. Every vector is indexed, whatever the
+# pivots are; they only decide how much can be pruned.
+MOST_CELLS = 2_048
+SAMPLE_PER_CELL = 16
+
+# Bounds are computed for so many vectors times cells or shards at a time.
+BOUNDS_AT_ONCE = 1 << 20
+
+_FOUND = ["query", "query_id", "vec_id", "score"]
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Each component as floor(scale * x); null if any is null, not finite or absurdly large."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(square < LARGEST_SQUARE, F.transform(scaled, lambda x: F.floor(x)))
+    """Each component as floor(scale * x); null if any is null or not finite.
+
+    It is an error if a finite vector has a component that does not fit 64 bits.
+    """
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(F.lit("a quantised component does not fit 64 bits"))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(too_large)
+
+    finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    return F.when(finite, F.transform(vector, whole))
+
+
+class Cells(NamedTuple):
+    """Per cell: its pivot, its covering radius, its longest vector's norm, and its ``shards``."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    norms: np.ndarray
+    shards: np.ndarray
+
+    def products(self, queries: np.ndarray) -> np.ndarray:
+        """Each query's product with the pivot of each cell that has vectors."""
+        products = queries[:, : self.pivots.shape[1]] @ self.pivots.T
+        return np.where(self.shards > 0, products, -np.inf)
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """Per query and cell, a product that no vector of the cell exceeds, rounding included."""
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        bounds = np.minimum(self.products(queries) + lengths * self.radii, lengths * self.norms)
+        return bounds + mtree.MARGIN * lengths * (self.norms + self.radii)
+
+
+class Matches(NamedTuple):
+    """The ``rows`` of a search, and the share of all pairs of query and shard that it visited."""
+
+    rows: DataFrame
+    visited_share: float
 
 
 @dataclass(frozen=True)
@@ -41,13 +89,13 @@ class VectorIndex:
     """
 
     pages: DataFrame
-    shards: int
+    cells: Cells
 
     @classmethod
     def build(
         cls, vectors: DataFrame, shard_vectors: int = 16_384, page_size: int = 256
     ) -> "VectorIndex":
-        """Index every row; repeated rows and equal vectors are spread like any others."""
+        """Index every row; repeated rows and equal vectors are spread over their cell's shards."""
         if page_size < 2:
             raise ValueError("a page must hold at least two entries")
 
@@ -58,58 +106,142 @@ class VectorIndex:
             return pa.Table.from_pylist([{"shard": own, "page": n} | p for n, p in enumerate(flat)])
 
         usable = save(_usable(vectors).withColumn("number", F.monotonically_increasing_id()))
-        shards, shard = _dealt(usable, shard_vectors, "number")
-        grouped = usable.rows.withColumn("shard", shard).groupBy("shard")
-        pages = materialize(grouped.applyInArrow(grow, PAGE_SCHEMA))
+        placed, cells = _in_cells(usable, shard_vectors)
+        first, count = (_of_cell(each) for each in (offsets_of(cells.shards), cells.shards))
+        grouped = placed.rows.withColumn("shard", first + F.pmod(F.xxhash64("number"), count))
+        pages = materialize(grouped.groupBy("shard").applyInArrow(grow, PAGE_SCHEMA))
         usable.discard()
-        return cls(pages, shards)
+        placed.discard()
+        return cls(pages, cells)
 
     def top_k(self, queries: DataFrame, k: int, block_queries: int = 2048) -> DataFrame:
         """Each query's ``k`` highest products, or all if fewer: query_id, rank, vec_id, score.
 
         Ties go to the smaller id, and rows with the query's own id are passed over. A repeated
         query is answered once, while a repeated vector takes a rank each time. No queries or no
-        vectors give no rows.
+        vectors give no rows. It is an error if one of the scores returned does not fit 64 bits.
         """
-        names = ["query_id", "vec_id", "score"]
+        return self.search(queries, k, block_queries).rows
+
+    def search(self, queries: DataFrame, k: int, block_queries: int = 2048) -> Matches:
+        """``top_k``, together with how much of the index it had to visit."""
+        cells = queries.sparkSession.sparkContext.broadcast(tuple(self.cells))
+        distinct = _usable(queries).distinct()
+        asked = save(distinct.withColumn("query", F.monotonically_increasing_id()))
+
+        def visits(rows: DataFrame, at_home: bool) -> Saved:
+            schema = "query long, vec_id long, vector array<long>, floor long, shard long"
+            given = rows.select("query", "vec_id", "vector", "floor")
+            return save(given.mapInArrow(partial(_visits, cells, at_home), schema))
+
+        first = visits(asked.rows.withColumn("floor", F.lit(mtree.OUT_OF_RANGE[0])), at_home=True)
+        nearby = materialize(_best(self._searched(first.rows, k, block_queries), k))
+        kth = nearby.where(F.col("rank") == k).select("query", "score")
+        floor = F.coalesce("score", F.lit(mtree.OUT_OF_RANGE[0]))
+        others = visits(asked.rows.join(kth, "query", "left").withColumn("floor", floor), False)
+        best = _best(stack([nearby.drop("rank"), self._searched(others.rows, k, block_queries)]), k)
+
+        overflow = F.raise_error(F.format_string("query %d: a score exceeds 64 bits", "query_id"))
+        score = F.when(F.col("score").isin(*mtree.OUT_OF_RANGE), overflow).otherwise(F.col("score"))
+        share = (first.count + others.count) / max(1, asked.count * int(self.cells.shards.sum()))
+        return Matches(best.select("query_id", "rank", "vec_id", score.alias("score")), share)
+
+    def _searched(self, visits: DataFrame, k: int, block_queries: int) -> DataFrame:
+        """Each visit's best. A shard is read once per block of its own visitors, or not at all."""
 
         def search(tree: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(tree) and len(block)):
-                return pa.table([np.zeros(0, np.int64)] * 3, names)
-            pages = _pages(tree)
+                return pa.table([np.zeros(0, np.int64)] * len(_FOUND), _FOUND)
+            pages, ids, floors = _pages(tree), block["vec_id"].to_numpy(), block["floor"].to_numpy()
             points = _matrix(block["vector"], pages[0].points.shape[1])
-            found = mtree.Search(pages, block["vec_id"].to_numpy(), points, k)
-            return pa.table(found.results(), names)
+            asking, *found = mtree.Search(pages, ids, points, k, floors).results()
+            return pa.table([block["query"].take(asking), ids[asking], *found], _FOUND)
 
-        usable = save(_usable(queries).distinct())
-        blocks, block = _dealt(usable, block_queries, "vec_id", "vector")
-        asked = usable.rows.withColumn("block", block).withColumn("shard", _each(self.shards))
-        trees = self.pages.withColumn("block", _each(blocks))
+        blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+        asked = lookup(visits, blocks, "shard").selectExpr("*", "pmod(hash(query), blocks) block")
+        trees = self.pages.join(blocks, "shard")
+        trees = trees.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
         # Searching costs far more than its bytes suggest, so tasks are not left to be coalesced.
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         trees, asked = (
-            side.repartition(tasks, "shard", "block").groupBy("shard", "block")
+            side.drop("blocks").repartition(tasks, "shard", "block").groupBy("shard", "block")
             for side in (trees, asked)
         )
-        found = trees.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(best_first)
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        return trees.cogroup(asked).applyInArrow(search, ", ".join(f"{n} long" for n in _FOUND))
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
+def _best(found: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
+def _in_cells(vectors: Saved, shard_vectors: int) -> tuple[Saved, Cells]:
+    """The vectors with their ``cell``, of which there are two for every full shard."""
+    wanted = min(2 * vectors.count // shard_vectors + 1, MOST_CELLS)
+    size = SAMPLE_PER_CELL * wanted
+    drawn = vectors.rows.sample(min(1.0, 2 * size / (vectors.count + 1)), seed=0)
+    sample = drawn.orderBy(F.xxhash64("number")).limit(size).toArrow()
+    pivots = _far_apart(_points(sample["vector"], 0), wanted) if len(sample) else np.zeros((1, 0))
+    shared = vectors.rows.sparkSession.sparkContext.broadcast(pivots)
+    schema = "vec_id long, vector array<long>, number long, cell long, radius double, norm double"
+    placed = save(vectors.rows.mapInArrow(partial(_with_cells, shared), schema))
+
+    summary = np.zeros((3, len(pivots)))
+    aggregates = F.max("radius"), F.max("norm"), F.ceil(F.count("*") / shard_vectors)
+    for cell, *values in placed.rows.groupBy("cell").agg(*aggregates).collect():
+        summary[:, cell] = values
+    return placed, Cells(pivots, summary[0], summary[1], summary[2].astype(np.int64))
+
+
+def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Each pivot is the point farthest from all before it, which keeps covering radii small."""
+    chosen, distances = [0], np.square(points - points[0]).sum(axis=1)
+    while len(chosen) < count and distances.any():
+        chosen.append(distances.argmax())
+        distances = np.minimum(distances, np.square(points - points[chosen[-1]]).sum(axis=1))
+    return points[chosen]
+
 
+def _slices(batches, width: int):
+    size = max(1, BOUNDS_AT_ONCE // max(width, 1))
+    return (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size))
 
-def _dealt(saved: Saved, size: int, *key: str) -> tuple[int, Column]:
-    """How many groups of about ``size`` the rows need, and each row's group."""
-    groups = saved.count // size + 1
-    return groups, F.pmod(F.xxhash64(*key), F.lit(groups))
 
+def _with_cells(shared: Broadcast, batches):
+    pivots = shared.value
+    for batch in _slices(batches, len(pivots)):
+        points = _points(batch["vector"], pivots.shape[1])
+        norms, leading = np.linalg.norm(points, axis=1), points[:, : pivots.shape[1]]
+        cell = (2 * leading @ pivots.T - np.square(pivots).sum(axis=1)).argmax(axis=1)
+        leading -= pivots[cell]
+        added = {"cell": cell, "radius": np.linalg.norm(points, axis=1), "norm": norms}
+        yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+
+def _visits(shared: Broadcast, at_home: bool, batches):
+    """Each query with its home shard, or else with every other that may reach its floor."""
+    cells = Cells(*shared.value)
+    cell_of = np.repeat(np.arange(len(cells.shards)), cells.shards)
+    for batch in _slices(batches, len(cell_of)):
+        queries = _points(batch["vector"], cells.pivots.shape[1])
+        asking, cell = np.arange(len(batch)), cells.products(queries).argmax(axis=1)
+        turn = batch["query"].to_numpy() % np.maximum(cells.shards[cell], 1)
+        shard = offsets_of(cells.shards)[cell] + turn
+        if not at_home:
+            hopeful = (cells.bounds(queries) >= batch["floor"].to_numpy()[:, None])[:, cell_of]
+            hopeful[asking, shard] = False
+            asking, shard = np.nonzero(hopeful)
+        visits = pa.record_batch({"asking": asking, "shard": shard})
+        for some in _slices([visits], queries.shape[1]):
+            yield batch.take(some["asking"]).append_column("shard", some["shard"])
+
+
+def _of_cell(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[INT(cell)]")
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -120,6 +252,12 @@ def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _points(vectors: pa.Array | pa.ChunkedArray, least_width: int) -> np.ndarray:
+    """Whole vectors as rows of floats, padded with zeros."""
+    points = _matrix(vectors).astype(float)
+    return np.pad(points, [(0, 0), (0, max(0, least_width - points.shape[1]))])
+
+
 def _pages(tree: pa.Table) -> list[mtree.Page]:
     pages = []
     for leaf, sphere, *lists in zip(*tree.sort_by("page").select(mtree.Page._fields).columns):

@@ -50,6 +50,27 @@ def test_fewer_vectors_than_asked_for(spark, rows):
     assert bag(found, "*") == Counter(plain_top_k(rows, 20))
 
 
+def test_very_long_vectors_are_queries_and_candidates_until_a_score_overflows(spark):
+    rows = [(0, [4e7, 1.0]), (10, [-3e12, 2.0]), (20, [0.5, 3.0]), (1, [-1.0]), (2, [0.0, 1e14])]
+    vectors = vectors_of(spark, rows)
+    index, queries = VectorIndex.build(vectors, page_size=2), vectors.where("vec_id % 10 = 0")
+    assert bag(index.top_k(queries, 3), "*") == Counter(plain_top_k(rows, 3))
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        index.top_k(queries, 4).collect()
+
+
+def test_most_shards_are_never_visited_if_vectors_cluster(spark):
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(20, 16))
+    centres *= 10 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = centres[rng.integers(20, size=1_200)] + rng.normal(0, 0.1, (1_200, 16))
+    rows = list(enumerate(points.tolist()))
+    vectors = vectors_of(spark, rows)
+    found = VectorIndex.build(vectors, shard_vectors=80).search(vectors.where("vec_id % 10 = 0"), 5)
+    assert bag(found.rows, "*") == Counter(plain_top_k(rows, 5))
+    assert found.visited_share < 0.15
+
+
 def test_stored_distances_spare_most_products_on_clustered_vectors():
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(40, 16))
