@@ -51,6 +51,7 @@ class NearDuplicates:
 
     members: DataFrame
     links: DataFrame
+    every_link: bool
 
     def classes(self) -> DataFrame:
         """Per input row, its class's least ``doc_id`` as ``component_id``, and the class's rows."""
@@ -61,13 +62,18 @@ class NearDuplicates:
         return described.select("doc_id", "n_shingles", "component_id", "component_size")
 
     def pairs(self) -> DataFrame:
-        """The verified links with their similarity; equal sets go by their least id."""
+        """The verified links with their similarity; equal sets go by their least id.
+
+        Unless the join found ``every_link``, they are representative: enough to connect each class.
+        """
         named = self.members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
         both = lookup(lookup(self.links, named, "node"), named.toDF("other", "other_id"), "other")
         return both.select("doc_id", "other_id", "similarity")
 
     def link_counts(self) -> DataFrame:
-        """Per input row, ``n_links``: its copies, and the rows that verified links lead to."""
+        """Per input row, ``n_links``: its copies, and all other rows that it is similar to."""
+        if not self.every_link:
+            raise ValueError("links can only be counted after a join with every_link=True")
         copies = self.members.groupBy("node").count()
         ends = self.links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         partners = lookup(ends, copies.toDF("other", "count"), "other")
@@ -115,7 +121,7 @@ def jaccard_join(
     components, links = _connect(entries, sets.rows, limit, every_link)
 
     placed = with_root(members.rows.withColumnRenamed("size", "n_shingles"), components.rows)
-    result = NearDuplicates(materialize(placed), links)
+    result = NearDuplicates(materialize(placed), links, every_link)
     for step in (members, chosen, sets, components):
         step.discard()
     return result

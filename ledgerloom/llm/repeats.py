@@ -11,6 +11,7 @@ occurs nowhere else is left out. Equal segments are represented by their first,
 a million times enters once; where an anchor is still crowded, that merging goes window by window.
 """
 
+import logging
 from collections.abc import Iterator
 from urllib.parse import urlparse
 
@@ -28,6 +29,8 @@ from ledgerloom.llm.spill import Tape, Workspace
 from ledgerloom.operators.joins import lookup, stack
 from ledgerloom.sources.scratch import materialize, save, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Periodic text has one anchor throughout; its segments end after so many windows.
 LONGEST_SEGMENT = 256
 
@@ -59,6 +62,8 @@ def remove_repeats(
         raise ValueError("repeated strings must be at least two bytes long")
     raw = text_or_empty().cast("binary").alias("bytes")
     workspace = Workspace(spill_dir or _mounted_scratch(docs))
+    if workspace.folder is None:
+        log.warning("no spill_dir, and scratch space is not mounted: shards are sorted in memory")
     ranges = _removed_ranges(docs.select(*identity(), raw), length, shard_bytes, workspace)
     rows = lookup(docs.select(packed(), *identity()), ranges, IDENTITY, "left")
     rows = rows.select("row", "row.text", F.coalesce("removed", F.array()).alias("removed"))

@@ -66,6 +66,8 @@ def test_the_limit_itself_links_and_the_first_of_a_class_stays(spark):
     rows += [rows[2], (8, None, "a"), (9, "", "a")]
     docs = documents(spark, rows)
     joined = jaccard_join(docs)
+    with pytest.raises(ValueError, match="every_link"):
+        joined.link_counts()
     [(one, other, similarity)] = joined.pairs().collect()
     assert ({one, other}, similarity) == ({3, 7}, 0.8)
     kept = joined.keep_first(docs).collect()

@@ -2,10 +2,12 @@ import os
 import random
 import re
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pytest
 
+from ledgerloom.llm import repeats
 from ledgerloom.llm.documents import identity
 from ledgerloom.llm.induced_sort import suffix_array
 from ledgerloom.llm.repeats import remove_repeats
@@ -89,3 +91,16 @@ def test_short_strings_over_a_tiny_alphabet(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_one_text_of_several_megabytes_with_shards_that_spill(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeats, "Workspace", partial(Workspace, array_bytes=64))
+    text = bytearray(random.Random(0).randbytes(1_100_000).hex().encode())
+    starts = [repeats.WINDOWS_AT_ONCE - 70, 2_150_000]
+    for start in starts:
+        text[start - 1 : start + 151] = b"<" + text[1_000:1_150] + b">"
+    text[starts[1] - 1], text[starts[1] + 150] = b"()"
+    docs = documents(spark, [(1, text.decode(), "a")])
+    [row] = repeats.remove_repeats(docs, spill_dir=str(tmp_path / "spill")).collect()
+    assert row.removed == [(start, start + 150) for start in starts]
+    assert (tmp_path / "spill").is_dir()
