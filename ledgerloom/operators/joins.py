@@ -12,6 +12,11 @@ from ledgerloom.sources.scratch import Saved
 # About 40 MB of hashes.
 BROADCAST_KEYS = 500_000
 
+# A Bloom filter has at most so many 64-bit words, about 50 MB once broadcast. It has a word per key
+# up to there, and lets through about one row in thirty at eight keys per word.
+BLOOM_WORDS = 1 << 21
+BLOOM_BITS_PER_KEY = 5
+
 # A condition for skipping files names at most about so many keys or ranges.
 PRUNING_RANGES = 32
 
@@ -53,6 +58,22 @@ def narrowed(rows: DataFrame, keys: Saved) -> DataFrame:
     return rows.join(F.broadcast(keys.rows), keys.rows.columns, "left_semi")
 
 
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, drop nearly all rows that equal no row of ``keys``; nulls count as equal.
+
+    The keys become a blocked Bloom filter, a table of words of which each key sets some bits in
+    one. Its size is bounded however many the keys are, so ``rows`` are never shuffled.
+    """
+    digest, words = F.xxhash64(*keys.columns), min(keys.count() + 1, BLOOM_WORDS)
+    places = [F.shiftright(digest, 6 * at).bitwiseAND(63) for at in range(BLOOM_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places]
+    mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
+    word = F.shiftrightunsigned(digest, 32) % words
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).select(*rows.columns)
+
+
 def near(keys: DataFrame) -> Column:
     """A condition that Parquet can prune by, true of all values in the one column of ``keys``.
 

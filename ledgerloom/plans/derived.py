@@ -7,10 +7,11 @@ from ledgerloom import schemas
 from ledgerloom.functions.time import DECAY_RATE, Period, month_of
 from ledgerloom.graph.snapshot import Snapshot
 from ledgerloom.operators import daily, edges
+from ledgerloom.operators.joins import sieved
 from ledgerloom.plans.snapshots import SnapshotStore
 from ledgerloom.sources.datasets import read_dataset
 from ledgerloom.sources.scratch import save
-from ledgerloom.sources.table import Table
+from ledgerloom.sources.table import MONTH, Table
 from ledgerloom.sources.warehouse import Warehouse, edge_table_at
 
 
@@ -38,9 +39,12 @@ def build_edge_table(
         read_dataset(spark, outputs, schemas.OUTPUTS),
         read_dataset(spark, labels, schemas.LABELS),
     )
-    # Gathering each month keeps the files few; adaptive execution splits a large one again.
-    by_month = transfers.withColumn("month", month_of(F.col("date"))).hint("rebalance", "month")
-    return edge_table_at(spark, target).replace(by_month)
+    return edge_table_at(spark, target).replace(gathered_by_month(transfers))
+
+
+def gathered_by_month(transfers: DataFrame) -> DataFrame:
+    """Transfers that will make few files; adaptive execution splits a large month again."""
+    return transfers.withColumn(MONTH, month_of(F.col("date"))).hint("rebalance", MONTH)
 
 
 def build_ledger_edges(ledger: Warehouse) -> int:
@@ -59,13 +63,13 @@ def build_ledger_edges(ledger: Warehouse) -> int:
 def merge_edges(target: Table, delivery: DataFrame) -> int:
     """Append the delivered edges that ``target`` lacks; return how many. Safe to repeat.
 
-    An equal row has an equal date, so only the files of the delivery's months are read.
+    An equal row has an equal date, so only the delivery's months are read.
     """
     target.finish_swap()
     if not target.exists():
         return target.append(delivery.distinct())
     new = save(delivery.distinct(), months=F.collect_set(month_of(F.col("date"))))
-    stored = target.read_months(set(new.metrics["months"]))
+    stored = sieved(target.read_months(new.metrics["months"]), new.rows.select("txid"))
     added = target.append_sorted(new.rows.join(stored, stored.columns, "left_anti"), "date")
     new.discard()
     return added

@@ -139,10 +139,10 @@ def load_inputs_and_outputs(
     """Fetch, once each, the transactions that either table lacks, and feed both from them."""
 
     def due(first: int, last: int) -> DataFrame:
-        wanted = loads.wanted_in_range(ledger, first, last + 1)
+        wanted = materialize(loads.wanted_in_range(ledger, first, last + 1))
         lacking = [
-            unmatched(wanted.where("spends"), ledger.inputs.read_or_empty().select("txid")),
-            unmatched(wanted, ledger.outputs.read_or_empty().select("txid")),
+            unmatched(txids, ledger.keyed(table, "txid").rows_with(txids).select("txid"))
+            for table, txids in ((ledger.inputs, wanted.where("spends")), (ledger.outputs, wanted))
         ]
         txids = materialize(stack(lacking).select("txid").distinct())
         return heights.in_batches(txids, batch_size).withColumnRenamed("batch_no", "batch")

@@ -97,7 +97,8 @@ def due_blocks(ledger: Warehouse, start: int | None = None, end: int | None = No
     return unmatched(between(blocks, start, end), between(stored, start, end).select("height"))
 
 
-def _block_documents(blocks: DataFrame, block_responses: DataFrame) -> DataFrame:
+def block_documents(blocks: DataFrame, block_responses: DataFrame) -> DataFrame:
+    """The parsed responses to the blocks' hashes, and perhaps some others."""
     responses = responses_to(block_responses, save(blocks.select("block_hash")))
     return with_result(responses, schemas.BLOCK_RESULT)
 
@@ -116,7 +117,7 @@ def load_transactions(
     staging = Staging(ledger.transactions, progress=progress)
     staging.consolidate()
     due = due_blocks(ledger, start, end)
-    parsed = save_parsed(_block_documents(due, block_responses))
+    parsed = save_parsed(block_documents(due, block_responses))
     bad = unusable_responses(parsed.rows).select("response_id", "height", "reason", "error_code")
     ledger.reports.findings("bad_block_responses", bad)
     added = staging.add(ingest.offered_transactions(due, parsed.rows))
@@ -147,7 +148,7 @@ def backfill_transactions(
     if start is None or end is None:
         return 0
     blocks = between(ledger.blocks.read(), start, end)
-    offered = ingest.offered_transactions(blocks, _block_documents(blocks, block_responses))
+    offered = ingest.offered_transactions(blocks, block_documents(blocks, block_responses))
     offered = materialize(offered.where(F.isnotnull("txid")))
     held = narrowed(between(stored, start, end), save(offered.select("height").distinct()))
     missing = unmatched(offered, held.select("height", "txid")).distinct()
@@ -163,13 +164,20 @@ def _wanted_documents(
     return answers.join(txids.rows, "txid", "left_semi").select("result.*")
 
 
-def _append_new(target: Table, rows: DataFrame, key: list[str]) -> int:
-    """Append the rows whose key is not stored yet, with nulls counting as equal."""
-    target.finish_swap()
-    if target.exists():
-        stored = target.read()
-        rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
-    return target.append(rows, ROWS_PER_FILE)
+def _append_new(ledger: Warehouse, target: Table, rows: DataFrame, key: list[str]) -> int:
+    """Append the rows whose key is not stored yet, with nulls counting as equal.
+
+    They are compared only with the stored rows of their own transactions.
+    """
+    if not target.exists():
+        return target.append(rows, ROWS_PER_FILE)
+    offered, by_txid = save(rows), ledger.keyed(target, "txid")
+    stored = by_txid.rows_with(offered.rows)
+    same = [offered.rows[name].eqNullSafe(stored[name]) for name in key]
+    added = target.append(offered.rows.join(stored, same, "left_anti"), ROWS_PER_FILE)
+    by_txid.refresh()
+    offered.discard()
+    return added
 
 
 def wanted_in_range(ledger: Warehouse, start: int, end: int) -> DataFrame:
@@ -183,7 +191,7 @@ def load_inputs(
     """Append new inputs of the transactions from ``start`` to before ``end``; return how many."""
     wanted = wanted_in_range(ledger, start, end).where("spends")
     documents = _wanted_documents(wanted, tx_responses, schemas.TX_INPUTS_RESULT)
-    return _append_new(ledger.inputs, ingest.input_rows(documents), schemas.INPUTS.names)
+    return _append_new(ledger, ledger.inputs, ingest.input_rows(documents), schemas.INPUTS.names)
 
 
 def load_outputs(
@@ -192,7 +200,7 @@ def load_outputs(
     """Append new outputs of the transactions from ``start`` to before ``end``; return how many."""
     wanted = wanted_in_range(ledger, start, end)
     documents = _wanted_documents(wanted, tx_responses, schemas.TX_OUTPUTS_RESULT)
-    return _append_new(ledger.outputs, ingest.output_rows(documents), ["txid", "n"])
+    return _append_new(ledger, ledger.outputs, ingest.output_rows(documents), ["txid", "n"])
 
 
 def extract_from_blocks(ledger: Warehouse, landed_files: str, kind: str) -> Table:

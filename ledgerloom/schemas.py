@@ -45,6 +45,8 @@ TRANSFERS = struct(
     value=FloatType(),
     date=TIMESTAMP,
 )
+PAYMENTS = StructType([field for field in TRANSFERS if not field.name.startswith("label")])
+REPLACED_BLOCKS = struct(height=LONG, block_hash=TEXT, old_hash=TEXT)
 DAILY_SUMMARY = struct(
     date=DateType(), block_count=LONG, transaction_count=LONG, address_count=LONG
 )

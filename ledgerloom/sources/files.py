@@ -7,21 +7,29 @@ What an earlier run or someone else wrote is at most set aside, for an operator
 import logging
 import uuid
 from collections.abc import Iterable
+from functools import lru_cache
 from posixpath import dirname
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
 RETIRED = "_retired"
 
+# What this process made. A trailing slash stands for a folder without whatever is in it.
 _own_paths: set[str] = set()
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    as_location, configuration = _hadoop(spark.sparkContext)
+    location = as_location(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,12 +56,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return list(_visible(spark, folder))
 
 
-def sizes_in(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The same names with the bytes under each."""
-    return {
-        name: status.getLen() if status.isFile() else bytes_in(spark, f"{folder}/{name}")
-        for name, status in _visible(spark, folder).items()
-    }
+def files_under(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of every file at any depth that Spark does not hide, by its path in the folder."""
+    found = {}
+    for name, status in _visible(spark, folder).items():
+        if status.isFile():
+            found[name] = status.getLen()
+        else:
+            below = files_under(spark, f"{folder}/{name}")
+            found |= {f"{name}/{path}": size for path, size in below.items()}
+    return found
 
 
 def bytes_in(spark: SparkSession, path: str) -> int:
@@ -89,7 +101,7 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and never in place of another."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    draft = new_folder(folder, "_draft")
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
@@ -110,6 +122,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     if _own_paths & {source, dirname(source)}:
         _own_paths.discard(source)
         _own_paths.add(target)
+    elif f"{source}/" in _own_paths or not is_file(spark, target):
+        for path in _own_under(source):
+            _own_paths.discard(path)
+            _own_paths.add(target + path.removeprefix(source))
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move what Spark can see from one folder to another; subfolders go whole where they can."""
+    taken = set(names_in(spark, target))
+    for name, status in _visible(spark, source).items():
+        merges = name in taken and not status.isFile()
+        (move_contents if merges else move)(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def new_folder(parent: str, prefix: str) -> str:
@@ -119,6 +143,27 @@ def new_folder(parent: str, prefix: str) -> str:
     return folder
 
 
+def hand_over(spark: SparkSession, folder: str) -> None:
+    """Prepare a folder of this process for a place where others may write, too.
+
+    From now on only what it holds at this moment counts as this process's own.
+    """
+    system, location = _locate(spark, folder)
+    _own_paths.discard(folder)
+    _own_paths.add(f"{folder}/")
+    for status in system.listStatus(location):
+        path = f"{folder}/{status.getPath().getName()}"
+        if status.isFile():
+            _own_paths.add(path)
+        else:
+            hand_over(spark, path)
+
+
+def _own_under(folder: str) -> list[str]:
+    """This process's paths in a folder, each before the folder that holds it."""
+    return sorted(path for path in _own_paths.copy() if path.startswith(f"{folder}/"))[::-1]
+
+
 def discard(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this process made; only report any other as no longer needed."""
     if folder not in _own_paths:
@@ -129,13 +174,23 @@ def discard(spark: SparkSession, folder: str) -> None:
     _own_paths.remove(folder)
 
 
-def retire(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
-    """Take paths out of a folder: this run's are deleted, all others set aside in ``_retired``."""
-    aside = f"{folder}/{RETIRED}/{uuid.uuid4().hex}"
+def retire(spark: SparkSession, folder: str, names: Iterable[str], owner: str = "") -> None:
+    """Take paths out of a folder. What this run made is deleted, and all else is set aside.
+
+    It goes to ``_retired`` in the folder ``owner``, by default in the folder itself.
+    """
+    aside = f"{owner or folder}/{RETIRED}/{uuid.uuid4().hex}"
     for name in names:
-        if f"{folder}/{name}" in _own_paths:
-            discard(spark, f"{folder}/{name}")
-        elif exists(spark, f"{folder}/{name}"):
-            move(spark, f"{folder}/{name}", f"{aside}/{name}")
-    if exists(spark, aside):
+        path = f"{folder}/{name}"
+        for own in [path] if path in _own_paths else _own_under(path):
+            if not own.endswith("/") or _is_empty(spark, own):
+                discard(spark, own)
+        if exists(spark, path):
+            move(spark, path, f"{aside}/{name}")
+    if exists(spark, aside) and bytes_in(spark, aside):
         log.warning("replaced files of an earlier run are in %s and can be deleted", aside)
+
+
+def _is_empty(spark: SparkSession, folder: str) -> bool:
+    system, location = _locate(spark, folder)
+    return system.exists(location) and not len(system.listStatus(location))

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import stack
 from ledgerloom.sources import files
 from ledgerloom.sources.scratch import write_measured
-from ledgerloom.sources.table import Table
+from ledgerloom.sources.table import STAGING, Table
 
 log = logging.getLogger(__name__)
 
-STAGING = "_staging"
-
 # The most rows in a staged file, and the size that consolidated files aim at: 1 GB.
 STAGED_ROWS_PER_FILE = 1_000_000
 FILE_BYTES = 1 << 30
@@ -49,6 +47,7 @@ class Staging:
 
     def add(self, rows: DataFrame, rows_per_file: int = STAGED_ROWS_PER_FILE) -> int:
         """Stage rows as one batch with the table's declared types; return how many they were."""
+        self.table.finish_swap()
         batch = self.table.new_folder(STAGING, "batch")
         try:
             count = write_measured(rows.to(self.table.schema), batch, rows_per_file)["row_count"]
@@ -78,7 +77,7 @@ class Staging:
         spark, waiting = self.table.spark, [f"{self.folder}/{name}" for name in batches]
         sources = [spark.read.schema(self.table.schema).parquet(*waiting)] if waiting else []
         count = sum(int(files.read_text(spark, f"{batch}/_SEALED")) for batch in waiting)
-        old = files.sizes_in(spark, self.table.path) if rewrite else {}
+        old = self.table.data_files() if rewrite else {}
         if rewrite:
             sources.append(self.table.read_or_empty())
             count += sources[-1].count()
@@ -86,10 +85,11 @@ class Staging:
         file_count = max(1, math.ceil(size / self.file_bytes))
         self.table.swap_in(
             self._arranged(stack(sources), file_count),
-            replaced=[*old, *(f"{STAGING}/{name}" for name in batches)],
+            replaced=[f"{STAGING}/{name}" for name in batches],
             rows_per_file=math.ceil(1.5 * count / file_count),
             expected=count,
             on_arrival=lambda: self.progress("appended"),
+            whole=rewrite,
         )
 
     def _arranged(self, rows: DataFrame, file_count: int) -> DataFrame:

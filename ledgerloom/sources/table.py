@@ -1,17 +1,17 @@
 """A folder of ordinary Parquet files that is changed by write, confirm and swap.
 
 Spark's own overwrite deletes before it writes, and its append can stop half done. Here new files
-are written to a hidden folder and counted. A note then says what they take the place of, they move
-in, and what they replace moves out. If a job stops during those moves, ``read`` goes by the note
-and the next write finishes them. At all other times any Parquet reader sees exactly the current
-rows. One writer at a time is assumed.
+are written to a hidden folder and counted first. A rewrite then swaps the table's whole folder. A
+smaller change leaves a note of what it takes the place of; that moves out, and the new files move
+in. So no Parquet reader ever sees old and new rows together. If a job stops during the moves,
+``read`` still gives the new rows and the next write finishes them. One writer at a time is assumed.
 """
 
 import json
 import math
-import re
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +23,12 @@ from ledgerloom.operators.joins import near, stack, unmatched
 from ledgerloom.sources import files
 from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.scratch import save, write_measured
+from ledgerloom.sources.swap import FolderSwap, build_folder
 
 INCOMING = "_incoming"
+STAGING = "_staging"
+MONTH = "month"
 _NOTE = "_REPLACES"
-_MONTH = "month"
 
 # Once sorted appends have left so many files below this size, the next one merges them.
 SMALL_FILES = 64
@@ -42,8 +44,8 @@ class Table:
     """The table at ``path``. Without a ``schema`` it has whatever columns are stored or written.
 
     ``order`` names the columns that consolidation sorts its files by. With ``monthly``, the name of
-    a time column, each file holds one month and says so in its name. Spark cannot skip by Parquet's
-    statistics of times without a zone, and partition folders would add a column to the table.
+    a time column, the table is partitioned by ``month``, a column that its readers here drop again.
+    Such a table that was written without partitions keeps that form until it is rewritten.
     """
 
     spark: SparkSession
@@ -55,35 +57,39 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever written here."""
-        return bool(files.names_in(self.spark, self.path) or self._unfinished())
+        return bool(files.names_in(self.spark, self._whole.current()) or self._unfinished())
 
     def read(self) -> DataFrame:
         """The current rows of a folder, file or glob. A missing table is an error."""
-        if unfinished := self._unfinished():
-            folder, replaced = unfinished
-            staying = set(files.names_in(self.spark, self.path)) - set(replaced)
-            arriving = [f"{folder}/{name}" for name in files.names_in(self.spark, folder)]
-            return self._scan([*self._paths(staying), *arriving])
-        return self._scan([self.path])
+        return self._stored().drop(MONTH) if self.monthly else self._stored()
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; none for a table that is still to be created."""
         return self.read() if self.exists() else frame_of(self.spark, [], self.schema)
 
-    def read_months(self, months: Container[int]) -> DataFrame:
-        """The rows of all files but those whose name gives another ``month_of``."""
-        names = files.names_in(self.spark, self.path)
-        tags = {name: re.match(f"{_MONTH}([0-9]+)-", name) for name in names}
-        chosen = [name for name, tag in tags.items() if not tag or int(tag[1]) in months]
-        if chosen == names or self._unfinished():
-            return self.read()
-        return self._scan(self._paths(chosen)) if chosen else self.read().limit(0)
+    def read_months(self, months: Iterable[int]) -> DataFrame:
+        """The rows of a monthly table, but for the partitions of any other ``month_of``."""
+        rows = self._stored()
+        chosen = F.col(MONTH).isin(list(months)) if MONTH in rows.columns else F.lit(True)
+        return rows.where(chosen).drop(MONTH)
 
     def read_period(self, period: Period) -> DataFrame:
         """The rows of a monthly table that lie in the period; other months are not opened."""
         rows = self.read() if period is None else self.read_months(months_of(period))
         return rows.where(in_period(F.col(self.monthly), period))
 
+    def data_files(self) -> dict[str, int]:
+        """The bytes of each file, by its path within the table, once any swap is finished."""
+        self.finish_swap()
+        return files.files_under(self.spark, self.path)
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some of the ``data_files``."""
+        if not names:
+            return frame_of(self.spark, [], self.schema)
+        is_one_file = files.is_file(self.spark, self.path)
+        return self._scan([self.path] if is_one_file else self._paths(names))
+
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> int:
         """Add rows, cast to the declared types, and return how many they were."""
         return self.swap_in(rows, rows_per_file=rows_per_file)
@@ -91,37 +97,39 @@ class Table:
     def append_sorted(self, rows: DataFrame, key: str) -> int:
         """``append`` for frequent small writes: files are sorted by key and merged when many."""
         added = self.append(rows.sortWithinPartitions(key))
-        sizes = files.sizes_in(self.spark, self.path)
+        sizes = files.files_under(self.spark, self.path)
         small = [name for name, size in sizes.items() if size < SMALL_FILE_BYTES]
-        months = {name.partition("-")[0] for name in small}
-        if len(small) - len(months) + 1 >= SMALL_FILES:
+        if len(small) - len(set(map(dirname, small))) + 1 >= SMALL_FILES:
             merged = math.ceil(sum(map(sizes.get, small)) / SMALL_FILE_BYTES / 4)
-            ranges = self._scan(self._paths(small)).repartitionByRange(merged, key)
+            ranges = self.read_files(small).repartitionByRange(merged, key)
             self.swap_in(ranges.sortWithinPartitions(key), small)
         return added
 
     def replace(self, rows: DataFrame, rows_per_file: int = 0) -> int:
         """Like ``append``, but the old rows go; they stay readable until the new ones are in."""
-        self.finish_swap()
-        return self.swap_in(rows, files.names_in(self.spark, self.path), rows_per_file)
+        return self.swap_in(rows, rows_per_file=rows_per_file, whole=True)
 
     def upsert(
-        self, rows: DataFrame, key: str, cleared: DataFrame | None = None, order: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        key: str,
+        cleared: DataFrame | None = None,
+        order: Sequence[str] = (),
+        holders: Callable[[DataFrame], list[str]] | None = None,
     ) -> None:
         """Let ``rows`` stand in for all stored rows of the same non-null key.
 
         Keys in ``cleared`` lose their stored rows even if ``rows`` has none for them. Only the
         files that hold one of the keys are written again, as ranges of the key and then ``order``.
+        ``holders`` can name those files without reading the table.
         """
         self.finish_swap()
         changes = save(self._typed(rows))
         parts, touched = [changes.rows], []
         if self.exists():
             keys = stack(each.select(key) for each in (changes.rows, cleared) if each is not None)
-            stored = self.read().where(near(keys)).select(key, "_metadata.file_name")
-            holders = stored.join(keys, key, "left_semi").select("file_name").distinct()
-            if touched := [unquote(row.file_name) for row in holders.collect()]:
-                parts.append(unmatched(self._scan(self._paths(touched)), keys))
+            if touched := (holders or self._holders)(keys):
+                parts.append(unmatched(self.read_files(touched), keys))
         self.swap_in(stack(parts).orderBy(key, *order), touched)
         changes.discard()
 
@@ -132,62 +140,81 @@ class Table:
         rows_per_file: int = 0,
         expected: int | None = None,
         on_arrival: Callable[[], None] | None = None,
+        whole: bool = False,
     ) -> int:
-        """Write ``rows`` in place of the files or folders named, relative to the table.
+        """Write ``rows`` in place of the files or staged batches named, relative to the table.
 
-        With ``expected``, the new files must hold that many rows. ``on_arrival`` is called once
-        they are in the table, before anything has left it.
+        With ``whole`` they also take the place of all its rows. With ``expected``, the new files
+        must hold that many. ``on_arrival`` is called once they are in, before any batch has left.
         """
         self.finish_swap()
-        staying = set(files.names_in(self.spark, self.path)) - set(replaced)
-        if any("=" in name for name in staying):
+        self._check_writable()
+        staying = set() if whole else set(files.names_in(self.spark, self.path)) - set(replaced)
+        by_month = bool(self.monthly) and all(name.startswith(f"{MONTH}=") for name in staying)
+        if not by_month and any("=" in name for name in staying):
             raise ValueError(f"{self.path} has partition folders; rewrite it before adding files")
-        rows, folder = self._typed(rows), self.new_folder(INCOMING, "write")
-        try:
-            count = self._write(rows, folder, rows_per_file)
-            if expected is not None:
-                count = self.spark.read.schema(rows.schema).parquet(folder).count()
-                if count != expected:
-                    raise UnconfirmedWrite(f"{self.path}: wrote {count} rows, expected {expected}")
-        except Exception:
-            files.discard(self.spark, folder)
-            raise
+
+        parent = dirname(self._whole.path)
+        folder = build_folder(parent) if whole else self.new_folder(INCOMING, "write")
+        count = self._write(self._typed(rows), folder, rows_per_file, by_month, expected)
         if not count and staying:
             # An empty file is only needed to carry the columns of a table that has no other.
             files.discard(self.spark, folder)
             folder = self.new_folder(INCOMING, "write")
-        files.publish_text(self.spark, folder, _NOTE, json.dumps(list(replaced)))
+        if replaced or not whole:
+            noted = files.new_folder(f"{folder}/{INCOMING}", "write") if whole else folder
+            files.publish_text(self.spark, noted, _NOTE, json.dumps(list(replaced)))
+        if whole:
+            self._whole.publish(folder)
+        else:
+            files.hand_over(self.spark, folder)
         self.finish_swap(on_arrival)
         return count
 
     def finish_swap(self, on_arrival: Callable[[], None] | None = None) -> None:
         """Carry out the moves of a confirmed write, if any are left to do."""
+        if self._whole.is_unfinished():
+            self._check_writable()
+            self._whole.finish()
         if unfinished := self._unfinished():
             self._check_writable()
             folder, replaced = unfinished
-            for name in files.names_in(self.spark, folder):
-                files.move(self.spark, f"{folder}/{name}", f"{self.path}/{name}")
+            batches = [name for name in replaced if name.startswith(STAGING)]
+            files.retire(self.spark, self.path, sorted(set(replaced) - set(batches)))
+            files.move_contents(self.spark, folder, self.path)
             if on_arrival:
                 on_arrival()
-            files.retire(self.spark, self.path, [*replaced, folder.removeprefix(f"{self.path}/")])
+            files.retire(self.spark, self.path, [*batches, folder.removeprefix(f"{self.path}/")])
 
     def new_folder(self, area: str, prefix: str) -> str:
         """A fresh folder in one of the table's hidden areas."""
         self._check_writable()
         return files.new_folder(f"{self.path}/{area}", prefix)
 
-    def _write(self, rows: DataFrame, folder: str, rows_per_file: int) -> int:
-        if not self.monthly:
-            return write_measured(rows, folder, rows_per_file)["row_count"]
-        dated = rows.withColumn(_MONTH, month_of(F.col(self.monthly)))
-        parts = files.new_folder(folder, "_months")
-        count = write_measured(dated, parts, rows_per_file, [_MONTH])["row_count"]
-        for part in files.names_in(self.spark, parts):
-            for name in files.names_in(self.spark, f"{parts}/{part}"):
-                flat = f"{folder}/{part.replace('=', '')}-{name}"
-                files.move(self.spark, f"{parts}/{part}/{name}", flat)
-        if not count:
-            rows.limit(0).write.mode("append").parquet(folder)
+    @property
+    def _whole(self) -> FolderSwap:
+        path = self.path.rstrip("/")
+        return FolderSwap(self.spark, path, owner=path, carried=(files.RETIRED, STAGING))
+
+    def _write(
+        self, rows: DataFrame, folder: str, rows_per_file: int, by_month: bool, expected: int | None
+    ) -> int:
+        try:
+            if by_month:
+                dated = rows.withColumn(MONTH, month_of(F.col(self.monthly)))
+                dated = dated.sortWithinPartitions(MONTH, *self.order)
+                count = write_measured(dated, folder, rows_per_file, [MONTH])["row_count"]
+                if not count:
+                    rows.limit(0).write.parquet(f"{folder}/{MONTH}=0")
+            else:
+                count = write_measured(rows, folder, rows_per_file)["row_count"]
+            if expected is not None:
+                count = self.spark.read.schema(rows.schema).parquet(folder).count()
+                if count != expected:
+                    raise UnconfirmedWrite(f"{self.path}: wrote {count} rows, expected {expected}")
+        except Exception:
+            files.discard(self.spark, folder)
+            raise
         return count
 
     def _check_writable(self) -> None:
@@ -203,7 +230,20 @@ class Table:
                 return folder, json.loads(files.read_text(self.spark, f"{folder}/{_NOTE}"))
         return None
 
-    def _paths(self, names) -> list[str]:
+    def _stored(self) -> DataFrame:
+        if unfinished := self._unfinished():
+            folder, replaced = unfinished
+            staying = files.files_under(self.spark, self.path).keys() - set(replaced)
+            arriving = [f"{folder}/{name}" for name in files.files_under(self.spark, folder)]
+            return self._scan([*self._paths(staying), *arriving])
+        return self._scan([self._whole.current()])
+
+    def _holders(self, keys: DataFrame) -> list[str]:
+        stored = self.read().where(near(keys)).select(*keys.columns, "_metadata.file_name")
+        holders = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+        return [unquote(row.file_name) for row in holders.collect()]
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in names]
 
     def _scan(self, paths: list[str]) -> DataFrame:

@@ -8,13 +8,17 @@ from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.sources import files
+from ledgerloom.sources.datasets import dataset_name
+from ledgerloom.sources.keyed import INDEX_SCHEMA, IndexedTable, KeyedTable
 from ledgerloom.sources.reports import Reports
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.table import Table
 
+INDEXES = "indexes"
+
 
 def edge_table_at(spark: SparkSession, path: str) -> Table:
-    """A table of transfers, kept in files of one month each."""
+    """A table of transfers, partitioned by month."""
     return Table(spark, path, schemas.TRANSFERS, order=["date"], monthly="date")
 
 
@@ -30,6 +34,8 @@ class Warehouse:
         self.outputs = self.table("tx_outputs", schemas.OUTPUTS)
         self.labels = self.table("address_behavior", schemas.LABELS)
         self.transfers = edge_table_at(spark, f"{self.root}/address_transfers.parquet")
+        self.unlabelled_payments = self.table("unlabelled_payments", schemas.PAYMENTS)
+        self.replaced_blocks = self.table("replaced_blocks", schemas.REPLACED_BLOCKS)
         self.daily_summary = self.table("daily_summary", schemas.DAILY_SUMMARY)
         self.review_requests = self.table("review_requests", schemas.REVIEW_REQUESTS)
         self.attention_weights = self.table("attention_weights", schemas.ATTENTION_WEIGHTS)
@@ -69,9 +75,17 @@ class Warehouse:
         """Any table of this warehouse by name."""
         return Table(self.spark, f"{self.root}/{name}.parquet", schema, order)
 
+    def keyed(self, table: Table, key: str) -> KeyedTable:
+        """A table for work in batches of keys. A text key gets an index under ``indexes``."""
+        if table.schema is None or table.schema[key].dataType != schemas.TEXT:
+            return KeyedTable(table, key)
+        index = self.table(f"{INDEXES}/{dataset_name(table.path)}_by_{key}", INDEX_SCHEMA)
+        return IndexedTable(table, key, index)
+
     def stored_tables(self) -> list[Table]:
         """Every table that is on disk."""
-        paths = [f"{self.root}/{name}" for name in files.names_in(self.spark, self.root)]
+        folders = self.root, f"{self.root}/{INDEXES}"
+        paths = [f"{at}/{name}" for at in folders for name in files.names_in(self.spark, at)]
         return [Table(self.spark, path) for path in paths if path.endswith(".parquet")]
 
     def ledger_tables(self) -> list[Table]:

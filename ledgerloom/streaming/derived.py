@@ -10,22 +10,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.time import DECAY_RATE
 from ledgerloom.operators import daily, edges, quality
 from ledgerloom.operators import transfers as ops
-from ledgerloom.operators.joins import lookup, narrowed, near
+from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.derived import merge_edges
+from ledgerloom.sources.keyed import KeyedTable
 from ledgerloom.sources.scratch import save
-from ledgerloom.sources.table import Table
 from ledgerloom.sources.warehouse import Warehouse
 
 
-def _upserting(aggregate: DataFrame, target: Table, key: str) -> DataStreamWriter:
+def _upserting(aggregate: DataFrame, target: KeyedTable) -> DataStreamWriter:
     """Write the keys that a micro-batch changed in a running aggregate, with their new totals."""
     writer = aggregate.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda changed, _: target.upsert(changed, key))
+    return writer.foreachBatch(lambda changed, _: target.upsert(changed))
 
 
 def track_height_status(transactions: DataFrame, ledger: Warehouse) -> DataStreamWriter:
     """Keep the transaction checks per height; a late coinbase clears its height's alert."""
-    return _upserting(quality.height_status(transactions), ledger.height_status, "height")
+    status = ledger.keyed(ledger.height_status, "height")
+    return _upserting(quality.height_status(transactions), status)
 
 
 def track_address_totals(transfers: DataFrame, ledger: Warehouse) -> DataStreamWriter:
@@ -37,20 +38,19 @@ def track_address_totals(transfers: DataFrame, ledger: Warehouse) -> DataStreamW
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    return _upserting(totals, ledger.address_totals, "address")
+    return _upserting(totals, ledger.keyed(ledger.address_totals, "address"))
 
 
 def track_edges(inputs: DataFrame, ledger: Warehouse) -> DataStreamWriter:
     """Add the edges of arriving inputs to the ledger's edge table, each row once.
 
-    A micro-batch picks out the outputs and transactions that it names before anything is joined.
+    A micro-batch opens only the files of outputs and transactions that hold the txids it names.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
         txids = save(batch.select(F.explode(F.array("txid", "vin_txid")).alias("txid")).distinct())
-        nearby = near(txids.rows)
         outputs, transactions = (
-            narrowed(table.read().where(nearby), txids)
+            ledger.keyed(table, "txid").rows_with(txids.rows)
             for table in (ledger.outputs, ledger.transactions)
         )
         blocks, labels = ledger.blocks.read(), ledger.labels.read()

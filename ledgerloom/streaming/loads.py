@@ -2,8 +2,8 @@
 
 Of all usable responses to a request, the one with the lowest ``response_id`` counts, even if it
 arrives last. Which one counts so far is kept in a narrow table rather than in the state store,
-since there is an entry for every request ever answered. All files are sorted by key, and a
-micro-batch reads only those near its own keys.
+since there is an entry for every request ever answered. A micro-batch reads only the files that
+may hold its own keys.
 """
 
 from collections.abc import Callable
@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.operators import ingest
-from ledgerloom.operators.joins import near, stack
+from ledgerloom.operators.joins import stack
 from ledgerloom.operators.responses import (
     first_answers,
     save_parsed,
     unusable_responses,
     with_result,
 )
+from ledgerloom.sources.keyed import KeyedTable
 from ledgerloom.sources.scratch import Saved, save
 from ledgerloom.sources.staging import Staging
 from ledgerloom.sources.table import Table
@@ -74,20 +75,23 @@ class _DocumentLoad:
 
         A key that is stored but was never accepted came from a batch load, and stays as it is.
         """
-        stored = [table.read_or_empty().select(self.key) for table, _ in self.targets]
-        history = stack([self.accepted.read_or_empty(), *stored]).where(near(keys))
+        stored = [self._keyed(table).rows_with(keys).select(self.key) for table, _ in self.targets]
+        history = stack([self._keyed(self.accepted).rows_with(keys), *stored])
         rivals = history.join(keys, self.key, "left_semi").groupBy(self.key)
         held = rivals.agg(F.min("response_id").alias("held"), F.lit(True).alias("revises"))
         compared = documents.join(held, self.key, "left").fillna({"revises": False})
         return compared.where("NOT revises OR response_id <= held").drop("held")
 
     def _write(self, winners: Saved) -> None:
-        self.accepted.append_sorted(winners.rows.select(self.key, "response_id"), self.key)
+        self._keyed(self.accepted).append(winners.rows.select(self.key, "response_id"))
         revised = winners.rows.where("revises")
         for table, derive in self.targets:
             if winners.metrics["revised"]:
-                table.upsert(derive(revised), self.key, cleared=revised)
-            table.append_sorted(derive(winners.rows.where("NOT revises")), self.key)
+                self._keyed(table).upsert(derive(revised), cleared=revised)
+            self._keyed(table).append(derive(winners.rows.where("NOT revises")))
+
+    def _keyed(self, table: Table) -> KeyedTable:
+        return self.ledger.keyed(table, self.key)
 
 
 def load_blocks(stats_responses: DataFrame, ledger: Warehouse) -> DataStreamWriter:

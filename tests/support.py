@@ -6,11 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 
 from ledgerloom import schemas
+from ledgerloom.sources import files as file_handling
 from ledgerloom.sources.literals import frame_of
 
 MIDSUMMER = datetime(2013, 6, 21, 12)
@@ -94,6 +96,23 @@ def spoil_rows(files) -> None:
         file.with_name(f".{file.name}.crc").unlink()
 
 
+def stops_after(moves: int, job) -> bool:
+    """Run a job as a process that dies after so many moves; return whether it got that far."""
+    allowed, move = iter(range(moves)), file_handling.move
+
+    def counted(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
+
+    try:
+        with mock.patch.multiple(file_handling, move=counted, _own_paths=set()):
+            job()
+    except InterruptedError:
+        return True
+    return False
+
+
 @contextmanager
 def session_settings(spark, settings: dict):
     """Change session settings for the length of a block."""

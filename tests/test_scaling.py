@@ -28,6 +28,8 @@ from tests.support import (
     executed_plan,
     session_settings,
     spoil_rows,
+    stops_after,
+    transfers_between,
 )
 
 
@@ -126,14 +128,37 @@ def test_a_large_csv_file_without_line_breaks_is_read_in_pieces(spark, tmp_path)
 def test_windows_and_merges_skip_the_edge_files_of_other_months(spark, sample_dir):
     ledger = Warehouse(spark, sample_dir).working_copy(empty=["transfers"])
     edge_count = build_ledger_edges(ledger)
-    plain = spark.read.parquet(ledger.transfers.path)
+    plain = spark.read.parquet(ledger.transfers.path).drop("month")
     assert (plain.schema, plain.count()) == (schemas.TRANSFERS, edge_count)
     expected = save(of_year(plain, 2023))
-    november = list(Path(ledger.transfers.path).glob("month202211-*"))
+    november = list(Path(ledger.transfers.path).glob("month=202211/part-*"))
     assert expected.count and november
     spoil_rows(november)
     assert_same_rows(ledger.transfers.read_period(2023), expected.rows.collect())
     assert merge_edges(ledger.transfers, expected.rows) == 0
+    assert "PartitionFilters: [month" in executed_plan(ledger.transfers.read_period(2023))
+
+
+def test_an_edge_table_is_replaced_by_moving_folders_and_keeps_its_layout(spark, ledger):
+    months = "make_timestamp_ntz(2013, 1 + INT(from_address) % 3, 1, 0, 0, 0)"
+    rows = transfers_between(spark, [(n, n) for n in range(12)]).withColumn("date", F.expr(months))
+    rows.write.parquet(ledger.transfers.path)
+    ledger.transfers.append(rows)
+    assert spark.read.parquet(ledger.transfers.path).schema == schemas.TRANSFERS
+    assert not stops_after(4, lambda: ledger.transfers.replace(rows, rows_per_file=1))
+    ledger.transfers.append(rows)
+    by_month = spark.read.parquet(ledger.transfers.path).groupBy("month").count()
+    assert_same_rows(by_month, [(201301, 8), (201302, 8), (201303, 8)])
+    assert_same_rows(ledger.transfers.read_period(2013), 2 * rows.collect())
+
+
+@pytest.mark.parametrize(("words", "others"), [(joins.BLOOM_WORDS, 100), (125, 5_000)])
+def test_a_bloom_filter_drops_other_keys_without_a_shuffle(spark, monkeypatch, words, others):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    stored = spark.range(100_000).selectExpr("id", "nullif(md5(STRING(id)), md5('7')) AS txid")
+    left = joins.sieved(stored, save(stored.where("id < 1000").select("txid")).rows)
+    assert left.where("id < 1000").count() == 1_000 and left.count() < 1_000 + others
+    assert executed_plan(left).count("hashpartitioning") == 1
 
 
 def test_a_yearly_window_and_its_columns_reach_the_scan(spark, awkward_dir):

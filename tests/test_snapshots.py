@@ -7,9 +7,16 @@ from ledgerloom.graph.snapshot import has_non_finite_feature
 from ledgerloom.plans import derived
 from ledgerloom.plans.snapshots import SnapshotStore, explore_snapshot, extract_top_subgraph
 from ledgerloom.queries import snapshots, snapshots_sql
+from ledgerloom.sources import files
 from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, in_parallel, transfers_between
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    in_parallel,
+    stops_after,
+    transfers_between,
+)
 
 NODE_QUERIES = {
     snapshots.chain_to_graph_snapshot: snapshots_sql.LEDGER_NODES,
@@ -73,6 +80,30 @@ def test_a_failed_build_leaves_the_stored_snapshot_readable(spark, ledger, monke
     assert ledger.reports.read("first_edges").first().from_address == "p"
 
 
+def test_a_rebuild_that_stops_at_any_move_leaves_one_snapshot_whole(spark, ledger, monkeypatch):
+    def sizes():
+        stored = SnapshotStore(spark, ledger.snapshots).load(2013)
+        return stored.nodes.count(), stored.edges.count(), stored.labels.count(), *store.years()
+
+    def observed(*arguments, move=files.move):
+        seen.append(sizes())
+        move(*arguments)
+
+    store, seen = SnapshotStore(spark, ledger.snapshots), []
+    one, two = (transfers_between(spark, pairs) for pairs in (["pq"], ["rs", "st"]))
+    old, new = (2, 1, 1, 2013), (3, 2, 1, 2013)
+    store.build(one, 2013)
+    with monkeypatch.context() as watching:
+        watching.setattr(files, "move", observed)
+        store.build(two, 2013)
+    assert [*seen, sizes()] == [old] * 4 + [new] * 3
+
+    assert stops_after(5, lambda: store.build(one, 2013))
+    assert files.names_in(spark, ledger.snapshots) == [] and sizes() == old
+    store.build(two, 2013)
+    assert files.names_in(spark, ledger.snapshots) == ["2013"] and sizes() == new
+
+
 def test_a_restart_can_begin_from_the_written_edge_table(spark, ledger):
     ledger.transfers.replace(transfers_between(spark, [("p", "q")]))
     assert derived.ledger_to_snapshot(ledger, 2013, resume=True).nodes.count() == 2

@@ -1,5 +1,7 @@
 """Tables, staging and scratch space: what survives a stop, and what may be removed."""
 
+from functools import partial
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +16,7 @@ from ledgerloom.sources.literals import frame_of
 from ledgerloom.sources.staging import Staging
 from ledgerloom.sources.table import Table, UnconfirmedWrite
 from ledgerloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, stops_after
 
 PAIRS = schemas.struct(key=schemas.LONG, text=schemas.TEXT)
 
@@ -28,8 +30,8 @@ def _rows(spark, *rows):
     return frame_of(spark, rows, PAIRS)
 
 
-def _many(spark, count):
-    return spark.range(count).selectExpr("id * 7919 % 1000 AS key", "md5(STRING(id)) AS text")
+def _many(spark, rows):
+    return spark.range(rows).selectExpr("id * 7919 % 1000 AS key", "md5(STRING(id)) AS text")
 
 
 def _assert_holds(table, rows):
@@ -108,25 +110,76 @@ def test_a_write_that_fails_changes_nothing(spark, table):
     _assert_holds(table, [(1, "kept")])
 
 
-@pytest.mark.parametrize("moves", range(5))
-def test_a_swap_can_stop_after_any_move(spark, table, monkeypatch, moves):
-    old, new = [(1, "old"), (2, "old")], [(3, "new"), (4, "new")]
-    table.append(_rows(spark, *old).coalesce(1), rows_per_file=1)
-    allowed, move = iter(range(moves)), files.move
+def _plain_rows(table):
+    """What a Parquet reader sees that knows nothing of unfinished swaps."""
+    return sorted(
+        tuple(row.values())
+        for path in Path(table.path).glob("part-*")
+        for row in pq.read_table(path).to_pylist()
+    )
 
-    def stopping(*arguments):
-        next(allowed)
-        move(*arguments)
 
-    with monkeypatch.context() as first_run, pytest.raises(StopIteration):
-        first_run.setattr(files, "_own_paths", set())
-        first_run.setattr(files, "move", stopping)
-        table.replace(_rows(spark, *new).coalesce(1), rows_per_file=1)
-    monkeypatch.setattr(files, "_own_paths", set())
-    current = new if moves else old
-    assert_same_rows(table.read(), current)
-    table.append(_rows(spark, (5, "later")))
-    _assert_holds(table, [*current, (5, "later")])
+@pytest.mark.parametrize("change", ["replace", "upsert"])
+def test_a_swap_can_stop_after_any_move(spark, tmp_path, change):
+    old, new = [(1, "old"), (2, "old")], [(1, "new"), (2, "new")]
+    options = {"replace": {"rows_per_file": 1}, "upsert": {"key": "key"}}[change]
+    for moves in count():
+        table = Table(spark, str(tmp_path / str(moves)), PAIRS)
+        _rows(spark, *old).write.option("maxRecordsPerFile", 1).parquet(table.path)
+        write = partial(getattr(table, change), _rows(spark, *new).coalesce(1), **options)
+        stopped, current = stops_after(moves, write), new if moves else old
+        assert_same_rows(table.read(), current)
+        assert len({text for _, text in _plain_rows(table)}) <= 1
+        table.append(_rows(spark, (5, "later")))
+        _assert_holds(table, [*current, (5, "later")])
+        if not stopped:
+            break
+    assert moves >= 4
+
+
+def test_a_rewrite_that_stops_at_any_move_never_shows_a_row_twice(spark, tmp_path):
+    old, staged = [(1, "old"), (2, "old")], [(3, "staged")]
+    for moves in count():
+        table = Table(spark, str(tmp_path / str(moves)), PAIRS, order=["key"])
+        table.append(_rows(spark, *old))
+        Staging(table).add(_rows(spark, *staged))
+        stopped = stops_after(moves, partial(Staging(table).consolidate, rewrite=True))
+        assert _plain_rows(table) in (old, old + staged) or not Path(table.path).exists()
+        assert_same_rows(table.read(), old + staged if moves > 1 else old)
+        Staging(table).consolidate()
+        assert _plain_rows(table) == old + staged and Staging(table).batches() == []
+        if not stopped:
+            break
+
+
+def test_a_replacement_deletes_its_own_files_but_no_others_and_keeps_the_staging(spark, table):
+    table.replace(_rows(spark, (1, "first")))
+    table.replace(_rows(spark, (2, "second")))
+    assert not Path(table.path, files.RETIRED).exists()
+    Path(table.path, "_notes.txt").write_text("someone else's")
+    Staging(table).add(_rows(spark, (4, "staged")))
+    table.replace(_rows(spark, (3, "third")))
+    retired = [path for path in Path(table.path, files.RETIRED).rglob("*") if path.is_file()]
+    assert [path.name for path in retired] == ["_notes.txt"]
+    Staging(table).consolidate()
+    _assert_holds(table, [(3, "third"), (4, "staged")])
+
+
+def test_an_index_follows_whatever_happens_to_its_table(spark, table, ledger):
+    def found(*texts):
+        wanted = _rows(spark, *((0, text) for text in texts))
+        return len(by_text.holders(wanted)), sorted(by_text.rows_with(wanted).collect())
+
+    by_text = ledger.keyed(table, "text")
+    assert found("a") == (0, [])
+    by_text.append(_rows(spark, (1, "a"), (2, None)).coalesce(1))
+    pq.write_table(_rows(spark, (3, "b")).toArrow(), f"{table.path}/from elsewhere+ü.parquet")
+    assert found("b", None, "absent") == (2, [(2, None), (3, "b")])
+    by_text.upsert(_rows(spark, (4, "b")))
+    assert found("b") == (1, [(4, "b")])
+    table.replace(_rows(spark, (5, "c")))
+    assert found("a", "b", "c") == (1, [(5, "c")])
+    assert by_text.index.read().where("file LIKE 'part-%'").count() == 2
 
 
 def test_small_staged_files_become_one(spark, table):
@@ -211,7 +264,8 @@ def test_a_job_can_leave_only_its_result_in_scratch_space(spark):
     assert not Path(*folders).exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
