@@ -11,6 +11,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.time import DECAY_RATE
 from ledgerloom.graph import reports as graph_reports
 from ledgerloom.graph.digraph import Digraph
+from ledgerloom.graph.pagerank import DAMPING, pagerank
 from ledgerloom.graph.snapshot import Snapshot, review_addresses
 from ledgerloom.learning.attention_training import DEFAULT_SETTINGS
 from ledgerloom.learning.optimize import Schedule
@@ -18,7 +19,9 @@ from ledgerloom.learning.search import TRIALS
 from ledgerloom.learning.split import SEED
 from ledgerloom.operators.heights import END_HEIGHT, FIRST_HEIGHT
 from ledgerloom.operators.ingest import tip_heights
-from ledgerloom.plans import checks, derived, live, loads, modelling, nightly, snapshots
+from ledgerloom.operators.tracing import MIXER, trace_funds
+from ledgerloom.plans import checks, derived, live, loads, modelling, nightly, reorgs, snapshots
+from ledgerloom.plans.relabel import relabel_edges
 from ledgerloom.session import build_session
 from ledgerloom.sources import files
 from ledgerloom.sources.datasets import read_dataset
@@ -135,6 +138,12 @@ def run_night(ledger, node):
     return nightly.run_night(ledger, _node(node))
 
 
+@command()
+def resolve_reorgs(ledger):
+    """Load up to the tip, then replace the blocks that lost to a rival, with their transactions."""
+    return reorgs.load_and_resolve(ledger)
+
+
 @command(*HALF_OPEN_HEIGHTS)
 def refresh_edges(ledger, start, end):
     """Run all four loads from stored responses, check them, and rebuild the edge table."""
@@ -187,7 +196,8 @@ def unused_files(ledger):
     """List the folders of replaced files from earlier runs, which are safe to delete."""
     tables = [*ledger.stored_tables(), *ledger.reports.tables()]
     retired = [f"{path}/{files.RETIRED}" for path in (ledger.snapshots, *(t.path for t in tables))]
-    return "\n".join(path for path in retired if files.exists(ledger.spark, path))
+    present = [path for path in retired if files.exists(ledger.spark, path)]
+    return "\n".join(path for path in present if files.bytes_in(ledger.spark, path))
 
 
 @command()
@@ -241,6 +251,21 @@ def build_edges(ledger):
     return derived.build_ledger_edges(ledger)
 
 
+@command(RATE, option("--labels", "the new list as CSV or Parquet, if not the warehouse's own"))
+def relabel(ledger, decay_rate, labels):
+    """Apply a label list to the edge table, and rebuild the yearly snapshots that change."""
+    listed = read_dataset(ledger.spark, labels or ledger.labels.path, schemas.LABELS)
+    store = snapshots.SnapshotStore(ledger.spark, ledger.snapshots)
+    return relabel_edges(listed, ledger.transfers, ledger.unlabelled_payments, store, decay_rate)
+
+
+@command(option("--label", "the label of the addresses to trace from", default=MIXER))
+def trace(ledger, label):
+    """Report the share of every output's value that came through addresses with a label."""
+    tables = ledger.inputs.read(), ledger.outputs.read(), ledger.labels.read()
+    return ledger.reports.note("traced_outputs", trace_funds(*tables, label))
+
+
 @command(YEAR, RATE, option("--resume", "keep an edge table that exists", action="store_true"))
 def build_graph(ledger, year, decay_rate, resume):
     """Build the edge table and then a snapshot of it."""
@@ -298,6 +323,13 @@ def top_addresses(ledger, year, stored):
     return ledger.reports.note("top_addresses", graph_reports.top_addresses(graph), "place")
 
 
+@command(YEAR, RATE, option("--damping", "the share passed on", type=float, default=DAMPING))
+def rank_influence(ledger, year, decay_rate, damping):
+    """Report every address's PageRank over the decay-weighted edges, and show the highest."""
+    scores = pagerank(ledger.transfers.read_period(year), decay_rate, damping)
+    return ledger.reports.note("pagerank", scores).orderBy("pagerank", ascending=False)
+
+
 @command(YEAR)
 def measure_nodes(ledger, year):
     """Report the exact centralities of every node of a stored snapshot."""

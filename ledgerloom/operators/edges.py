@@ -16,6 +16,7 @@ from ledgerloom.sources.scratch import materialize
 
 SPENT = ["vin_txid", "vout"]
 PAID = ["txid", "vout"]
+PAYMENT = schemas.PAYMENTS.names
 
 
 def _as(key: list[str], outputs: DataFrame, **columns: str) -> DataFrame:
@@ -76,6 +77,14 @@ def edge_table(
     return link_inputs(inputs, payments, transaction_dates(transactions, blocks))
 
 
+def with_listed_labels(transfers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each payment once per pair of its ends' listed labels, with null for an unlisted end."""
+    rows, listed = transfers.select(*PAYMENT).distinct(), labels.select("address", "label")
+    for end, label in (("from_address", "label_x"), ("to_address", "label_y")):
+        rows = lookup(rows, listed.dropna().distinct().toDF(end, label), end, "left")
+    return rows.select(*schemas.TRANSFERS.names)
+
+
 def edge_attrition(
     blocks: DataFrame,
     transactions: DataFrame,

@@ -38,6 +38,14 @@ def offered_blocks(stats_responses: DataFrame) -> DataFrame:
     return block_rows(first_answers(with_block_stats(stats_responses), "height"))
 
 
+def stale_blocks(stored: DataFrame, parsed_stats: DataFrame) -> DataFrame:
+    """The latest offered block of each height that is stored with another hash, ``old_hash``."""
+    latest = F.max_by("result", "response_id").alias("result")
+    current = block_rows(parsed_stats.where(F.isnotnull("result")).groupBy("height").agg(latest))
+    held = stored.select("height", F.col("block_hash").alias("old_hash")).distinct()
+    return current.join(held, "height").where(F.col("old_hash") != F.col("block_hash"))
+
+
 def block_repairs(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The rows to upsert by height so that each height is stored once and, if possible, complete.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import edges, spending
-from ledgerloom.plans import derived, nightly
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.operators import edges, spending, tracing
+from ledgerloom.plans import derived, nightly, relabel
+from ledgerloom.plans.snapshots import SnapshotStore
+from ledgerloom.sources.scratch import materialize, releases_its_steps
 from ledgerloom.sources.warehouse import Warehouse
 
 FIRST_DELIVERY_ENDS = "2022-12-21"
@@ -40,6 +41,16 @@ def edge_base_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.transfers.read()
 
 
+def relabel_edge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored edge table once the label list has replaced its labels, snapshots included."""
+    ledger = Warehouse(spark, data_dir).working_copy(["transfers"], empty=["unlabelled_payments"])
+    snapshots = SnapshotStore(spark, ledger.snapshots)
+    snapshots.build_all_years(Warehouse(spark, data_dir).transfers.read())
+    tables = ledger.transfers, ledger.unlabelled_payments
+    relabel.relabel_edges(ledger.labels.read(), *tables, snapshots)
+    return ledger.transfers.read()
+
+
 def edge_base_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many inputs never become an edge, and at which step they are lost."""
     return edges.edge_attrition(*_edge_sources(Warehouse(spark, data_dir)))
@@ -81,3 +92,10 @@ def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Warehouse(spark, data_dir)
     tables = ledger.inputs.read(), ledger.outputs.read(), ledger.labels.read()
     return spending.address_clusters(*tables)
+
+
+@releases_its_steps
+def trace_mixer_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every output with the share of its value that came through a mixer, at any depth."""
+    ledger = Warehouse(spark, data_dir)
+    return tracing.trace_funds(ledger.inputs.read(), ledger.outputs.read(), ledger.labels.read())

@@ -87,3 +87,11 @@ ADDRESS_CLUSTERS = """
     FROM members
     LEFT JOIN (SELECT cluster, last(label ORDER BY carriers, label) AS cluster_label
                FROM votes GROUP BY cluster) USING (cluster)"""
+
+RELABELLED_EDGE_TABLE = """
+    SELECT DISTINCT txid, from_address, x.label AS label_x, to_address, y.label AS label_y,
+           value, date
+    FROM address_transfers
+    JOIN address_behavior x ON x.address = from_address
+    JOIN address_behavior y ON y.address = to_address
+    WHERE x.label IS NOT NULL AND y.label IS NOT NULL"""

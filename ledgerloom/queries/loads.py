@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import heights, ingest
-from ledgerloom.plans import live, loads, nightly
+from ledgerloom.plans import live, loads, nightly, reorgs
 from ledgerloom.sources import datasets, fetch
 from ledgerloom.sources.staging import Progress, Staging
 from ledgerloom.sources.warehouse import Warehouse
@@ -47,6 +47,14 @@ def nightly_load_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.run_night(Warehouse(spark, data_dir).working_copy(["blocks", "transactions"]))
 
 
+def resolve_chain_reorgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every height and its txids after a load, once blocks that lost to a rival are replaced."""
+    stored = Warehouse(spark, data_dir)
+    ledger = stored.working_copy(["blocks", "transactions"], empty=["replaced_blocks"])
+    reorgs.load_and_resolve(ledger)
+    return reorgs.chain_status(ledger)
+
+
 def _stop_after(last_step: str) -> Progress:
     def progress(step: str) -> None:
         if step == last_step:

@@ -246,3 +246,25 @@ BLOCK_OUTPUTS = f"""
 BLOCK_INPUTS = f"""
     SELECT DISTINCT block_hash, tx ->> 'txid' AS txid, vin_txid, vout
     FROM {inputs_of(_LANDED_TRANSACTIONS)}"""
+
+RESOLVED_CHAIN = f"""
+    WITH blocks AS ({LOADED_BLOCKS}), loaded AS ({_loaded_transactions("blocks")}),
+    latest AS (
+        FROM {_COMPLETE_STATS} QUALIFY response_id = max(response_id) OVER (PARTITION BY height)),
+    stale AS (
+        SELECT DISTINCT l.*, b.block_hash AS old_hash,
+               l.block_hash IN (SELECT block_hash FROM {good("block_responses")}) AS arrived
+        FROM latest l JOIN blocks b USING (height) WHERE l.block_hash <> b.block_hash),
+    chain AS (
+        SELECT height, block_hash, time, tx_count, 'replaced' AS status, old_hash
+        FROM stale WHERE arrived
+        UNION
+        SELECT b.*, if(arrived IS NULL, 'kept', 'pending'), NULL
+        FROM blocks b LEFT JOIN stale USING (height) WHERE arrived IS NOT TRUE),
+    contents AS (
+        SELECT height, count(*) AS held, list(txid ORDER BY txid) FILTER (txid IS NOT NULL) AS ids
+        FROM (FROM loaded WHERE height NOT IN (SELECT height FROM stale WHERE arrived)
+              UNION ALL FROM {_transactions_of_blocks("stale", "arrived")})
+        GROUP BY height)
+    SELECT chain.*, coalesce(held, 0) AS transaction_rows, coalesce(ids, []) AS txids
+    FROM chain LEFT JOIN contents USING (height)"""
