@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
+        # Workers must not find the package in the working folder; executors have no copy of it.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # A zone with clock changes, so that any reliance on the session zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
