@@ -10,7 +10,6 @@ that fans it out, and is sent one merged record per block, however many edges it
 """
 
 import math
-import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,13 +17,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerloom.loops import fixed_plan_session, shipped_once
 from ledgerloom.operators.joins import lookup, stack
-from ledgerloom.session import fixed_plan_session, prepare_for_short_tasks
 from ledgerloom.sources.scratch import Saved, save
 
 STEPS_PER_JOB = 10
@@ -243,8 +241,7 @@ class Blocks:
     ) -> Run:
         """Call the program for every block in so many ``steps``, or until nothing is active."""
         jobs, step, last_active = [], 0, max(steps - 1, 0)
-        # The program's code travels with it, so it is pickled once rather than for every step.
-        code = cloudpickle.dumps(partial(_take_step, program, self.node_count, self.count))
+        code = shipped_once(self._spark, partial(_take_step, program, self.node_count, self.count))
         parcels = parcels or [self._looping.createDataFrame(_PARCEL.empty_table())]
         while step <= last_active and step < (steps or most_steps):
             end = min(step + STEPS_PER_JOB, steps or most_steps)
@@ -262,9 +259,9 @@ class Blocks:
             step, last_active = end, max(last_active, jobs[-1].metrics["active"] or 0)
         return Run(self._spark, jobs, step > last_active)
 
-    def _step(self, code: bytes, number: int, mail: DataFrame) -> DataFrame:
+    def _step(self, code: Callable, number: int, mail: DataFrame) -> DataFrame:
         def task(key, ends, parcels):
-            return pickle.loads(code)(key[0].as_py(), number, ends, parcels)
+            return code(key[0].as_py(), number, ends, parcels)
 
         delivered = mail.repartitionById(self.count, "block").groupBy("block")
         return self._by_home.cogroup(delivered).applyInArrow(task, _PARCELS)
@@ -273,7 +270,6 @@ class Blocks:
 def _take_step(
     program: Callable[[Block], None], node_count: int, count: int, number: int, *contents
 ) -> pa.Table:
-    prepare_for_short_tasks()
     block = Block(range(number, node_count, count), *contents)
     program(block)
     return pa.Table.from_batches(block.posted, _PARCEL)

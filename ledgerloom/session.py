@@ -1,9 +1,7 @@
 """A Spark session with the settings the jobs run best under."""
 
-import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -30,14 +28,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A worker's imports make more objects than this, and a short task far fewer.
-_OBJECTS_OF_IMPORTS = 20_000
-
-# Loops over blocks of known size gain nothing from planning again after each of their shuffles.
-FIXED_PLAN_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
+LOCAL_SETTINGS = {
+    # Every sort and hash table clears a whole page first, and the default is up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # Over TCP, every Python task waits some 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -50,10 +45,7 @@ def build_session(local_cores: int | None = None, settings: dict | None = None)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-        # Every sort and hash table clears a whole page first, and the default is up to 64 MB.
-        builder = builder.config("spark.buffer.pageSize", "2m")
-        # Over TCP, every Python task waits some 40 ms for a delayed acknowledgement.
-        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
@@ -66,28 +58,3 @@ def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator
         yield
     finally:
         spark.conf.set(name, before)
-
-
-@lru_cache(maxsize=4)
-def _sibling(spark: SparkSession) -> SparkSession:
-    return spark.newSession()
-
-
-def fixed_plan_session(spark: SparkSession) -> SparkSession:
-    """A session for long loops: the given one's settings, overlaid by ``FIXED_PLAN_SETTINGS``."""
-    sibling = _sibling(spark)
-    current = sibling.conf.getAll
-    inherited = {k: v for k, v in spark.conf.getAll.items() if k not in FIXED_PLAN_SETTINGS}
-    for name, value in (FIXED_PLAN_SETTINGS | inherited).items():
-        if current.get(name) != value:
-            sibling.conf.set(name, value)
-    return sibling
-
-
-def prepare_for_short_tasks() -> None:
-    """Exempt a Python worker's imports from the garbage collection that follows each of its tasks.
-
-    That collection otherwise takes longer than a short task itself. Call this inside the task.
-    """
-    if len(gc.get_objects()) > _OBJECTS_OF_IMPORTS:
-        gc.freeze()
