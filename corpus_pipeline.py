@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result
 is written as Parquet to the shared scratch space and read back, so a lost executor costs at most
-part of one stage. All stages but the last return the columns they were given.
+part of one stage. All stages but the last return the columns they were given. Extra columns pass
+through whatever their names and nulls, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +15,46 @@ from ledgerloom.sources.scratch import save
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule or come from a source that mostly does."""
+    """Drop documents that break a quality rule or come from a source that mostly does.
+
+    Null and empty texts go, long ones are judged whole, and repeated rows stay or go together. A
+    null source is a source like any other.
+    """
     return quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80 % alike."""
+    """Keep the first document of each group whose five-word shingles are 80 % alike.
+
+    The first has the least id, null last, and repeated rows stay once. Long texts are compared
+    whole, exactly 80 % counts as alike, and a text without words is like no other.
+    """
     return near_duplicates.jaccard_join(docs, words=5, similarity=0.8).keep_first(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date."""
+    """Replace personal data by tags, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged, and long ones read whole.
+    """
     redacted = pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
     return redacted.select(*map(named, docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents so that the sources weigh 1, 2, 3 in turn."""
+    """Leave out or repeat whole documents so that the sources weigh 1, 2, 3 in turn.
+
+    Sources go by code point, null last, and documents by a seeded hash. Texts without words are
+    left out, long ones are never cut, and repeated rows each count towards their source.
+    """
     return mixing.plan_mix(docs, mixing.cycling_weights(docs)).documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn texts into token ids, with digests of the ids and of what they decode to."""
+    """Turn texts into token ids, with digests of the ids and of what they decode to.
+
+    Every row stays, repeated or not. Null and empty texts give no ids, and long ones all of theirs.
+    """
     return queries.with_token_digests(docs, queries.default_vocabulary())
 
 
