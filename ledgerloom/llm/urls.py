@@ -149,7 +149,11 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     under = addresses.select(
         "host", "path", F.explode(F.array_distinct(F.array(*domains))).alias("domain")
     )
-    fitting = lookup(under, rules, "domain").where(F.col("path").startswith(F.col("prefix")))
+    # A path is cut once per length that its domain's rules have, so it meets only rules that fit.
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
+    cut = lookup(under, lengths, "domain").where(F.col("length") <= F.length("path"))
+    prefixes = cut.withColumn("prefix", F.left("path", "length"))
+    fitting = lookup(prefixes, rules.distinct(), ["domain", "prefix"])
     rule = F.concat("domain", "prefix")
     best = F.min(F.struct(-F.length(rule), "action", rule.alias("rule"))).alias("best")
     winners = fitting.groupBy("host", "path").agg(best)

@@ -1,4 +1,6 @@
+import random
 from collections import Counter
+from urllib.parse import urlsplit
 
 from ledgerloom.llm import urls
 from ledgerloom.llm.queries import URL_RULES
@@ -61,3 +63,36 @@ def test_blocks_spread_to_aliases_unless_an_allow_stands_in_the_way(spark):
 
 def test_no_pages(spark):
     assert judge(spark, []).collect() == []
+
+
+def test_random_redirect_graphs_match_a_plain_union_find(spark):
+    rng = random.Random(0)
+    hosts = ["example.org", "M.Example.org", "other.org", "a.com", *["b.net"] * 4]
+    folders = ["es", "en", "fr", "de", "x"]
+    addresses = [f"https://{rng.choice(hosts)}/{rng.choice(folders)}/{n}" for n in range(400)]
+    redirects = [tuple(rng.sample(addresses, 2)) for _ in range(120)]
+    declared = {url: rng.choice(addresses) for url in addresses[:60]}
+    parent = {url: url for url in addresses}
+
+    def root(url):
+        return url if parent[url] == url else root(parent[url])
+
+    def own_rule(url):
+        host, path = urlsplit(url).hostname, urlsplit(url).path
+        fitting = [
+            (domain + prefix, action)
+            for action, domain, prefix in URL_RULES
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
+
+    for one, other in [*redirects, *declared.items()]:
+        parent[root(one)] = root(other)
+    pages, expected = [], Counter()
+    for page_id, url in enumerate(addresses[:300]):
+        pages.append((page_id, url, canonical(declared[url]) if url in declared else None))
+        actions = {own_rule(alias)[3] for alias in addresses if root(alias) == root(url)} - {None}
+        *fixed, action = own_rule(url)
+        expected[page_id, *fixed, action or ("block" if actions == {"block"} else "allow")] += 1
+    assert sum(row[3:] == (None, "block") for row in expected) > 5
+    assert bag(judge(spark, pages, redirects).drop("alias_class"), "*") == expected
