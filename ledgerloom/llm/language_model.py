@@ -66,6 +66,7 @@ def score_documents(
     A null text is empty and has just the end token. Where ``held_out`` is null the document is
     trained on. Repeated rows are each counted and each scored; ``doc_id`` may be null. Without
     training documents every token is unknown. Other columns are ignored; no rows give no rows.
+    Very long texts are trained on and scored whole.
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select("doc_id", held_out, text_or_empty().alias("text"))

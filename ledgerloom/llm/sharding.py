@@ -37,7 +37,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column) ->
     any contiguous partition allows. Within that capacity the shards are evened out; only if there
     are too few groups do the last ones stay empty. Sizes below 1 or null count as 1. Null is a
     group like any other. In a group, rows go by ``doc_id``, null first, and repeated rows take a
-    slot each. Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows.
+    slot each. Columns named ``shard`` or ``slot`` are replaced, and no rows give no rows. A
+    very long text is never cut, so it can set the capacity by itself.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
