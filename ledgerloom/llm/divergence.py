@@ -25,10 +25,13 @@ from ledgerloom.sources.scratch import materialize
 # Probabilities are whole numbers of 1000 ** DIGIT_GROUPS, that is billionths.
 DIGIT_GROUPS = 3
 
-# A task spills its stripes at so many counts, and later takes this many terms times sources.
+# A task spills its stripes at so many counts, and later holds up to so many terms x sources.
 COUNTS_PER_SPILL = 1_000_000
 CELLS_PER_BUCKET = 2_000_000
 
+# A language is spread over all tasks, but not in buckets of fewer terms than this.
+FEWEST_TERMS = 200
+
 _STRIPES = "lang string, term string, documents long, sources array<string>, counts array<long>"
 _SHARES = "lang string, source string, part string, item string, value long"
 
@@ -99,7 +102,9 @@ class TermStripes:
             F.sum("terms").alias("terms"),
             F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources"),
         )
-        buckets = F.expr(f"terms * size(sources) DIV {bucket_cells} + 1")
+        tasks = self.stripes.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        spread = f"least(terms DIV {FEWEST_TERMS} + 1, {tasks})"
+        buckets = F.expr(f"greatest(terms * size(sources) DIV {bucket_cells} + 1, {spread})")
         return materialize(languages.withColumn("buckets", buckets))
 
 
