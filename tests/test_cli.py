@@ -75,6 +75,14 @@ def test_a_model_trained_on_one_year_scores_another(run):
     assert "weighted_f1" in run("score", "--year", 2022)
 
 
+def test_repairing_history_and_following_money(run):
+    assert "mean_nll" in run("resume-attention", "--year", 2013, "--epochs", 1)
+    assert "pagerank" in run("rank-influence", "--year", 2013, "--damping", 0.05)
+    assert "traced_share" in run("trace")
+    assert run("resolve-reorgs").strip().isdigit()
+    assert "2013" in run("relabel")
+
+
 def test_a_stream_resumes_from_its_checkpoint(spark, tmp_path, run):
     ledger = Warehouse(spark, str(tmp_path))
     ledger.transactions.read().write.parquet(str(tmp_path / "landing"))
