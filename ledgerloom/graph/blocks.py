@@ -90,18 +90,21 @@ def grouped(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Block:
-    """What a task sees in one ``step``: its ``nodes``, its ends of edges, and its parcels."""
+    """What a task sees in one ``step``: its ``nodes``, its ends of edges, and its parcels.
+
+    The block has a ``number`` below the ``count`` of all blocks.
+    """
 
     def __init__(self, nodes: range, step: int, ends: pa.Table, parcels: pa.Table):
         self.nodes, self.step = np.arange(nodes.start, nodes.stop, nodes.step), step
-        self._number, self._count = nodes.start, nodes.step
+        self.number, self.count = nodes.start, nodes.step
         self._ends, self._parcels = ends, parcels
         self._due = pc.equal(parcels["step"], step)
         self.posted = parcels.filter(pc.invert(self._due)).cast(_PARCEL).to_batches()
 
     def place(self, nodes: np.ndarray) -> np.ndarray:
         """Where some of the block's nodes stand in ``nodes``."""
-        return nodes // self._count
+        return nodes // self.count
 
     def read(self, kind: str, record: np.dtype) -> np.ndarray:
         """All records of a kind that are due in this step."""
@@ -110,36 +113,49 @@ class Block:
 
     def keep(self, kind: str, records: np.ndarray) -> None:
         """Have the records again in the next step, should there be one."""
-        self.posted += _parcels(kind, records, self._number, self.step + 1, False)
+        self.posted += _parcels(kind, records, self.number, self.step + 1, False)
 
     def hold(self, kind: str, records: np.ndarray, steps: np.ndarray) -> None:
         """Have each record again in a later step."""
-        self.posted += _parcels(kind, records, self._number, steps, True)
+        self.posted += _parcels(kind, records, self.number, steps, True)
 
     def tell(self, kind: str, records: np.ndarray) -> None:
         """Give records to the blocks of their nodes in the next step, should there be one."""
-        self.posted += _parcels(kind, records, records["node"] % self._count, self.step + 1, False)
+        self.posted += _parcels(kind, records, records["node"] % self.count, self.step + 1, False)
 
     def report(self, kind: str, records: np.ndarray) -> None:
         """Add records to the result."""
-        self.posted += _parcels(kind, records, self._number, -1 - self.step, False)
+        self.posted += _parcels(kind, records, self.number, -1 - self.step, False)
 
     def send(
         self, kind: str, records: np.ndarray, cargo: Cargo, backwards: bool, active: bool = True
     ) -> None:
         """Put records on all edges that leave their nodes, or that enter them if ``backwards``."""
+        self.post(kind, *self.outgoing(records, cargo, backwards), active)
+
+    def outgoing(
+        self, records: np.ndarray, cargo: Cargo, backwards: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What ``send`` posts: records whose ``node`` names their edges, and their next blocks."""
         ends = self._table("sending", backwards)
         merged = cargo.merged(_moved(records, cargo, ends, "node", "channel"))
         of_channel = np.zeros(len(ends), np.int64)
         of_channel[ends["channel"]] = np.arange(len(ends))
         used = of_channel[merged["node"]]
         merged["node"] = ends["via"][used]
-        self.posted += _parcels(kind, merged, ends["block"][used], self.step + 1, active)
+        return merged, ends["block"][used]
+
+    def post(self, kind: str, records: np.ndarray, blocks: np.ndarray, active: bool = True) -> None:
+        """Give each of some ``outgoing`` records to its block in the next step."""
+        self.posted += _parcels(kind, records, blocks, self.step + 1, active)
 
     def receive(self, kind: str, cargo: Cargo, backwards: bool) -> np.ndarray:
         """What was sent in the last step, at the other ends of its edges and not yet merged."""
-        ends = self._table("receiving", backwards)
-        return _moved(self.read(kind, cargo.record), cargo, ends, "via", "node")
+        return self.delivered(self.read(kind, cargo.record), cargo, backwards)
+
+    def delivered(self, sent: np.ndarray, cargo: Cargo, backwards: bool) -> np.ndarray:
+        """``receive`` for records that have been ``read`` already."""
+        return _moved(sent, cargo, self._table("receiving", backwards), "via", "node")
 
     def _table(self, purpose: str, backwards: bool) -> np.ndarray:
         chosen = pc.equal(self._ends["kind"], _table_name(purpose, backwards))
@@ -159,12 +175,15 @@ class Run:
         """The last step that reported anything."""
         return max(-1 - min(job.metrics["first"] or 0, 0) for job in self.jobs)
 
-    def reopened(self, kind: str, step: str) -> DataFrame:
-        """The reports as parcels for another run, due in an SQL ``step`` of the step ``made``."""
+    def reopened(self, kind: str | None, step: str) -> DataFrame:
+        """The reports as parcels for another run, due in an SQL ``step`` of the step ``made``.
+
+        Without a ``kind``, each keeps its own.
+        """
         spark, folders = self.jobs[0].rows.sparkSession, [job.folder for job in self.jobs]
         reports = spark.read.schema(_PARCELS).parquet(*folders).where("step < 0")
-        dated = reports.selectExpr("block", "-1 - step AS made", "records")
-        due = [f"INT({step}) AS step", f"'{kind}' AS kind", "true AS active"]
+        dated = reports.selectExpr("block", "-1 - step AS made", "kind", "records")
+        due = [f"INT({step}) AS step", f"'{kind}' AS kind" if kind else "kind", "true AS active"]
         return dated.selectExpr("block", *due, "records")
 
     def reported(self, record: np.dtype) -> DataFrame:
@@ -344,7 +363,7 @@ def _parcels(
         return []
     block, step = np.broadcast_arrays(np.atleast_1d(block), np.atleast_1d(step))
     order, starts = grouped(np.arange(len(block)), block + np.abs(step))
-    if len(block) > 1:
+    if (np.diff(order) < 0).any():
         records = records.take(order)
     columns = [
         *(pa.array(address[order[starts]], pa.int32()) for address in (block, step)),
@@ -356,8 +375,22 @@ def _parcels(
 
 def _packed(records: np.ndarray) -> bytes:
     """Records are compressed field by field, since Spark copies them many times on their way."""
-    content = b"".join(records[name].copy().data for name in records.dtype.names)
-    return len(records).to_bytes(8) + pa.compress(content, _CODEC, asbytes=True)
+    fields = []
+    for name in records.dtype.names:
+        values = records[name]
+        if _is_sparse(values):
+            filled = values != 0
+            fields += [np.packbits(filled), values.ravel().take(np.flatnonzero(filled))]
+        else:
+            fields.append(values.copy())
+    content = b"".join(field.data for field in fields)
+    sizes = len(records).to_bytes(8) + len(content).to_bytes(8)
+    return sizes + pa.compress(content, _CODEC, asbytes=True)
+
+
+def _is_sparse(values: np.ndarray) -> bool:
+    """Rows of floats are mostly zeros, and travel as a bit per entry and the other values."""
+    return values.ndim == 2 and values.dtype.kind == "f"
 
 
 def _records(parcels: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
@@ -365,7 +398,20 @@ def _records(parcels: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarra
     bounds = np.cumsum([0, *(int.from_bytes(parcel[:8]) for parcel in parcels)])
     records = np.empty(bounds[-1], record)
     for parcel, part in zip(parcels, np.split(records, bounds[1:])):
-        content = pa.decompress(parcel[8:], part.nbytes, _CODEC)
-        for name, (kind, offset) in record.fields.items():
-            part[name] = np.frombuffer(content, kind, len(part), offset * len(part))
+        content = pa.decompress(memoryview(parcel)[16:], int.from_bytes(parcel[8:16]), _CODEC)
+        stream = pa.BufferReader(content)
+        for name in record.names:
+            part[name] = _next_field(stream, part[name]).reshape(part[name].shape)
     return records
+
+
+def _next_field(stream: pa.BufferReader, like: np.ndarray) -> np.ndarray:
+    def read(count: int, kind: np.dtype) -> np.ndarray:
+        return np.frombuffer(stream.read_buffer(count * kind.itemsize), kind)
+
+    if not _is_sparse(like):
+        return read(like.size, like.dtype)
+    filled = np.flatnonzero(np.unpackbits(read(-(-like.size // 8), np.dtype("u1"))).view(bool))
+    values = np.zeros(like.size, like.dtype)
+    values[filled] = read(len(filled), like.dtype)
+    return values

@@ -112,6 +112,16 @@ def test_betweenness_stays_exact_where_path_counts_exceed_any_float(spark):
     assert_same_rows(paths.betweenness(graph), expected)
 
 
+def test_betweenness_of_complete_layers_ignores_the_edges_that_lead_back(spark):
+    layers = [[f"{depth}-{n}" for n in range(7)] for depth in range(26)]
+    pairs = [(a, b) for near, far in zip(layers, layers[1:]) for a in near for b in far]
+    pairs += [(layer[depth % 7], layers[depth // 2][0]) for depth, layer in enumerate(layers)]
+    expected = SmallGraph(pairs)
+    assert expected.paths.max() > 2**64
+    found = paths.betweenness(Digraph.of(transfers_between(spark, pairs)))
+    assert_same_rows(found, expected.betweenness())
+
+
 def test_a_hubs_edges_are_spread_evenly_over_the_blocks(spark):
     edges = spark.range(1, 8_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     held = [row["count"] for row in blocks._both_ends(edges, 8).groupBy("home").count().collect()]
