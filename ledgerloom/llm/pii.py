@@ -2,11 +2,13 @@
 
 Pattern, gazetteer and context labelers vote on candidate spans. Spark counts, over all documents,
 how often each combination of votes and features occurs. From that table, whose size is bounded by
-the number of combinations, expectation-maximisation estimates how reliable each labeler is, and the
-resulting soft labels train a logistic span classifier. No hand-labelled text is needed.
+the number of combinations, expectation-maximisation estimates how reliable each labeler is and how
+many candidates are personal, and the resulting soft labels train a logistic span classifier. The
+lists of names are learned from the corpus too, so no hand-labelled text is needed.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import as_strings, derive_columns, pieces
 from ledgerloom.llm.documents import text_or_empty
+from ledgerloom.llm.gazetteers import learn_gazetteers
 from ledgerloom.llm.pii_labelers import (
-    DOUBTFUL,
     FEATURES,
     LABELERS,
+    Gazetteers,
+    Kind,
     Span,
     candidates,
     certain_spans,
@@ -31,31 +35,36 @@ SPANS = "spans array<struct<kind: string, start: long, end: long, certain: boole
 ASSUMED_VOTES = 50
 ACCURACY_RANGE = (0.55, 0.98)
 
+# However many candidates are personal, one that no labeler speaks for is more likely not.
+HIGHEST_PRIOR = 0.4
+
 # The weight of training examples in which one vote is hidden from the classifier.
 HIDDEN_VOTE_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Per doubtful kind, the labelers' estimated accuracies and the classifier's weights."""
+    """Per doubtful kind, its estimated prior, the labelers' accuracies and the fitted weights."""
 
+    kinds: Sequence[Kind]
+    priors: dict[str, float]
     accuracies: dict[str, np.ndarray]
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> "SpanClassifier":
-        """Learn from all candidates in all of ``docs``."""
+    def fit(cls, docs: DataFrame, gazetteers: Gazetteers | None = None) -> "SpanClassifier":
+        """Learn from all candidates in all of ``docs``, and the ``gazetteers`` unless given."""
+        fitted = cls((gazetteers or learn_gazetteers(docs)).kinds(), {}, {}, {})
         seen = defaultdict(list)
-        for row in sorted(_evidence_counts(docs).collect()):
+        for row in sorted(_evidence_counts(docs, fitted.kinds).collect()):
             seen[row.kind].append([*row.evidence, row.times])
-        accuracies, weights = {}, {}
-        for kind in DOUBTFUL:
+        for kind in fitted.kinds:
             table = np.array(seen[kind.name], float).reshape(-1, len(LABELERS) + len(FEATURES) + 1)
             evidence, times = table[:, :-1], table[:, -1]
-            estimated = estimate_accuracies(evidence[:, : len(LABELERS)], times, kind.prior)
-            accuracies[kind.name] = estimated
-            weights[kind.name] = _fit_weights(evidence, times, estimated, kind.prior)
-        return cls(accuracies, weights)
+            accuracies, prior = fit_label_model(evidence[:, : len(LABELERS)], times, kind.prior)
+            fitted.priors[kind.name], fitted.accuracies[kind.name] = prior, accuracies
+            fitted.weights[kind.name] = _fit_weights(evidence, times, accuracies, prior)
+        return fitted
 
     def spans(self, text: str) -> list[Span]:
         """The certain spans, then the accepted candidates not inside one; by kind, then start."""
@@ -65,7 +74,7 @@ class SpanClassifier:
             covered[span.start : span.end] = b"\1" * (span.end - span.start)
         return certain + [
             span
-            for span, evidence in candidates(text)
+            for span, evidence in candidates(text, self.kinds)
             if 0 in covered[span.start : span.end] and self.weights[span.kind] @ (*evidence, 1) > 0
         ]
 
@@ -101,22 +110,26 @@ def redact(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFra
     return derive_columns(docs, F.col("text").cast("string"), lambda: compute, "text string")
 
 
-def estimate_accuracies(votes: np.ndarray, times: np.ndarray, prior: float) -> np.ndarray:
-    """Each labeler's accuracy, by expectation-maximisation over rows of votes seen ``times`` each.
+def fit_label_model(
+    votes: np.ndarray, times: np.ndarray, assumed_prior: float
+) -> tuple[np.ndarray, float]:
+    """Each labeler's accuracy and the share of personal candidates, by expectation-maximisation.
 
-    Only candidates with several votes count: a lone vote could only confirm itself.
+    Rows of votes were seen ``times`` each. Only candidates with several votes are evidence, since a
+    lone vote could only confirm itself; the others count towards the share as assumed.
     """
-    assumed = np.array(list(LABELERS.values()))
+    assumed, everyone = np.array(list(LABELERS.values())), times.sum() + ASSUMED_VOTES
     times = times * (np.count_nonzero(votes, axis=1) > 1)
-    accuracies, cast = assumed, times @ (votes != 0) + ASSUMED_VOTES
+    accuracies, prior, cast = assumed, assumed_prior, times @ (votes != 0) + ASSUMED_VOTES
     for _ in range(500):
         personal = _sigmoid(_logit(prior) + votes @ _logit(accuracies))
         right = (times * personal) @ (votes > 0) + (times * (1 - personal)) @ (votes < 0)
-        before = accuracies
+        before = [*accuracies, prior]
         accuracies = np.clip((right + ASSUMED_VOTES * assumed) / cast, *ACCURACY_RANGE)
-        if np.allclose(before, accuracies):
+        prior = min(assumed_prior + times @ (personal - assumed_prior) / everyone, HIGHEST_PRIOR)
+        if np.allclose(before, [*accuracies, prior]):
             break
-    return accuracies
+    return accuracies, float(prior)
 
 
 def _fit_weights(
@@ -143,17 +156,17 @@ def _fit_weights(
     return weights
 
 
-def _evidence_counts(docs: DataFrame) -> DataFrame:
+def _evidence_counts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     def count(batches):
         seen = Counter(
             (span.kind, evidence)
             for piece in pieces(batches)
             for text in as_strings(piece.column(0))
-            for span, evidence in candidates(text)
+            for span, evidence in candidates(text, kinds)
         )
         if seen:
-            kinds, evidence = zip(*seen)
-            yield pa.record_batch({"kind": kinds, "evidence": evidence, "times": [*seen.values()]})
+            names, evidence = zip(*seen)
+            yield pa.record_batch({"kind": names, "evidence": evidence, "times": [*seen.values()]})
 
     schema = "kind string, evidence array<long>, times long"
     partial = docs.select(text_or_empty()).mapInArrow(count, schema)

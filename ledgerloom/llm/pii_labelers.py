@@ -7,8 +7,8 @@ time linear in the text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import regex
@@ -34,9 +34,7 @@ DOMAINS = "com de edu es eu fr gov info io net org uk"
 KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-")
 CARD_ISSUERS = ("34", "37", "4", "51", "52", "53", "54", "55", "6011")
 
-_GIVEN_NAMES, _SURNAMES, _NOT_NAMES, _STREETS, _DOMAINS = (
-    frozenset(words.split()) for words in (GIVEN_NAMES, SURNAMES, NOT_NAMES, STREETS, DOMAINS)
-)
+_DOMAINS = frozenset(DOMAINS.split())
 _DIGIT = regex.compile("[0-9]")
 _LETTERS = regex.compile(r"\p{L}+")
 _IMPERSONAL = regex.compile(
@@ -108,7 +106,7 @@ class Kind:
     """A doubtful kind of personal data. Its tests answer True, False or None to abstain."""
 
     name: str
-    # The chance that a candidate is personal before anyone has voted.
+    # The chance that a candidate is personal, as assumed before seeing any text.
     prior: float
     candidates: regex.Pattern
     cue: regex.Pattern
@@ -130,17 +128,16 @@ def _shape(pattern: str) -> Callable:
     return lambda found: True if compiled.fullmatch(found) else None
 
 
-DOUBTFUL = [
-    Kind(
-        "name",
-        0.1,
-        regex.compile(r"(?=(\p{Lu}(?<!\w.)\p{Ll}{1,20}+ \p{Lu}\p{Ll}{1,20}+\b))\p{Lu}"),
-        _cue("mr|mrs|ms|dr|prof|herr|frau|madame|monsieur|señor|señora|dear|name|signed"),
-        check=lambda found: None if _NOT_NAMES.isdisjoint(_words(found)) else False,
-        opening=lambda found: _words(found)[0] in _GIVEN_NAMES or None,
-        closing=lambda found: _words(found)[-1] in _SURNAMES or None,
-        needs_digit=False,
-    ),
+_NAME = Kind(
+    "name",
+    0.1,
+    regex.compile(r"(?=(\p{Lu}(?<!\w.)\p{Ll}{1,20}+ \p{Lu}\p{Ll}{1,20}+\b))\p{Lu}"),
+    _cue("mr|mrs|ms|dr|prof|herr|frau|madame|monsieur|señor|señora|dear|name|signed"),
+    needs_digit=False,
+)
+
+_WITHOUT_GAZETTEERS = [
+    _NAME,
     Kind(
         "mailbox",
         0.4,
@@ -199,7 +196,6 @@ DOUBTFUL = [
         0.3,
         regex.compile(r"([0-9](?<![0-9]{2})[0-9]{0,4}(?: \p{Lu}\p{Ll}{1,20}+){2,4})\b"),
         _cue("address|lives|living|resides|ship to"),
-        closing=lambda found: _words(found)[-1] in _STREETS,
     ),
     Kind(
         "secret",
@@ -211,6 +207,36 @@ DOUBTFUL = [
     ),
 ]
 
+
+@dataclass(frozen=True)
+class Gazetteers:
+    """Lower-case words that open names, close them or rule them out, and kinds of street."""
+
+    given_names: frozenset[str] = frozenset(GIVEN_NAMES.split())
+    surnames: frozenset[str] = frozenset(SURNAMES.split())
+    not_names: frozenset[str] = frozenset(NOT_NAMES.split())
+    streets: frozenset[str] = frozenset(STREETS.split())
+
+    def extended(self, **lists: Iterable[str]) -> Gazetteers:
+        """These gazetteers with more words, given in any case, in the lists named."""
+        longer = {name: getattr(self, name).union(map(str.lower, lists[name])) for name in lists}
+        return replace(self, **longer)
+
+    def kinds(self) -> tuple[Kind, ...]:
+        """The doubtful kinds, with labelers that consult these lists."""
+        tests = {
+            "name": {
+                "check": lambda found: None if self.not_names.isdisjoint(_words(found)) else False,
+                "opening": lambda found: _words(found)[0] in self.given_names or None,
+                "closing": lambda found: _words(found)[-1] in self.surnames or None,
+            },
+            "street_address": {"closing": lambda found: _words(found)[-1] in self.streets},
+        }
+        return tuple(replace(kind, **tests.get(kind.name, {})) for kind in _WITHOUT_GAZETTEERS)
+
+
+DOUBTFUL = Gazetteers().kinds()
+
 # The labelers in the order of their votes, each with the accuracy assumed before seeing any text.
 LABELERS = {
     "shape": 0.85,
@@ -236,10 +262,21 @@ def certain_spans(text: str) -> list[Span]:
     ]
 
 
-def candidates(text: str) -> Iterator[tuple[Span, tuple[int, ...]]]:
+def name_pairs(text: str) -> Iterator[tuple[str, str, bool]]:
+    """The two words of every possible name that holds no cue, and whether it follows one."""
+    for match in _NAME.candidates.finditer(text):
+        first, *_, last = _words(match[1])
+        if not (_NAME.cue.match(f"{first} ") or _NAME.cue.match(f"{last} ")):
+            before = text[max(match.start() - CONTEXT, 0) : match.start()]
+            yield first, last, bool(_NAME.cue.match(before))
+
+
+def candidates(
+    text: str, kinds: Sequence[Kind] = DOUBTFUL
+) -> Iterator[tuple[Span, tuple[int, ...]]]:
     """Every doubtful span with its evidence: the labelers' votes, then the plain features."""
     has_digit = _DIGIT.search(text)
-    for kind in DOUBTFUL:
+    for kind in kinds:
         if has_digit or not kind.needs_digit:
             # A pattern starts at a rare character; its first group may reach out on either side.
             for match in kind.candidates.finditer(text):

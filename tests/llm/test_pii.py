@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import pii
-from ledgerloom.llm.pii_labelers import candidates, certain_spans
+from ledgerloom.llm.gazetteers import learn_gazetteers
+from ledgerloom.llm.pii_labelers import Gazetteers, candidates, certain_spans
 from tests.llm.support import assert_clashes_untouched, documents, odd_rows, prose
 
 # All names, numbers and keys in this file are made up for the tests.
@@ -79,14 +80,60 @@ def test_the_classifier_finds_held_out_cases_and_spares_look_alikes(spark):
     assert not any(classifier.spans(text) for text in [*IMPERSONAL, prose(99, 500)])
 
 
-def test_accuracies_are_recovered_from_votes_alone():
+@pytest.mark.parametrize("assumed_prior", [0.1, 0.3])
+def test_accuracies_and_the_prior_are_recovered_from_votes_alone(assumed_prior):
     rng = np.random.default_rng(0)
     true = np.array([0.6, 0.95, 0.7, 0.9, 0.8, 0.65, 0.85])
     truth = np.where(rng.random((40_000, 1)) < 0.3, 1, -1)
     votes = truth * np.where(rng.random((40_000, 7)) < true, 1, -1)
     votes *= rng.random((40_000, 7)) < 0.6
     patterns, times = np.unique(votes, axis=0, return_counts=True)
-    assert pii.estimate_accuracies(patterns, times, 0.3) == pytest.approx(true, abs=0.02)
+    accuracies, prior = pii.fit_label_model(patterns, times, assumed_prior)
+    assert [*accuracies, prior] == pytest.approx([*true, 0.3], abs=0.02)
+
+
+def texts_with_names(seed, count, cued_share):
+    """Texts that each hold a name that is on no list and two titles of things, with that name."""
+    words = list(dict.fromkeys(prose("capitalised", 600).title().split()))
+    given, surnames, things, rng = words[:60], words[60:120], words[120:240], random.Random(seed)
+    for _ in range(count):
+        name = f"{rng.choice(given)} {rng.choice(surnames)}"
+        lead = rng.choice(["dear", "signed:", "ms"] if rng.random() < cued_share else ["we met"])
+        one, other = (" ".join(rng.sample(things, 2)) for _ in range(2))
+        label = "product name:" if rng.random() < 0.02 else "about"
+        yield f"{label} {one} and then {lead} {name} at {other} today", name
+
+
+def precision_and_recall(classifier, cases):
+    hits = [text[s.start : s.end] == name for text, name in cases for s in classifier.spans(text)]
+    return sum(hits) / max(len(hits), 1), sum(hits) / len(cases)
+
+
+def test_names_on_no_list_are_learned_and_then_found_without_a_cue(spark, record_property):
+    docs = documents(spark, [(0, text, "a") for text, _ in texts_with_names(1, 1_000, 0.4)])
+    held_out = list(texts_with_names(2, 500, 0))
+    scores = precision_and_recall(pii.SpanClassifier.fit(docs), held_out)
+    record_property("precision and recall", scores)
+    assert min(scores) > 0.9
+    assert precision_and_recall(pii.SpanClassifier.fit(docs, Gazetteers()), held_out)[1] < 0.1
+
+
+def test_a_word_needs_two_different_backers_and_a_fifth_of_its_neighbours(spark):
+    texts = ["met John Vexley", "met Maria Vexley", "Dear Quorra Tam", "Dear Mr Quorra Smith"]
+    texts += ["Dear Mr Jones", *["Dear Valued Customer"] * 50, "met Peter Tower", "met Paul Tower"]
+    texts += [f"see {letter}ax Tower" for letter in "BCDFGHJKL"]
+    docs = documents(spark, [(0, text, "a") for text in texts] + odd_rows())
+    seeds = Gazetteers()
+    assert learn_gazetteers(docs) == seeds.extended(given_names=["Quorra"], surnames=["Vexley"])
+    assert learn_gazetteers(docs, most_words=1) == seeds.extended(given_names=["Quorra"])
+
+
+def test_gazetteers_can_be_given(spark):
+    own = Gazetteers().extended(given_names=["Quorra"], surnames=["Vexley"], streets=["Gasse"])
+    text = "Quorra Vexley moved to 12 Alte Gasse"
+    classifier = pii.SpanClassifier.fit(documents(spark, []), own)
+    [row] = pii.redact(documents(spark, [(1, text, "a")]), classifier).collect()
+    assert row.text == "[NAME] moved to [STREET_ADDRESS]"
 
 
 def test_spans_and_redaction_over_odd_rows(spark):
