@@ -8,11 +8,14 @@ shows which of them are not the first.
 
 Two reductions keep shards small and even, and neither changes the result. A segment whose anchor
 occurs nowhere else is left out. Equal segments are represented by their first, so a passage copied
-a million times enters once; where an anchor is still crowded, that merging goes window by window.
+a million times enters once. Where an anchor is still crowded, its segments are cut again by longer
+anchors, which spreads them over the shards; the longest is the window, and cannot be crowded.
 """
 
 import logging
+import math
 from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import urlparse
 
 import numpy as np
@@ -27,7 +30,7 @@ from ledgerloom.llm.documents import IDENTITY, identity, let, packed, text_or_em
 from ledgerloom.llm.induced_sort import suffix_array
 from ledgerloom.llm.spill import Tape, Workspace
 from ledgerloom.operators.joins import lookup, stack
-from ledgerloom.sources.scratch import materialize, save, scratch_folder
+from ledgerloom.sources.scratch import Saved, materialize, save, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +40,16 @@ LONGEST_SEGMENT = 256
 # Very long texts are hashed so many windows at a time.
 WINDOWS_AT_ONCE = 1 << 18
 
+# An anchor is crowded if it has more different segments than this, or a quarter of a shard.
+MOST_SEGMENTS = 2 * LONGEST_SEGMENT
+
+# Once there are so many tasks per core, each sorts several shards in turn, up to the second number.
+TASKS_PER_CORE = 8
+MOST_SHARDS_PER_TASK = 64
+
+# A stretch of one document that is cut into segments: all of it, or a crowded segment.
+_PASSAGE = [*IDENTITY, "origin"]
+
 # Consecutive windows of one document.
 _RUN = [*IDENTITY, "start", "windows"]
 _RUN_SCHEMA = "id long, version long, start long, windows long"
@@ -79,52 +92,70 @@ def _mounted_scratch(docs: DataFrame) -> str | None:
 def _removed_ranges(
     texts: DataFrame, length: int, shard_bytes: int, workspace: Workspace
 ) -> DataFrame:
-    segments = save(_segments(texts, length))
+    passages, markings, contests = texts.withColumn("origin", F.lit(0).cast("long")), [], []
+    for anchor_bytes in _anchor_lengths(length):
+        most = min(MOST_SEGMENTS, shard_bytes // 4 // length) if anchor_bytes < length else math.inf
+        markings.append(_shared_segments(passages, length, anchor_bytes))
+        contests.append(_contested(markings[-1].rows, passages, length, most))
+        if not contests[-1].metrics["crowded"]:
+            break
+        passages = contests[-1].rows.where("crowded").withColumnRenamed("start", "origin")
+
+    shards = sum(each.metrics["size"] or 0 for each in contests) // shard_bytes + 1
+    dealt = stack(each.rows.where("NOT crowded") for each in contests)
+    runs = [_sorted_out(dealt, shards, length, workspace)]
+    runs += [each.rows.where("copy").select(*_RUN) for each in markings]
+    ranges = materialize(_merged(stack(runs), length))
+    for used in (*markings, *contests):
+        used.discard()
+    return ranges
+
+
+def _anchor_lengths(length: int) -> list[int]:
+    shortest = 1 << (max(length // 3, 1).bit_length() - 1)
+    return sorted({shortest, length * 4 // 5, length})
+
+
+def _shared_segments(passages: DataFrame, length: int, anchor_bytes: int) -> Saved:
+    """The segments whose anchor recurs, and whether each is a ``copy`` of an earlier one."""
+    segments = save(_segments(passages, length, anchor_bytes))
     shared = save(lookup(segments.rows, _recurring_anchors(segments.rows), "anchor", "left_semi"))
     segments.discard()
     marked = save(_mark_copies(shared.rows, ["anchor", "content"]))
     shared.discard()
+    return marked
+
 
-    originals = marked.rows.where(~F.col("copy")).select(*_RUN, "anchor", "periodic")
+def _contested(marked: DataFrame, passages: DataFrame, length: int, most: float) -> Saved:
+    """Different segments under one anchor, with their bytes; ``crowded`` if more than ``most``."""
+    originals = marked.where(~F.col("copy")).select(*_RUN, "origin", "anchor", "periodic")
     contested = lookup(originals, _recurring_anchors(originals), "anchor")
-    crowded = F.col("times") * length > shard_bytes // 4
-    contested = _with_bytes(contested.withColumn("crowded", crowded), texts, length)
-    contested = save(contested, size=F.sum(F.length("bytes")))
-
-    shards = (contested.metrics["size"] or 0) // shard_bytes + 1
-    dealt = contested.rows.where(~F.col("crowded")).repartition(shards, "anchor")
-    in_order = dealt.select(*_RUN, "bytes").sortWithinPartitions(*_RUN)
-    runs = [
-        in_order.mapInArrow(lambda shard: _later_windows(shard, length, workspace), _RUN_SCHEMA),
-        marked.rows.where("copy"),
-        _mark_copies(_windows(contested.rows.where("crowded"), length), ["bytes"]).where("copy"),
-    ]
-    ranges = materialize(_merged(stack(found.select(*_RUN) for found in runs), length))
-    marked.discard()
-    contested.discard()
-    return ranges
+    contested = contested.withColumn("crowded", F.col("times") > most)
+    size = F.expr("sum(IF(crowded, 0, length(bytes)))")
+    return save(_with_bytes(contested, passages, length), size=size, crowded=F.count_if("crowded"))
 
 
-def _segments(texts: DataFrame, length: int) -> DataFrame:
+def _segments(passages: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """All segments, with a hash of their ``content`` but not the bytes themselves."""
-    names = [*_RUN, "anchor", "periodic", "content"]
+    names = [*_PASSAGE, "start", "windows", "anchor", "periodic", "content"]
 
     def cut(batches):
         for piece in pieces(batches):
             parts = [
                 (np.full(len(columns[0]), row), *columns)
                 for row, text in enumerate(piece["bytes"].to_pylist())
-                for columns in _cut_text(text, length)
+                for columns in _cut_text(text, length, anchor_bytes)
             ]
             if parts:
                 rows, *columns = map(np.concatenate, zip(*parts))
-                yield pa.record_batch([*piece.select(IDENTITY).take(rows).columns, *columns], names)
+                yield pa.record_batch([*piece.select(_PASSAGE).take(rows).columns, *columns], names)
 
-    return texts.mapInArrow(cut, f"{_RUN_SCHEMA}, anchor long, periodic boolean, content long")
+    schema = ", ".join(f"{name} {'boolean' if name == 'periodic' else 'long'}" for name in names)
+    segments = passages.select(*_PASSAGE, "bytes").mapInArrow(cut, schema)
+    return segments.withColumn("start", F.col("origin") + F.col("start"))
 
 
-def _cut_text(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    anchor_bytes = 1 << (max(length // 3, 1).bit_length() - 1)
+def _cut_text(text: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
     for offset in range(0, len(text) - length + 1, WINDOWS_AT_ONCE):
         part = text[offset : offset + WINDOWS_AT_ONCE + length - 1]
         hashes = _sliding(np.frombuffer(part, np.uint8).astype(np.uint64), anchor_bytes, _mixed)
@@ -176,29 +207,41 @@ def _mark_copies(runs: DataFrame, key: list[str]) -> DataFrame:
     return lookup(runs, firsts, key).withColumn("copy", place != F.col("first")).drop("first")
 
 
-def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Fetch the segments' bytes, visiting each text once."""
+def _with_bytes(segments: DataFrame, passages: DataFrame, length: int) -> DataFrame:
+    """Fetch the segments' bytes, visiting each passage once."""
 
     def cut_from(text: Column) -> Column:
         def filled(segment: Column) -> Column:
-            start, size = segment["start"] + 1, segment["windows"] + length - 1
+            start, size = segment["start"] - F.col("origin") + 1, segment["windows"] + length - 1
             return segment.withField("bytes", text.substr(start.cast("int"), size.cast("int")))
 
         return F.transform("wanted", filled)
 
     wanted = F.collect_set(F.struct("start", "windows", "anchor", "crowded")).alias("wanted")
-    found = texts.dropDuplicates(IDENTITY).join(segments.groupBy(*IDENTITY).agg(wanted), IDENTITY)
+    gathered = segments.groupBy(*_PASSAGE).agg(wanted)
+    found = passages.select(*_PASSAGE, "bytes").dropDuplicates(_PASSAGE).join(gathered, _PASSAGE)
     return found.select(*IDENTITY, F.inline(let(F.col("bytes"), cut_from)))
 
 
-def _windows(segments: DataFrame, length: int) -> DataFrame:
-    steps = F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1))
-    return segments.withColumn("step", steps).select(
-        *IDENTITY,
-        (F.col("start") + F.col("step")).alias("start"),
-        F.lit(1).alias("windows"),
-        F.col("bytes").substr(F.col("step") + 1, F.lit(length)).alias("bytes"),
-    )
+def _sorted_out(segments: DataFrame, shards: int, length: int, workspace: Workspace) -> DataFrame:
+    """Deal segments to at least so many shards by anchor, and find the later windows of each."""
+    cores = segments.sparkSession.sparkContext.defaultParallelism
+    per_task = min(math.ceil(shards / cores / TASKS_PER_CORE), MOST_SHARDS_PER_TASK)
+
+    def by_shard(batches):
+        for batch in batches:
+            found = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
+            for shard, start, size in zip(*found):
+                yield shard, batch.slice(start, size)
+
+    def sort_in_turn(batches):
+        for _, parts in groupby(by_shard(batches), key=lambda part: part[0]):
+            yield from _later_windows((batch for _, batch in parts), length, workspace)
+
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(per_task)).alias("shard")
+    dealt = segments.repartition(math.ceil(shards / per_task), "anchor")
+    in_order = dealt.select(shard, *_RUN, "bytes").sortWithinPartitions("shard", *_RUN)
+    return in_order.mapInArrow(sort_in_turn, _RUN_SCHEMA)
 
 
 def _later_windows(

@@ -83,6 +83,31 @@ def test_copies_edits_passages_and_periodic_text(spark):
     assert_matches_plain_removal(spark, rows, 100, shard_bytes=8000)
 
 
+def test_crowded_anchors_are_split_until_every_shard_is_small(spark, monkeypatch):
+    largest, sorted_out = [], repeats._sorted_out
+
+    def measuring(segments, *arguments):
+        largest.append(max(row["count"] for row in segments.groupBy("anchor").count().collect()))
+        return sorted_out(segments, *arguments)
+
+    monkeypatch.setattr(repeats, "_sorted_out", measuring)
+    rng, notice = random.Random(0), prose("notice", 40).encode("ascii", "ignore").decode()[:96]
+
+    def margin():
+        return "".join(rng.choices("abc", k=12))
+
+    rows = [(n, margin() + notice + margin(), "a") for n in range(4 * repeats.MOST_SEGMENTS)]
+    assert_matches_plain_removal(spark, rows, 100)
+    assert 0 < largest[0] <= repeats.MOST_SEGMENTS
+
+
+def test_a_task_sorts_several_shards_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TASKS_PER_CORE", 1)
+    base, rng = prose("base", 3_000), random.Random(0)
+    rows = [(n, base[(at := rng.randrange(len(base))) : at + 400], "a") for n in range(200)]
+    assert_matches_plain_removal(spark, rows, 100, shard_bytes=8000)
+
+
 def test_short_strings_over_a_tiny_alphabet(spark):
     rng = random.Random(0)
     rows = [(n // 2, "".join(rng.choices("abé", k=rng.randint(0, 120))), "a") for n in range(80)]
