@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from ledgerloom.llm import quality
 from ledgerloom.sources.literals import frame_of
 from tests.llm.support import assert_clashes_untouched, bag, documents, odd_rows, prose, words_of
@@ -58,5 +60,16 @@ def test_small_hosts_are_shrunk_more_than_large_ones(spark):
     assert 0 < rates["h0"] < rates["small"] < 0.7 < 0.79 < rates["large"] < 0.8
 
 
+def test_host_rates_are_the_posterior_means_of_the_prior_they_were_drawn_from(spark):
+    rng, alpha, beta = np.random.default_rng(0), 2, 6
+    sizes = rng.integers(2, 40, 2_000)
+    failures = rng.binomial(sizes, rng.beta(alpha, beta, len(sizes)))
+    counts = enumerate(zip(sizes.tolist(), failures.tolist()))
+    rows = [(host, n < bad) for host, (size, bad) in counts for n in range(size)]
+    verdicts = quality.host_verdicts(frame_of(spark, rows, "host long, failed boolean"))
+    rates = [row.host_failure_rate for row in sorted(verdicts.collect())]
+    assert np.allclose(rates, (failures + alpha) / (sizes + alpha + beta), atol=0.03)
+
+
 def test_no_documents(spark):
     assert quality.keep_good_documents(documents(spark, [])).collect() == []
