@@ -137,6 +137,8 @@ class Block:
         self, records: np.ndarray, cargo: Cargo, backwards: bool
     ) -> tuple[np.ndarray, np.ndarray]:
         """What ``send`` posts: records whose ``node`` names their edges, and their next blocks."""
+        if not len(records):
+            return records, np.empty(0, _END["block"])
         ends = self._table("sending", backwards)
         merged = cargo.merged(_moved(records, cargo, ends, "node", "channel"))
         of_channel = np.zeros(len(ends), np.int64)
@@ -155,6 +157,8 @@ class Block:
 
     def delivered(self, sent: np.ndarray, cargo: Cargo, backwards: bool) -> np.ndarray:
         """``receive`` for records that have been ``read`` already."""
+        if not len(sent):
+            return sent
         return _moved(sent, cargo, self._table("receiving", backwards), "via", "node")
 
     def _table(self, purpose: str, backwards: bool) -> np.ndarray:
@@ -221,7 +225,8 @@ class Blocks:
     """Edges among nodes numbered from 0, cached by block.
 
     An edge has ``src`` and ``dst``, and may have a ``length`` and a ``log_weight``; no pair comes
-    twice. The cache lies on top of a written table, so a lost executor's part is read again.
+    twice. Edges that say whether each ``fans_out`` from a busier sender are spared two joins. The
+    cache lies on top of a written table, so a lost executor's part is read again.
     """
 
     def __init__(self, edges: DataFrame, node_count: int, count: int):
@@ -298,10 +303,7 @@ def _both_ends(edges: DataFrame, count: int) -> DataFrame:
     """Per ``home`` block the tails and heads of edges; those at a busier end fall together."""
     defaults = {"length": F.lit(1), "log_weight": F.lit(0.0)}
     edges = edges.withColumns({k: v for k, v in defaults.items() if k not in edges.columns})
-    sized = edges
-    for end in ("src", "dst"):
-        sized = lookup(sized, edges.groupBy(end).agg(F.count("*").alias(f"at_{end}")), end)
-    ends = sized.withColumn("fans_out", F.expr("at_src > at_dst")).selectExpr(
+    ends = (edges if "fans_out" in edges.columns else _with_busier_end(edges)).selectExpr(
         "IF(fans_out, ~src, dst) AS via",
         "stack(2, false, src, dst, fans_out, true, dst, src, NOT fans_out)"
         " AS (is_head, node, other, busier)",
@@ -319,6 +321,13 @@ def _both_ends(edges: DataFrame, count: int) -> DataFrame:
     ).distinct()
 
 
+def _with_busier_end(edges: DataFrame) -> DataFrame:
+    sized = edges
+    for end in ("src", "dst"):
+        sized = lookup(sized, edges.groupBy(end).agg(F.count("*").alias(f"at_{end}")), end)
+    return sized.withColumn("fans_out", F.expr("at_src > at_dst"))
+
+
 def _table_name(purpose: str, backwards: bool) -> str:
     return f"{purpose} backwards" if backwards else purpose
 

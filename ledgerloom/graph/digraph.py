@@ -21,7 +21,9 @@ class Digraph:
     """A graph prepared for traversal, held in scratch space.
 
     ``nodes`` has the columns of ``degrees`` and a ``node`` number from 0 in pseudo-random order.
-    ``edges`` (src, dst) uses those numbers and omits self-loops, which lie on no shortest path.
+    ``edges`` (src, dst) uses those numbers and omits self-loops, which lie on no shortest path; an
+    edge ``fans_out`` if its sender is its busier end. The ``hub`` is the node that is best
+    connected in both directions, and ``sender_count`` nodes have an edge out.
     """
 
     pairs: DataFrame
@@ -29,15 +31,27 @@ class Digraph:
     edges: DataFrame
     node_count: int
     edge_count: int
+    sender_count: int
+    hub: int | None
 
     @classmethod
     def of(cls, transfers: DataFrame) -> "Digraph":
         """Build the graph of the given transfers."""
         pairs = materialize(address_pairs(transfers))
-        nodes = save(number_randomly(degrees(pairs), "address", "node"))
+        return cls.over(pairs, number_randomly(degrees(pairs), "address", "node"))
+
+    @classmethod
+    def over(cls, pairs: DataFrame, numbered: DataFrame) -> "Digraph":
+        """Build the graph of address pairs, given their ``degrees`` with a ``node`` number each."""
+        busiest = F.max(F.struct(F.least("in_degree", "out_degree"), "node"))["node"]
+        nodes = save(numbered, sender_count=F.count_if(F.col("out_degree") > 0), hub=busiest)
+        ends = nodes.rows.withColumn("end", F.struct("node", "in_degree", "out_degree"))
         links = pairs.where(F.col("from_address") != F.col("to_address"))
-        edges = save(attach_ends(links, nodes.rows, "node", "src", "dst").select("src", "dst"))
-        return cls(pairs, nodes.rows, edges.rows, nodes.count, edges.count)
+        joined = attach_ends(links, ends, "end", "tail", "head").selectExpr(
+            "tail.node AS src", "head.node AS dst", "tail.out_degree > head.in_degree AS fans_out"
+        )
+        edges = save(joined)
+        return cls(pairs, nodes.rows, edges.rows, nodes.count, edges.count, **nodes.metrics)
 
 
 def attach_ends(

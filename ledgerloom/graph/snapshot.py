@@ -15,7 +15,7 @@ from ledgerloom.operators.joins import lookup, side_by_side
 from ledgerloom.operators.ordering import number_randomly
 from ledgerloom.operators.transfers import FEATURES, PAIR, YEAR
 from ledgerloom.schemas import DOUBLE, INT, LONG, TEXT, struct
-from ledgerloom.sources.scratch import materialize, save
+from ledgerloom.sources.scratch import materialize
 
 SCHEMAS = {
     "nodes": struct(
@@ -55,11 +55,9 @@ class Snapshot:
 
     def digraph(self) -> Digraph:
         """One period's simple graph, under the stored node indexes."""
-        pairs = materialize(ops.address_pairs(self.transfers(), ["src_index", "dst_index"]))
+        pairs = materialize(ops.address_pairs(self.transfers()))
         stored = self.nodes.selectExpr("address", "node_index node", "outgoing_value sent_value")
-        nodes = save(degrees(pairs).drop("sent_value").join(stored, "address"))
-        edges = save(pairs.selectExpr("src_index AS src", "dst_index AS dst").where("src != dst"))
-        return Digraph(pairs, nodes.rows, edges.rows, nodes.count, edges.count)
+        return Digraph.over(pairs, degrees(pairs).drop("sent_value").join(stored, "address"))
 
 
 def snapshot_labels(yearly: DataFrame) -> DataFrame:
