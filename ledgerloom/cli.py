@@ -395,6 +395,12 @@ def stream(ledger, job, landing):
     catch_up(writer, f"{ledger.root}/checkpoints/{job}")
 
 
+@command()
+def fold_address_totals(ledger):
+    """Write the stream's recent changes into the address totals, for readers of that table."""
+    return f"{derived_streams.address_totals(ledger).fold()} addresses"
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all registered commands."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Ledger jobs on Spark.")

@@ -63,7 +63,7 @@ def stream_address_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address's value totals, label and active span, after all transfers have streamed in."""
     ledger = Warehouse(spark, data_dir).working_copy(empty=["address_totals"])
     replay(ledger.transfers.read(), derived.track_address_totals, ledger)
-    return ledger.address_totals.read()
+    return derived.address_totals(ledger).read()
 
 
 def stream_pair_decay_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.sources import files
+from ledgerloom.sources.changelog import LoggedTable, log_schema
 from ledgerloom.sources.datasets import dataset_name
 from ledgerloom.sources.keyed import INDEX_SCHEMA, IndexedTable, KeyedTable
 from ledgerloom.sources.reports import Reports
@@ -82,6 +83,11 @@ class Warehouse:
         index = self.table(f"{INDEXES}/{dataset_name(table.path)}_by_{key}", INDEX_SCHEMA)
         return IndexedTable(table, key, index)
 
+    def logged(self, table: Table, key: str) -> LoggedTable:
+        """A table of one row per key, with its recent changes in ``<name>_changes``."""
+        path = f"{table.path.removesuffix('.parquet')}_changes.parquet"
+        return LoggedTable(table, key, replace(table, path=path, schema=log_schema(table.schema)))
+
     def stored_tables(self) -> list[Table]:
         """Every table that is on disk."""
         folders = self.root, f"{self.root}/{INDEXES}"

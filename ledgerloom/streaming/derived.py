@@ -12,12 +12,13 @@ from ledgerloom.operators import daily, edges, quality
 from ledgerloom.operators import transfers as ops
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.derived import merge_edges
+from ledgerloom.sources.changelog import LoggedTable
 from ledgerloom.sources.keyed import KeyedTable
 from ledgerloom.sources.scratch import save
 from ledgerloom.sources.warehouse import Warehouse
 
 
-def _upserting(aggregate: DataFrame, target: KeyedTable) -> DataStreamWriter:
+def _upserting(aggregate: DataFrame, target: KeyedTable | LoggedTable) -> DataStreamWriter:
     """Write the keys that a micro-batch changed in a running aggregate, with their new totals."""
     writer = aggregate.writeStream.outputMode("update")
     return writer.foreachBatch(lambda changed, _: target.upsert(changed))
@@ -30,7 +31,7 @@ def track_height_status(transactions: DataFrame, ledger: Warehouse) -> DataStrea
 
 
 def track_address_totals(transfers: DataFrame, ledger: Warehouse) -> DataStreamWriter:
-    """Keep each address's label, value totals, and first and last date."""
+    """Keep each address's label, value totals, and first and last date in ``address_totals``."""
     ends = ops.value_ends(transfers, ["date"])
     totals = ends.groupBy("address").agg(
         *[F.sum(name).alias(name) for name in ops.FEATURES],
@@ -38,7 +39,12 @@ def track_address_totals(transfers: DataFrame, ledger: Warehouse) -> DataStreamW
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    return _upserting(totals, ledger.keyed(ledger.address_totals, "address"))
+    return _upserting(totals, address_totals(ledger))
+
+
+def address_totals(ledger: Warehouse) -> LoggedTable:
+    """The totals that the stream keeps. A small micro-batch writes only its own addresses' rows."""
+    return ledger.logged(ledger.address_totals, "address")
 
 
 def track_edges(inputs: DataFrame, ledger: Warehouse) -> DataStreamWriter:
