@@ -2,14 +2,16 @@
 
 import logging
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerloom.graph import blocks, components, frontier, hyperball, pagerank, paths
+from ledgerloom.graph import blocks, cells, components, frontier, hyperball, pagerank, paths
 from ledgerloom.graph.digraph import Digraph, degree_centralities
 from ledgerloom.graph.reports import measures_report, top_addresses
 from ledgerloom.graph.sampling import Strata
@@ -122,6 +124,28 @@ def test_betweenness_of_complete_layers_ignores_the_edges_that_lead_back(spark):
     assert_same_rows(found, expected.betweenness())
 
 
+def _peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_hop_holds_few_words_per_edge_and_search(spark):
+    size, sources = 60, range(200)
+    edges = spark.range(size**2).selectExpr(f"id DIV {size} src", f"id % {size} dst")
+    ends = blocks._tables(blocks._both_ends(edges.selectExpr("*", "false fans_out"), 1).toArrow())
+    node, source = np.divmod(np.arange(size * len(sources)), len(sources))
+    start = blocks.records_of(cells.REACH.cargo.record, node=node, source=source, amount=1 << node)
+    mail = blocks._parcels("cells", start, 0, 0, True)
+    for step in range(2):
+        block = blocks.Block(range(size), step, ends, pa.Table.from_batches(mail))
+        assert _peak_bytes(lambda: cells.hop(sources, False, block)) < 24 * size**2 * len(sources)
+        mail = block.posted
+
+
 def test_a_hubs_edges_are_spread_evenly_over_the_blocks(spark):
     edges = spark.range(1, 8_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     held = [row["count"] for row in blocks._both_ends(edges, 8).groupBy("home").count().collect()]
