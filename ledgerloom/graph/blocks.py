@@ -27,6 +27,9 @@ from ledgerloom.sources.scratch import Saved, save
 
 STEPS_PER_JOB = 10
 
+# Results are handed to Spark in batches of at most so many rows.
+RECORDS_PER_BATCH = 100_000
+
 # Nodes plus edges. A graph is spread over all cores, but not in blocks smaller than this.
 SMALLEST_BLOCK = 2_048
 
@@ -218,9 +221,12 @@ class Run:
         schema = pa.schema({name: pa.from_numpy_dtype(record[name]) for name in record.names})
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                records = _records(batch["records"], record)
-                yield pa.record_batch({name: records[name].copy() for name in record.names})
+            # A parcel is bounded by its block, but a batch of them grows with the graph.
+            for parcel in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                records = _records(parcel["records"], record)
+                for first in range(0, len(records), RECORDS_PER_BATCH):
+                    some = records[first : first + RECORDS_PER_BATCH]
+                    yield pa.record_batch({name: some[name].copy() for name in record.names})
 
         parcels = self.spark.read.schema(_PARCELS).parquet(*(job.folder for job in jobs))
         return parcels.where(condition).mapInArrow(unpack, from_arrow_schema(schema))

@@ -146,6 +146,17 @@ def test_a_hop_holds_few_words_per_edge_and_search(spark):
         mail = block.posted
 
 
+def test_results_are_unpacked_a_parcel_at_a_time(spark, monkeypatch):
+    records = blocks.records_of(cells.TIER, node=np.arange(400_000))
+    parcels = pa.Table.from_batches(blocks._parcels("x", records, records["node"] % 100, -1, False))
+    run = blocks.Run(spark, [scratch.save(spark.createDataFrame(parcels))], True)
+    assert run.reported(cells.TIER).agg(F.sum("node")).first()[0] == records["node"].sum()
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda rows, task, schema: task)
+    batches = run.reported(cells.TIER)(parcels.to_batches())
+    assert _peak_bytes(lambda: sum(map(len, batches))) < records.nbytes / 10
+
+
 def test_a_hubs_edges_are_spread_evenly_over_the_blocks(spark):
     edges = spark.range(1, 8_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     held = [row["count"] for row in blocks._both_ends(edges, 8).groupBy("home").count().collect()]
