@@ -1,9 +1,9 @@
 """Passing arrays along the edges of a graph that is cut into blocks of bounded size.
 
-Node v belongs to block v mod the number of blocks. In a *step*, one task per block opens the
-parcels addressed to it, and posts new ones that a shuffle delivers. A parcel is one row that holds
-many records, so Spark's cost is per pair of blocks rather than per edge and search. Several steps
-run in one job, whose parcels are then written to scratch space.
+Node v belongs to block v mod the number of blocks. In a *step*, each block opens the parcels
+addressed to it, and posts new ones that a shuffle delivers. A parcel is one row that holds many
+records, so Spark's cost is per pair of blocks rather than per edge and search. A task takes several
+blocks in turn, and several steps run in one job, whose parcels are then written to scratch space.
 
 An edge is held by the block of its less busy end. A hub therefore sends one record to each block
 that fans it out, and is sent one merged record per block, however many edges it has.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.loops import fixed_plan_session, shipped_once
+from ledgerloom.loops import fixed_plan_session, shipped_once, task_count
 from ledgerloom.operators.joins import lookup, stack
 from ledgerloom.sources.scratch import Saved, save
 
@@ -249,9 +249,10 @@ class Blocks:
     def __init__(self, edges: DataFrame, node_count: int, count: int):
         self._spark, self.node_count, self.count = edges.sparkSession, node_count, count
         self._looping = fixed_plan_session(self._spark)
+        self._tasks = task_count(self._spark, count)
         ends = _both_ends(edges, count).groupBy("home")
         self._stored = save(ends.applyInArrow(_tables, "home INT, kind STRING, records BINARY"))
-        placed = self._stored.read_in(self._looping).repartitionById(count, "home")
+        placed = self._stored.read_in(self._looping).repartitionById(self._tasks, "home")
         self._ends = placed.sortWithinPartitions("home").persist()
         self._by_home = self._ends.groupBy("home")
 
@@ -304,7 +305,7 @@ class Blocks:
         def task(key, ends, parcels):
             return code(key[0].as_py(), number, ends, parcels)
 
-        delivered = mail.repartitionById(self.count, "block").groupBy("block")
+        delivered = mail.repartitionById(self._tasks, "block").groupBy("block")
         return self._by_home.cogroup(delivered).applyInArrow(task, _PARCELS)
 
 

@@ -3,6 +3,8 @@
 import logging
 import random
 import tracemalloc
+from contextlib import closing
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -157,6 +159,18 @@ def test_results_are_unpacked_a_parcel_at_a_time(spark, monkeypatch):
     assert _peak_bytes(lambda: sum(map(len, batches))) < records.nbytes / 10
 
 
+def test_a_task_takes_several_blocks(spark):
+    edges = spark.range(24).selectExpr("id AS src", "(id + 1) % 24 AS dst", "false AS fans_out")
+    start = scratch.save(spark.range(24).selectExpr("id AS node", "shiftleft(1L, INT(id)) amount"))
+    record = cells.REACH.cargo.record
+    with closing(blocks.Blocks(edges, 24, 24)) as ring:
+        parcels = ring.parcels("cells", start, record)
+        run = ring.run(partial(cells.hop, range(1), False), parcels, steps=2)
+    assert len(run.jobs[0].rows.inputFiles()) == spark.sparkContext.defaultParallelism
+    expected = [((node + hops) % 24, 0, hops, 1 << node) for node in range(24) for hops in (0, 1)]
+    assert_same_rows(run.reported(record), expected)
+
+
 def test_a_hubs_edges_are_spread_evenly_over_the_blocks(spark):
     edges = spark.range(1, 8_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     held = [row["count"] for row in blocks._both_ends(edges, 8).groupBy("home").count().collect()]
