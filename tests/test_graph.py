@@ -171,6 +171,22 @@ def test_a_task_takes_several_blocks(spark):
     assert_same_rows(run.reported(record), expected)
 
 
+def _random_cells():
+    draw = partial(np.random.default_rng(0).integers, size=500)
+    fields = {"source": draw(3, 6), "hops": draw(9), "amount": draw(-(2**63), 2**63)}
+    return blocks.records_of(cells.REACH.cargo.record, node=np.sort(draw(20)), **fields)
+
+
+def test_cells_are_summed_to_one_row_per_source():
+    found = _random_cells()
+    expected = dict.fromkeys(range(3 * 64, 6 * 64), 0)
+    for _, word, hops, bits in found.tolist():
+        for bit in range(64):
+            expected[64 * word + bit] += hops * (bits >> bit & 1)
+    assert cells.hops_per_source(found).tolist() == list(expected.items())
+    assert cells.hops_per_source(found[:0]).tolist() == []
+
+
 def test_a_hubs_edges_are_spread_evenly_over_the_blocks(spark):
     edges = spark.range(1, 8_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     held = [row["count"] for row in blocks._both_ends(edges, 8).groupBy("home").count().collect()]
