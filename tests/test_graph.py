@@ -187,6 +187,14 @@ def test_cells_are_summed_to_one_row_per_source():
     assert cells.hops_per_source(found[:0]).tolist() == []
 
 
+def test_cells_are_summed_to_one_row_per_node():
+    found, sums = _random_cells(), np.zeros((20, 2), int)
+    for node, _, hops, bits in found.tolist():
+        sums[node] += (bits % 2**64).bit_count() * np.array([hops > 0, hops])
+    assert cells.arrivals_per_node(found).tolist() == [(n, *own) for n, own in enumerate(sums)]
+    assert cells.arrivals_per_node(found[:0]).tolist() == []
+
+
 def test_a_hubs_edges_are_spread_evenly_over_the_blocks(spark):
     edges = spark.range(1, 8_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     held = [row["count"] for row in blocks._both_ends(edges, 8).groupBy("home").count().collect()]
