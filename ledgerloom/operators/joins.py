@@ -1,7 +1,7 @@
 """Joins and unions that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,9 @@ BROADCAST_KEYS = 500_000
 BLOOM_WORDS = 1 << 21
 BLOOM_BITS_PER_KEY = 5
 
+# A billion keys have distinct 64-bit hashes under 97 seeds in a hundred.
+FINGERPRINT_SEEDS = 100
+
 # A condition for skipping files names at most about so many keys or ranges.
 PRUNING_RANGES = 32
 
@@ -48,6 +51,23 @@ def unmatched(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(facts, keys.distinct(), keys.columns, "left_anti").select(*facts.columns)
 
 
+def fingerprint_of(keys: DataFrame) -> Callable[[str], Column]:
+    """A 64-bit stand-in for the long keys in the one column of ``keys``, to shuffle in their place.
+
+    It is a hash whose seed is checked to keep all these keys apart, so joins on it stay exact.
+    """
+
+    def fingerprint(seed: int, name: str) -> Column:
+        return F.when(F.isnotnull(name), F.xxhash64(F.lit(seed), name))
+
+    distinct = keys.toDF("key").distinct()
+    for seed in range(FINGERPRINT_SEEDS):
+        sharing = distinct.groupBy(fingerprint(seed, "key")).count()
+        if not sharing.where("count > 1").count():
+            return partial(fingerprint, seed)
+    raise ValueError("the keys are too many to tell apart by 64 bits")
+
+
 def narrowed(rows: DataFrame, keys: Saved) -> DataFrame:
     """Ahead of a join, drop the rows that match no key, if that can be done without a shuffle.
 

@@ -4,9 +4,10 @@ A transaction's share of traced value is the weighted mean of its inputs' shares
 equation per transaction, kept as *terms*: a ``weight`` for each ``parent`` whose share is still
 open, and under a null parent the weight that is settled and how much of that is ``traced``.
 
-The equations are solved exactly, by substituting some of them into the others in every step. A
-chain of spends shortens by nearly half each time, and a cycle shrinks until it is a loop, which
-drops out of its own equation.
+The equations are solved exactly, by Gaussian elimination. Every step substitutes some of them into
+the others, chosen so that few terms are added, and sets aside those that no other one names any
+more. A chain of spends shortens by a third each time, and a cycle shrinks until it is a loop, which
+drops out of its own equation. What was set aside is then solved in the opposite order.
 """
 
 from itertools import count
@@ -15,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.edges import SPENT, credited_outputs
-from ledgerloom.operators.joins import lookup, stack
-from ledgerloom.sources.scratch import materialize, read_all, save
+from ledgerloom.operators.joins import BROADCAST_KEYS, fingerprint_of, lookup, stack
+from ledgerloom.sources.scratch import Saved, materialize, read_all, save
 
 MIXER = "mixer"
 
-# Only equations with at most so many open terms are substituted, which limits the growth of the
-# others. The number is raised if a dense cycle leaves none.
-OPEN_TERMS = 3
+# An equation is substituted only if that adds at most so many terms to all the others together.
+# The number is raised while cycles keep any equation from being solved.
+ADDED_TERMS = 4
 
 
 def trace_funds(
@@ -37,15 +38,19 @@ def trace_funds(
     marked = labels.where(F.col("label") == label).select("address", F.lit(True).alias("is_source"))
     stored = lookup(credited_outputs(outputs).distinct(), marked.distinct(), "address", "left")
     stored = materialize(stored.fillna({"is_source": False}))
-    amounts = stored.select("txid", "n", "value", "is_source").toDF(*SPENT, "value", "is_source")
-    terms = lookup(inputs.distinct(), amounts, SPENT).selectExpr(
+    named = inputs.select(F.explode(F.array("txid", "vin_txid")).alias("txid"))
+    short = fingerprint_of(stack([named, stored.select("txid")]))
+    amounts = stored.select(short("txid"), "n", "value", "is_source")
+    spends = inputs.withColumns({name: short(name) for name in ("txid", "vin_txid")}).distinct()
+    terms = lookup(spends, amounts.toDF(*SPENT, "value", "is_source"), SPENT).selectExpr(
         "txid",
         "IF(is_source, NULL, vin_txid) AS parent",
-        "value AS weight",
-        "IF(is_source, value, 0D) AS traced",
+        "coalesce(value, 0D) AS weight",
+        "IF(is_source, coalesce(value, 0D), 0D) AS traced",
     )
+    shares = _solved(terms).where("share != 0").toDF("spender", "share")
     share = F.when(F.col("is_source"), 1.0).otherwise(F.coalesce("share", F.lit(0.0)))
-    traced = lookup(stored, _solved(terms), "txid", "left")
+    traced = lookup(stored.withColumn("spender", short("txid")), shares, "spender", "left")
     return traced.select("txid", "n", "address", "value", "is_source", share.alias("traced_share"))
 
 
@@ -54,17 +59,23 @@ def _solved(terms: DataFrame) -> DataFrame:
     terms = materialize(terms)
     spenders = terms.selectExpr("txid AS parent", "txid AS spender").distinct()
     known = lookup(terms, spenders, "parent", "left").withColumn("parent", F.col("spender"))
-    current, most_open, steps = save(_collected(known)), OPEN_TERMS, []
+    current = materialize(_collected(known.withColumn("leaves", F.lit(False)))).drop("leaves")
+    most_added, steps, solved = ADDED_TERMS, [], []
     for draw in count():
-        chosen = _chosen(current.rows, most_open, draw)
-        steps.append(save(chosen, solved=F.expr("count_if(open = 0)")))
-        previous, current = current, save(_collected(_substituted(current.rows, steps[-1].rows)))
-        previous.discard()
-        if not current.count:
+        chosen = save(_chosen(current, most_added, draw), solved=F.expr("count_if(open = 0)"))
+        step = save(_collected(_substituted(current, chosen)), leaving=F.count_if("leaves"))
+        chosen.discard()
+        steps.append(step)
+        if step.metrics["leaving"] == step.count:
             break
-        if not steps[-1].metrics["solved"]:
-            most_open = min(most_open + 1 + most_open // 2, current.count)
-    return _shares(read_all(steps))
+        current = step.rows.where("NOT leaves").drop("leaves")
+        if not chosen.metrics["solved"]:
+            most_added = min(2 * most_added + 1, step.count**2)
+    for step in reversed(steps):
+        if step.metrics["leaving"] or not solved:
+            solved.append(save(_shares(step.rows.where("leaves"), solved)))
+        step.discard()
+    return read_all(solved)
 
 
 def _collected(terms: DataFrame) -> DataFrame:
@@ -73,56 +84,63 @@ def _collected(terms: DataFrame) -> DataFrame:
     parent = F.when(~is_loop & (F.col("weight") > 0), F.col("parent")).alias("parent")
     weight = F.when(is_loop, 0.0).otherwise(F.col("weight"))
     sums = F.sum(weight).alias("weight"), F.sum("traced").alias("traced")
-    return terms.groupBy("txid", parent).agg(*sums)
+    return terms.groupBy("txid", parent, "leaves").agg(*sums)
 
 
-def _chosen(terms: DataFrame, most_open: int, draw: int) -> DataFrame:
-    """The equations to substitute, with their totals: the solved ones, and some of the short.
+def _chosen(terms: DataFrame, most_added: int, draw: int) -> DataFrame:
+    """The equations to substitute or to set aside, with their totals and whether each ``leaves``.
 
-    A cycle only shrinks if some of its members stay. So one in eight links of a chain stays, and a
-    longer equation is taken only if it draws a lower lot than all its parents.
+    One that is ``named`` by no other leaves. A solved one is substituted, but stays for as long as
+    inherited terms name it. One that adds few terms is substituted and leaves, unless it has such a
+    neighbour that draws a lower lot. So no term is left naming an equation that has gone.
     """
 
     def lot(txid: str) -> Column:
-        return F.when(F.isnotnull(txid), F.xxhash64(F.lit(draw), txid))
-
-    equations = terms.groupBy("txid").agg(
-        F.sum("weight").alias("total"),
-        F.sum("traced").alias("all_traced"),
-        F.count("parent").alias("open"),
-        F.min(lot("parent")).alias("lowest_lot"),
+        return F.xxhash64(F.lit(draw), txid)
+
+    links = terms.where("parent IS NOT NULL")
+    own = terms.selectExpr("txid", "weight AS total", "INT(parent IS NOT NULL) AS open", "0 named")
+    ends = own.union(links.selectExpr("parent", "0D", "0", "1"))
+    equations = ends.groupBy("txid").agg(*[F.sum(name).alias(name) for name in own.columns[1:]])
+    cheap = equations.where(F.expr("open * named - open - named") <= float(most_added))
+    between = (F.col("open") > 0) & (F.col("named") > 0)
+
+    wins = lot("txid") < lot("parent")
+    duels = links.select(
+        F.when(wins, F.col("txid")).otherwise(F.col("parent")).alias("txid"),
+        F.when(wins, F.col("parent")).otherwise(F.col("txid")).alias("loser"),
     )
-    size = F.col("open")
-    by_lot = F.when(size == 1, lot("txid") % 8 != 0).otherwise(lot("txid") < F.col("lowest_lot"))
-    return equations.where((size == 0) | (size <= most_open) & by_lot).drop("lowest_lot")
-
-
-def _substituted(terms: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The unsolved equations, with chosen parents replaced by their terms or by their shares.
-
-    Solved parents go last, since the terms that are inherited may name them too.
-    """
-    inherited = lookup(terms, chosen.where("open > 0"), "txid").selectExpr(
-        "txid AS parent", "parent AS ancestor", "weight / total AS part", "traced / total AS share"
+    beaten = lookup(duels, cheap.where(between), "txid", "left_semi").select("loser").distinct()
+    unbeaten = cheap.join(beaten, between & (F.col("txid") == F.col("loser")), "left_anti")
+    return unbeaten.withColumn("leaves", F.expr("open > 0 OR named = 0"))
+
+
+def _substituted(terms: DataFrame, chosen: Saved) -> DataFrame:
+    """All equations, with chosen parents replaced by their terms, and whether each ``leaves``."""
+    equations = F.broadcast(chosen.rows) if chosen.count <= BROADCAST_KEYS else chosen.rows
+    inherited = lookup(terms, equations.where("named > 0"), "txid").selectExpr(
+        "txid AS parent",
+        "parent AS ancestor",
+        "IF(open > 0 AND total > 0, weight / total, DOUBLE(parent IS NULL)) AS part",
+        "IF(total > 0, least(traced / total, 1D), 0D) AS share",
     )
-    expanded = lookup(terms.where("parent IS NOT NULL"), inherited, "parent", "left").selectExpr(
+    marked = lookup(terms, equations.select("txid", "leaves"), "txid", "left")
+    marked = marked.fillna({"leaves": False})
+    expanded = lookup(marked.where("parent IS NOT NULL"), inherited, "parent", "left").selectExpr(
         "txid",
-        "IF(part IS NULL, parent, ancestor) AS ancestor",
+        "IF(part IS NULL, parent, ancestor) AS parent",
         "weight * coalesce(part, 1D) AS weight",
         "weight * coalesce(share, 0D) AS traced",
+        "leaves",
     )
-    # Settled terms look up their own, unsolved txid, so that they do not pile up on one null key.
-    named = expanded.withColumn("parent", F.coalesce("ancestor", "txid"))
-    replaced = lookup(named, _shares(chosen).toDF("parent", "share"), "parent", "left").selectExpr(
-        "txid",
-        "IF(share IS NULL, ancestor, NULL) AS parent",
-        "weight",
-        "coalesce(weight * share, traced) AS traced",
-    )
-    settled = terms.where("parent IS NULL").join(_shares(chosen), "txid", "left_anti")
-    return stack([settled, replaced])
+    return stack([marked.where("parent IS NULL"), expanded])
 
 
-def _shares(equations: DataFrame) -> DataFrame:
-    solved = equations.where("open = 0")
-    return solved.selectExpr("txid", "IF(total > 0, least(all_traced / total, 1D), 0D) AS share")
+def _shares(terms: DataFrame, solved: list[Saved]) -> DataFrame:
+    """The ``share`` of equations whose parents are all among the solved ones."""
+    if solved:
+        parents = read_all(solved).toDF("parent", "share")
+        known = lookup(terms, parents, "parent").withColumn("traced", F.expr("weight * share"))
+        terms = stack([terms.where("parent IS NULL"), known])
+    share = "IF(sum(weight) > 0, least(sum(traced) / sum(weight), 1D), 0D) AS share"
+    return terms.groupBy("txid").agg(F.expr(share))

@@ -161,6 +161,14 @@ def test_a_bloom_filter_drops_other_keys_without_a_shuffle(spark, monkeypatch, w
     assert executed_plan(left).count("hashpartitioning") == 1
 
 
+def test_fingerprints_stay_apart_where_hashes_collide(spark, monkeypatch):
+    # A made-up hash with so few values that most seeds give a collision.
+    monkeypatch.setattr(F, "xxhash64", lambda *columns, real=F.xxhash64: F.pmod(real(*columns), 16))
+    keys = spark.range(16, numPartitions=1).selectExpr("nullif(STRING(id % 8), '7') AS key")
+    found = dict(keys.select("key", joins.fingerprint_of(keys)("key")).collect())
+    assert len(set(found.values())) == 8 and found[None] is None
+
+
 def test_a_yearly_window_and_its_columns_reach_the_scan(spark, awkward_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         plan = executed_plan(read_transfers(spark, awkward_dir, 2013).select("txid"))

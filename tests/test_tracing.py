@@ -8,6 +8,7 @@ import pytest
 from ledgerloom import schemas
 from ledgerloom.operators.tracing import trace_funds
 from ledgerloom.queries.edges import trace_mixer_funds
+from ledgerloom.sources import scratch
 from ledgerloom.sources.literals import frame_of
 from tests.support import assert_same_rows, in_parallel, run_sql
 
@@ -52,6 +53,25 @@ def test_stored_ledgers(spark, data_dirs):
     assert any(0 < share < 1 for share in in_parallel(compare, data_dirs)[0].values())
 
 
+def test_unspent_transactions_are_not_carried_through_every_step(spark, monkeypatch):
+    levels = [["mixed", "clean"], *([f"{depth}-{n}" for n in range(5)] for depth in range(6))]
+    levels.append([f"leaf{n}" for n in range(400)])
+    inputs = [(a, b, 0) for old, new in zip(levels, levels[1:]) for a in new for b in old]
+    outputs = [(txid, 1.0, 0, [txid]) for level in levels for txid in level]
+    labels, written, write = [("mixed", "mixer")], [], scratch.write_measured
+
+    def counting(rows, folder, **metrics):
+        measured = write(rows, folder, **metrics)
+        written.append(measured["row_count"])
+        return measured
+
+    monkeypatch.setattr(scratch, "write_measured", counting)
+    given = zip((inputs, outputs, labels), (schemas.INPUTS, schemas.OUTPUTS, schemas.LABELS))
+    found = trace_funds(*(frame_of(spark, *table) for table in given))
+    assert _assert_traced(found, inputs, outputs, labels)["leaf0"] == 0.5
+    assert sum(written) < 5 * len(inputs)
+
+
 def test_long_chains_cycles_and_spends_of_nothing(spark):
     rng = random.Random(0)
     spends = [(f"c{n + 1}", f"c{n}") for n in range(1_000)] + [("c0", "mixed"), ("c0", "clean")]
