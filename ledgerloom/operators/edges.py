@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.functions.documents import first_address
 from ledgerloom.functions.time import utc_time
-from ledgerloom.operators.joins import lookup, matching
+from ledgerloom.operators.joins import lookup, matching, suspected, unmatched
 from ledgerloom.sources.scratch import materialize
 
 SPENT = ["vin_txid", "vout"]
@@ -85,6 +85,33 @@ def with_listed_labels(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.select(*schemas.TRANSFERS.names)
 
 
+def with_doubt(transfers: DataFrame, stale_ends: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add ``in_doubt``, without a shuffle, given the ``stale_labels`` and ``repeated_payments``.
+
+    A row that is not in doubt is its payment's only one, and ``with_listed_labels`` would give it
+    back as it is.
+    """
+    rows = suspected(transfers.withColumn("digest", F.xxhash64(*PAYMENT)), repeats, "repeated")
+    for end, label in (("from_address", "label_x"), ("to_address", "label_y")):
+        rows = suspected(rows, stale_ends.toDF(end, label), f"stale_{label}")
+    in_doubt = "repeated OR stale_label_x OR stale_label_y AS in_doubt"
+    return rows.selectExpr(*transfers.columns, in_doubt)
+
+
+def stale_labels(transfers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each address and label of the transfers, unless that is the address's one listed label."""
+    ends = "stack(2, from_address, label_x, to_address, label_y) AS (address, label)"
+    listed = labels.select("address", "label").dropna().groupBy("address")
+    sole = listed.agg(F.min("label").alias("label"), F.max("label").alias("last"))
+    return unmatched(transfers.selectExpr(ends).distinct(), sole.where("label = last").drop("last"))
+
+
+def repeated_payments(transfers: DataFrame) -> DataFrame:
+    """The ``digest`` of every payment that has several rows."""
+    counts = transfers.groupBy(F.xxhash64(*PAYMENT).alias("digest")).count()
+    return counts.where("count > 1").select("digest")
+
+
 def edge_attrition(
     blocks: DataFrame,
     transactions: DataFrame,

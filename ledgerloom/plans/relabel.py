@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import DECAY_RATE
-from ledgerloom.operators.edges import PAYMENT, with_listed_labels
+from ledgerloom.operators.edges import (
+    PAYMENT,
+    repeated_payments,
+    stale_labels,
+    with_doubt,
+    with_listed_labels,
+)
 from ledgerloom.operators.joins import stack, unmatched
 from ledgerloom.operators.transfers import YEAR, by_year
 from ledgerloom.plans.derived import gathered_by_month
@@ -24,20 +30,25 @@ def relabel_edges(
 
     A payment with an unlisted end leaves the edge table and is added, once, to ``set_aside``. Only
     the yearly snapshots whose rows change are rebuilt; those of other periods are left as they are.
+    Rows that the list surely leaves unchanged are copied to the new table without a shuffle.
 
     Whatever only the old table can tell is written down before that table is replaced, so the job
     can stop anywhere and be run again. Applying the same list twice changes nothing.
     """
     edges.finish_swap()
     listed = F.isnotnull("label_x") & F.isnotnull("label_y")
-    relabelled = save(with_listed_labels(edges.read(), labels))
+    stale, repeats = save(stale_labels(edges.read(), labels)), save(repeated_payments(edges.read()))
+    stored = with_doubt(edges.read(), stale.rows, repeats.rows)
+    doubtful = stored.where("in_doubt").drop("in_doubt")
+    relabelled = save(with_listed_labels(doubtful, labels))
     kept = relabelled.rows.where(listed)
-    if changed := _changed_years(edges.read(), kept):
+    if changed := _changed_years(doubtful, kept):
         unlisted = relabelled.rows.where(~listed).select(*PAYMENT).distinct()
         set_aside.append(unmatched(unlisted, set_aside.read_or_empty()))
         snapshots.mark_stale(changed)
-        edges.replace(gathered_by_month(kept))
-    relabelled.discard()
+        edges.replace(stack([stored.where("NOT in_doubt"), gathered_by_month(kept)]))
+    for used in (stale, repeats, relabelled):
+        used.discard()
     return snapshots.rebuild_stale(edges, rate)
 
 

@@ -6,7 +6,8 @@ from functools import partial
 import pytest
 
 from ledgerloom import schemas
-from ledgerloom.plans import loads, reorgs
+from ledgerloom.operators.edges import with_listed_labels
+from ledgerloom.plans import loads, relabel, reorgs
 from ledgerloom.plans.relabel import relabel_edges
 from ledgerloom.plans.snapshots import SnapshotStore
 from ledgerloom.sources.literals import frame_of
@@ -96,6 +97,27 @@ def test_relabelling_survives_stops_and_leaves_unchanged_years_alone(spark, ledg
     assert_same_rows(ledger.unlabelled_payments.read(), [("t2015", "a", "d", *dropped[5:])])
 
 
+def test_only_rows_that_may_change_are_joined_to_a_new_label_list(spark, ledger, monkeypatch):
+    def transfer(txid, sender, receiver):
+        return txid, *sender, *receiver, 1.0, datetime(2013, 6, 1)
+
+    def counting(transfers, labels):
+        joined.append(transfers.count())
+        return with_listed_labels(transfers, labels)
+
+    same, joined = [transfer(f"t{number}", "ax", "bx") for number in range(200)], []
+    others = [same[0], transfer("t1", "ay", "bx"), transfer("u", "ax", "cy")]
+    _fill(ledger.transfers, [*same, *others, transfer("v", ("a", None), "bx")])
+    listed = frame_of(spark, ["ax", "bx", "cy", "cz"], schemas.LABELS)
+    monkeypatch.setattr(relabel, "with_listed_labels", counting)
+    monkeypatch.setattr(SnapshotStore, "rebuild_stale", lambda store, *_: store.stale_years())
+    tables = ledger.transfers, ledger.unlabelled_payments
+    assert relabel_edges(listed, *tables, SnapshotStore(spark, ledger.snapshots)) == [2013]
+    new = [transfer("u", "ax", "cy"), transfer("u", "ax", "cz"), transfer("v", "ax", "bx")]
+    assert_same_rows(ledger.transfers.read(), same + new)
+    assert sum(joined) < 10
+
+
 def test_a_load_is_compared_only_with_the_files_of_its_own_transactions(spark, ledger):
     def document(txid):
         paid = [{"value": 1.0, "n": n, "scriptPubKey": {"address": "A"}} for n in (0, 1)]
