@@ -5,6 +5,7 @@ ids and addresses are random, and every file spans their whole range. For those,
 lists a 64-bit fingerprint of each key with the file that holds it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import quote, unquote
@@ -53,11 +54,14 @@ class IndexedTable(KeyedTable):
 
     index: Table
 
-    def rows_with(self, keys: DataFrame) -> DataFrame:
-        """All stored rows whose key is in that column of ``keys``, null too, and few others."""
+    def rows_with(self, keys: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """All stored rows whose key is in that column of ``keys``, null too, and few others.
+
+        With ``also``, only those that equal a row of ``keys`` in these columns too.
+        """
         holders = self.holders(keys)
         rows = self.table.read_files(holders)
-        return sieved(rows, keys.select(self.key)) if holders else rows
+        return sieved(rows, keys.select(self.key, *also)) if holders else rows
 
     def append(self, rows: DataFrame) -> int:
         added = super().append(rows)

@@ -51,25 +51,24 @@ def track_edges(inputs: DataFrame, ledger: Warehouse) -> DataStreamWriter:
     """Add the edges of arriving inputs to the ledger's edge table, each row once.
 
     A micro-batch opens only the files of outputs and transactions that hold the txids it names, and
-    those of labels and blocks that these rows lead to. It fails if either of the last two tables is
-    missing, since its inputs would be used up without giving an edge.
+    those of labels and blocks that these rows lead to. It keeps only the outputs that it spends or
+    pays, and the transactions that spend. It fails if either of the last two tables is missing,
+    since its inputs would be used up without giving an edge.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
         for table in (ledger.blocks, ledger.labels):
             if not table.exists():
                 raise FileNotFoundError(f"there is no table at {table.path}")
-        txids = save(batch.select(F.explode(F.array("txid", "vin_txid")).alias("txid")).distinct())
-        outputs, transactions = (
-            save(ledger.keyed(table, "txid").rows_with(txids.rows))
-            for table in (ledger.outputs, ledger.transactions)
-        )
+        named = batch.selectExpr("explode(array(txid, vin_txid)) AS txid", "INT(vout) AS n")
+        outputs = save(ledger.keyed(ledger.outputs, "txid").rows_with(named, also=["n"]))
+        transactions = save(ledger.keyed(ledger.transactions, "txid").rows_with(batch))
         payees = edges.credited_outputs(outputs.rows)
         labels = ledger.keyed(ledger.labels, "address").rows_with(payees)
         blocks = ledger.keyed(ledger.blocks, "block_hash").rows_with(transactions.rows)
         new = edges.edge_table(blocks, transactions.rows, batch, outputs.rows, labels)
         merge_edges(ledger.transfers, new)
-        for used in (txids, outputs, transactions):
+        for used in (outputs, transactions):
             used.discard()
 
     return inputs.writeStream.foreachBatch(add)
